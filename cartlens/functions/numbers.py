@@ -14,6 +14,11 @@ def double(value: float | None) -> Column:
     return F.lit(None).cast("double") if value is None else F.lit(float(value))
 
 
+def double_sql(value: float) -> str:
+    """A finite double as SQL text that reads back exactly."""
+    return f"{float(value)!r}D"
+
+
 def nan_to_null(value: ColumnOrName) -> Column:
     """Null in place of NaN, which Spark would otherwise rank above every number."""
     return F.nanvl(value, F.lit(None))

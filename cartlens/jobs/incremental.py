@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.labels import CHURN_DAYS
 from cartlens.jobs.outputs import log
+from cartlens.operators.cleaning import dedup_rows, require_values
 from cartlens.operators.frames import run_together, union_all
+from cartlens.plans.lookups import with_customers
 from cartlens.plans.marts import churn_mart_of, mart_profiles
 from cartlens.plans.raw_tables import typed
 from cartlens.sources.batched_tables import AppendTable, KeyedTable
 from cartlens.sources.catalog import Tables
-from cartlens.sources.schemas import PERSON, RAW_SCHEMAS
+from cartlens.sources.schemas import DELIVERED, PERSON, PURCHASED, RAW_SCHEMAS
 from cartlens.sources.scratch import scratch_scope, stage
 from cartlens.sources.storage import exists, join_path, list_names, write_marker
 
-# The tables that arrive in loads, and the columns of each that the mart needs to keep.
+_ORDER = ("order_id", "customer_id", PURCHASED, DELIVERED)
+_BUYER = (PERSON, "customer_city", "customer_state")
+
+# The tables that arrive in loads, and what is kept of each. An order is kept with its buyer.
 ARRIVING = {
-    "shop_orders": tuple(RAW_SCHEMAS["shop_orders"].names),
+    "shop_orders": (*_ORDER, *_BUYER),
     "order_items": ("order_id", "order_item_id", "product_id", "price"),
     "order_payments": tuple(RAW_SCHEMAS["order_payments"].names),
     "order_reviews": ("order_id", "review_id", "review_score"),
@@ -57,9 +62,8 @@ class IncrementalChurnMart:
         receipts = {table: partial(self._receive, table, load[table], number) for table in ARRIVING}
         history = run_together(self._spark, receipts)
         with scratch_scope(self._spark):
-            if number > 0:
-                history = self._of_affected_people(history, load)
-            self._profiles.write(mart_profiles(ChainMap(history, self._lookups)), number)
+            profiles = self._changes(history, load) if number > 0 else self._profiles_of(history)
+            self._profiles.write(profiles, number)
         write_marker(self._spark, merged)
         log.info("Load %s is merged", name)
 
@@ -84,34 +88,38 @@ class IncrementalChurnMart:
 
     def _receive(self, table: str, rows: DataFrame, number: int) -> DataFrame:
         """Add a load's rows to one table's history, and return that whole history."""
+        if table == "shop_orders":
+            rows = with_customers(rows, self._lookups["shop_customers"])
         kept = typed(rows.select(*ARRIVING[table]))
         history = AppendTable(self._spark, join_path(self._folder, "history", table), kept.schema)
         history.write(kept, number)
         return history.read()
 
-    def _of_affected_people(self, history: Tables, load: Tables) -> dict[str, DataFrame]:
-        """The history and customer rows of the people who have an order that the load names.
+    def _profiles_of(self, history: Tables) -> DataFrame:
+        orders = history["shop_orders"]
+        split = {
+            "shop_orders": orders.select(*_ORDER),
+            "shop_customers": dedup_rows(orders.select("customer_id", *_BUYER)),
+        }
+        return mart_profiles(ChainMap(split, history, self._lookups))
 
-        Orders of unknown people count as one person, whose last purchase can be the latest.
+    def _changes(self, history: Tables, load: Tables) -> DataFrame:
+        """The new profiles of the people who have an order that the load names.
+
+        Orders of unknown people matter only for the latest purchase time. That never falls, so
+        their shared row carries it forward and their untouched orders are not read again.
         """
-        customers = self._lookups["shop_customers"]
         orders = history["shop_orders"]
-        touched = union_all(load[table].select("order_id") for table in ARRIVING).distinct()
-        affected = (
-            orders.join(touched, "order_id", "left_semi")
-            .join(customers, "customer_id", "left")
-            .select(F.col(PERSON).alias("affected"))
-            .distinct()
-        )
-        their_orders = stage(
-            orders.join(customers, "customer_id", "left")
-            .join(affected, F.col(PERSON).eqNullSafe(F.col("affected")), "left_semi")
-            .select(*orders.columns)
-            .dropDuplicates(["order_id"])
+        named = union_all(load[table].select("order_id") for table in ARRIVING).distinct()
+        touched = stage(orders.join(named, "order_id", "left_semi"))
+        people = require_values(touched, [PERSON]).select(PERSON).distinct()
+        affected = stage(
+            orders.join(people, PERSON, "left_semi").unionByName(touched.where(F.isnull(PERSON)))
         )
-        details = {
-            table: history[table].join(their_orders, "order_id", "left_semi")
-            for table in ARRIVING
-            if table != "shop_orders"
+        their_history = {
+            table: affected if rows is orders else rows.join(affected, "order_id", "left_semi")
+            for table, rows in history.items()
         }
-        return {"shop_orders": their_orders, **details}
+        latest_before = self._profiles.read().agg(F.max("last_purchase")).scalar()
+        carried = F.greatest("last_purchase", F.when(F.isnull(PERSON), latest_before))
+        return self._profiles_of(their_history).withColumn("last_purchase", carried)

@@ -51,12 +51,19 @@ def dedup_rows(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
 
 
 def collapse_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep identical rows once, with their number in `COPIES`.
+    """Keep the identical rows of each key once, with their number in `COPIES`.
 
-    Joining collapsed tables multiplies these numbers instead of the rows themselves.
+    Joining collapsed tables multiplies these numbers instead of the rows themselves. The other
+    columns travel as one struct, which is much cheaper than an aggregate for each but hides them
+    from column pruning, so select what is needed first.
     """
-    others = [F.first(name).alias(name) for name in df.columns if name not in key]
-    return df.groupBy(*key).agg(*others, F.count("*").alias(COPIES))
+    copies = F.count("*").alias(COPIES)
+    others = [name for name in df.columns if name not in key]
+    if not others:
+        return df.groupBy(*key).agg(copies)
+    packed = df.select(*key, F.struct(*others).alias("row"))
+    collapsed = packed.groupBy(*key).agg(F.first("row").alias("row"), copies)
+    return collapsed.select(*key, "row.*", COPIES)
 
 
 def expand_copies(df: DataFrame, rebalance: bool = False) -> DataFrame:

@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.numbers import double_sql
+
 # The grid is coarsened until it has no more cells than this, whatever the number of points.
 _MOST_CELLS = 20_000
 _CELLS_PER_UNIT = 16
@@ -39,7 +41,7 @@ def fit_kmeans(
     starts: int = 10,
     seed: int = 42,
     max_iterations: int = 300,
-    tolerance: float = 2e-3,
+    tolerance: float = 5e-3,
 ) -> dict[int, Clustering]:
     """The cheapest of `starts` clusterings of a stored table's standardized columns, for each k.
 
@@ -83,7 +85,7 @@ def _measure_clusters(
     """One pass that gives every model's cluster sizes, means and costs."""
     width, most = len(columns), max(map(len, models))
     # The centres are data in the plan, so all iterations run the same generated code.
-    flat = ", ".join(f"array({', '.join(map(_literal, centres.flat))})" for centres in models)
+    flat = ", ".join(f"array({', '.join(map(double_sql, centres.flat))})" for centres in models)
     distances = {
         f"distance_{i}": _squared_distance(
             columns, [f"get(centres, {i * width + j})" for j in range(width)]
@@ -121,15 +123,15 @@ def _grid_cells(
     resolution = float(_CELLS_PER_UNIT)
     mixed = F.expr(" OR ".join(f"min({name}) < max({name})" for name in columns))
     while True:
-        cell = F.array(*(F.rint(F.asinh(name) * resolution) for name in columns))
-        summary = df.groupBy(cell).agg(F.array(*map(F.avg, columns)), F.count("*"), mixed)
+        cell = [F.rint(F.asinh(name) * resolution).cast("bigint") for name in columns]
+        summary = df.groupBy(*cell).agg(F.array(*map(F.avg, columns)), F.count("*"), mixed)
         cells = sorted(summary.take(_MOST_CELLS + 1))
         if len(cells) > _MOST_CELLS:
             resolution /= 2
         elif len(cells) < at_least and any(row[-1] for row in cells) and resolution < 1e15:
             resolution *= 4
         else:
-            return np.array([row[1] for row in cells]), np.array([row[2] for row in cells], float)
+            return np.array([row[-3] for row in cells]), np.array([row[-2] for row in cells], float)
 
 
 def _starting_centres(
@@ -182,12 +184,8 @@ def _coarse(cost: float) -> float:
 
 
 def _distances_to(columns: Sequence[str], centres: np.ndarray) -> list[str]:
-    return [_squared_distance(columns, list(map(_literal, centre))) for centre in centres]
+    return [_squared_distance(columns, list(map(double_sql, centre))) for centre in centres]
 
 
 def _squared_distance(columns: Sequence[str], centre: Sequence[str]) -> str:
     return " + ".join(f"({a} - {b}) * ({a} - {b})" for a, b in zip(columns, centre, strict=True))
-
-
-def _literal(number: float) -> str:
-    return f"{float(number)!r}D"

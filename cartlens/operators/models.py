@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import double, sum_or_zero
+from cartlens.operators.cleaning import convert_columns
 from cartlens.operators.skew import find_hot_keys, salted_join
+from cartlens.sources.scratch import stage
 
 TRAINING = "is_training"
 
@@ -76,33 +78,31 @@ def _predict(
     features: Features,
     fit: Callable[[DataFrame, DataFrame, int, float | None], DataFrame],
 ) -> DataFrame:
-    """Turn the features into vectors, using training rows only, and hand them to `fit`."""
-    finite = {
-        f"_{name}": F.when(F.abs(value) < math.inf, value.cast("double"))
-        for name, value in features.numeric.items()
-    }
-    summary = rows.where(TRAINING).agg(F.count("*"), F.avg(label), *map(F.avg, finite.values()))
-    count, mean, *usual_values = summary.first()
-
-    encoded = rows.withColumns(finite).fillna(
-        {name: value or 0.0 for name, value in zip(finite, usual_values)}
-    )
+    """Turn the features into vectors, learning from training rows only, and hand them to `fit`."""
+    numbers = {f"_{name}": value.cast("double") for name, value in features.numeric.items()}
     fold = F.when(F.col(TRAINING), F.pmod(F.hash(features.row_id), F.lit(_FOLDS))).otherwise(_FOLDS)
-    residuals = rows.where(TRAINING).withColumns(
-        {"_fold": fold, "_residual": F.col(label) - double(mean)}
-    )
+    encoded = convert_columns(rows.withColumns(numbers | {"_fold": fold}), numbers, _finite)
+
+    training = encoded.where(TRAINING)
+    count, mean, *usual = training.agg(F.count("*"), F.avg(label), *map(F.avg, numbers)).first()
+    encoded = encoded.fillna({name: value or 0.0 for name, value in zip(numbers, usual)})
+    residuals = training.withColumn("_residual", F.col(label) - double(mean))
     for name in features.categorical:
-        hot = find_hot_keys(rows.select(name), name, spread_by=[features.row_id])
+        hot = find_hot_keys(rows, name, spread_by=[features.row_id])
         encoded = salted_join(encoded, _effects(residuals, name), name, "left", left_hot=hot)
-        effect = F.coalesce(F.get("_effects", fold), F.lit(0.0))
+        effect = F.coalesce(F.get("_effects", "_fold"), F.lit(0.0))
         encoded = encoded.withColumn(f"_{name}", effect).drop("_effects")
 
     inputs = [f"_{name}" for name in (*features.numeric, *features.categorical)]
-    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
+    vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(stage(encoded))
     predicted = fit(vectors.where(TRAINING), vectors.where(~F.col(TRAINING)), count, mean)
     return predicted.select(*rows.columns, double(mean).alias("baseline"), "prediction")
 
 
+def _finite(name: str) -> Column:
+    return F.when(F.abs(name) < math.inf, F.col(name))
+
+
 def _effects(residuals: DataFrame, name: str) -> DataFrame:
     """How far each category's label lies from the mean: without each fold, then with all.
 

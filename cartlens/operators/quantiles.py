@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.frames import small_table
+from cartlens.functions.numbers import double_sql
 
 # The first pass is logarithmic, so it needs no range in advance. It has about 1,500 buckets for
 # typical amounts, and under 200,000 for values spread over everything a double can hold.
@@ -122,15 +122,16 @@ def _subdivide(values: DataFrame, spans: list[_Span]) -> list[list[_Bucket]]:
     """Count the values of all spans in equal-width buckets, in one pass."""
     if not spans:
         return []
-    # At most one span per wanted rank, so the size of this broadcast is fixed by the caller.
-    bounds = small_table(
-        values.sparkSession,
-        [(number, span.column, span.low, span.high) for number, span in enumerate(spans)],
-        "span int, column int, low double, high double",
-    )
-    inside = values.join(F.broadcast(bounds), "column").where("value BETWEEN low AND high")
-    bucket = F.floor(F.expr("(value - low) / (high - low)") * _BUCKETS_PER_SPAN)
-    fine = _count_buckets(inside, "span", bucket)
+    ranges = [f"{double_sql(span.low)} AND {double_sql(span.high)}" for span in spans]
+    cases = [
+        f"WHEN column = {span.column} AND value BETWEEN {bounds} THEN {number}"
+        for number, (span, bounds) in enumerate(zip(spans, ranges))
+    ]
+    inside = values.selectExpr("*", f"CASE {' '.join(cases)} END AS span").where("span >= 0")
+    lows = ", ".join(double_sql(span.low) for span in spans)
+    widths = ", ".join(double_sql(span.high - span.low) for span in spans)
+    position = F.expr(f"(value - array({lows})[span]) / array({widths})[span]")
+    fine = _count_buckets(inside, "span", F.floor(position * _BUCKETS_PER_SPAN))
     return [fine[number] for number in range(len(spans))]
 
 

@@ -19,7 +19,7 @@ DEFAULT_ROWS_PER_TASK = 200_000
 _MOST_HOT_KEYS = 1000
 # A key that just fills a task shows up this often in the sample.
 _SAMPLED_ROWS_PER_TASK = 200
-# A table smaller than one task's rows at this size is not searched for hot keys.
+# The least that a stored row takes: an id of 32 hex digits, fully compressed.
 _BYTES_PER_ROW = 16
 
 
@@ -63,15 +63,21 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the optimizer's estimate, which rests on file sizes, fits a single task."""
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate < rows_per_task(df.sparkSession) * _BYTES_PER_ROW
+
+
 def find_hot_keys(df: DataFrame, key: str, spread_by: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys have more rows than a task should get.
 
     This scans the key column of a stored table and shuffles only the sample. The estimate
     affects how evenly the work is shared, never the result.
     """
-    limit = rows_per_task(df.sparkSession)
-    if _estimated_bytes(df) < limit * _BYTES_PER_ROW:
+    if is_small(df):
         return HotKeys(key, spread_by, {})
+    limit = rows_per_task(df.sparkSession)
     sampled_limit = min(limit, _SAMPLED_ROWS_PER_TASK)
     counts = df.select(key).sample(sampled_limit / limit, seed=0).groupBy(key).count()
     hot = counts.where(F.col("count") > sampled_limit).orderBy(F.desc("count"))
@@ -109,8 +115,3 @@ def salted_join(
         was_split = F.col(key).isNotNull() & (right_hot.slice_count() > 1)
         joined = joined.where(F.col("_matched").isNotNull() | ~was_split)
     return joined.drop(*salts, "_matched") if salts else joined
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate, which for a stored table comes from its file sizes."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

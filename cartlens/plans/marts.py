@@ -15,7 +15,7 @@ from cartlens.operators.cleaning import dedup_rows, require_values
 from cartlens.operators.profiling import value_ranges
 from cartlens.plans.customers import PROFILE_INPUTS, customer_profiles, with_recency
 from cartlens.plans.fact import FACT_KEY, Grain
-from cartlens.plans.order_rows import counting_copies_once, fact_orders, priced_items, usable_rows
+from cartlens.plans.order_rows import counting_copies_once, fact_baskets, usable_rows
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import CATEGORY, PAYMENT, PAYMENT_TYPE, PERSON, PURCHASED
 from cartlens.sources.scratch import stage
@@ -81,19 +81,17 @@ def mart_value_ranges(mart: DataFrame) -> DataFrame:
 
 def order_kpi_mart(tables: Tables) -> DataFrame:
     """One row per order with its value, freight share, delay and score, each counted once."""
-    baskets = (
-        priced_items(tables, ["freight_value"])
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.sum("price").alias("item_value"),
-            sum_or_zero("freight_value").alias("freight_value"),
-        )
-    )
-    kept = ["order_id", PERSON, PURCHASED, "item_count", "item_value", "freight_value"]
-    columns = [*kept, PAYMENT, "delivery_time", "delay", "avg_review_score"]
-    return fact_orders(counting_copies_once(tables, columns), columns, baskets).select(
-        *kept,
+    identity = ["order_id", PERSON, PURCHASED]
+    columns = [*identity, PAYMENT, "delivery_time", "delay", "avg_review_score"]
+    totals = {
+        "item_count": F.count("*"),
+        "item_value": F.sum("price"),
+        "freight_value": sum_or_zero("freight_value"),
+    }
+    distinct = counting_copies_once(tables, columns)
+    return fact_baskets(distinct, columns, ["price", "freight_value"], **totals).select(
+        *identity,
+        *totals,
         percent("freight_value", line_value("item_value", "freight_value")).alias("freight_pct"),
         F.col(PAYMENT).alias("paid_value"),
         "delivery_time",

@@ -10,10 +10,9 @@ order, which both removes its copies and lines it up for all the joins that foll
 from collections import ChainMap
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.labels import category_name
 from cartlens.functions.times import days_between
 from cartlens.operators.cleaning import (
     COPIES,
@@ -25,15 +24,14 @@ from cartlens.operators.cleaning import (
     select_existing,
     without_nan,
 )
-from cartlens.operators.skew import HotKeys, find_hot_keys, salted_join
+from cartlens.operators.skew import HotKeys, salted_join
+from cartlens.plans import lookups
 from cartlens.plans.raw_tables import (
     collapse_by_order,
     hot_orders,
     payment_rollup,
     review_rollup,
     typed,
-    with_padded_zips,
-    zip_centroids,
 )
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import (
@@ -67,6 +65,7 @@ def _details(table: str) -> set[str]:
 
 _CUSTOMER_POINT = {MAP_ZIP, "geolocation_lat", "geolocation_lng"}
 _SELLER_POINT = {"seller_lat", "seller_lng"}
+_FROM_GEOLOCATION = _CUSTOMER_POINT | _SELLER_POINT
 _FROM_CUSTOMERS = _details("shop_customers") | _CUSTOMER_POINT
 _FROM_SELLERS = _details("sellers") | _SELLER_POINT
 _FROM_PRODUCTS = _details("products") | {CATEGORY}
@@ -74,36 +73,12 @@ _FROM_PAYMENTS = {PAYMENT, INSTALLMENTS, PAYMENT_TYPE}
 _FROM_REVIEW_ROLLUP = {"avg_review_score", "one_star"}
 
 
-def counting_copies_once(tables: Tables, columns: Collection[str]) -> Tables:
-    """The tables without repeated payments and map points, as far as `columns` depend on them.
-
-    Otherwise each copy adds to its order's total or its zip's centroid, as in the analysis fact.
-    """
-    distinct = {}
-    if _FROM_PAYMENTS & set(columns):
-        hot = hot_orders(tables, "order_payments")
-        distinct["order_payments"] = collapse_by_order(tables["order_payments"], hot).drop(COPIES)
-    if (_CUSTOMER_POINT | _SELLER_POINT) & set(columns):
-        distinct["geolocation"] = dedup_rows(without_nan(tables["geolocation"]))
-    return ChainMap(distinct, tables)
-
-
 def joined_rows(tables: Tables, columns: Sequence[str] = (*JOINED_COLUMNS, COPIES)) -> DataFrame:
     """One row per distinct order, item and review; an order without either keeps its row.
 
     `COPIES` says how many rows a plain join of the raw tables would have in its place.
     """
-    hot_items, hot_reviews = hot_orders(tables, "order_items"), hot_orders(tables, "order_reviews")
-    orders = _orders(tables, columns)
-    items = _items(tables, columns, hot_items).withColumnRenamed(COPIES, "item_copies")
-    reviews = select_existing(tables["order_reviews"], [*ROW_KEYS["order_reviews"], *columns])
-    reviews = collapse_by_order(typed(reviews), hot_reviews)
-    reviews = reviews.withColumnRenamed(COPIES, "review_copies")
-
-    rows = salted_join(orders, items, "order_id", "left", right_hot=hot_items)
-    rows = salted_join(rows, reviews, "order_id", "left", hot_items, hot_reviews)
-    copies = F.expr(f"{COPIES} * coalesce(item_copies, 1) * coalesce(review_copies, 1)")
-    return rows.select(*(copies.alias(name) if name == COPIES else name for name in columns))
+    return _with_reviews(*_order_items(tables, columns, "left"), tables, columns)
 
 
 def joined_rows_with_copies(tables: Tables) -> DataFrame:
@@ -119,39 +94,53 @@ def usable(rows: DataFrame) -> DataFrame:
 
 def usable_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per delivered order, priced item and review, with nothing filled or clipped."""
-    needed = dict.fromkeys([*columns, DELIVERED, "price"])
-    return usable(joined_rows(tables, list(needed))).select(*columns)
+    return _with_reviews(*_order_items(_usable_tables(tables), columns, "inner"), tables, columns)
 
 
 def fact_items(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per delivered order and priced item, with nothing filled or clipped."""
-    hot = hot_orders(tables, "order_items")
-    orders, items = _orders(tables, [*columns, DELIVERED]), _items(tables, [*columns, "price"], hot)
-    return usable(salted_join(orders, items, "order_id", right_hot=hot)).select(*columns)
+    items, _ = _order_items(_usable_tables(tables), columns, "inner")
+    return items.select(*columns)
 
 
-def priced_items(tables: Tables, columns: Collection[str]) -> DataFrame:
-    """The distinct items that have a price, with at least the given columns."""
-    items = _items(tables, [*columns, "price"], hot_orders(tables, "order_items"))
-    return require_values(items, ["price"])
+def fact_orders(tables: Tables, columns: Sequence[str]) -> DataFrame:
+    """One row per order that has a delivery date and a priced item."""
+    orders = _orders(_usable_tables(tables), columns, _points(tables, columns))
+    return orders.join(priced_order_ids(tables), "order_id", "left_semi").select(*columns)
+
+
+def fact_baskets(
+    tables: Tables, columns: Sequence[str], item_columns: Sequence[str], **totals: Column
+) -> DataFrame:
+    """The `fact_orders`, followed by named aggregates over the `item_columns` of their items."""
+    tables, points = _usable_tables(tables), _points(tables, [*columns, *item_columns])
+    items = _items(tables, item_columns, points, hot_orders(tables, "order_items"))
+    baskets = items.groupBy("order_id").agg(*(total.alias(name) for name, total in totals.items()))
+    return _orders(tables, columns, points).join(baskets, "order_id").select(*columns, *totals)
+
+
+def priced_items(tables: Tables) -> DataFrame:
+    """The typed items that have a price, copies included."""
+    return _typed_with_value(tables["order_items"], "price")
 
 
 def priced_order_ids(tables: Tables) -> DataFrame:
     """Each `order_id` that has an item with a price."""
-    items = without_nan(tables["order_items"].select("order_id", "price"))
-    return require_values(items, ["price"]).select("order_id").distinct()
+    return priced_items(tables).select("order_id").distinct()
 
 
-def fact_orders(
-    tables: Tables, columns: Sequence[str], baskets: DataFrame | None = None
-) -> DataFrame:
-    """One row per order that has a delivery date and a priced item.
+def counting_copies_once(tables: Tables, columns: Collection[str]) -> Tables:
+    """The tables without repeated payments and map points, as far as `columns` depend on them.
 
-    `baskets` is an aggregate of `priced_items` by order, whose columns can then be selected too.
+    Otherwise each copy adds to its order's total or its zip's centroid, as in the analysis fact.
     """
-    baskets = priced_order_ids(tables) if baskets is None else baskets
-    orders = require_values(_orders(tables, [*columns, DELIVERED]), [DELIVERED])
-    return orders.join(baskets, "order_id").select(*columns)
+    distinct = {}
+    if _FROM_PAYMENTS.intersection(columns):
+        hot = hot_orders(tables, "order_payments")
+        distinct["order_payments"] = collapse_by_order(tables["order_payments"], hot).drop(COPIES)
+    if _FROM_GEOLOCATION.intersection(columns):
+        distinct["geolocation"] = dedup_rows(without_nan(tables["geolocation"]))
+    return ChainMap(distinct, tables)
 
 
 def with_durations(orders: DataFrame, names: Collection[str]) -> DataFrame:
@@ -160,47 +149,65 @@ def with_durations(orders: DataFrame, names: Collection[str]) -> DataFrame:
     return convert_columns(orders, wanted, lambda name: days_between(*DURATIONS[name]))
 
 
-def _orders(tables: Tables, columns: Collection[str]) -> DataFrame:
+def _usable_tables(tables: Tables) -> Tables:
+    """The tables without the orders and items that `usable` would drop after the joins."""
+    orders = _typed_with_value(tables["shop_orders"], DELIVERED)
+    return ChainMap({"shop_orders": orders, "order_items": priced_items(tables)}, tables)
+
+
+def _typed_with_value(table: DataFrame, column: str) -> DataFrame:
+    """The first filter reaches the scan; the second drops what typing has turned into null."""
+    return require_values(typed(require_values(table, [column])), [column])
+
+
+def _order_items(tables: Tables, columns: Collection[str], how: str) -> tuple[DataFrame, HotKeys]:
+    """Orders joined with their items, and the orders that this has made hot."""
+    hot, points = hot_orders(tables, "order_items"), _points(tables, columns)
+    items = _items(tables, columns, points, hot).withColumnRenamed(COPIES, "item_copies")
+    return salted_join(_orders(tables, columns, points), items, "order_id", how, right_hot=hot), hot
+
+
+def _with_reviews(
+    items: DataFrame, hot_items: HotKeys, tables: Tables, columns: Sequence[str]
+) -> DataFrame:
+    hot_reviews = hot_orders(tables, "order_reviews")
+    reviews = select_existing(tables["order_reviews"], [*ROW_KEYS["order_reviews"], *columns])
+    reviews = collapse_by_order(typed(reviews), hot_reviews)
+    reviews = reviews.withColumnRenamed(COPIES, "review_copies")
+    rows = salted_join(items, reviews, "order_id", "left", hot_items, hot_reviews)
+    copies = F.expr(f"{COPIES} * coalesce(item_copies, 1) * coalesce(review_copies, 1)")
+    return rows.select(*(copies.alias(name) if name == COPIES else name for name in columns))
+
+
+def _orders(tables: Tables, columns: Collection[str], points: DataFrame | None) -> DataFrame:
     """The distinct orders with their buyer, durations, payments and review summary."""
-    wanted = set(columns)
-    orders = with_durations(typed(tables["shop_orders"]), wanted)
-    if wanted & _FROM_CUSTOMERS:
-        customers = with_padded_zips(tables["shop_customers"])
-        if wanted & _CUSTOMER_POINT:
-            points = zip_centroids(tables["geolocation"])
-            customers = _with_point(customers, "customer_id", "customer_zip_code_prefix", points)
-        orders = orders.join(customers, "customer_id", "left")
+    orders = with_durations(typed(tables["shop_orders"]), columns)
+    if _FROM_CUSTOMERS.intersection(columns):
+        located = points if _CUSTOMER_POINT.intersection(columns) else None
+        orders = lookups.with_customers(orders, tables["shop_customers"], located)
     orders = collapse_copies(select_existing(orders, ["order_id", *columns]), ["order_id"])
-    if wanted & _FROM_PAYMENTS:
+    if _FROM_PAYMENTS.intersection(columns):
         orders = orders.join(payment_rollup(tables["order_payments"]), "order_id", "left")
-    if wanted & _FROM_REVIEW_ROLLUP:
+    if _FROM_REVIEW_ROLLUP.intersection(columns):
         orders = orders.join(review_rollup(tables), "order_id", "left")
     return orders
 
 
-def _items(tables: Tables, columns: Collection[str], hot: HotKeys) -> DataFrame:
+def _items(
+    tables: Tables, columns: Collection[str], points: DataFrame | None, hot: HotKeys
+) -> DataFrame:
     """The distinct items with their product, category and seller."""
-    wanted = set(columns)
     items = typed(tables["order_items"])
-    if wanted & _FROM_PRODUCTS:
-        products = without_nan(tables["products"])
-        if CATEGORY in wanted:
-            translation = tables["category_translation"]
-            products = products.join(translation, "product_category_name", "left")
-        items = items.join(products, "product_id", "left")
-    if CATEGORY in wanted:
-        items = items.withColumn(CATEGORY, category_name(CATEGORY, "product_category_name"))
-    if wanted & _FROM_SELLERS:
-        sellers = with_padded_zips(tables["sellers"])
-        if wanted & _SELLER_POINT:
-            points = zip_centroids(tables["geolocation"]).toDF(MAP_ZIP, "seller_lat", "seller_lng")
-            sellers = _with_point(sellers, "seller_id", "seller_zip_code_prefix", points)
-        items = items.join(sellers.drop(MAP_ZIP), "seller_id", "left")
+    if _FROM_SELLERS.intersection(columns):
+        located = points if _SELLER_POINT.intersection(columns) else None
+        items = lookups.with_sellers(items, tables["sellers"], located)
+    if _FROM_PRODUCTS.intersection(columns):
+        items = lookups.with_products(items, tables["products"])
+    if CATEGORY in columns:
+        items = lookups.translate_category(items, tables["category_translation"])
     return collapse_by_order(select_existing(items, [*ROW_KEYS["order_items"], *columns]), hot)
 
 
-def _with_point(addresses: DataFrame, key: str, zip_column: str, points: DataFrame) -> DataFrame:
-    """Add the centroid of each address's zip."""
-    hot = find_hot_keys(addresses, zip_column, spread_by=[key])
-    points = points.withColumn(zip_column, F.col(MAP_ZIP))
-    return salted_join(addresses, points, zip_column, "left", left_hot=hot)
+def _points(tables: Tables, columns: Collection[str]) -> DataFrame | None:
+    wanted = _FROM_GEOLOCATION.intersection(columns)
+    return lookups.zip_points(tables["geolocation"]) if wanted else None

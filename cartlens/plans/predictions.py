@@ -16,7 +16,7 @@ from cartlens.operators.frames import attach_scalars, rows_from
 from cartlens.operators.models import TRAINING, Features, predict_number, predict_probability
 from cartlens.operators.ranking import first_row, first_value
 from cartlens.plans.delivery import ROUTE_POINTS
-from cartlens.plans.order_rows import fact_orders, priced_items
+from cartlens.plans.order_rows import fact_baskets
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import (
     ANSWERED,
@@ -86,20 +86,17 @@ def one_star_risk(tables: Tables, holdout_days: int = HOLDOUT_DAYS) -> DataFrame
 
     The model learns from the scored orders bought before the cutoff. Reviews are never features.
     """
-    baskets = (
-        priced_items(tables, ["freight_value", CATEGORY])
-        .groupBy("order_id")
-        .agg(
-            F.count("*").alias("items"),
-            F.sum("price").alias("price"),
-            F.sum("freight_value").alias("freight"),
-            first_value(CATEGORY, -F.col("price")).alias("main_category"),
-        )
+    orders = fact_baskets(
+        tables,
+        ["order_id", PURCHASED, "delivery_time", "delay", INSTALLMENTS, PAYMENT_TYPE, "one_star"],
+        ["price", "freight_value", CATEGORY],
+        items=F.count("*"),
+        price=F.sum("price"),
+        freight=F.sum("freight_value"),
+        main_category=first_value(CATEGORY, -F.col("price")),
     )
-    columns = [PURCHASED, "delivery_time", "delay", INSTALLMENTS, PAYMENT_TYPE, "one_star"]
-    orders = stage(fact_orders(tables, [*baskets.columns, *columns], baskets))
     rows = (
-        _with_cutoff(orders, holdout_days)
+        _with_cutoff(stage(orders), holdout_days)
         .withColumn(TRAINING, F.col(PURCHASED) < F.col("cutoff"))
         .where(~F.col(TRAINING) | F.isnotnull("one_star"))
     )
@@ -121,21 +118,18 @@ def delivery_time_prediction(tables: Tables, holdout_days: int = HOLDOUT_DAYS) -
     The model learns from the orders delivered before the cutoff; `baseline_days` is their mean.
     """
     origin = ["seller_id", "seller_state", "seller_lat", "seller_lng"]
-    baskets = (
-        priced_items(tables, [*origin, "freight_value", "product_weight_g"])
-        .groupBy("order_id")
-        .agg(
-            F.avg("freight_value").alias("freight"),
-            F.sum("product_weight_g").alias("weight"),
-            first_row(["order_item_id"], origin).alias("origin"),
-        )
-        .select("order_id", "freight", "weight", "origin.*")
-    )
     destination = ["customer_state", "geolocation_lat", "geolocation_lng"]
-    columns = [*baskets.columns, *destination, PURCHASED, DELIVERED]
-    orders = stage(fact_orders(tables, [*columns, "delivery_time", "promised_days"], baskets))
+    baskets = fact_baskets(
+        tables,
+        ["order_id", *destination, PURCHASED, DELIVERED, "delivery_time", "promised_days"],
+        [*origin, "freight_value", "product_weight_g"],
+        freight=F.avg("freight_value"),
+        weight=F.sum("product_weight_g"),
+        origin=first_row(["order_item_id"], origin),
+    )
+    orders = baskets.select("*", "origin.*").drop("origin")
     rows = (
-        _with_cutoff(orders, holdout_days)
+        _with_cutoff(stage(orders), holdout_days)
         .where(F.col("delivery_time") >= 0)
         .withColumn(TRAINING, F.col(DELIVERED) < F.col("cutoff"))
         .where(F.col(TRAINING) | (F.col(PURCHASED) >= F.col("cutoff")))

@@ -19,6 +19,7 @@ from cartlens.operators.cleaning import (
     collapse_copies,
     dedup_rows,
     require_values,
+    select_existing,
     without_nan,
 )
 from cartlens.operators.frames import union_all
@@ -260,6 +261,7 @@ def _counts_per_order(tables: Tables) -> DataFrame:
         if name == "order_items":
             sizes.append(F.sum(priced_copies).alias("priced_rows"))
             sizes.append(F.count(priced_copies).alias("priced_distinct"))
-        distinct = collapse_by_order(tables[name], hot_orders(tables, name))
+        keys = select_existing(tables[name], [*ROW_KEYS[name], "price"])
+        distinct = collapse_by_order(keys, hot_orders(tables, name))
         counts = counts.join(distinct.groupBy("order_id").agg(*sizes), "order_id", "full")
     return counts

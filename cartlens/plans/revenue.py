@@ -32,8 +32,9 @@ def monthly_trend(fact: DataFrame, grain: Grain = "row") -> DataFrame:
 
 def row_revenue_per_order(tables: Tables) -> DataFrame:
     """The `revenue` that each order with a priced item adds over its fact rows, once delivered."""
+    items = priced_items(tables).select("order_id", "order_item_id")
     return (
-        priced_items(tables, [])
+        collapse_by_order(items, hot_orders(tables, "order_items"))
         .groupBy("order_id")
         .agg(F.count("*").alias("item_count"))
         .join(review_rollup(tables), "order_id", "left")
@@ -55,9 +56,9 @@ def revenue_grain_comparison(tables: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(month_start(F.max(PURCHASED)).alias("order_month"), F.count("*").alias("fact_rows"))
     )
-    hot = hot_orders(tables, "order_payments")
+    amounts = tables["order_payments"].select("order_id", "payment_sequential", "payment_value")
     payments = (
-        collapse_by_order(without_nan(tables["order_payments"]), hot)
+        collapse_by_order(without_nan(amounts), hot_orders(tables, "order_payments"))
         .groupBy("order_id")
         .agg(
             F.sum(F.col("payment_value") * F.col(COPIES)).alias("recorded"),
