@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.jobs.outputs import log_report, write_reports
 from cartlens.operators.cleaning import COPIES
+from cartlens.operators.profiling import schema_report
 from cartlens.plans import quality
 from cartlens.plans.fact import analysis_fact, fact_from_rows, input_columns
 from cartlens.plans.order_rows import joined_rows, usable
@@ -27,7 +28,9 @@ def run_cleaning(spark: SparkSession, source: Source, target: str) -> DataFrame:
         rows = usable(joined)
 
         def save_and_validate() -> DataFrame:
-            return quality.validate_fact(write_fact(fact_from_rows(rows), target))
+            fact = write_fact(fact_from_rows(rows), target)
+            log_report("Columns of the fact", schema_report(fact))
+            return quality.validate_fact(fact)
 
         reports = {
             "fact_validation_report": save_and_validate,

@@ -72,7 +72,7 @@ def headline_figures(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
         row_of("order_value_box_stats"),
         row_of("delivery_kpis"),
         row_of("top_bottom_categories", "side = 'top'"),
-        row_of("payment_mix", f"{PAYMENT_TYPE} = 'credit_card'"),
+        row_of("payment_mix", f"{PAYMENT_TYPE} = '{revenue.CARD}'"),
     ).select(
         *span.columns,
         date_label("monthly_trend.order_month").alias("peak_month"),

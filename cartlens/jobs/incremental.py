@@ -10,11 +10,12 @@ from cartlens.functions.labels import CHURN_DAYS
 from cartlens.jobs.outputs import log
 from cartlens.operators.cleaning import dedup_rows, require_values
 from cartlens.operators.frames import run_together, union_all
+from cartlens.operators.skew import find_hot_keys, salted_join
 from cartlens.plans.lookups import with_customers
 from cartlens.plans.marts import churn_mart_of, mart_profiles
 from cartlens.plans.raw_tables import typed
 from cartlens.sources.batched_tables import AppendTable, KeyedTable
-from cartlens.sources.catalog import Tables
+from cartlens.sources.catalog import Source, Tables, load_catalog
 from cartlens.sources.schemas import DELIVERED, PERSON, PURCHASED, RAW_SCHEMAS
 from cartlens.sources.scratch import scratch_scope, stage
 from cartlens.sources.storage import exists, join_path, list_names, write_marker
@@ -31,6 +32,19 @@ ARRIVING = {
 }
 
 
+def run_incremental(spark: SparkSession, source: Source, loads: str, target: str) -> DataFrame:
+    """Merge the new subfolders of `loads` into the stored churn mart by name, and return the mart.
+
+    Each subfolder holds one load of orders, items, payments and reviews, laid out like a source.
+    The source itself supplies the complete customers, products and category translation.
+    """
+    mart = IncrementalChurnMart(spark, load_catalog(spark, source), target)
+    names = [name for name in list_names(spark, loads) if not name.startswith(("_", "."))]
+    for name in [*mart.unfinished(), *names]:
+        mart.apply(name, load_catalog(spark, join_path(loads, name)))
+    return mart.read()
+
+
 class IncrementalChurnMart:
     """A stored churn mart that equals a full rebuild over everything received so far.
 
@@ -51,9 +65,10 @@ class IncrementalChurnMart:
     def apply(self, name: str, load: Tables) -> None:
         """Merge a load, given as its part of each `ARRIVING` table and a name that identifies it.
 
-        A load that was merged before is skipped, and one that was stopped is completed. After a
-        stop, apply the same loads again in the same order.
+        A load that was merged before is skipped. One that was stopped is completed, and must be
+        applied again before any new one.
         """
+        load = {table: load[table] for table in ARRIVING}
         number = self._number_of(name)
         merged = join_path(self._folder, "merged", str(number))
         if exists(self._spark, merged):
@@ -71,25 +86,33 @@ class IncrementalChurnMart:
         """The mart as of the last merged load."""
         return churn_mart_of(self._profiles.read(), churn_days)
 
+    def unfinished(self) -> list[str]:
+        """The name of the load that was begun but not merged, if there is one."""
+        merged = list_names(self._spark, join_path(self._folder, "merged"))
+        return [name for name, number in self._numbers().items() if str(number) not in merged]
+
+    def _numbers(self) -> dict[str, int]:
+        """Each load that was begun, with its place in the order of arrival."""
+        markers = list_names(self._spark, join_path(self._folder, "begun"))
+        return {name: int(number) for number, name in (m.split("-", 1) for m in markers)}
+
     def _number_of(self, name: str) -> int:
         """The load's place in the order of arrival, which is recorded when it is first seen."""
+        numbers = self._numbers()
+        if name in numbers:
+            return numbers[name]
         if not name or not set(name).isdisjoint("/:"):
             raise ValueError(f"A load's name must be usable as a file name, got {name!r}")
-        ledger = join_path(self._folder, "loads")
-        entries = (entry.split("-", 1) for entry in list_names(self._spark, ledger))
-        numbers = {load: int(number) for number, load in entries}
-        if name not in numbers:
-            if len(list_names(self._spark, join_path(self._folder, "merged"))) < len(numbers):
-                stopped = max(numbers, key=numbers.get)
-                raise RuntimeError(f"Load {stopped} is unfinished; apply it again before {name}")
-            numbers[name] = len(numbers)
-            write_marker(self._spark, join_path(ledger, f"{numbers[name]}-{name}"))
-        return numbers[name]
+        if stopped := self.unfinished():
+            raise RuntimeError(f"Load {stopped[0]} is unfinished; apply it again before {name}")
+        write_marker(self._spark, join_path(self._folder, "begun", f"{len(numbers)}-{name}"))
+        return len(numbers)
 
     def _receive(self, table: str, rows: DataFrame, number: int) -> DataFrame:
         """Add a load's rows to one table's history, and return that whole history."""
         if table == "shop_orders":
-            rows = with_customers(rows, self._lookups["shop_customers"])
+            orders = dedup_rows(rows.select(*_ORDER))
+            rows = with_customers(orders, self._lookups["shop_customers"])
         kept = typed(rows.select(*ARRIVING[table]))
         history = AppendTable(self._spark, join_path(self._folder, "history", table), kept.schema)
         history.write(kept, number)
@@ -113,9 +136,9 @@ class IncrementalChurnMart:
         named = union_all(load[table].select("order_id") for table in ARRIVING).distinct()
         touched = stage(orders.join(named, "order_id", "left_semi"))
         people = require_values(touched, [PERSON]).select(PERSON).distinct()
-        affected = stage(
-            orders.join(people, PERSON, "left_semi").unionByName(touched.where(F.isnull(PERSON)))
-        )
+        hot_people = find_hot_keys(orders, PERSON, spread_by=["order_id"])
+        theirs = salted_join(orders, people, PERSON, left_hot=hot_people)
+        affected = stage(theirs.unionByName(touched.where(F.isnull(PERSON))))
         their_history = {
             table: affected if rows is orders else rows.join(affected, "order_id", "left_semi")
             for table, rows in history.items()

@@ -25,9 +25,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
+    """Stack frames by column name."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing_columns), frames)
 
 
 def rows_from(records: Iterable[Mapping[str, Column | str | int | bool | None]]) -> Column:

@@ -12,7 +12,7 @@ from cartlens.functions.numbers import double, sum_or_zero
 from cartlens.operators.cleaning import without_nan
 from cartlens.operators.frames import rows_from, run_together, small_table, union_all
 from cartlens.operators.quantiles import exact_quantiles
-from cartlens.operators.ranking import first_value
+from cartlens.operators.ranking import first_value, whole_report
 
 
 class Link(NamedTuple):
@@ -41,8 +41,8 @@ def schema_report(df: DataFrame, only: type[DataType] = DataType) -> DataFrame:
 
 
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows and columns of each table."""
-    return union_all(
+    """The number of rows and columns of each table, and the `total_rows` of them all."""
+    shapes = union_all(
         df.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
@@ -50,6 +50,7 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, df in tables.items()
     )
+    return shapes.withColumn("total_rows", F.sum("row_count").over(whole_report()))
 
 
 def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

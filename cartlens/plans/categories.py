@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.numbers import percent, round_even, sum_or_zero
+from cartlens.functions.labels import is_late
+from cartlens.functions.numbers import percent, percent_true, round_even, sum_or_zero
+from cartlens.functions.times import month_start
+from cartlens.operators.cleaning import require_values
 from cartlens.operators.frames import rows_from
-from cartlens.operators.ranking import top_rows, whole_report, with_place
-from cartlens.sources.schemas import CATEGORY, PAYMENT
+from cartlens.operators.ranking import keep_top_groups, top_rows, whole_report, with_place
+from cartlens.sources.schemas import CATEGORY, PAYMENT, PURCHASED
 from cartlens.sources.scratch import stage
 
 
@@ -75,6 +78,16 @@ def category_impact(fact: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def top_category_trend(fact: DataFrame, count: int = 10) -> DataFrame:
+    """Monthly orders, lateness and score of the categories with most rows in a stored fact."""
+    busiest = require_values(keep_top_groups(fact, CATEGORY, count), [PURCHASED])
+    return busiest.groupBy(_category(), month_start(PURCHASED).alias("order_month")).agg(
+        F.count_distinct("order_id").alias("order_count"),
+        percent_true(is_late()).alias("late_pct"),
+        F.avg("review_score").alias("avg_review_score"),
+    )
+
+
 def category_pair_affinity(items: DataFrame) -> DataFrame:
     """How often two categories share an order, and by what `lift` that exceeds chance.
 

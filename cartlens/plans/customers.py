@@ -23,7 +23,7 @@ KPI_INPUTS = (PERSON, "order_id", PURCHASED, *_MEASURES)
 PROFILE_INPUTS = (*KPI_INPUTS, *_ADDRESS, CATEGORY, PAYMENT_TYPE)
 
 # Sums of the same cents in another order differ by far less than this.
-_SPEND_TOLERANCE = 1e-6
+SPEND_TOLERANCE = 1e-6
 
 
 def customer_kpis(fact: DataFrame, grain: Grain = "row") -> DataFrame:
@@ -76,7 +76,7 @@ def customer_segments(fact: DataFrame, grain: Grain = "row") -> DataFrame:
         )
     )
     median = double(*exact_quantiles(people, ["total_spent"], [0.5])["total_spent"])
-    above_median = F.col("total_spent") > median + _SPEND_TOLERANCE
+    above_median = F.col("total_spent") > median + SPEND_TOLERANCE
     return people.select(
         "*",
         F.when(F.col("total_orders") > 1, "Repeat (2+)").otherwise("One-Time").alias("segment"),

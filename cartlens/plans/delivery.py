@@ -1,10 +1,10 @@
 """How fast and how punctually orders arrive: overall, by state, by route and by month."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.labels import is_late
-from cartlens.functions.numbers import double, percent, percent_true
+from cartlens.functions.numbers import double, percent, percent_true, ratio
 from cartlens.functions.places import great_circle_km
 from cartlens.functions.times import month_start
 from cartlens.operators.cleaning import require_values
@@ -15,6 +15,7 @@ from cartlens.sources.schemas import PURCHASED
 ROUTE = ("seller_state", "customer_state")
 ROUTE_POINTS = ("seller_lat", "seller_lng", "geolocation_lat", "geolocation_lng")
 ROUTE_INPUTS = ("order_id", "seller_id", *ROUTE, *ROUTE_POINTS, "delivery_time", "delay")
+PROMISE_INPUTS = ("order_id", "seller_id", *ROUTE, "delivery_time", "delay", "promised_days")
 
 
 def delivery_kpis(fact: DataFrame) -> DataFrame:
@@ -66,6 +67,38 @@ def route_performance(items: DataFrame) -> DataFrame:
     )
 
 
+def route_delivery_promises(items: DataFrame, service_level_pct: int = 95) -> DataFrame:
+    """The days that each route should promise, beside what it promises and achieves today.
+
+    `days_to_promise` is the fewest whole days within which the given percent of the route's
+    shipments arrived. It is exact, and comes from counts per day rather than from sorted rows.
+    """
+    shipments = require_values(items.select(*PROMISE_INPUTS), ROUTE).distinct()
+    by_day = (
+        shipments.where(F.col("delivery_time") >= 0)
+        .groupBy(*ROUTE, F.ceil("delivery_time").alias("days"))
+        .agg(
+            F.count("*").alias("shipments"),
+            F.sum("promised_days").alias("promised"),
+            F.count("promised_days").alias("promises"),
+            F.count_if(~is_late()).alias("kept"),
+        )
+    )
+    route = Window.partitionBy(*ROUTE)
+    arrived = F.sum("shipments").over(route.orderBy("days"))
+    is_enough = arrived * 100 >= F.sum("shipments").over(route) * service_level_pct
+    return (
+        by_day.withColumn("enough_days", F.when(is_enough, F.col("days")))
+        .groupBy(*ROUTE)
+        .agg(
+            F.sum("shipments").alias("shipments"),
+            ratio(F.sum("promised"), F.sum("promises")).alias("avg_promised_days"),
+            percent(F.sum("kept"), F.sum("promises")).alias("on_time_pct"),
+            F.min("enough_days").alias("days_to_promise"),
+        )
+    )
+
+
 def monthly_service_levels(orders: DataFrame) -> DataFrame:
     """Order growth beside punctuality, speed and satisfaction, for every calendar month."""
     levels = {

@@ -5,29 +5,21 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.numbers import (
-    TOLERANCE,
-    double,
-    nan_to_null,
-    percent,
-    round_even,
-    sum_or_zero,
-)
+from cartlens.functions.numbers import TOLERANCE, double, percent, round_even, sum_or_zero
 from cartlens.operators.cleaning import (
     CLIP_QUANTILES,
     COPIES,
-    collapse_copies,
     dedup_rows,
     require_values,
-    select_existing,
     without_nan,
 )
 from cartlens.operators.frames import union_all
 from cartlens.operators.profiling import Link, link_report
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import preview
+from cartlens.operators.skew import find_hot_keys
 from cartlens.plans.fact import CLIPPED, PLACEHOLDERS
-from cartlens.plans.raw_tables import collapse_by_order, hot_orders, typed, with_padded_zips
+from cartlens.plans.raw_tables import collapse_by_order, typed, with_padded_zips
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import (
     CATEGORY,
@@ -72,6 +64,38 @@ REQUIRED_FEATURES = (
 
 OUTLIER_MEASURES = (*CLIPPED, "delivery_time")
 
+# Chains of cleaning steps. Each gives the rows that one order has at first and after each step,
+# in terms of `_counts_per_order`. Distinct rows stay distinct when they are joined, so the churn
+# mart's second deduplication never drops one.
+_MART, _FACT = "customer_churn_mart", "analysis_fact"
+_MART_JOIN = "with_customer * delivered * greatest(items, 1) * greatest(reviews, 1)"
+_ROWS_PER_ORDER = (
+    (_MART, {"raw": "raw_items", "dedup_order_items": "items"}),
+    (_MART, {"raw": "raw_payments", "dedup_order_payments": "payments"}),
+    (_MART, {"raw": "raw_reviews", "dedup_order_reviews": "reviews"}),
+    (
+        _MART,
+        {
+            "raw": "raw_orders",
+            "dedup_shop_orders": "orders",
+            "require_ids": "with_customer",
+            "require_delivery": "with_customer * delivered",
+            "join": _MART_JOIN,
+            "dedup_joined": _MART_JOIN,
+            "require_price": "with_customer * delivered * priced * greatest(reviews, 1)",
+        },
+    ),
+    (
+        _FACT,
+        {
+            "raw": "raw_orders",
+            "join": "raw_orders * greatest(raw_items, 1) * greatest(raw_reviews, 1)",
+            "require_delivery_and_price": "raw_delivered * raw_priced * greatest(raw_reviews, 1)",
+            "dedup_joined": "delivered * priced * greatest(reviews, 1)",
+        },
+    ),
+)
+
 
 def order_preview(orders: DataFrame, count: int = 5) -> DataFrame:
     """The first and the last distinct raw orders by purchase time, as sides 'head' and 'tail'.
@@ -199,7 +223,7 @@ def stage_audit(tables: Tables) -> DataFrame:
 def _dedup_audit(name: str, table: DataFrame) -> DataFrame:
     distinct = without_nan(table).groupBy(*ROW_KEYS.get(name, table.columns)).count()
     return distinct.agg(
-        F.lit("customer_churn_mart").alias("job"),
+        F.lit(_MART).alias("job"),
         F.lit(f"dedup_{name}").alias("stage"),
         sum_or_zero("count").alias("rows_in"),
         F.count("*").alias("rows_out"),
@@ -208,31 +232,6 @@ def _dedup_audit(name: str, table: DataFrame) -> DataFrame:
 
 def _order_audit(tables: Tables) -> DataFrame:
     """The audit of the four tables that are keyed by order, and of their joins."""
-    # The rows that one order has after each step; the first entry is what goes in.
-    kept = "int(has_customer AND delivered)"
-    chains = [
-        ("customer_churn_mart", {"raw": f"{name}_rows", f"dedup_{name}": f"{name}_distinct"})
-        for name in ("order_items", "order_payments", "order_reviews")
-    ]
-    mart_steps = {
-        "raw": "shop_orders_rows",
-        "dedup_shop_orders": "int(shop_orders_rows > 0)",
-        "require_ids": "int(has_customer)",
-        "require_delivery": kept,
-        "join": f"{kept} * nvl(order_items_distinct, 1) * nvl(order_reviews_distinct, 1)",
-        "dedup_joined": f"{kept} * nvl(order_items_distinct, 1) * nvl(order_reviews_distinct, 1)",
-        "require_price": f"{kept} * priced_distinct * nvl(order_reviews_distinct, 1)",
-    }
-    fact_steps = {
-        "raw": "shop_orders_rows",
-        "join": "shop_orders_rows * nvl(order_items_rows, 1) * nvl(order_reviews_rows, 1)",
-        "require_delivery_and_price": (
-            "int(delivered) * shop_orders_rows * priced_rows * nvl(order_reviews_rows, 1)"
-        ),
-        "dedup_joined": "int(delivered) * priced_distinct * nvl(order_reviews_distinct, 1)",
-    }
-    chains += [("customer_churn_mart", mart_steps), ("analysis_fact", fact_steps)]
-
     steps = [
         F.struct(
             F.lit(job).alias("job"),
@@ -240,28 +239,34 @@ def _order_audit(tables: Tables) -> DataFrame:
             sum_or_zero(F.expr(rows_in)).alias("rows_in"),
             sum_or_zero(F.expr(rows_out)).alias("rows_out"),
         )
-        for job, chain in chains
+        for job, chain in _ROWS_PER_ORDER
         for (_, rows_in), (step, rows_out) in pairwise(chain.items())
     ]
     return _counts_per_order(tables).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
 
 
 def _counts_per_order(tables: Tables) -> DataFrame:
-    """For each order that any table names, its rows and distinct rows in each table."""
-    orders = typed(tables["shop_orders"].select("order_id", "customer_id", DELIVERED)).select(
-        "order_id",
-        F.isnotnull("customer_id").alias("has_customer"),
-        F.isnotnull(DELIVERED).alias("delivered"),
+    """For each order that any table names, its distinct rows and its `raw_` rows of each kind.
+
+    The four tables are stacked rather than joined, so they share one shuffle.
+    """
+
+    def marked(table: str, **kinds: Column) -> DataFrame:
+        rows = typed(tables[table])
+        return rows.select(*ROW_KEYS[table], *(mark.alias(kind) for kind, mark in kinds.items()))
+
+    every = F.lit(True)
+    has_customer, delivered = F.isnotnull("customer_id"), F.isnotnull(DELIVERED)
+    parts = [
+        marked("shop_orders", orders=every, with_customer=has_customer, delivered=delivered),
+        marked("order_items", items=every, priced=F.isnotnull("price")),
+        marked("order_payments", payments=every),
+        marked("order_reviews", reviews=every),
+    ]
+    rows = union_all(parts, allow_missing_columns=True)
+    distinct = collapse_by_order(rows, find_hot_keys(rows, "order_id", spread_by=rows.columns))
+    kinds = [name for name, kind in rows.dtypes if kind == "boolean"]
+    return distinct.groupBy("order_id").agg(
+        *(F.expr(f"count_if({kind}) AS {kind}") for kind in kinds),
+        *(F.expr(f"sum(if({kind}, {COPIES}, 0)) AS raw_{kind}") for kind in kinds),
     )
-    counts = collapse_copies(orders, ["order_id"]).withColumnRenamed(COPIES, "shop_orders_rows")
-
-    priced_copies = F.when(nan_to_null("price").isNotNull(), F.col(COPIES))
-    for name in ("order_items", "order_payments", "order_reviews"):
-        sizes = [F.sum(COPIES).alias(f"{name}_rows"), F.count("*").alias(f"{name}_distinct")]
-        if name == "order_items":
-            sizes.append(F.sum(priced_copies).alias("priced_rows"))
-            sizes.append(F.count(priced_copies).alias("priced_distinct"))
-        keys = select_existing(tables[name], [*ROW_KEYS[name], "price"])
-        distinct = collapse_by_order(keys, hot_orders(tables, name))
-        counts = counts.join(distinct.groupBy("order_id").agg(*sizes), "order_id", "full")
-    return counts

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.labels import UNKNOWN, is_late, timeliness
-from cartlens.functions.numbers import percent
+from cartlens.functions.numbers import double, percent, sum_or_zero
 from cartlens.functions.times import months_apart
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.frames import rows_from
+from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import first_row
 from cartlens.plans.churn import person_months
-from cartlens.plans.customers import with_recency
+from cartlens.plans.customers import SPEND_TOLERANCE, with_recency
 from cartlens.plans.fact import FACT_KEY
 from cartlens.sources.schemas import CATEGORY, PAYMENT, PERSON, PURCHASED
 from cartlens.sources.scratch import stage
@@ -104,5 +105,28 @@ def retention_target_list(fact: DataFrame) -> DataFrame:
     )
 
 
+def high_value_customers_at_risk(order_mart: DataFrame, quantile: float = 0.9) -> DataFrame:
+    """The top spenders whose latest order came late or was badly reviewed.
+
+    A top spender has paid at least the given quantile of what all people have paid. Losing one
+    costs far more than losing a typical buyer, so they are the first to call.
+    """
+    outcome = F.struct(F.col("order_id").alias("last_order_id"), "delay", "avg_review_score")
+    spenders = order_mart.groupBy(PERSON).agg(
+        F.count("*").alias("total_orders"),
+        sum_or_zero("paid_value").alias("total_paid"),
+        F.max(PURCHASED).alias("last_purchase"),
+        F.max_by(outcome, F.struct(PURCHASED, "order_id")).alias("latest"),
+    )
+    people = with_recency(stage(spenders))
+    threshold = double(*exact_quantiles(people, ["total_paid"], [quantile])["total_paid"])
+    late, unhappy = is_late("latest.delay"), F.col("latest.avg_review_score") <= BAD_SCORE
+    reason = F.when(late & unhappy, "late_and_unhappy").when(late, "late").when(unhappy, "unhappy")
+    is_top = F.col("total_paid") >= threshold - SPEND_TOLERANCE
+    return people.where(is_top & reason.isNotNull()).select(
+        PERSON, "total_orders", "total_paid", "recency", "latest.*", reason.alias("reason")
+    )
+
+
 def _orders_per_person(orders: DataFrame) -> DataFrame:
     return require_values(orders, [PERSON]).groupBy(PERSON).agg(F.count("*").alias("num_orders"))

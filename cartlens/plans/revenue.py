@@ -14,6 +14,8 @@ from cartlens.plans.raw_tables import collapse_by_order, hot_orders, payment_rol
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import INSTALLMENTS, PAYMENT, PAYMENT_TYPE, PURCHASED
 
+CARD = "credit_card"
+
 
 def monthly_trend(fact: DataFrame, grain: Grain = "row") -> DataFrame:
     """Orders and revenue per purchase month. The peak is the earliest month with most orders."""
@@ -98,6 +100,21 @@ def payment_mix(fact: DataFrame, grain: Grain = "row") -> DataFrame:
     return require_values(methods, [PAYMENT_TYPE])
 
 
+def installment_profile(orders: DataFrame, method: str = CARD) -> DataFrame:
+    """The orders paid mainly by one method, by their number of installments."""
+    return (
+        orders.where(F.col(PAYMENT_TYPE) == method)
+        .groupBy(F.col(INSTALLMENTS).alias("installments"))
+        .agg(
+            F.count("*").alias("order_count"),
+            percent(F.count("*"), F.sum(F.count("*")).over(whole_report())).alias("order_pct"),
+            F.sum(PAYMENT).alias("revenue"),
+            F.avg(PAYMENT).alias("avg_order_value"),
+            F.avg("avg_review_score").alias("avg_review_score"),
+        )
+    )
+
+
 def payment_impact(fact: DataFrame, grain: Grain = "row") -> DataFrame:
     """Payment methods placed by mean review score, with their mean payment and orders."""
     rows = at_grain(fact.select("order_id", PAYMENT_TYPE, PAYMENT, "review_score"), grain)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.plans import churn, customers, marts, retention
 from cartlens.plans.fact import FACT_KEY
 from cartlens.queries.inputs import fact_of, orders_of
-from cartlens.sources.catalog import Source
+from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.schemas import CATEGORY, PAYMENT, PERSON, PURCHASED
 
 
@@ -77,3 +77,8 @@ def retention_target_list(spark: SparkSession, source: Source) -> DataFrame:
     """One-time buyers for service recovery or for re-engagement."""
     fact = fact_of(spark, source, PERSON, PURCHASED, "order_id", "delay", "review_score", PAYMENT)
     return retention.retention_target_list(fact)
+
+
+def high_value_customers_at_risk(spark: SparkSession, source: Source) -> DataFrame:
+    """People in the top tenth by money paid whose latest order came late or was badly reviewed."""
+    return retention.high_value_customers_at_risk(marts.order_kpi_mart(load_catalog(spark, source)))

@@ -1,6 +1,6 @@
 """DuckDB SQL for customer value, churn and retention."""
 
-from cartlens.queries.jobs_sql import BI_CUSTOMER_EXPORT
+from cartlens.queries.jobs_sql import BI_CUSTOMER_EXPORT, ORDER_KPI_MART
 from cartlens.queries.tables_sql import STEPS, days
 
 CUSTOMER_SEGMENTS = f"""{STEPS}
@@ -126,3 +126,22 @@ SELECT customer_unique_id,
 FROM fact_orders JOIN people USING (customer_unique_id)
 WHERE total_orders = 1 AND campaign IS NOT NULL
 """
+
+HIGH_VALUE_CUSTOMERS_AT_RISK = f"""
+WITH mart AS ({ORDER_KPI_MART}),
+latest AS (
+    SELECT customer_unique_id, count(*) OVER person AS total_orders,
+           coalesce(sum(paid_value) OVER person, 0) AS total_paid,
+           {days("order_purchase_timestamp", "(SELECT max(order_purchase_timestamp) FROM mart)")}
+               AS recency,
+           order_id AS last_order_id, delay, avg_review_score
+    FROM mart WHERE customer_unique_id IS NOT NULL
+    WINDOW person AS (PARTITION BY customer_unique_id)
+    QUALIFY row_number() OVER (
+        person ORDER BY order_purchase_timestamp DESC NULLS LAST, order_id DESC) = 1)
+SELECT *, CASE WHEN delay > 0 AND avg_review_score <= 2 THEN 'late_and_unhappy'
+               WHEN delay > 0 THEN 'late' WHEN avg_review_score <= 2 THEN 'unhappy' END AS reason
+FROM latest
+WHERE total_paid >= (SELECT quantile_cont(total_paid, 0.9) FROM latest) - 1e-6
+  AND reason IS NOT NULL
+"""

@@ -25,6 +25,11 @@ def route_performance(spark: SparkSession, source: Source) -> DataFrame:
     return delivery.route_performance(items_of(spark, source, *delivery.ROUTE_INPUTS))
 
 
+def route_delivery_promises(spark: SparkSession, source: Source) -> DataFrame:
+    """The days that each route should promise to be on time for 95% of its shipments."""
+    return delivery.route_delivery_promises(items_of(spark, source, *delivery.PROMISE_INPUTS))
+
+
 def monthly_service_levels(spark: SparkSession, source: Source) -> DataFrame:
     """Order growth against on-time rate, delivery time and review score, by month."""
     orders = orders_of(spark, source, PURCHASED, "delivery_time", "delay", "avg_review_score")

@@ -40,6 +40,17 @@ SELECT seller_state, customer_state, count(*) AS shipments, count(km) AS located
 FROM measured GROUP BY ALL
 """
 
+ROUTE_DELIVERY_PROMISES = f"""{STEPS},
+shipments AS (
+    SELECT DISTINCT order_id, seller_id, seller_state, customer_state, delivery_time, delay
+    FROM fact WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL AND delivery_time >= 0)
+SELECT seller_state, customer_state, count(*) AS shipments,
+       avg(delivery_time - delay) AS avg_promised_days, 100 * avg((delay <= 0)::INT) AS on_time_pct,
+       ceil(list(delivery_time ORDER BY delivery_time)[(95 * count(*) + 99) // 100])::BIGINT
+           AS days_to_promise
+FROM shipments GROUP BY seller_state, customer_state
+"""
+
 MONTHLY_SERVICE_LEVELS = f"""{STEPS},
 calendar AS (
     SELECT unnest(generate_series(min(order_month), max(order_month), INTERVAL 1 MONTH))::DATE

@@ -25,12 +25,14 @@ _COLUMNS = [
     for position, field in enumerate(schema, 1)
 ]
 
-TABLE_SHAPES = _stacked(
+_SHAPES = _stacked(
     f"SELECT '{table}' AS table_name, count(*) AS row_count, {len(schema)} AS column_count"
     f" FROM {table}"
     for table, schema in RAW_SCHEMAS.items()
 )
 
+TABLE_SHAPES = f"SELECT *, (sum(row_count) OVER ())::BIGINT AS total_rows FROM ({_SHAPES})"
+
 RAW_DATA_PROFILE = _stacked(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count, {len(schema)} AS column_count,
                {" + ".join(f"count(*) - count({name})" for name in schema.names)} AS missing_cells,

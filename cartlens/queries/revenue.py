@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.plans import categories, measures, revenue
-from cartlens.queries.inputs import fact_of, items_of
+from cartlens.queries.inputs import fact_of, items_of, orders_of
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.schemas import CATEGORY, INSTALLMENTS, PAYMENT, PAYMENT_TYPE, PURCHASED
 from cartlens.sources.scratch import stage
@@ -41,6 +41,12 @@ def payment_impact(spark: SparkSession, source: Source) -> DataFrame:
     return revenue.payment_impact(fact)
 
 
+def installment_profile(spark: SparkSession, source: Source) -> DataFrame:
+    """Card orders by their number of installments, with their value and satisfaction."""
+    orders = orders_of(spark, source, PAYMENT_TYPE, PAYMENT, INSTALLMENTS, "avg_review_score")
+    return revenue.installment_profile(orders)
+
+
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per category, over fact rows and counting each order once."""
     return categories.category_revenue(fact_of(spark, source, "order_id", CATEGORY, PAYMENT))
@@ -63,6 +69,12 @@ def category_impact(spark: SparkSession, source: Source) -> DataFrame:
     return categories.category_impact(fact)
 
 
+def top_category_trend(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly orders, lateness and review score of the ten busiest categories."""
+    fact = fact_of(spark, source, "order_id", CATEGORY, PURCHASED, "delay", "review_score")
+    return categories.top_category_trend(stage(fact))
+
+
 def category_pair_affinity(spark: SparkSession, source: Source) -> DataFrame:
     """The categories that are bought together, as candidates for bundles."""
     return categories.category_pair_affinity(items_of(spark, source, "order_id", CATEGORY))

@@ -68,6 +68,15 @@ SELECT dominant_payment_type,
 FROM fact WHERE dominant_payment_type IS NOT NULL GROUP BY dominant_payment_type
 """
 
+INSTALLMENT_PROFILE = f"""{STEPS}
+SELECT payment_installments_total AS installments, count(*) AS order_count,
+       100 * count(*) / sum(count(*)) OVER () AS order_pct,
+       sum(total_payment_value) AS revenue, avg(total_payment_value) AS avg_order_value,
+       avg(avg_review_score) AS avg_review_score
+FROM fact_orders JOIN payment_totals USING (order_id, total_payment_value)
+WHERE dominant_payment_type = 'credit_card' GROUP BY installments
+"""
+
 CATEGORY_REVENUE = f"""{STEPS},
 over_rows AS (
     SELECT category, count(DISTINCT order_id) AS order_count,
@@ -110,6 +119,16 @@ WHERE category IN (SELECT category FROM fact GROUP BY 1 ORDER BY count(*) DESC,
 GROUP BY category
 """
 
+TOP_CATEGORY_TREND = f"""{STEPS}
+SELECT category, date_trunc('month', order_purchase_timestamp)::DATE AS order_month,
+       count(DISTINCT order_id) AS order_count, 100 * avg((delay > 0)::INT) AS late_pct,
+       avg(review_score) AS avg_review_score
+FROM fact
+WHERE category IN (SELECT category FROM fact GROUP BY 1 ORDER BY count(*) DESC, category LIMIT 10)
+  AND order_purchase_timestamp IS NOT NULL
+GROUP BY ALL
+"""
+
 CATEGORY_PAIR_AFFINITY = f"""{STEPS},
 members AS (
     SELECT order_id, category, count(*) OVER (PARTITION BY category) AS orders

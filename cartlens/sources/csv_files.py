@@ -1,29 +1,103 @@
 """UTF-8 CSV with a header, quotes doubled inside quoted fields and null as an empty field."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions.times import TIME_FORMAT
+from cartlens.sources.storage import stored_size
+
+# Files that are larger than this on average are split among tasks.
+WHOLE_FILE_SETTING = "spark.cartlens.csvBytesPerTask"
+DEFAULT_WHOLE_FILE_BYTES = 512 * 2**20
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIME_FORMAT,
 }
+_STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file or a folder of them. Without a schema, every column is text.
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, infer_types: bool = True
+) -> DataFrame:
+    """Read a CSV file or a folder of them. Without a schema, types are inferred or left as text.
 
     A header that differs from the schema or a malformed record fails the query, so that no
     record is dropped, split or shifted unnoticed.
+
+    A quoted field may hold line breaks, which Spark reads only by giving each file to one task.
+    Large files are therefore read as lines by many tasks, and put together again where needed.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False)
-    return reader.csv(str(path), schema=schema)
+    path = str(path)
+    reader = spark.read.options(**_DIALECT, **_STRICT, header=True, inferSchema=infer_types)
+    by_file = reader.csv(path, schema=schema, multiLine=True)
+    size = stored_size(spark, path)
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    if size.bytes <= limit * size.files:
+        return by_file
+
+    lines = _lines(spark, path)
+    if lines.where(r"toggles = 1 OR value RLIKE '(?s)\\r.'").isEmpty():
+        return reader.csv(path, schema=by_file.schema, multiLine=False)
+    return _parsed(_records(lines), by_file.schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier output."""
-    df.write.mode("overwrite").options(**_DIALECT).csv(str(path))
+    df.write.mode("overwrite").options(**_DIALECT, header=True).csv(str(path))
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its place, and whether it `toggles` between inside and outside of quotes."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record into one `value`, and mark each file's header.
+
+    A line starts inside quotes if an odd number of toggles precede it in its file. That count
+    is the sum over the earlier blocks plus a running sum within the line's own block, so no task
+    sees more than one block.
+    """
+    earlier_blocks = F.sum("total").over(Window.partitionBy("file").orderBy("block"))
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(F.sum("toggles").alias("total"))
+        .select("file", "block", (earlier_blocks - F.col("total")).alias("offset"))
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    placed = lines.join(blocks, ["file", "block"]).withColumns(
+        {
+            "before": F.col("offset") + F.sum("toggles").over(in_block) - F.col("toggles"),
+            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
+        }
+    )
+    is_whole = F.expr("before % 2 = 0 AND toggles = 0")
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    rejoined = (
+        placed.where(~is_whole)
+        .groupBy("file", F.expr("before DIV 2"))
+        .agg(F.array_join(pieces["value"], "\n").alias("value"), F.lit(False).alias("is_header"))
+    )
+    columns = ["file", "value", "is_header"]
+    return placed.where(is_whole).select(*columns).union(rejoined.select(*columns))
+
+
+def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+    """The fields of each record, once its file's header has been checked against the schema."""
+    expected = ",".join(schema.names)
+    header = F.translate("value", '\N{BYTE ORDER MARK}"\r', "")
+    wrong_header = F.raise_error(F.concat("file", F.lit(f" lacks the header {expected}")))
+    text = F.regexp_replace("value", r"\r\z", "")
+    is_data = F.when(~F.col("is_header"), text != "").when(header != expected, wrong_header)
+    fields = F.from_csv(text, schema.toDDL(), _DIALECT | _STRICT)
+    return records.where(is_data).select(fields.alias("fields")).select("fields.*")

@@ -45,7 +45,7 @@ AWKWARD_TEXTS = [
     "long " * 6000,
     None,
 ]
-CITIES = ["São Vale", "sao vale", "SÃO  VALE ", "Vale-d'Água", "vale-d'agua", "", "Ｚ", "😀"]
+CITIES = ["São Vale", "sao vale", "SA\u0303O  VALE ", "Vale-d'Água", "vale-d'agua", "", "Ｚ", "😀"]
 
 
 def day(offset: float | None) -> str | None:
