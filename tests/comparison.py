@@ -5,8 +5,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
+from cartlens.queries.tables_sql import STEPS
 from cartlens.sources.schemas import TABLE_NAMES
 
 
@@ -18,6 +20,12 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def step_frame(folder: str, select: str) -> pd.DataFrame:
+    """DuckDB's result of a SELECT over the raw tables and the named `STEPS`, such as `fact`."""
+    with duckdb_over(folder) as connection:
+        return connection.sql(STEPS + select).df()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """All rows as plain tuples."""
     return [tuple(row) for row in df.collect()]
