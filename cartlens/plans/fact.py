@@ -58,9 +58,8 @@ def analysis_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> Data
     a percentile or a total cause the joined rows to be staged; any others stay fully lazy.
     """
     rows = usable_rows(tables, input_columns(columns))
-    if set(rows.columns).isdisjoint([*MEDIAN_FILLED, *CLIPPED]):
-        return rows
-    return fact_from_rows(stage(rows), columns)
+    needs_statistics = set(rows.columns).intersection([*MEDIAN_FILLED, *CLIPPED])
+    return fact_from_rows(stage(rows) if needs_statistics else rows, columns)
 
 
 def input_columns(columns: Sequence[str]) -> list[str]:

@@ -28,15 +28,14 @@ def read_csv_table(
     A header that differs from the schema or a malformed record fails the query, so that no
     record is dropped, split or shifted unnoticed.
 
-    A quoted field may hold line breaks, which Spark reads only by giving each file to one task.
-    Large files are therefore read as lines by many tasks, and put together again where needed.
+    A quoted field may hold line breaks. Spark reads those only by giving each file to one task,
+    and in a file with CRLF line ends it rewrites them. Large files and CRLF files are therefore
+    read as lines, by many tasks, and their records are put together again where needed.
     """
     path = str(path)
     reader = spark.read.options(**_DIALECT, **_STRICT, header=True, inferSchema=infer_types)
     by_file = reader.csv(path, schema=schema, multiLine=True)
-    size = stored_size(spark, path)
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    if size.bytes <= limit * size.files:
+    if not _has_large_files(spark, path) and not _ends_lines_with_crlf(spark, path):
         return by_file
 
     lines = _lines(spark, path)
@@ -50,6 +49,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_DIALECT, header=True).csv(str(path))
 
 
+def _has_large_files(spark: SparkSession, path: str) -> bool:
+    size = stored_size(spark, path)
+    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    return size.bytes > limit * size.files
+
+
+def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
+    header = spark.read.text(path, lineSep="\n").head()
+    return header is not None and header.value.endswith("\r")
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line with its place, and whether it `toggles` between inside and outside of quotes."""
     return spark.read.text(path, lineSep="\n").selectExpr(

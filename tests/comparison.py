@@ -1,7 +1,9 @@
 """Comparing a Spark result with DuckDB's or with rows worked out by hand."""
 
+import inspect
 import math
 from collections.abc import Iterable, Sequence
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -11,6 +13,16 @@ from pyspark.sql import DataFrame
 from cartlens.queries.tables_sql import STEPS
 from cartlens.sources.schemas import TABLE_NAMES
 
+_TOPICS = ["jobs", "tables", "quality", "customers", "revenue", "delivery", "statistics", "models"]
+
+# Each query that has SQL of the same name in its module's twin, with that SQL.
+QUERIES_WITH_SQL = {
+    name: (query, sql)
+    for topic in _TOPICS
+    for name, query in inspect.getmembers(import_module(f"cartlens.queries.{topic}"), callable)
+    if (sql := getattr(import_module(f"cartlens.queries.{topic}_sql"), name.upper(), None))
+}
+
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection in which each raw table of the folder is a view."""

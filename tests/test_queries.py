@@ -1,23 +1,12 @@
 """Every query that SQL can state, against DuckDB, on sample, awkward and empty exports."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
 
 import pytest
 
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
 from cartlens.sources.csv_files import WHOLE_FILE_SETTING
-from tests.comparison import assert_matches_sql
-
-TOPICS = ["jobs", "tables", "quality", "customers", "revenue", "delivery", "statistics", "models"]
-
-QUERIES = {
-    name: (query, sql)
-    for topic in TOPICS
-    for name, query in inspect.getmembers(import_module(f"cartlens.queries.{topic}"), callable)
-    if (sql := getattr(import_module(f"cartlens.queries.{topic}_sql"), name.upper(), None))
-}
+from tests.comparison import QUERIES_WITH_SQL, assert_matches_sql
 
 # The awkward exports are run as if they were huge: hot keys are salted, CSV files are split,
 # and no table is small enough to broadcast.
@@ -36,7 +25,7 @@ def comparisons(request, spark):
         huge.conf.set(key, value)
 
     def compare(name: str, session, folder: str) -> None:
-        query, sql = QUERIES[name]
+        query, sql = QUERIES_WITH_SQL[name]
         assert_matches_sql(query(session, folder), sql, folder)
 
     selected = [i.callspec.params for i in request.session.items if i.module is request.module]
@@ -53,7 +42,7 @@ def comparisons(request, spark):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", QUERIES_WITH_SQL)
 @pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 def test_query_matches_its_sql(comparisons, name, source):
     comparisons[name, source].result()
