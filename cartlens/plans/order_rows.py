@@ -4,11 +4,12 @@ Each function takes the columns that its caller needs and reads only the tables
 Spark cannot drop an unused lookup by itself, because it doesn't know that its key is unique.
 
 Lookups by customer, product and seller come first. Every side then ends in one shuffle by
-order, which both removes its copies and lines it up for all the joins that follow.
+order, which both removes its copies and lines it up for all the joins that follow. Orders with
+more rows than a task should get are found first and salted.
 """
 
 from collections import ChainMap
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ def _details(table: str) -> set[str]:
     return set(RAW_SCHEMAS[table].names) - set(ROW_KEYS[table])
 
 
+_LOOKUP_KEYS = ("customer_id", "product_id", "seller_id")
 _CUSTOMER_POINT = {MAP_ZIP, "geolocation_lat", "geolocation_lng"}
 _SELLER_POINT = {"seller_lat", "seller_lng"}
 _FROM_GEOLOCATION = _CUSTOMER_POINT | _SELLER_POINT
@@ -181,11 +183,16 @@ def _with_reviews(
 
 def _orders(tables: Tables, columns: Collection[str], points: DataFrame | None) -> DataFrame:
     """The distinct orders with their buyer, durations, payments and review summary."""
+
+    def look_up(orders: DataFrame) -> DataFrame:
+        located = points if _CUSTOMER_POINT.intersection(columns) else None
+        return lookups.with_customers(orders, tables["shop_customers"], located)
+
     orders = with_durations(typed(tables["shop_orders"]), columns)
     if _FROM_CUSTOMERS.intersection(columns):
-        located = points if _CUSTOMER_POINT.intersection(columns) else None
-        orders = lookups.with_customers(orders, tables["shop_customers"], located)
-    orders = collapse_copies(select_existing(orders, ["order_id", *columns]), ["order_id"])
+        orders = _distinct_rows(orders, look_up, columns, hot_orders(tables, "shop_orders"))
+    else:
+        orders = collapse_copies(select_existing(orders, ["order_id", *columns]), ["order_id"])
     if _FROM_PAYMENTS.intersection(columns):
         orders = orders.join(payment_rollup(tables["order_payments"]), "order_id", "left")
     if _FROM_REVIEW_ROLLUP.intersection(columns):
@@ -197,15 +204,35 @@ def _items(
     tables: Tables, columns: Collection[str], points: DataFrame | None, hot: HotKeys
 ) -> DataFrame:
     """The distinct items with their product, category and seller."""
-    items = typed(tables["order_items"])
-    if _FROM_SELLERS.intersection(columns):
-        located = points if _SELLER_POINT.intersection(columns) else None
-        items = lookups.with_sellers(items, tables["sellers"], located)
-    if _FROM_PRODUCTS.intersection(columns):
-        items = lookups.with_products(items, tables["products"])
-    if CATEGORY in columns:
-        items = lookups.translate_category(items, tables["category_translation"])
-    return collapse_by_order(select_existing(items, [*ROW_KEYS["order_items"], *columns]), hot)
+
+    def look_up(items: DataFrame) -> DataFrame:
+        if _FROM_SELLERS.intersection(columns):
+            located = points if _SELLER_POINT.intersection(columns) else None
+            items = lookups.with_sellers(items, tables["sellers"], located)
+        if _FROM_PRODUCTS.intersection(columns):
+            items = lookups.with_products(items, tables["products"])
+        if CATEGORY in columns:
+            items = lookups.translate_category(items, tables["category_translation"])
+        return items
+
+    return _distinct_rows(typed(tables["order_items"]), look_up, columns, hot)
+
+
+def _distinct_rows(
+    rows: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame],
+    columns: Collection[str],
+    hot: HotKeys,
+) -> DataFrame:
+    """Extend the rows by their lookups and collapse their copies, in the cheaper order.
+
+    A hot order may be one row in countless copies, which must not travel through the lookups.
+    """
+    wanted = [*hot.spread_by, *columns]
+    if not hot:
+        return collapse_by_order(select_existing(look_up(rows), wanted), hot)
+    distinct = collapse_by_order(select_existing(rows, [*wanted, *_LOOKUP_KEYS]), hot)
+    return select_existing(look_up(distinct), [*wanted, COPIES])
 
 
 def _points(tables: Tables, columns: Collection[str]) -> DataFrame | None:
