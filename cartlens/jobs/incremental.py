@@ -10,6 +10,7 @@ from cartlens.functions.labels import CHURN_DAYS
 from cartlens.jobs.outputs import log
 from cartlens.operators.cleaning import dedup_rows, require_values
 from cartlens.operators.frames import run_together, union_all
+from cartlens.operators.prefilter import prefilter
 from cartlens.operators.skew import find_hot_keys, salted_join
 from cartlens.plans.lookups import with_customers
 from cartlens.plans.marts import churn_mart_of, mart_profiles
@@ -20,8 +21,6 @@ from cartlens.sources.schemas import DELIVERED, PERSON, PURCHASED, RAW_SCHEMAS
 from cartlens.sources.scratch import scratch_scope, stage
 from cartlens.sources.storage import exists, join_path, list_names, write_marker
 
-_MOST_BROADCAST_ORDERS = 5_000_000
-
 _ORDER = ("order_id", "customer_id", PURCHASED, DELIVERED)
 _BUYER = (PERSON, "customer_city", "customer_state")
 
@@ -141,19 +140,10 @@ class IncrementalChurnMart:
         hot_people = find_hot_keys(orders, PERSON, spread_by=["order_id"])
         theirs = salted_join(orders, people, PERSON, left_hot=hot_people)
         affected = stage(theirs.unionByName(touched.where(F.isnull(PERSON))))
+        their_history = {
+            table: affected if rows is orders else prefilter(rows, affected, "order_id")
+            for table, rows in history.items()
+        }
         latest_before = self._profiles.read().agg(F.max("last_purchase")).scalar()
         carried = F.greatest("last_purchase", F.when(F.isnull(PERSON), latest_before))
-        return self._profiles_of(_narrowed(history, affected)).withColumn("last_purchase", carried)
-
-
-def _narrowed(history: Tables, orders: DataFrame) -> Tables:
-    """The history with only these stored orders, and where that is cheap only their details.
-
-    Filtering by a broadcast of hashed ids spares the rest of the history a shuffle. Without it,
-    the join with the orders drops the other details all the same.
-    """
-    if orders.count() <= _MOST_BROADCAST_ORDERS:
-        hashes = F.broadcast(orders.select(F.xxhash64("order_id").alias("wanted")))
-        is_wanted = F.xxhash64("order_id") == F.col("wanted")
-        history = {name: rows.join(hashes, is_wanted, "semi") for name, rows in history.items()}
-    return {**history, "shop_orders": orders}
+        return self._profiles_of(their_history).withColumn("last_purchase", carried)

@@ -24,8 +24,10 @@ TRAINING = "is_training"
 _FOLDS = 5
 # A category's effect is shrunk as if it had this many further average rows.
 _PRIOR_ROWS = 30
-# The ridge penalty weighs as much as this many rows, so it fades as the data grows.
-_PENALTY_ROWS = 10
+# The ridge penalties weigh as much as this many rows, so they fade as the data grows. A yes or no
+# tells far less than a number does, and needs more restraint.
+_LOGISTIC_PENALTY_ROWS = 1000
+_LINEAR_PENALTY_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ def predict_probability(rows: DataFrame, label: str, features: Features) -> Data
     def fit(training: DataFrame, scored: DataFrame, count: int, mean: float | None) -> DataFrame:
         if mean in (None, 0, 1):
             return scored.withColumn("prediction", F.lit(((mean or 0) * count + 1) / (count + 2)))
-        estimator = LogisticRegression(labelCol=label, regParam=_PENALTY_ROWS / count)
+        penalty = _LOGISTIC_PENALTY_ROWS * mean * (1 - mean) / count
+        estimator = LogisticRegression(labelCol=label, regParam=penalty)
         predicted = estimator.fit(training).transform(scored)
         return predicted.withColumn("prediction", vector_to_array(F.col("probability"))[1])
 
@@ -66,7 +69,7 @@ def predict_number(rows: DataFrame, label: str, features: Features) -> DataFrame
     def fit(training: DataFrame, scored: DataFrame, count: int, mean: float | None) -> DataFrame:
         if count < 2:
             return scored.withColumn("prediction", double(mean))
-        estimator = LinearRegression(labelCol=label, regParam=_PENALTY_ROWS / count)
+        estimator = LinearRegression(labelCol=label, regParam=_LINEAR_PENALTY_ROWS / count)
         return estimator.setSolver("normal").fit(training).transform(scored)
 
     return _predict(rows, label, features, fit)

@@ -12,6 +12,8 @@ from cartlens.operators.ranking import whole_report
 
 # 2^14 HyperLogLog registers give a standard error of about 0.8%.
 _LOG_REGISTERS = 14
+# Daily sketches are few in bytes but slow to merge, so their months are shared among tasks.
+_MERGING_TASKS = 16
 
 
 def approx_quantiles(
@@ -78,8 +80,10 @@ def rolling_distinct(df: DataFrame, day: str, key: str, days_back: int) -> DataF
     last_in_window = F.date_add(day, days_back)
     # Reaching up to the next day with rows gives a row to the dates whose window is empty.
     reach = F.greatest(last_in_window, F.lead(day).over(whole_report().orderBy(day)))
-    windows = daily.withColumn("last", F.least(reach, F.max(day).over(whole_report()))).select(
-        "*", F.explode(F.sequence(day, "last")).alias("window_end")
+    windows = (
+        daily.withColumn("last", F.least(reach, F.max(day).over(whole_report())))
+        .repartition(_MERGING_TASKS, F.trunc(day, "month"))
+        .withColumn("window_end", F.explode(F.sequence(day, "last")))
     )
     inside = F.col("window_end") <= last_in_window
     merged = F.hll_union_agg(F.when(inside, F.col("sketch")))

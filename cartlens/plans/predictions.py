@@ -102,6 +102,7 @@ def one_star_risk(tables: Tables, holdout_days: int = HOLDOUT_DAYS) -> DataFrame
     )
     numeric = {
         "late": late_flag(),
+        "delay": clip("delay", -30.0, 30.0),
         "days_late": _log_amount("delay"),
         "delivery_time": clip("delivery_time", 0.0, 60.0),
         "items": F.log("items"),

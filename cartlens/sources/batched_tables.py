@@ -5,9 +5,9 @@ finished. So a batch that was cut short is invisible until it is redone, and a b
 replayed changes nothing. One job writes a table at a time; any number may read it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ from cartlens.sources.storage import (
     write_table,
 )
 
+SNAPSHOT_EVERY = 20
+
 
 class AppendTable:
     """A table to which each batch adds rows.
@@ -68,14 +70,9 @@ class KeyedTable(AppendTable):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        key: str,
-        schema: StructType | None = None,
-        snapshot_every: int = 20,
+        self, spark: SparkSession, folder: str, key: str, snapshot_every: int = SNAPSHOT_EVERY
     ):
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder)
         self.key = key
         self.snapshot_every = snapshot_every
 
@@ -87,21 +84,15 @@ class KeyedTable(AppendTable):
             write_table(self.read(), self._path("snapshot", recent[-1]))
 
     def read(self) -> DataFrame:
-        """The latest row of each key. A null key is a key like any other."""
+        """One row per key. A null key is a key like any other."""
         snapshot, recent = self._live_parts()
-        if snapshot and not recent:
-            return self._read("snapshot", snapshot).drop("snapshot")
+        earlier = self._read("snapshot", snapshot).drop("snapshot") if snapshot else None
+        if earlier is not None and not recent:
+            return earlier
         changes = self._read("batch", recent)
-        columns = [name for name in changes.columns if name != "batch"]
-        if len(recent) > 1:
-            latest = F.max_by(F.struct(*columns), "batch").alias("latest")
-            changes = changes.groupBy(self.key).agg(latest).select("latest.*")
-        changes = changes.select(*columns)
-        if not snapshot:
-            return changes
-        earlier = self._read("snapshot", snapshot).select(*columns)
-        unchanged = earlier.join(changes, earlier[self.key].eqNullSafe(changes[self.key]), "anti")
-        return unchanged.unionByName(changes)
+        if earlier is None and len(recent) == 1:
+            return changes.drop("batch")
+        return self._merged(earlier, changes)
 
     def superseded(self) -> list[str]:
         """The folders that a new reader no longer needs, for a retention policy to remove."""
@@ -117,3 +108,35 @@ class KeyedTable(AppendTable):
         """The number of the latest snapshot, if any, and those of the batches after it."""
         snapshot = self._numbers("snapshot")[-1:]
         return snapshot, [n for n in self._numbers("batch") if n > max(snapshot, default=-1)]
+
+    def _merged(self, earlier: DataFrame | None, changes: DataFrame) -> DataFrame:
+        row = F.max_by(F.struct(*changes.drop("batch").columns), "batch")
+        latest = changes.groupBy(self.key).agg(row.alias("row")).select("row.*")
+        if earlier is None:
+            return latest
+        same_key = earlier[self.key].eqNullSafe(latest[self.key])
+        return earlier.join(latest, same_key, "left_anti").unionByName(latest)
+
+
+class TotalsTable(KeyedTable):
+    """A keyed table in which each batch adds to a key's totals instead of replacing them.
+
+    `totals` gives the aggregate, such as `F.sum` or `F.max`, that combines each column. So a
+    writer never has to look up or remember what it wrote before.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        totals: Mapping[str, Callable[[str], Column]],
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
+        super().__init__(spark, folder, key, snapshot_every)
+        self.totals = totals
+
+    def _merged(self, earlier: DataFrame | None, changes: DataFrame) -> DataFrame:
+        parts = changes if earlier is None else changes.drop("batch").unionByName(earlier)
+        totals = [combine(name).alias(name) for name, combine in self.totals.items()]
+        return parts.groupBy(self.key).agg(*totals)

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.functions.labels import late_flag
-from cartlens.operators.cleaning import dedup_rows, require_values
+from cartlens.operators.cleaning import require_values
 from cartlens.plans.order_rows import with_durations
 from cartlens.plans.raw_tables import typed
 from cartlens.plans.retention import BAD_SCORE
 from cartlens.sources.batched_tables import AppendTable
 from cartlens.sources.schemas import ANSWERED, DELIVERED, ROW_KEYS
 from cartlens.sources.storage import join_path
-from cartlens.streaming.runtime import StreamOptions, start_job
+from cartlens.streaming.runtime import StreamOptions, first_arrivals, start_job
 
 RECOVERY_ALERTS = "service_recovery_alerts"
 
@@ -25,9 +25,9 @@ def start_recovery_alerts(
     Both sides are filtered, narrowed and rid of copies before they enter the join's state.
     """
     delivered = with_durations(require_values(typed(orders), [DELIVERED]), ["delay"])
-    deliveries = dedup_rows(delivered.select("order_id", "customer_id", "delay"), ["order_id"])
+    deliveries = first_arrivals(delivered.select("order_id", "customer_id", "delay"), ["order_id"])
     bad = typed(reviews).where(F.col("review_score") <= BAD_SCORE)
-    complaints = dedup_rows(
+    complaints = first_arrivals(
         bad.select("review_id", "order_id", "review_score", ANSWERED), ROW_KEYS["order_reviews"]
     )
     alerts = complaints.join(deliveries, "order_id").select(

@@ -7,17 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from cartlens.functions.labels import CHURN_DAYS, churn_flag
 from cartlens.functions.numbers import sum_or_zero
 from cartlens.functions.times import month_start
-from cartlens.operators.cleaning import dedup_rows, require_values
+from cartlens.operators.cleaning import require_values
+from cartlens.operators.prefilter import prefilter
 from cartlens.plans.customers import with_recency
 from cartlens.plans.order_rows import priced_order_ids
 from cartlens.plans.raw_tables import typed
 from cartlens.plans.revenue import row_revenue_per_order
-from cartlens.sources.batched_tables import AppendTable, KeyedTable
+from cartlens.sources.batched_tables import AppendTable, TotalsTable
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import DELIVERED, PERSON, PURCHASED
 from cartlens.sources.scratch import stage
 from cartlens.sources.storage import join_path
-from cartlens.streaming.runtime import StreamOptions, start_job
+from cartlens.streaming.runtime import StreamOptions, first_arrivals, staged, start_job
 
 ACCEPTED_ORDERS = "accepted_orders"
 REJECTED_ORDERS = "rejected_orders"
@@ -34,17 +35,14 @@ def start_order_intake(
         .when(F.isnull(DELIVERED), "not_delivered")
         .otherwise("accepted")
     )
-    judged = dedup_rows(typed(orders), ["order_id"]).withColumn("outcome", outcome)
+    judged = first_arrivals(typed(orders), ["order_id"]).withColumn("outcome", outcome)
     accepted = AppendTable(orders.sparkSession, join_path(target, ACCEPTED_ORDERS))
     rejected = AppendTable(orders.sparkSession, join_path(target, REJECTED_ORDERS))
 
-    def write_batch(rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        with staged(arrived) as rows:
             accepted.write(rows.where("outcome = 'accepted'"), batch)
             rejected.write(rows.where("outcome <> 'accepted'"), batch)
-        finally:
-            rows.unpersist()
 
     return start_job("order_intake", judged, write_batch, target, options)
 
@@ -66,16 +64,20 @@ def start_monthly_trend(
     Items, payments and reviews are reduced to one revenue per order when the job starts, so a
     batch joins a single narrow table.
     """
-    dated = require_values(typed(orders), [PURCHASED, DELIVERED])
-    arrivals = dated.select("order_id", month_start(PURCHASED).alias("order_month"))
-    months = (
-        dedup_rows(arrivals, ["order_id"])
-        .join(stage(row_revenue_per_order(tables)), "order_id")
-        .groupBy("order_month")
-        .agg(F.count("*").alias("total_orders"), sum_or_zero("revenue").alias("total_revenue"))
-    )
+    revenues = stage(row_revenue_per_order(tables))
     table = _monthly_totals(orders.sparkSession, target)
-    return start_job(MONTHLY_TOTALS, months, table.write, target, options, "update")
+
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        with staged(arrived) as rows:
+            counted = rows.join(prefilter(revenues, rows, "order_id"), "order_id")
+            months = counted.groupBy(month_start(PURCHASED).alias("order_month")).agg(
+                F.count("*").alias("total_orders"), sum_or_zero("revenue").alias("total_revenue")
+            )
+            table.write(months, batch)
+
+    dated = require_values(typed(orders), [PURCHASED, DELIVERED]).select("order_id", PURCHASED)
+    new_orders = first_arrivals(dated, ["order_id"])
+    return start_job(MONTHLY_TOTALS, new_orders, write_batch, target, options)
 
 
 def read_monthly_trend(spark: SparkSession, target: str) -> DataFrame:
@@ -90,16 +92,26 @@ def start_customer_churn(
 
     Orders of unknown people share one row, because they too move the latest purchase time.
     """
-    delivered = require_values(typed(orders), ["customer_id", DELIVERED])
-    people = (
-        dedup_rows(delivered.select("order_id", "customer_id", PURCHASED), ["order_id"])
-        .join(stage(priced_order_ids(tables)), "order_id")
-        .join(tables["shop_customers"], "customer_id", "left")
-        .groupBy(PERSON)
-        .agg(F.count("*").alias("total_orders"), F.max(PURCHASED).alias("last_purchase"))
-    )
+    priced, customers = stage(priced_order_ids(tables)), tables["shop_customers"]
     table = _customer_activity(orders.sparkSession, target)
-    return start_job(CUSTOMER_ACTIVITY, people, table.write, target, options, "update")
+
+    def write_batch(arrived: DataFrame, batch: int) -> None:
+        with staged(arrived) as rows:
+            counted = rows.join(prefilter(priced, rows, "order_id"), "order_id", "left_semi")
+            buyers = counted.groupBy("customer_id").agg(
+                F.count("*").alias("orders"), F.max(PURCHASED).alias("latest")
+            )
+            people = (
+                buyers.join(prefilter(customers, rows, "customer_id"), "customer_id", "left")
+                .groupBy(PERSON)
+                .agg(F.sum("orders").alias("total_orders"), F.max("latest").alias("last_purchase"))
+            )
+            table.write(people, batch)
+
+    delivered = require_values(typed(orders), ["customer_id", DELIVERED])
+    columns = ["order_id", "customer_id", PURCHASED]
+    new_orders = first_arrivals(delivered.select(*columns), ["order_id"])
+    return start_job(CUSTOMER_ACTIVITY, new_orders, write_batch, target, options)
 
 
 def read_customer_churn(
@@ -113,9 +125,11 @@ def read_customer_churn(
     return people.withColumn("churn_flag", churn_flag("recency", churn_days))
 
 
-def _monthly_totals(spark: SparkSession, target: str) -> KeyedTable:
-    return KeyedTable(spark, join_path(target, MONTHLY_TOTALS), "order_month")
+def _monthly_totals(spark: SparkSession, target: str) -> TotalsTable:
+    totals = {"total_orders": F.sum, "total_revenue": F.sum}
+    return TotalsTable(spark, join_path(target, MONTHLY_TOTALS), "order_month", totals)
 
 
-def _customer_activity(spark: SparkSession, target: str) -> KeyedTable:
-    return KeyedTable(spark, join_path(target, CUSTOMER_ACTIVITY), PERSON)
+def _customer_activity(spark: SparkSession, target: str) -> TotalsTable:
+    totals = {"total_orders": F.sum, "last_purchase": F.max}
+    return TotalsTable(spark, join_path(target, CUSTOMER_ACTIVITY), PERSON, totals)

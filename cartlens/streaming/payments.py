@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlens.operators.cleaning import dedup_rows
 from cartlens.plans.raw_tables import payment_rollup
 from cartlens.sources.batched_tables import KeyedTable
 from cartlens.sources.schemas import ROW_KEYS
 from cartlens.sources.storage import join_path
-from cartlens.streaming.runtime import StreamOptions, start_job
+from cartlens.streaming.runtime import StreamOptions, first_arrivals, start_job
 
 PAYMENT_TOTALS = "payment_totals"
 
@@ -18,7 +17,7 @@ def start_payment_totals(
     payments: DataFrame, target: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Upsert the totals of the orders that each batch pays. A payment sent twice counts once."""
-    distinct = dedup_rows(payments, ROW_KEYS["order_payments"])
+    distinct = first_arrivals(payments, ROW_KEYS["order_payments"])
     totals = payment_rollup(distinct, F.count("*").alias("payment_count"))
     table = _payment_totals(payments.sparkSession, target)
     return start_job(PAYMENT_TOTALS, totals, table.write, target, options, "update")

@@ -1,6 +1,6 @@
 """Reading raw rows as they land in a folder, and starting a job on them."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlens.sources.schemas import RAW_SCHEMAS
+from cartlens.sources.scratch import scratch_scope, stage
 from cartlens.sources.storage import join_path
 
 # State has one entry per order or payment ever seen, so it is kept on disk rather than on the
-# heap, and each batch uploads only its changes.
+# heap. Each batch uploads only its changes, entries are not counted, and a join uses one store.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -44,6 +47,28 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key has never arrived before, however long ago its last copy came.
+
+    Spark's streaming deduplication does not pre-aggregate, so it would send a flood of copies to
+    one task. Each Arrow batch of the input is therefore rid of its own copies first.
+    """
+    key = list(key)
+
+    def thinned(batches):
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates(key)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store a batch for the block, so that using it twice does not update the state twice."""
+    with scratch_scope(rows.sparkSession):
+        yield stage(rows)
+
+
 def start_job(
     name: str,
     stream: DataFrame,

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cartlens.operators import prefilter
 from cartlens.operators.frames import small_table
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING, HotKeys, find_hot_keys, salted_join
 from tests.comparison import assert_rows, rows_of
@@ -47,6 +48,14 @@ def test_a_small_table_is_not_searched(spark):
     assert not find_hot_keys(spark.range(100).withColumn("k", F.lit(1)), "k", ["id"])
 
 
+def test_a_prefilter_broadcasts_only_within_its_bound(spark, settings, monkeypatch):
+    settings({ROWS_PER_TASK_SETTING: 10})
+    table, batch = spark.range(1000), spark.range(3)
+    assert_rows(prefilter.prefilter(table, batch, "id"), [(0,), (1,), (2,)])
+    monkeypatch.setattr(prefilter, "MOST_BROADCAST_KEYS", 2)
+    assert prefilter.prefilter(table, batch, "id") is table
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(ValueError, match="inner"):
         salted_join(spark.range(1), spark.range(1), "id", "full")

@@ -7,10 +7,11 @@ from urllib.parse import urlparse
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.operators.frames import small_table
-from cartlens.sources.batched_tables import AppendTable, KeyedTable
+from cartlens.sources.batched_tables import AppendTable, KeyedTable, TotalsTable
 from cartlens.sources.catalog import Catalog
 from cartlens.sources.csv_files import WHOLE_FILE_SETTING, read_csv_table, write_csv
 from cartlens.sources.saved_fact import read_fact_csv
@@ -153,3 +154,11 @@ def test_a_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):
         latest |= dict.fromkeys(keys, batch)
         assert_rows(table.read(), latest.items())
     assert table.superseded() == [f"{tmp_path}/batch={batch}" for batch in range(3)]
+
+
+def test_a_totals_table_adds_each_batch_once_across_snapshots(spark, tmp_path):
+    table = TotalsTable(spark, tmp_path, "k", {"n": F.sum, "last": F.max}, snapshot_every=2)
+    for batch in [0, 1, 1, 2, 0]:
+        rows = [("a", 1, batch), (None, 10, -batch)]
+        table.write(small_table(spark, rows, "k string, n long, last int"), batch)
+    assert_rows(table.read(), [("a", 3, 2), (None, 30, 0)])

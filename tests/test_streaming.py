@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartlens.operators.skew import ROWS_PER_TASK_SETTING
 from cartlens.queries.revenue_sql import MONTHLY_TREND
 from cartlens.queries.tables_sql import STEPS
 from cartlens.sources.batched_tables import AppendTable
@@ -51,8 +52,8 @@ FINAL_TABLES = {
 
 
 @pytest.fixture(autouse=True)
-def few_state_partitions(settings):
-    settings({"spark.sql.shuffle.partitions": 2})
+def few_state_partitions_and_large_static_tables(settings):
+    settings({"spark.sql.shuffle.partitions": 2, ROWS_PER_TASK_SETTING: 25})
 
 
 def land(inbox: Path, table: str, rows: list[dict]) -> None:
