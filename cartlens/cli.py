@@ -4,10 +4,10 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.functions.labels import CHURN_DAYS
 from cartlens.jobs import exports
 from cartlens.jobs.churn_mart import run_churn_mart
 from cartlens.jobs.cleaning import run_cleaning
@@ -18,6 +18,7 @@ from cartlens.jobs.outputs import log
 from cartlens.jobs.profile import run_profile
 from cartlens.jobs.refresh import run_refresh
 from cartlens.jobs.statistics import run_statistics
+from cartlens.plans.fact import Grain
 from cartlens.queries import (
     customers,
     delivery,
@@ -63,18 +64,20 @@ COMMANDS: dict[str, Callable] = {
     "query": run_query,
 }
 
-# How each parameter of a job is given on the command line.
-_ARGUMENTS = {
-    "query": ("query", {"choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"}),
-    "stream": ("stream", {"choices": STREAMS}),
-    "source": ("--source", {"required": True, "help": "folder of the raw tables"}),
-    "target": ("--target", {"required": True, "help": "folder of the outputs and the saved fact"}),
-    "loads": ("--loads", {"required": True, "help": "folder with one subfolder per load"}),
-    "inbox": ("--inbox", {"required": True, "help": "folder with a subfolder per arriving table"}),
-    "interval": ("--interval", {"help": "keep running, with a batch this often, as in '1 minute'"}),
-    "churn_days": ("--churn-days", {"type": int, "default": CHURN_DAYS, "help": "idle days"}),
-    "grain": ("--grain", {"choices": ("row", "order"), "default": "row"}),
-    "resume": ("--resume", {"action": argparse.BooleanOptionalAction, "default": True}),
+# How each parameter of a job is given. Its default is the one in the job's signature.
+_POSITIONAL = {
+    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"},
+    "stream": {"choices": list(STREAMS)},
+}
+_OPTIONS = {
+    "source": {"help": "folder of the raw tables"},
+    "target": {"help": "folder of the outputs and of the saved fact"},
+    "loads": {"help": "folder with one subfolder per load"},
+    "inbox": {"help": "folder with one subfolder per arriving table"},
+    "interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
+    "churn_days": {"type": int, "help": "idle days after which a person has churned (%(default)s)"},
+    "grain": {"choices": get_args(Grain), "help": "count a payment per row or once (%(default)s)"},
+    "resume": {"action": argparse.BooleanOptionalAction, "help": "continue a stopped run"},
 }
 
 
@@ -85,32 +88,22 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        parameters = list(inspect.signature(job).parameters)[1:]
-        for flag, settings in map(_ARGUMENTS.get, parameters):
-            command.add_argument(flag, **settings)
-        if "source" in parameters:
-            command.add_argument(
-                "--table",
-                nargs=2,
-                action="append",
-                metavar=("NAME", "PATH"),
-                help="read this table from a .csv or .parquet path of its own",
-            )
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_argument(command, parameter)
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, paths = arguments.pop("command"), arguments.pop("table", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
     spark = session_builder(f"cartlens {command}").getOrCreate()
-    size_shuffles(spark, arguments.get("source", arguments["target"]))
-    if "source" in arguments:
-        paths = dict(arguments.pop("table") or ())
-        arguments["source"] = Catalog(spark, arguments["source"], paths)
+    size_shuffles(spark, arguments.get("source") or arguments.get("inbox") or arguments["target"])
+    if arguments.get("source"):
+        arguments["source"] = Catalog(spark, arguments["source"], dict(paths or ()))
     try:
         COMMANDS[command](spark, **arguments)
     except MissingInputError as error:
@@ -118,3 +111,20 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     log.info("%s finished; outputs are in %s", command, arguments["target"])
     return 0
+
+
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    name, default = parameter.name, parameter.default
+    if name in _POSITIONAL:
+        command.add_argument(name, **_POSITIONAL[name])
+        return
+    presence = {"required": True} if default is parameter.empty else {"default": default}
+    command.add_argument(f"--{name.replace('_', '-')}", **presence, **_OPTIONS[name])
+    if name == "source":
+        command.add_argument(
+            "--table",
+            nargs=2,
+            action="append",
+            metavar=("NAME", "PATH"),
+            help="read this table from a .csv or .parquet path of its own",
+        )

@@ -50,6 +50,15 @@ def months_apart(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
 
 
+def months_through(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The month starts from one to another, both included.
+
+    A `sequence` of dates can lose a month in a zone whose clocks change at such a midnight.
+    """
+    offsets = F.sequence(F.lit(0), months_apart(first, last))
+    return F.transform(offsets, lambda offset: F.add_months(first, offset))
+
+
 def date_label(time: ColumnOrName, pattern: str = "MMMM yyyy") -> Column:
     """The time's date as text, by default like 'November 2022'."""
     return F.date_format(as_column(time).cast("date"), pattern)

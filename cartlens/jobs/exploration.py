@@ -9,7 +9,7 @@ from cartlens.functions.times import date_label
 from cartlens.jobs.outputs import log_report, write_reports
 from cartlens.plans import categories, customers, delivery, measures, retention, revenue, reviews
 from cartlens.sources.saved_fact import read_fact
-from cartlens.sources.schemas import PAYMENT_TYPE, PERSON, PURCHASED
+from cartlens.sources.schemas import PAYMENT_TYPE, PURCHASED
 from cartlens.sources.scratch import scratch_scope
 from cartlens.sources.storage import join_path, write_table
 
@@ -19,12 +19,9 @@ EXPLORATION_REPORT = "exploration_report"
 def run_exploration(spark: SparkSession, target: str) -> DataFrame:
     """Write the exploration tables from the target's saved fact, and return the headlines."""
     fact = read_fact(spark, target)
-    orders = fact.select("order_id", PERSON).distinct()
     from_fact = {
         "customer_segments": lambda: customers.customer_segments(fact),
         "monthly_trend": lambda: revenue.monthly_trend(fact),
-        "repeat_rate": lambda: retention.repeat_rate(orders),
-        "order_frequency": lambda: retention.order_frequency(orders),
         "measure_histograms": lambda: measures.measure_histograms(fact),
         "order_value_box_stats": lambda: measures.order_value_box_stats(fact),
         "revenue_concentration": lambda: revenue.revenue_concentration(fact),
@@ -43,6 +40,8 @@ def run_exploration(spark: SparkSession, target: str) -> DataFrame:
 
     segments, revenues = tables["customer_segments"], tables["category_revenue"]
     from_tables = {
+        "repeat_rate": lambda: retention.repeat_rate(segments),
+        "order_frequency": lambda: retention.order_frequency(segments),
         "segment_profile": lambda: customers.segment_profile(segments),
         "value_tier_profile": lambda: customers.value_tier_profile(segments),
         "top_bottom_categories": lambda: categories.top_bottom_categories(revenues),

@@ -8,6 +8,7 @@ from cartlens.jobs.outputs import write_reports
 from cartlens.operators.profiling import null_counts
 from cartlens.plans.raw_tables import typed
 from cartlens.sources.catalog import Source, load_catalog
+from cartlens.sources.storage import is_same_path, join_path
 
 
 def run_ingest(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -17,5 +18,8 @@ def run_ingest(spark: SparkSession, source: Source, target: str) -> DataFrame:
     which then reads only the columns it needs and parses nothing.
     """
     tables = load_catalog(spark, source).require_all()
+    for name in tables:
+        if is_same_path(spark, tables.path_of(name), join_path(target, name)):
+            raise ValueError(f"Ingest would overwrite its own input {tables.path_of(name)}")
     stored = write_reports(spark, target, {name: partial(typed, tables[name]) for name in tables})
     return null_counts(stored).drop("table_null_count")

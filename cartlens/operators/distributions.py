@@ -117,16 +117,13 @@ def top_share(df: DataFrame, column: str, fraction: float = 0.1) -> DataFrame:
     Instead of sorting, this finds the value at the cut, adds everything above it, and fills the
     remaining places with that value.
     """
-    share = Fraction(str(fraction))
+    numerator, denominator = Fraction(fraction).limit_denominator(10_000).as_integer_ratio()
     value = nan_to_null(column)
     ranked = df.select(F.coalesce(value, F.lit(-math.inf)).alias(column))
+    cut_rank = f"n - greatest(n * {numerator} DIV {denominator}, 1)"
+    rows, at_rank = order_statistics(ranked, [column], [cut_rank])[column]
+    taken, cut = rows * numerator // denominator, max(at_rank.values(), default=-math.inf)
 
-    def cut_rank(rows: int) -> int:
-        return rows - max(math.floor(rows * share), 1)
-
-    rows, at_rank = order_statistics(ranked, [column], lambda rows: [cut_rank(rows)])[column]
-    taken = math.floor(rows * share)
-    cut = at_rank.get(cut_rank(rows), -math.inf)
     above = value > cut
     at_cut = (taken - F.count_if(above)) * (0.0 if cut == -math.inf or not taken else cut)
     return df.agg(

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.numbers import double_sql
+from cartlens.functions.numbers import TOLERANCE, double_sql
 
 # The grid is coarsened until it has no more cells than this, whatever the number of points.
 _MOST_CELLS = 20_000
@@ -67,7 +67,7 @@ def fit_kmeans(
             settled = sizes.all() and np.linalg.norm(means - centres, axis=1).max() <= tolerance
             if settled or iteration == max_iterations:
                 order = _ascending(means)
-                finished[len(centres)].append(Clustering(centres[order], sizes[order], costs[order]))
+                finished[len(order)].append(Clustering(centres[order], sizes[order], costs[order]))
             else:
                 running.append(means)
     return {k: min(finished[k], key=lambda c: _coarse(c.costs.sum())) for k in sorted(finished)}
@@ -121,14 +121,14 @@ def _grid_cells(
     There are `at_least` cells unless there are fewer different points than that.
     """
     resolution = float(_CELLS_PER_UNIT)
-    mixed = F.expr(" OR ".join(f"min({name}) < max({name})" for name in columns))
+    mixed = F.expr(" OR ".join(f"max({name}) - min({name}) > {TOLERANCE}" for name in columns))
     while True:
         cell = [F.rint(F.asinh(name) * resolution).cast("bigint") for name in columns]
         summary = df.groupBy(*cell).agg(F.array(*map(F.avg, columns)), F.count("*"), mixed)
         cells = sorted(summary.take(_MOST_CELLS + 1))
         if len(cells) > _MOST_CELLS:
             resolution /= 2
-        elif len(cells) < at_least and any(row[-1] for row in cells) and resolution < 1e15:
+        elif len(cells) < at_least and any(row[-1] for row in cells):
             resolution *= 4
         else:
             return np.array([row[-3] for row in cells]), np.array([row[-2] for row in cells], float)

@@ -1,26 +1,24 @@
 """Exact quantiles without sorting the data or gathering it in one task.
 
 Spark's `percentile` keeps every distinct value in the memory of a single task. Here each pass
-counts the values in a fixed number of buckets, which is a scan with a tiny shuffle, and the
-next pass subdivides only the buckets that hold a wanted rank. Amounts of money and durations
-are settled in two passes, however many rows there are. Pass a stored table.
+counts the values in a bounded number of buckets, which is a scan with a tiny shuffle, and returns
+just the bucket that holds each wanted rank. The next pass subdivides those. Amounts of money and
+durations are settled in two passes, however many rows there are. Pass a stored table.
 """
 
 import math
-from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import double_sql
 
-# The first pass is logarithmic, so it needs no range in advance. It has about 1,500 buckets for
-# typical amounts, and under 200,000 for values spread over everything a double can hold.
-_BUCKETS_PER_LOG_UNIT = 128
+# The first pass is logarithmic, so it needs no range in advance. It has about 10,000 buckets for
+# typical amounts, and under 1.5 million for values spread over everything a double can hold.
+_FIRST_BUCKET = "floor(signum(value) * log1p(abs(value)) * 1024)"
 _BUCKETS_PER_SPAN = 16_384
 
 
@@ -31,12 +29,6 @@ class OrderStatistics(NamedTuple):
     at_rank: dict[int, float]
 
 
-class _Bucket(NamedTuple):
-    low: float
-    high: float
-    rows: int
-
-
 class _Span(NamedTuple):
     """A range of one column's values that is still searched, and the rank of its lowest."""
 
@@ -56,21 +48,17 @@ def exact_quantiles(
     """
     if not all(0 <= q <= 1 for q in probabilities):
         raise ValueError(f"Probabilities must lie between 0 and 1, got {probabilities}")
-
-    def neighbours(count: int) -> set[int]:
-        return {side(q * (count - 1)) for q in probabilities for side in (math.floor, math.ceil)}
-
+    neighbours = [
+        f"{side}({double_sql(q)} * (n - 1))" for q in probabilities for side in ("floor", "ceil")
+    ]
     found = order_statistics(df, columns, neighbours, weight)
     return {name: [_interpolate(found[name], q) for q in probabilities] for name in columns}
 
 
 def order_statistics(
-    df: DataFrame,
-    columns: Sequence[str],
-    ranks_for: Callable[[int], Iterable[int]],
-    weight: str | None = None,
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], weight: str | None = None
 ) -> dict[str, OrderStatistics]:
-    """The values of each column at the ranks that `ranks_for` picks given its number of values."""
+    """Each column's values at some ranks, given as SQL over its number of values `n`."""
     if not columns:
         return {}
     numbers = F.array(*(F.col(name).cast("double") for name in columns))
@@ -79,69 +67,61 @@ def order_statistics(
         (F.lit(1) if weight is None else F.col(weight)).alias("weight"),
     ).where("value IS NOT NULL AND NOT isnan(value)")
 
-    magnitude = F.signum("value") * F.log1p(F.abs("value"))
-    coarse = _count_buckets(values, "column", F.floor(magnitude * _BUCKETS_PER_LOG_UNIT))
-    found = [
-        OrderStatistics(sum(bucket.rows for bucket in coarse[column]), {})
-        for column in range(len(columns))
-    ]
-    searches = [
-        (_Span(column, -math.inf, math.inf, 0), ranks_for(count), coarse[column])
-        for column, (count, _) in enumerate(found)
-        if count
-    ]
-    while searches:
-        unsettled: dict[_Span, list[int]] = defaultdict(list)
-        for span, ranks, buckets in searches:
-            for rank, outcome in _narrow(span, ranks, buckets):
-                if isinstance(outcome, _Span):
-                    unsettled[outcome].append(rank)
-                else:
-                    found[span.column].at_rank[rank] = outcome
-        searches = list(zip(unsettled, unsettled.values(), _subdivide(values, list(unsettled))))
+    spans = [_Span(column, -math.inf, math.inf, 0) for column in range(len(columns))]
+    hits = _locate(values, "column", _FIRST_BUCKET, _array(ranks))
+    counts = {hit.span: hit.n for hit in hits}
+    found = [OrderStatistics(counts.get(column, 0), {}) for column in range(len(columns))]
+    while hits:
+        unsettled = defaultdict(list)
+        for hit in hits:
+            column, rank = spans[hit.span].column, spans[hit.span].first_rank + hit.rank
+            if hit.place == 0 or hit.low == hit.high:
+                found[column].at_rank[rank] = hit.low
+            elif hit.place == hit.size - 1:
+                found[column].at_rank[rank] = hit.high
+            else:
+                unsettled[_Span(column, hit.low, hit.high, rank - hit.place)].append(hit.place)
+        spans, hits = list(unsettled), _subdivide(values, unsettled) if unsettled else []
     return dict(zip(columns, found))
 
 
-def _narrow(
-    span: _Span, ranks: Iterable[int], buckets: list[_Bucket]
-) -> Iterable[tuple[int, float | _Span]]:
-    """For each rank, its value if the buckets settle it, or else the smaller span it lies in."""
-    starts = list(accumulate((bucket.rows for bucket in buckets), initial=span.first_rank))
-    for rank in ranks:
-        index = bisect_right(starts, rank) - 1
-        low, high, _ = buckets[index]
-        if low == high or rank == starts[index]:
-            yield rank, low
-        elif rank == starts[index + 1] - 1:
-            yield rank, high
-        else:
-            yield rank, _Span(span.column, low, high, starts[index])
-
-
-def _subdivide(values: DataFrame, spans: list[_Span]) -> list[list[_Bucket]]:
-    """Count the values of all spans in equal-width buckets, in one pass."""
-    if not spans:
-        return []
-    ranges = [f"{double_sql(span.low)} AND {double_sql(span.high)}" for span in spans]
-    cases = [
-        f"WHEN column = {span.column} AND value BETWEEN {bounds} THEN {number}"
-        for number, (span, bounds) in enumerate(zip(spans, ranges))
-    ]
-    inside = values.selectExpr("*", f"CASE {' '.join(cases)} END AS span").where("span >= 0")
-    lows = ", ".join(double_sql(span.low) for span in spans)
-    widths = ", ".join(double_sql(span.high - span.low) for span in spans)
-    position = F.expr(f"(value - array({lows})[span]) / array({widths})[span]")
-    fine = _count_buckets(inside, "span", F.floor(position * _BUCKETS_PER_SPAN))
-    return [fine[number] for number in range(len(spans))]
-
-
-def _count_buckets(values: DataFrame, group: str, bucket: Column) -> dict[int, list[_Bucket]]:
-    """The non-empty buckets of each group, in ascending order."""
-    counts = values.groupBy(group, bucket).agg(F.min("value"), F.max("value"), F.sum("weight"))
-    buckets = defaultdict(list)
-    for number, _, low, high, rows in sorted(counts.collect()):
-        buckets[number].append(_Bucket(low, high, rows))
-    return buckets
+def _subdivide(values: DataFrame, ranks: Mapping[_Span, Sequence[int]]) -> list[Row]:
+    """Look for each span's ranks in equal-width buckets, for all spans in one pass."""
+    cases = " ".join(
+        f"WHEN column = {column} AND value BETWEEN {double_sql(low)} AND {double_sql(high)}"
+        f" THEN {number}"
+        for number, (column, low, high, _) in enumerate(ranks)
+    )
+    lows = _array((span.low for span in ranks), double_sql)
+    widths = _array((span.high - span.low for span in ranks), double_sql)
+    bucket = f"floor((value - {lows}[span]) / {widths}[span] * {_BUCKETS_PER_SPAN})"
+    return _locate(values, f"CASE {cases} END", bucket, f"{_array(ranks.values(), _array)}[span]")
+
+
+def _locate(values: DataFrame, span: str, bucket: str, ranks: str) -> list[Row]:
+    """One row per wanted rank of a span, with its bucket and its `place` in that bucket.
+
+    The arguments are SQL for a value's span, for its bucket, and for a span's array of ranks.
+    """
+    return (
+        values.selectExpr("value", "weight", f"{span} AS span")
+        .where("span IS NOT NULL")
+        .groupBy("span", F.expr(bucket))
+        .agg(*map(F.expr, ["min(value) AS low", "max(value) AS high", "sum(weight) AS size"]))
+        .selectExpr(
+            "*",
+            "sum(size) OVER (PARTITION BY span) AS n",
+            "sum(size) OVER (PARTITION BY span ORDER BY low) - size AS below",
+        )
+        .selectExpr("*", f"explode({ranks}) AS rank")
+        .where("rank >= below AND rank < below + size")
+        .selectExpr("span", "n", "rank", "low", "high", "size", "rank - below AS place")
+        .collect()
+    )
+
+
+def _array(items: Iterable, as_sql: Callable[..., str] = str) -> str:
+    return f"array({', '.join(map(as_sql, items))})"
 
 
 def _interpolate(statistics: OrderStatistics, probability: float) -> float | None:

@@ -7,7 +7,7 @@ from cartlens.functions.labels import is_late
 from cartlens.functions.numbers import percent, percent_true, round_even, sum_or_zero
 from cartlens.functions.times import month_start
 from cartlens.operators.cleaning import require_values
-from cartlens.operators.frames import rows_from
+from cartlens.operators.frames import union_all
 from cartlens.operators.ranking import keep_top_groups, top_rows, whole_report, with_place
 from cartlens.sources.schemas import CATEGORY, PAYMENT, PURCHASED
 from cartlens.sources.scratch import stage
@@ -26,27 +26,18 @@ def category_revenue(fact: DataFrame) -> DataFrame:
 
 
 def top_bottom_categories(revenues: DataFrame, top: int = 10, bottom: int = 5) -> DataFrame:
-    """The highest and lowest earners of `category_revenue`, with each side's share of it all.
+    """The highest and lowest earners of a stored `category_revenue`, with each side's share.
 
     Revenues equal to the cent tie, and the lowest name goes first.
     """
     cents = round_even("revenue", 2)
-    ranked = revenues.select(
-        "category",
-        "revenue",
-        F.sum("revenue").over(whole_report()).alias("total"),
-        F.row_number().over(whole_report().orderBy(cents.desc(), "category")).alias("from_top"),
-        F.row_number().over(whole_report().orderBy(cents, "category")).alias("from_bottom"),
-    )
-    sides = rows_from(
-        [
-            {"side": "top", "place": F.col("from_top"), "places": top},
-            {"side": "bottom", "place": F.col("from_bottom"), "places": bottom},
-        ]
+    share = percent(F.sum("revenue").over(whole_report()), revenues.agg(F.sum("revenue")).scalar())
+    return union_all(
+        top_rows(revenues, count, direction(cents), "category").select(
+            F.lit(side).alias("side"), "place", "category", "revenue", share.alias("side_pct")
+        )
+        for side, count, direction in [("top", top, F.desc), ("bottom", bottom, F.asc)]
     )
-    listed = ranked.select("*", sides).where("place <= places")
-    share = percent(F.sum("revenue").over(whole_report().partitionBy("side")), "total")
-    return listed.select("side", "place", "category", "revenue", share.alias("side_pct"))
 
 
 def worst_rated_categories(fact: DataFrame, count: int = 5, min_orders: int = 50) -> DataFrame:

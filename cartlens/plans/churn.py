@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.labels import ACTIVE, CHURN_DAYS, CHURNED, churn_flag
 from cartlens.functions.numbers import percent, round_even, sum_or_zero
-from cartlens.functions.times import days_between, month_start
+from cartlens.functions.times import days_between, month_start, months_through
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.ranking import first_row_per_key, whole_report
 from cartlens.operators.sketches import rolling_distinct
@@ -124,7 +124,7 @@ def monthly_churn_history(orders: DataFrame, churn_days: int = CHURN_DAYS) -> Da
     covered = visits.select(
         "last_purchase",
         F.min("order_month").over(timeline).alias("first_month"),
-        F.sequence("order_month", last_covered, F.expr("INTERVAL 1 MONTH")).alias("months"),
+        months_through("order_month", last_covered).alias("months"),
     ).select("last_purchase", "first_month", F.explode("months").alias("order_month"))
 
     # One row per calendar month, of which four-digit years allow under 120,000.

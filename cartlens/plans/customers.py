@@ -64,26 +64,26 @@ def with_recency(people: DataFrame, whole_days: bool = False) -> DataFrame:
     return require_values(people, [PERSON]).withColumn("recency", elapsed("last_purchase", latest))
 
 
-def customer_segments(fact: DataFrame, grain: Grain = "row") -> DataFrame:
-    """Label each person as one-time or repeat, and as above the median spend or not."""
-    people = stage(
-        customer_kpis(require_values(fact, [PERSON]), grain).select(
-            PERSON,
-            "total_orders",
-            F.col("total_revenue").alias("total_spent"),
-            F.col("avg_review_score").alias("avg_review"),
-            "avg_delivery_time",
-        )
-    )
-    median = double(*exact_quantiles(people, ["total_spent"], [0.5])["total_spent"])
-    above_median = F.col("total_spent") > median + SPEND_TOLERANCE
-    return people.select(
-        "*",
+def repeat_segments(fact: DataFrame, grain: Grain = "row") -> DataFrame:
+    """Each known person's spend and experience, and whether they are one-time or repeat."""
+    return customer_kpis(require_values(fact, [PERSON]), grain).select(
+        PERSON,
+        "total_orders",
+        F.col("total_revenue").alias("total_spent"),
+        F.col("avg_review_score").alias("avg_review"),
+        "avg_delivery_time",
         F.when(F.col("total_orders") > 1, "Repeat (2+)").otherwise("One-Time").alias("segment"),
-        F.when(above_median, "High-Value").otherwise("Low-Value").alias("value_tier"),
     )
 
 
+def customer_segments(fact: DataFrame, grain: Grain = "row") -> DataFrame:
+    """The `repeat_segments`, and whether each person spent more than the exact median."""
+    people = stage(repeat_segments(fact, grain))
+    median = double(*exact_quantiles(people, ["total_spent"], [0.5])["total_spent"])
+    is_high = F.col("total_spent") > median + SPEND_TOLERANCE
+    return people.withColumn("value_tier", F.when(is_high, "High-Value").otherwise("Low-Value"))
+
+
 def segment_profile(segments: DataFrame) -> DataFrame:
     """Compare one-time with repeat buyers, each person weighing the same."""
     return segments.groupBy("segment").agg(

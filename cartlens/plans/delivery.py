@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.labels import is_late
 from cartlens.functions.numbers import double, percent, percent_true, ratio
 from cartlens.functions.places import great_circle_km
-from cartlens.functions.times import month_start
+from cartlens.functions.times import month_start, months_through
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import whole_report, with_place
@@ -116,7 +116,7 @@ def monthly_service_levels(orders: DataFrame) -> DataFrame:
     following = F.lead("busy_month").over(whole_report().orderBy("busy_month"))
     last = F.coalesce(F.add_months(following, -1), "busy_month")
     calendar = busy_months.withColumn("last", last).withColumn(
-        "order_month", F.explode(F.sequence("busy_month", "last", F.expr("INTERVAL 1 MONTH")))
+        "order_month", F.explode(months_through("busy_month", "last"))
     )
     is_busy = F.col("order_month") == F.col("busy_month")
     order_count = F.when(is_busy, F.col("orders")).otherwise(0)

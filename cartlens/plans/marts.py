@@ -13,7 +13,13 @@ from cartlens.functions.labels import CHURN_DAYS, churn_flag, late_flag
 from cartlens.functions.numbers import clip, line_value, percent, ratio, sum_or_zero
 from cartlens.operators.cleaning import dedup_rows, require_values
 from cartlens.operators.profiling import value_ranges
-from cartlens.plans.customers import PROFILE_INPUTS, customer_profiles, with_recency
+from cartlens.plans.customers import (
+    KPI_INPUTS,
+    PROFILE_INPUTS,
+    customer_kpis,
+    customer_profiles,
+    with_recency,
+)
 from cartlens.plans.fact import FACT_KEY, Grain
 from cartlens.plans.order_rows import counting_copies_once, fact_baskets, usable_rows
 from cartlens.sources.catalog import Tables
@@ -74,6 +80,13 @@ def customer_churn_mart(
     return churn_mart_of(stage(mart_profiles(tables, grain)), churn_days)
 
 
+def mart_kpis(tables: Tables) -> DataFrame:
+    """The churn mart's orders, revenue and recency, without the cost of its preferences."""
+    kpis = customer_kpis(order_lines(tables, KPI_INPUTS))
+    people = kpis.select(PERSON, "total_orders", "total_revenue", "last_purchase")
+    return with_recency(stage(people))
+
+
 def mart_value_ranges(mart: DataFrame) -> DataFrame:
     """The ranges of recency, orders and revenue in a churn mart, as a sanity check of a run."""
     return value_ranges(mart, ["recency", "total_orders", "total_revenue"])

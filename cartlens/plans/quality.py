@@ -145,8 +145,11 @@ def missing_report(joined: DataFrame) -> DataFrame:
     )
     name, missing = F.col("column_name"), F.col("missing_count")
     filled = name.isin(*PLACEHOLDERS) | (name.isin(*MEDIAN_FILLED) & (missing < F.col("rows")))
-    return gaps.where((missing > 0) & ~(filled & (F.col("stage") == "after"))).select(
-        "stage", name, missing, round_even(percent(missing, "rows"), 2).alias("missing_pct")
+    share = round_even(percent(missing, "rows"), 2)
+    return (
+        gaps.where((missing > 0) & ~(filled & (F.col("stage") == "after")))
+        .select("stage", name, missing, share.alias("missing_pct"))
+        .orderBy(F.desc("stage"), missing.desc(), name)
     )
 
 

@@ -20,11 +20,16 @@ from cartlens.sources.scratch import stage
 BAD_SCORE, GOOD_SCORE = 2, 4
 
 
-def repeat_rate(orders: DataFrame) -> DataFrame:
+def orders_per_person(orders: DataFrame) -> DataFrame:
+    """Each known person's `total_orders`."""
+    return require_values(orders, [PERSON]).groupBy(PERSON).agg(F.count("*").alias("total_orders"))
+
+
+def repeat_rate(people: DataFrame) -> DataFrame:
     """The number and share of people who ordered once, and of those who came back."""
     customers = F.count("*")
-    once = F.count_if(F.col("num_orders") == 1)
-    return _orders_per_person(orders).agg(
+    once = F.count_if(F.col("total_orders") == 1)
+    return people.agg(
         customers.alias("customers"),
         once.alias("one_time_buyers"),
         (customers - once).alias("repeat_buyers"),
@@ -33,10 +38,10 @@ def repeat_rate(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_frequency(orders: DataFrame, count: int = 8) -> DataFrame:
+def order_frequency(people: DataFrame, count: int = 8) -> DataFrame:
     """How many people placed each number of orders, for the `count` smallest that occur."""
-    people = _orders_per_person(orders).groupBy("num_orders").agg(F.count("*").alias("customers"))
-    return people.orderBy("num_orders").limit(count)
+    by_orders = people.groupBy(F.col("total_orders").alias("num_orders"))
+    return by_orders.agg(F.count("*").alias("customers")).orderBy("num_orders").limit(count)
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
@@ -126,7 +131,3 @@ def high_value_customers_at_risk(order_mart: DataFrame, quantile: float = 0.9) -
     return people.where(is_top & reason.isNotNull()).select(
         PERSON, "total_orders", "total_paid", "recency", "latest.*", reason.alias("reason")
     )
-
-
-def _orders_per_person(orders: DataFrame) -> DataFrame:
-    return require_values(orders, [PERSON]).groupBy(PERSON).agg(F.count("*").alias("num_orders"))

@@ -29,7 +29,7 @@ def monthly_trend(fact: DataFrame, grain: Grain = "row") -> DataFrame:
         )
     )
     ranked = with_place(months, F.desc("total_orders"), "order_month")
-    return ranked.withColumn("is_peak", F.col("place") == 1).drop("place")
+    return ranked.withColumn("is_peak", F.col("place") == 1).drop("place").orderBy("order_month")
 
 
 def row_revenue_per_order(tables: Tables) -> DataFrame:
@@ -97,7 +97,7 @@ def payment_mix(fact: DataFrame, grain: Grain = "row") -> DataFrame:
         sum_or_zero(PAYMENT).alias("revenue"),
         F.avg(INSTALLMENTS).alias("avg_installments"),
     )
-    return require_values(methods, [PAYMENT_TYPE])
+    return require_values(methods, [PAYMENT_TYPE]).orderBy(F.desc("row_count"), PAYMENT_TYPE)
 
 
 def installment_profile(orders: DataFrame, method: str = CARD) -> DataFrame:

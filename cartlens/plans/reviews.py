@@ -23,7 +23,8 @@ def review_distribution(fact: DataFrame) -> DataFrame:
     """The rows with each score, and their share of all rows, the unscored ones included."""
     scores = fact.groupBy("review_score").agg(F.count("*").alias("row_count"))
     share = percent("row_count", F.sum("row_count").over(whole_report()))
-    return require_values(scores.withColumn("row_pct", share), ["review_score"])
+    scored = require_values(scores.withColumn("row_pct", share), ["review_score"])
+    return scored.orderBy("review_score")
 
 
 def review_by_delivery_day(fact: DataFrame, cap: int = 30) -> DataFrame:

@@ -54,8 +54,11 @@ def rfm_summary(features: DataFrame) -> DataFrame:
 def kmeans_segments(
     features: DataFrame, k: int = 4, starts: int = 10, seed: int = 42
 ) -> DataFrame:
-    """Put each person with a recency into one of k segments, numbered by ascending recency."""
-    people = stage(require_values(features, ["recency"]))
+    """Cluster stored features into k segments, numbered by ascending recency.
+
+    People without a recency are left out.
+    """
+    people = require_values(features, ["recency"])
     segment = F.lit(None).cast("int")
     for clustering in fit_kmeans(people, _POINT, [k], starts, seed).values():
         segment = nearest_centre(_POINT, clustering.centres)
@@ -74,8 +77,8 @@ def cluster_profile(segments: DataFrame) -> DataFrame:
 def cluster_count_sweep(
     features: DataFrame, cluster_counts: Iterable[int] = range(1, 7), seed: int = 42
 ) -> DataFrame:
-    """The centres, sizes and costs of the best clustering for each k, to choose k by."""
-    points = stage(require_values(features, ["recency"]).select(*_POINT))
+    """The centres, sizes and costs of the best clustering of stored features for each k."""
+    points = require_values(features, ["recency"])
     clusters = [
         (k, number, *centre.tolist(), int(size), float(cost), int(clustering.sizes.sum()))
         for k, clustering in fit_kmeans(points, _POINT, cluster_counts, seed=seed).items()

@@ -16,7 +16,8 @@ def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
 
 def segment_profile(spark: SparkSession, source: Source) -> DataFrame:
     """One-time against repeat buyers, on spend, satisfaction and delivery time."""
-    return customers.segment_profile(customer_segments(spark, source))
+    fact = fact_of(spark, source, *customers.KPI_INPUTS)
+    return customers.segment_profile(customers.repeat_segments(fact))
 
 
 def value_tier_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,12 +55,12 @@ def monthly_churn_history(spark: SparkSession, source: Source) -> DataFrame:
 
 def repeat_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The share of people who never reordered, and of those who did."""
-    return retention.repeat_rate(orders_of(spark, source, PERSON))
+    return retention.repeat_rate(retention.orders_per_person(orders_of(spark, source, PERSON)))
 
 
 def order_frequency(spark: SparkSession, source: Source) -> DataFrame:
     """How many people placed one, two or more orders."""
-    return retention.order_frequency(orders_of(spark, source, PERSON))
+    return retention.order_frequency(retention.orders_per_person(orders_of(spark, source, PERSON)))
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,6 +6,7 @@ from cartlens.plans import predictions, segmentation
 from cartlens.plans.customers import KPI_INPUTS
 from cartlens.queries.inputs import fact_of
 from cartlens.sources.catalog import Source, load_catalog
+from cartlens.sources.schemas import PERSON
 from cartlens.sources.scratch import stage
 
 
@@ -21,7 +22,7 @@ def rfm_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 def rfm_kmeans_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's segment in the best of ten k-means clusterings with four centres."""
-    return segmentation.kmeans_segments(rfm_features(spark, source))
+    return segmentation.kmeans_segments(stage(rfm_features(spark, source)))
 
 
 def rfm_cluster_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,7 +32,7 @@ def rfm_cluster_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def rfm_cluster_count_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """The clusters and costs for one to six centres, to check the choice of four."""
-    return segmentation.cluster_count_sweep(rfm_features(spark, source))
+    return segmentation.cluster_count_sweep(stage(rfm_features(spark, source).drop(PERSON)))
 
 
 def rfm_segment_names(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,7 +6,7 @@ from cartlens.operators import profiling
 from cartlens.plans import marts, order_rows, quality
 from cartlens.queries.inputs import fact_of
 from cartlens.sources.catalog import Source, load_catalog
-from cartlens.sources.schemas import CATEGORY, PERSON
+from cartlens.sources.schemas import CATEGORY, PERSON, RAW_SCHEMAS, TEXT
 from cartlens.sources.scratch import stage
 
 
@@ -22,7 +22,9 @@ def column_null_counts(spark: SparkSession, source: Source) -> DataFrame:
 
 def numeric_column_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric raw column."""
-    return profiling.describe_numeric(load_catalog(spark, source))
+    tables = load_catalog(spark, source)
+    numeric = [name for name in tables if any(f.dataType != TEXT for f in RAW_SCHEMAS[name])]
+    return profiling.describe_numeric({name: tables[name] for name in numeric})
 
 
 def text_column_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,4 +66,4 @@ def fact_validation_report(spark: SparkSession, source: Source) -> DataFrame:
 
 def mart_value_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """The ranges of recency, orders and revenue across the churn mart's people."""
-    return marts.mart_value_ranges(marts.customer_churn_mart(load_catalog(spark, source)))
+    return marts.mart_value_ranges(marts.mart_kpis(load_catalog(spark, source)))

@@ -54,7 +54,7 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_bottom_categories(spark: SparkSession, source: Source) -> DataFrame:
     """The ten highest-earning and five lowest-earning categories, with their joint shares."""
-    return categories.top_bottom_categories(category_revenue(spark, source))
+    return categories.top_bottom_categories(stage(category_revenue(spark, source)))
 
 
 def worst_rated_categories(spark: SparkSession, source: Source) -> DataFrame:

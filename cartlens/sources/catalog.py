@@ -53,13 +53,18 @@ class Catalog(Mapping[str, DataFrame]):
             raise MissingInputError("\n".join(problems))
         return self
 
-    def _open(self, name: str) -> DataFrame:
+    def path_of(self, name: str) -> str:
+        """Where the table is read from."""
         stem = join_path(self._folder, name)
         usual = [f"{stem}.parquet", f"{stem}.csv", stem]
-        candidates = [str(self._paths[name])] if name in self._paths else usual
-        path = next((path for path in candidates if exists(self._spark, path)), None)
-        if path is None:
-            raise MissingInputError(f"Input {name} is missing; tried {', '.join(candidates)}")
+        candidates = [join_path(self._paths[name])] if name in self._paths else usual
+        for path in candidates:
+            if exists(self._spark, path):
+                return path
+        raise MissingInputError(f"Input {name} is missing; tried {', '.join(candidates)}")
+
+    def _open(self, name: str) -> DataFrame:
+        path = self.path_of(name)
         if path.endswith(".parquet"):
             return self._spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
         if path.endswith(".csv"):

@@ -37,6 +37,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name the same place, however they are spelled."""
+    located = (locate(spark, one), locate(spark, other))
+    first, second = (file_system.makeQualified(location) for file_system, location in located)
+    return first.equals(second)
+
+
 def stored_size(spark: SparkSession, path: str) -> StoredSize:
     """The size of a file or folder; nothing if it does not exist."""
     file_system, location = locate(spark, path)

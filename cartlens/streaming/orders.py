@@ -126,8 +126,10 @@ def read_customer_churn(
 
 
 def _monthly_totals(spark: SparkSession, target: str) -> TotalsTable:
+    """This table is so small that it is saved whole after every batch."""
     totals = {"total_orders": F.sum, "total_revenue": F.sum}
-    return TotalsTable(spark, join_path(target, MONTHLY_TOTALS), "order_month", totals)
+    folder = join_path(target, MONTHLY_TOTALS)
+    return TotalsTable(spark, folder, "order_month", totals, snapshot_every=1)
 
 
 def _customer_activity(spark: SparkSession, target: str) -> TotalsTable:

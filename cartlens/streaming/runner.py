@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.sources.catalog import Source, load_catalog
-from cartlens.sources.storage import join_path
+from cartlens.sources.storage import MissingInputError, join_path
 from cartlens.streaming.alerts import start_recovery_alerts
 from cartlens.streaming.orders import start_customer_churn, start_monthly_trend, start_order_intake
 from cartlens.streaming.payments import start_payment_totals
@@ -23,15 +23,18 @@ def run_stream(
     spark: SparkSession,
     stream: str,
     inbox: str,
-    source: Source,
     target: str,
+    source: Source | None = None,
     interval: str | None = None,
 ) -> None:
     """Keep a table current from the Parquet files that land in the inbox's `TABLE` subfolders.
 
-    Without an interval, the job works through what has arrived since its last run and ends.
+    Without an interval, the job works through what has arrived since its last run and ends. The
+    monthly trend and customer churn also need a source, whose tables they read once per start.
     """
     start, arriving, needs_tables = STREAMS[stream]
+    if needs_tables and source is None:
+        raise MissingInputError(f"The {stream} stream needs a source for its static tables")
 
     def arrivals(table: str) -> DataFrame:
         return read_arrivals(spark, join_path(inbox, table), table)

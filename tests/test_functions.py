@@ -59,6 +59,12 @@ def test_months(evaluate):
     assert evaluate(times.date_label("a"), schema, row) == ["November 2022"]
 
 
+def test_no_month_is_lost_where_clocks_change_at_its_first_midnight(evaluate, settings):
+    settings({"spark.sql.session.timeZone": "America/Asuncion"})
+    ends = (date(2023, 10, 1), date(2023, 11, 1))
+    assert evaluate(times.months_through("a", "b"), "a date, b date", ends) == [list(ends)]
+
+
 def test_arithmetic_keeps_nulls_and_survives_zero(evaluate):
     assert evaluate(numbers.clip("x", 0, 4), "x double", -1.0, None, 5.0, 2.0) == [0, None, 4, 2]
     assert evaluate(numbers.nan_to_null("x"), "x double", NAN, 1.0) == [None, 1]

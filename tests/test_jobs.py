@@ -75,6 +75,8 @@ def test_ingest_keeps_every_record_and_its_target_is_a_source(spark, awkward, tm
     for name, stored in Catalog(spark, tmp_path / "typed").items():
         assert stored.schema == TYPED_SCHEMAS[name]
         assert_rows(stored, rows_of(typed(raw[name]).replace("", None)))
+    with pytest.raises(ValueError, match="its own input"):
+        run_ingest(spark, tmp_path / "typed", (tmp_path / "typed").as_uri())
     for source in ("csv", "typed"):
         trend = revenue.monthly_trend(spark, tmp_path / source)
         assert_matches_sql(trend, revenue_sql.MONTHLY_TREND, awkward)

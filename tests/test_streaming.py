@@ -70,7 +70,7 @@ def test_a_job_survives_restarts_and_a_replayed_batch(spark, awkward, tmp_path,
     def run_on_part(part: int) -> None:
         for table in STREAMS[job][1]:
             land(inbox, table, shop.rows[table][part::3])
-        run_stream(spark, job, inbox, awkward, target)
+        run_stream(spark, job, inbox, target, awkward)
 
     def write_then_stop(table, rows, batch, write=AppendTable.write):
         write(table, rows, batch)
@@ -117,7 +117,7 @@ def test_tables_are_current_after_each_batch(spark, tmp_path):
     def after(rows: list[dict]):
         land(inbox, "shop_orders", rows)
         for job in ("monthly-trend", "customer-churn"):
-            run_stream(spark, job, inbox, source, tmp_path)
+            run_stream(spark, job, inbox, tmp_path, source)
         flags = orders.read_customer_churn(spark, tmp_path).select(PERSON, "churn_flag")
         return orders.read_monthly_trend(spark, tmp_path), flags
 
