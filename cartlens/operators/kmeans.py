@@ -24,15 +24,27 @@ _SEEDINGS_PER_START = 3
 
 
 class Clustering(NamedTuple):
-    """Centres in ascending order of their clusters' means, with each cluster's size and cost.
+    """Centres in ascending order, with the size, mean and cost of the points nearest to each.
 
     The cost is the sum of squared distances from a cluster's points to its centre.
     """
 
     centres: np.ndarray
     sizes: np.ndarray
+    means: np.ndarray
     costs: np.ndarray
 
+    def has_converged(self, tolerance: float) -> bool:
+        """Whether every centre has points and lies within `tolerance` of their mean."""
+        shifts = np.linalg.norm(self.means - self.centres, axis=1)
+        return bool(self.sizes.all() and shifts.max() <= tolerance)
+
+    def cluster_number(self, columns: Sequence[str]) -> Column:
+        """The cluster of a row's nearest centre, numbered from 0 in the order of their means."""
+        centres = self.centres[_ascending(self.means)]
+        distances = F.expr(f"array({_distances_to(columns, centres)})")
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
 
 def fit_kmeans(
     df: DataFrame,
@@ -48,41 +60,24 @@ def fit_kmeans(
     A k above the number of different points is lowered to that number. A start has converged
     once each centre lies within `tolerance` of its cluster's mean.
     """
-    cluster_counts = sorted(set(cluster_counts))
-    cells, weights = _grid_cells(df, columns, at_least=cluster_counts[-1])
-    running = {}
-    for k in {min(k, len(cells)) for k in cluster_counts} - {0}:
-        for start in range(starts):
-            centres = _starting_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
-            running.setdefault((k, *centres.round(6).flat), centres)
-
-    running, finished = [running[key] for key in sorted(running)], defaultdict(list)
+    running = _starts(df, columns, set(cluster_counts), starts, seed)
+    finished = defaultdict(list)
     for iteration in range(1, max_iterations + 1):
         if not running:
             break
-        outcomes, running = zip(running, _measure_clusters(df, columns, running)), []
-        for centres, (sizes, means, costs) in outcomes:
-            if not sizes.all():
-                means[sizes.argmin()] = _farthest_point(df, columns, centres)
-            settled = sizes.all() and np.linalg.norm(means - centres, axis=1).max() <= tolerance
-            if settled or iteration == max_iterations:
-                order = _ascending(means)
-                finished[len(order)].append(Clustering(centres[order], sizes[order], costs[order]))
+        measured, running = _measure_clusters(df, columns, running), []
+        for clustering in measured:
+            if clustering.has_converged(tolerance) or iteration == max_iterations:
+                finished[len(clustering.centres)].append(clustering)
             else:
-                running.append(means)
+                running.append(_next_centres(df, columns, clustering))
     return {k: min(finished[k], key=lambda c: _coarse(c.costs.sum())) for k in sorted(finished)}
 
 
-def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
-    """The zero-based number of the centre nearest to a row; ties take the lowest."""
-    distances = F.expr(f"array({', '.join(_distances_to(columns, centres))})")
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
 def _measure_clusters(
     df: DataFrame, columns: Sequence[str], models: list[np.ndarray]
-) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """One pass that gives every model's cluster sizes, means and costs."""
+) -> list[Clustering]:
+    """One pass that assigns every point to its nearest centre in each of the models."""
     width, most = len(columns), max(map(len, models))
     # The centres are data in the plan, so all iterations run the same generated code.
     flat = ", ".join(f"array({', '.join(map(double_sql, centres.flat))})" for centres in models)
@@ -100,17 +95,34 @@ def _measure_clusters(
         .groupBy("model", F.expr(f"CASE cost {cluster} END"))
         .agg(F.count("*"), F.sum("cost"), *map(F.avg, columns))
     )
-    measured = [(np.zeros(len(c), dtype=np.int64), c.copy(), np.zeros(len(c))) for c in models]
+    measured = [Clustering(c, np.zeros(len(c), int), c.copy(), np.zeros(len(c))) for c in models]
     for model, number, size, cost, *mean in clusters.collect():
-        sizes, means, costs = measured[model]
+        _, sizes, means, costs = measured[model]
         sizes[number], means[number], costs[number] = size, mean, cost
     return measured
 
 
-def _farthest_point(df: DataFrame, columns: Sequence[str], centres: np.ndarray) -> Sequence[float]:
-    """Where to move a centre that has lost all its points."""
-    distance = F.expr(f"least({', '.join(_distances_to(columns, centres))}, NULL)")
-    return df.select(*columns).orderBy(distance.desc(), *columns).first()
+def _next_centres(df: DataFrame, columns: Sequence[str], clustering: Clustering) -> np.ndarray:
+    """The clusters' means. A centre that has lost all its points moves to the farthest point."""
+    centres = clustering.means.copy()
+    if not clustering.sizes.all():
+        distance = F.expr(f"least({_distances_to(columns, clustering.centres)}, NULL)")
+        farthest = df.select(*columns).orderBy(distance.desc(), *columns).first()
+        centres[clustering.sizes.argmin()] = farthest
+    return centres[_ascending(centres)]
+
+
+def _starts(
+    df: DataFrame, columns: Sequence[str], cluster_counts: set[int], starts: int, seed: int
+) -> list[np.ndarray]:
+    """The starting centres for every k and start, without those that coincide."""
+    cells, weights = _grid_cells(df, columns, at_least=max(cluster_counts))
+    different = {}
+    for k in {min(k, len(cells)) for k in cluster_counts} - {0}:
+        for start in range(starts):
+            centres = _starting_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
+            different.setdefault((k, *centres.round(9).flat), centres)
+    return [different[key] for key in sorted(different)]
 
 
 def _grid_cells(
@@ -183,8 +195,9 @@ def _coarse(cost: float) -> float:
     return float(f"{cost:.9e}")
 
 
-def _distances_to(columns: Sequence[str], centres: np.ndarray) -> list[str]:
-    return [_squared_distance(columns, list(map(double_sql, centre))) for centre in centres]
+def _distances_to(columns: Sequence[str], centres: np.ndarray) -> str:
+    """SQL for the list of a row's squared distances to fixed centres."""
+    return ", ".join(_squared_distance(columns, [*map(double_sql, centre)]) for centre in centres)
 
 
 def _squared_distance(columns: Sequence[str], centre: Sequence[str]) -> str:

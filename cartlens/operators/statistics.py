@@ -15,8 +15,10 @@ from cartlens.operators.frames import attach_scalars, rows_from, small_table
 
 SIGNIFICANCE_LEVEL = 0.05
 
-# Rounding leaves exactly dependent columns about this far from perfect correlation.
-_DEPENDENCE_TOLERANCE = 1e-13
+# The relative error that rounding leaves in a moment.
+_ROUNDING_NOISE = 1e-13
+# Predictors count as dependent if their correlation matrix has an eigenvalue below this.
+_SMALLEST_EIGENVALUE = 1e-11
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,7 +33,7 @@ def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def z_score(name: str) -> Column:
         value, mean, spread = F.col(name), F.col(f"_{name}_mean"), F.col(f"_{name}_spread")
-        varies = spread > F.abs(mean) * _DEPENDENCE_TOLERANCE
+        varies = spread > F.abs(mean) * _ROUNDING_NOISE
         return F.when(varies, (value - mean) / spread).when(value.isNotNull(), 0.0)
 
     scores = [z_score(name).alias(f"{name}_z") for name in columns]
@@ -150,7 +152,7 @@ def _solve(covariances: np.ndarray, with_target: np.ndarray) -> np.ndarray | Non
     correlations = covariances / np.outer(spread, spread)
     if not np.isfinite(correlations).all():
         return None
-    if np.linalg.eigvalsh(correlations)[0] < _DEPENDENCE_TOLERANCE:
+    if np.linalg.eigvalsh(correlations)[0] < _SMALLEST_EIGENVALUE:
         return None
     return np.linalg.solve(correlations, with_target / spread) / spread
 
@@ -169,7 +171,7 @@ def _squared_error(value: Column) -> Column:
 def _correlation(x: str, y: str) -> Column:
     """Aggregate over complete pairs: Pearson's r, and null where `corr` would divide by zero."""
     r = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    snapped = F.when(F.abs(r) > 1 - _DEPENDENCE_TOLERANCE, F.signum(r)).otherwise(r)
+    snapped = F.when(F.abs(r) > 1 - _ROUNDING_NOISE, F.signum(r)).otherwise(r)
     return F.when(_varies(x) & _varies(y) & ~F.isnan(r), snapped)
 
 

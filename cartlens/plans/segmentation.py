@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlens.functions.numbers import round_even
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.frames import small_table
-from cartlens.operators.kmeans import fit_kmeans, nearest_centre
+from cartlens.operators.kmeans import fit_kmeans
 from cartlens.operators.profiling import describe_numeric
 from cartlens.operators.ranking import whole_report
 from cartlens.operators.statistics import standardize
@@ -61,7 +61,7 @@ def kmeans_segments(
     people = require_values(features, ["recency"])
     segment = F.lit(None).cast("int")
     for clustering in fit_kmeans(people, _POINT, [k], starts, seed).values():
-        segment = nearest_centre(_POINT, clustering.centres)
+        segment = clustering.cluster_number(_POINT)
     return people.select(PERSON, *RFM, segment.alias("customer_segment"))
 
 
@@ -82,7 +82,7 @@ def cluster_count_sweep(
     clusters = [
         (k, number, *centre.tolist(), int(size), float(cost), int(clustering.sizes.sum()))
         for k, clustering in fit_kmeans(points, _POINT, cluster_counts, seed=seed).items()
-        for number, (centre, size, cost) in enumerate(zip(*clustering))
+        for number, (centre, size, _, cost) in enumerate(zip(*clustering))
     ]
     schema = (
         f"k int, cluster_number int, {', '.join(f'{name} double' for name in _POINT)},"

@@ -112,6 +112,14 @@ def test_models_learn_numbers_and_categories_without_reading_scored_labels(spark
     assert dict(rows_of(found.select("id", "prediction"))) == expected
 
 
+def test_features_without_any_information_give_the_mean(spark):
+    rows = [(i, i > 0, None, "only", i % 2) for i in range(41)]
+    table = small_table(spark, rows, f"id int, {TRAINING} boolean, x double, kind string, y int")
+    for predict in (predict_number, predict_probability):
+        found = predict(table, "y", Features("id", {"x": table.x}, ["kind"]))
+        assert found.first().prediction == pytest.approx(0.5, abs=0.02)
+
+
 def test_a_single_class_gives_its_smoothed_share(spark):
     rows = [(i, i > 0, 1) for i in range(9)]
     table = small_table(spark, rows, f"id int, {TRAINING} boolean, y int")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from cartlens.operators import kmeans
 from cartlens.operators.frames import small_table
 from cartlens.operators.kmeans import fit_kmeans
 from cartlens.plans import segmentation
@@ -61,6 +62,18 @@ def test_k_is_limited_by_the_different_points_however_close_they_are(spark):
     assert fit_kmeans(table.limit(0), ["x"], [2]) == {}
 
 
+def test_a_poor_start_with_an_empty_cluster_still_converges(spark, monkeypatch):
+    table = small_table(spark, [(x,) for x in (0.0, 0.2, 5.0, 5.2, 9.0)], "x double")
+    monkeypatch.setattr(kmeans, "_starts", lambda *_: [np.array([[0.0], [0.3], [99.0]])])
+    assert fit_kmeans(table, ["x"], [3])[3].centres.ravel() == pytest.approx([0.1, 5.1, 9])
+
+
+def test_the_grid_is_coarsened_to_its_bound(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MOST_CELLS", 10)
+    table = spark.range(1000).selectExpr("id / 250 - 2 AS x")
+    assert fit_kmeans(table, ["x"], [2])[2].centres.ravel() == pytest.approx([-1, 1], abs=0.02)
+
+
 def test_segments_are_a_good_converged_clustering(features, segments):
     people = segments.join(features.drop(*segmentation.RFM), "customer_unique_id").toPandas()
     assert len(people) == features.where("recency IS NOT NULL").count()

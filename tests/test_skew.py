@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import prefilter
 from cartlens.operators.frames import small_table
-from cartlens.operators.skew import ROWS_PER_TASK_SETTING, HotKeys, find_hot_keys, salted_join
+from cartlens.operators.skew import (
+    ROWS_PER_TASK_SETTING,
+    HotKeys,
+    find_hot_keys,
+    is_small,
+    salted_join,
+)
 from tests.comparison import assert_rows, rows_of
 
 
@@ -46,6 +52,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings):
 
 def test_a_small_table_is_not_searched(spark):
     assert not find_hot_keys(spark.range(100).withColumn("k", F.lit(1)), "k", ["id"])
+    assert not is_small(spark.range(10**17).join(spark.range(10**17), "id"))
 
 
 def test_a_prefilter_broadcasts_only_within_its_bound(spark, settings, monkeypatch):
