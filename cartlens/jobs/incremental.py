@@ -112,20 +112,15 @@ class IncrementalChurnMart:
     def _receive(self, table: str, rows: DataFrame, number: int) -> DataFrame:
         """Add a load's rows to one table's history, and return that whole history."""
         if table == "shop_orders":
-            orders = dedup_rows(rows.select(*_ORDER))
-            rows = with_customers(orders, self._lookups["shop_customers"])
+            customers = prefilter(self._lookups["shop_customers"], rows, "customer_id")
+            rows = with_customers(dedup_rows(rows.select(*_ORDER)), customers)
         kept = typed(rows.select(*ARRIVING[table]))
         history = AppendTable(self._spark, join_path(self._folder, "history", table), kept.schema)
         history.write(kept, number)
         return history.read()
 
     def _profiles_of(self, history: Tables) -> DataFrame:
-        orders = history["shop_orders"]
-        split = {
-            "shop_orders": orders.select(*_ORDER),
-            "shop_customers": dedup_rows(orders.select("customer_id", *_BUYER)),
-        }
-        return mart_profiles(ChainMap(split, history, self._lookups))
+        return mart_profiles(ChainMap(history, self._lookups))
 
     def _changes(self, history: Tables, load: Tables) -> DataFrame:
         """The new profiles of the people who have an order that the load names.
@@ -133,17 +128,21 @@ class IncrementalChurnMart:
         Orders of unknown people matter only for the latest purchase time. That never falls, so
         their shared row carries it forward and their untouched orders are not read again.
         """
-        orders = history["shop_orders"]
-        named = union_all(load[table].select("order_id") for table in ARRIVING).distinct()
-        touched = stage(orders.join(named, "order_id", "left_semi"))
-        people = require_values(touched, [PERSON]).select(PERSON).distinct()
-        hot_people = find_hot_keys(orders, PERSON, spread_by=["order_id"])
-        theirs = salted_join(orders, people, PERSON, left_hot=hot_people)
-        affected = stage(theirs.unionByName(touched.where(F.isnull(PERSON))))
+        affected = stage(_affected_orders(history["shop_orders"], load))
         their_history = {
-            table: affected if rows is orders else prefilter(rows, affected, "order_id")
+            table: affected if table == "shop_orders" else prefilter(rows, affected, "order_id")
             for table, rows in history.items()
         }
         latest_before = self._profiles.read().agg(F.max("last_purchase")).scalar()
         carried = F.greatest("last_purchase", F.when(F.isnull(PERSON), latest_before))
         return self._profiles_of(their_history).withColumn("last_purchase", carried)
+
+
+def _affected_orders(orders: DataFrame, load: Tables) -> DataFrame:
+    """The stored orders that the load names, and all other orders of the same people."""
+    named = union_all(rows.select("order_id") for rows in load.values())
+    touched = stage(prefilter(orders, named, "order_id").join(named.distinct(), "order_id", "semi"))
+    people = require_values(touched, [PERSON]).select(PERSON)
+    hot = find_hot_keys(orders, PERSON, spread_by=["order_id"])
+    theirs = salted_join(prefilter(orders, people, PERSON), people.distinct(), PERSON, left_hot=hot)
+    return theirs.unionByName(touched.where(F.isnull(PERSON)))

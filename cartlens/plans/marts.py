@@ -4,6 +4,7 @@ The marts come straight from the raw tables, where every repeated row counts onc
 clipped. The exports come from the analysis fact.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -27,15 +28,20 @@ from cartlens.sources.schemas import CATEGORY, PAYMENT, PAYMENT_TYPE, PERSON, PU
 from cartlens.sources.scratch import stage
 
 
+def naming_a_customer(tables: Tables) -> Tables:
+    """The tables without the orders that lack a `customer_id`, which the churn mart ignores."""
+    return ChainMap({"shop_orders": require_values(tables["shop_orders"], ["customer_id"])}, tables)
+
+
 def order_lines(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """The rows behind the churn mart: the usable rows of orders that name a customer.
 
     A delivery recorded before its purchase counts as 0 days.
     """
-    needed = list(dict.fromkeys([*columns, "customer_id", "delivery_time"]))
-    rows = usable_rows(counting_copies_once(tables, columns), needed)
-    lines = require_values(rows, ["customer_id"])
-    return lines.withColumn("delivery_time", clip("delivery_time", low=0.0)).select(*columns)
+    lines = usable_rows(counting_copies_once(naming_a_customer(tables), columns), columns)
+    if "delivery_time" in columns:
+        return lines.withColumn("delivery_time", clip("delivery_time", low=0.0))
+    return lines
 
 
 def order_line_features(tables: Tables) -> DataFrame:

@@ -10,6 +10,8 @@ more rows than a task should get are found first and salted.
 
 from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +67,8 @@ def _details(table: str) -> set[str]:
 
 
 _LOOKUP_KEYS = ("customer_id", "product_id", "seller_id")
+
+# The columns that each optional join supplies.
 _CUSTOMER_POINT = {MAP_ZIP, "geolocation_lat", "geolocation_lng"}
 _SELLER_POINT = {"seller_lat", "seller_lng"}
 _FROM_GEOLOCATION = _CUSTOMER_POINT | _SELLER_POINT
@@ -80,7 +84,7 @@ def joined_rows(tables: Tables, columns: Sequence[str] = (*JOINED_COLUMNS, COPIE
 
     `COPIES` says how many rows a plain join of the raw tables would have in its place.
     """
-    return _with_reviews(*_order_items(tables, columns, "left"), tables, columns)
+    return _Join(tables, columns, only_usable=False).rows()
 
 
 def joined_rows_with_copies(tables: Tables) -> DataFrame:
@@ -96,18 +100,17 @@ def usable(rows: DataFrame) -> DataFrame:
 
 def usable_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per delivered order, priced item and review, with nothing filled or clipped."""
-    return _with_reviews(*_order_items(_usable_tables(tables), columns, "inner"), tables, columns)
+    return _Join(tables, columns).rows()
 
 
 def fact_items(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per delivered order and priced item, with nothing filled or clipped."""
-    items, _ = _order_items(_usable_tables(tables), columns, "inner")
-    return items.select(*columns)
+    return _Join(tables, columns).order_items().select(*columns)
 
 
 def fact_orders(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per order that has a delivery date and a priced item."""
-    orders = _orders(_usable_tables(tables), columns, _points(tables, columns))
+    orders = _Join(tables, columns).orders()
     return orders.join(priced_order_ids(tables), "order_id", "left_semi").select(*columns)
 
 
@@ -115,10 +118,10 @@ def fact_baskets(
     tables: Tables, columns: Sequence[str], item_columns: Sequence[str], **totals: Column
 ) -> DataFrame:
     """The `fact_orders`, followed by named aggregates over the `item_columns` of their items."""
-    tables, points = _usable_tables(tables), _points(tables, [*columns, *item_columns])
-    items = _items(tables, item_columns, points, hot_orders(tables, "order_items"))
-    baskets = items.groupBy("order_id").agg(*(total.alias(name) for name, total in totals.items()))
-    return _orders(tables, columns, points).join(baskets, "order_id").select(*columns, *totals)
+    sides = _Join(tables, [*columns, *item_columns])
+    named = [total.alias(name) for name, total in totals.items()]
+    baskets = sides.items().groupBy("order_id").agg(*named)
+    return sides.orders().join(baskets, "order_id").select(*columns, *totals)
 
 
 def priced_items(tables: Tables) -> DataFrame:
@@ -151,90 +154,95 @@ def with_durations(orders: DataFrame, names: Collection[str]) -> DataFrame:
     return convert_columns(orders, wanted, lambda name: days_between(*DURATIONS[name]))
 
 
-def _usable_tables(tables: Tables) -> Tables:
-    """The tables without the orders and items that `usable` would drop after the joins."""
-    orders = _typed_with_value(tables["shop_orders"], DELIVERED)
-    return ChainMap({"shop_orders": orders, "order_items": priced_items(tables)}, tables)
-
-
 def _typed_with_value(table: DataFrame, column: str) -> DataFrame:
     """The first filter reaches the scan; the second drops what typing has turned into null."""
     return require_values(typed(require_values(table, [column])), [column])
 
 
-def _order_items(tables: Tables, columns: Collection[str], how: str) -> tuple[DataFrame, HotKeys]:
-    """Orders joined with their items, and the orders that this has made hot."""
-    hot, points = hot_orders(tables, "order_items"), _points(tables, columns)
-    items = _items(tables, columns, points, hot).withColumnRenamed(COPIES, "item_copies")
-    return salted_join(_orders(tables, columns, points), items, "order_id", how, right_hot=hot), hot
-
-
-def _with_reviews(
-    items: DataFrame, hot_items: HotKeys, tables: Tables, columns: Sequence[str]
-) -> DataFrame:
-    hot_reviews = hot_orders(tables, "order_reviews")
-    reviews = select_existing(tables["order_reviews"], [*ROW_KEYS["order_reviews"], *columns])
-    reviews = collapse_by_order(typed(reviews), hot_reviews)
-    reviews = reviews.withColumnRenamed(COPIES, "review_copies")
-    rows = salted_join(items, reviews, "order_id", "left", hot_items, hot_reviews)
-    copies = F.expr(f"{COPIES} * coalesce(item_copies, 1) * coalesce(review_copies, 1)")
-    return rows.select(*(copies.alias(name) if name == COPIES else name for name in columns))
-
-
-def _orders(tables: Tables, columns: Collection[str], points: DataFrame | None) -> DataFrame:
-    """The distinct orders with their buyer, durations, payments and review summary."""
-
-    def look_up(orders: DataFrame) -> DataFrame:
-        located = points if _CUSTOMER_POINT.intersection(columns) else None
-        return lookups.with_customers(orders, tables["shop_customers"], located)
-
-    orders = with_durations(typed(tables["shop_orders"]), columns)
-    if _FROM_CUSTOMERS.intersection(columns):
-        orders = _distinct_rows(orders, look_up, columns, hot_orders(tables, "shop_orders"))
-    else:
-        orders = collapse_copies(select_existing(orders, ["order_id", *columns]), ["order_id"])
-    if _FROM_PAYMENTS.intersection(columns):
-        orders = orders.join(payment_rollup(tables["order_payments"]), "order_id", "left")
-    if _FROM_REVIEW_ROLLUP.intersection(columns):
-        orders = orders.join(review_rollup(tables), "order_id", "left")
-    return orders
-
-
-def _items(
-    tables: Tables, columns: Collection[str], points: DataFrame | None, hot: HotKeys
-) -> DataFrame:
-    """The distinct items with their product, category and seller."""
-
-    def look_up(items: DataFrame) -> DataFrame:
-        if _FROM_SELLERS.intersection(columns):
-            located = points if _SELLER_POINT.intersection(columns) else None
-            items = lookups.with_sellers(items, tables["sellers"], located)
-        if _FROM_PRODUCTS.intersection(columns):
-            items = lookups.with_products(items, tables["products"])
-        if CATEGORY in columns:
-            items = lookups.translate_category(items, tables["category_translation"])
+@dataclass
+class _Join:
+    """The sides of one join, each with just the wanted columns and the lookups behind them."""
+
+    tables: Tables
+    columns: Sequence[str]
+    only_usable: bool = True
+
+    def rows(self) -> DataFrame:
+        """The wanted columns for each order, item and review."""
+        hot = hot_orders(self.tables, "order_reviews")
+        reviews = typed(select_existing(self.tables["order_reviews"], self._kept(hot)))
+        reviews = collapse_by_order(reviews, hot).withColumnRenamed(COPIES, "review_copies")
+        rows = salted_join(self.order_items(), reviews, "order_id", "left", self._hot_items, hot)
+        copies = F.expr(f"{COPIES} * nvl(item_copies, 1) * nvl(review_copies, 1) AS {COPIES}")
+        return rows.select(*(copies if name == COPIES else name for name in self.columns))
+
+    def order_items(self) -> DataFrame:
+        """The orders joined with their items."""
+        items = self.items().withColumnRenamed(COPIES, "item_copies")
+        how = "inner" if self.only_usable else "left"
+        return salted_join(self.orders(), items, "order_id", how, right_hot=self._hot_items)
+
+    def orders(self) -> DataFrame:
+        """The distinct orders with their buyer, durations, payments and review summary."""
+        orders = with_durations(self._typed("shop_orders", DELIVERED), self.columns)
+        if self._wants(_FROM_CUSTOMERS.difference(orders.columns)):
+            hot = hot_orders(self.tables, "shop_orders")
+            orders = self._distinct(orders, self._with_buyer, hot)
+        else:
+            narrow = select_existing(orders, ["order_id", *self.columns])
+            orders = collapse_copies(narrow, ["order_id"])
+        if self._wants(_FROM_PAYMENTS):
+            orders = orders.join(payment_rollup(self.tables["order_payments"]), "order_id", "left")
+        if self._wants(_FROM_REVIEW_ROLLUP):
+            orders = orders.join(review_rollup(self.tables), "order_id", "left")
+        return orders
+
+    def items(self) -> DataFrame:
+        """The distinct items with their seller, product and category."""
+        items = self._typed("order_items", "price")
+        return self._distinct(items, self._with_seller_and_product, self._hot_items)
+
+    def _with_buyer(self, orders: DataFrame) -> DataFrame:
+        points = self._points if self._wants(_CUSTOMER_POINT) else None
+        return lookups.with_customers(orders, self.tables["shop_customers"], points)
+
+    def _with_seller_and_product(self, items: DataFrame) -> DataFrame:
+        if self._wants(_FROM_SELLERS):
+            points = self._points if self._wants(_SELLER_POINT) else None
+            items = lookups.with_sellers(items, self.tables["sellers"], points)
+        if self._wants(_FROM_PRODUCTS):
+            items = lookups.with_products(items, self.tables["products"])
+        if CATEGORY in self.columns:
+            items = lookups.translate_category(items, self.tables["category_translation"])
         return items
 
-    return _distinct_rows(typed(tables["order_items"]), look_up, columns, hot)
+    def _distinct(
+        self, rows: DataFrame, look_up: Callable[[DataFrame], DataFrame], hot: HotKeys
+    ) -> DataFrame:
+        """Extend the rows by their lookups and collapse their copies, in the cheaper order.
 
+        A hot order may be one row in countless copies, which must not travel through the lookups.
+        """
+        kept = self._kept(hot)
+        if not hot:
+            return collapse_by_order(select_existing(look_up(rows), kept), hot)
+        distinct = collapse_by_order(select_existing(rows, [*kept, *_LOOKUP_KEYS]), hot)
+        return select_existing(look_up(distinct), [*kept, COPIES])
 
-def _distinct_rows(
-    rows: DataFrame,
-    look_up: Callable[[DataFrame], DataFrame],
-    columns: Collection[str],
-    hot: HotKeys,
-) -> DataFrame:
-    """Extend the rows by their lookups and collapse their copies, in the cheaper order.
+    def _typed(self, name: str, needed_if_usable: str) -> DataFrame:
+        table = self.tables[name]
+        return _typed_with_value(table, needed_if_usable) if self.only_usable else typed(table)
 
-    A hot order may be one row in countless copies, which must not travel through the lookups.
-    """
-    wanted = [*hot.spread_by, *columns]
-    if not hot:
-        return collapse_by_order(select_existing(look_up(rows), wanted), hot)
-    distinct = collapse_by_order(select_existing(rows, [*wanted, *_LOOKUP_KEYS]), hot)
-    return select_existing(look_up(distinct), [*wanted, COPIES])
+    def _wants(self, columns: set[str]) -> bool:
+        return not columns.isdisjoint(self.columns)
+
+    def _kept(self, hot: HotKeys) -> list[str]:
+        return [*hot.spread_by, *self.columns]
 
+    @cached_property
+    def _hot_items(self) -> HotKeys:
+        return hot_orders(self.tables, "order_items")
 
-def _points(tables: Tables, columns: Collection[str]) -> DataFrame | None:
-    wanted = _FROM_GEOLOCATION.intersection(columns)
-    return lookups.zip_points(tables["geolocation"]) if wanted else None
+    @cached_property
+    def _points(self) -> DataFrame:
+        return lookups.zip_points(self.tables["geolocation"])

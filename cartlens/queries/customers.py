@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.plans import churn, customers, marts, retention
 from cartlens.plans.fact import FACT_KEY
+from cartlens.plans.order_rows import fact_orders
 from cartlens.queries.inputs import fact_of, orders_of
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.schemas import CATEGORY, PAYMENT, PERSON, PURCHASED
@@ -27,8 +28,8 @@ def value_tier_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def churn_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The headline 90-day churn rate, equal to that of the churn mart."""
-    orders = orders_of(spark, source, "customer_id", PERSON, PURCHASED)
-    return churn.churn_rate(churn.churn_status(orders.where("customer_id IS NOT NULL")))
+    tables = marts.naming_a_customer(load_catalog(spark, source))
+    return churn.churn_rate(churn.churn_status(fact_orders(tables, [PERSON, PURCHASED])))
 
 
 def churn_profile(spark: SparkSession, source: Source) -> DataFrame:
