@@ -66,7 +66,7 @@ COMMANDS: dict[str, Callable] = {
 
 # How each parameter of a job is given. Its default is the one in the job's signature.
 _POSITIONAL = {
-    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "%(choices)s"},
+    "query": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of those below"},
     "stream": {"choices": list(STREAMS)},
 }
 _OPTIONS = {
@@ -90,6 +90,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
+        if job is run_query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{key}: {QUERIES[key].__doc__}" for key in sorted(QUERIES))
     return parser
 
 
@@ -106,7 +109,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         arguments["source"] = Catalog(spark, arguments["source"], dict(paths or ()))
     try:
         COMMANDS[command](spark, **arguments)
-    except MissingInputError as error:
+    except (MissingInputError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     log.info("%s finished; outputs are in %s", command, arguments["target"])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions.times import TIME_FORMAT
-from cartlens.sources.storage import stored_size
+from cartlens.sources.storage import require_replaceable, stored_size
 
 # Files that are larger than this on average are split among tasks.
 WHOLE_FILE_SETTING = "spark.cartlens.csvBytesPerTask"
@@ -46,6 +46,7 @@ def read_csv_table(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier output."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").options(**_DIALECT, header=True).csv(str(path))
 
 

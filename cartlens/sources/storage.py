@@ -85,6 +85,16 @@ def require_finished(spark: SparkSession, path: str) -> None:
         raise MissingInputError(f"{path} {state}; run the job that saves it first")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but an earlier Spark output, so a wrong path loses nothing."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return
+    _, spark_files = locate(spark, join_path(path, "{part-*,_SUCCESS,_temporary,.*.crc}"))
+    if len(file_system.listStatus(location)) > len(file_system.globStatus(spark_files)):
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a finished Parquet table."""
     require_finished(spark, path)
@@ -94,5 +104,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store the rows as Parquet in place of any earlier table, and return the stored table."""
+    require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(str(path))
     return df.sparkSession.read.schema(df.schema).parquet(str(path))

@@ -17,7 +17,7 @@ from cartlens.sources.csv_files import WHOLE_FILE_SETTING, read_csv_table, write
 from cartlens.sources.saved_fact import read_fact_csv
 from cartlens.sources.schemas import FACT_COLUMNS
 from cartlens.sources.scratch import CHECKPOINT_SETTING, scratch_scope, stage
-from cartlens.sources.storage import MissingInputError, read_table
+from cartlens.sources.storage import MissingInputError, read_table, write_table
 from tests.comparison import assert_rows
 from tests.shop import AWKWARD_TEXTS, Shop
 
@@ -121,6 +121,18 @@ def test_a_half_written_table_is_refused(spark, tmp_path):
         read_table(spark, tmp_path / "table")
 
 
+@pytest.mark.parametrize("write", [write_csv, write_table])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "output" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        write(spark.range(3), tmp_path / "output")
+    (tmp_path / "output" / "notes.txt").write_text("not a job's")
+    for path in (tmp_path / "output", tmp_path / "output" / "notes.txt", tmp_path):
+        with pytest.raises(FileExistsError):
+            write(spark.range(3), path)
+    assert (tmp_path / "output" / "notes.txt").exists()
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     def folder_of(table) -> Path:
         return Path(urlparse(table.inputFiles()[0]).path).parent
