@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import SparkSession
 
-from cartlens.sources.storage import stored_size
+from cartlens.sources.storage import stored_bytes
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -31,5 +31,5 @@ def size_shuffles(spark: SparkSession, folder: str) -> None:
     Adaptive execution merges partitions that turn out small, but never splits an aggregation's.
     """
     if spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
-        needed = math.ceil(stored_size(spark, folder).bytes / _INPUT_BYTES_PER_PARTITION)
+        needed = math.ceil(stored_bytes(spark, folder) / _INPUT_BYTES_PER_PARTITION)
         spark.conf.set(SHUFFLE_PARTITIONS, max(needed, spark.sparkContext.defaultParallelism))

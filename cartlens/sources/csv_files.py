@@ -1,24 +1,30 @@
 """UTF-8 CSV with a header, quotes doubled inside quoted fields and null as an empty field."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.functions.times import TIME_FORMAT
-from cartlens.sources.storage import require_replaceable, stored_size
+from cartlens.sources.storage import require_replaceable, stored_bytes
 
-# Files that are larger than this on average are split among tasks.
+# A file with more bytes than this is split among tasks.
 WHOLE_FILE_SETTING = "spark.cartlens.csvBytesPerTask"
 DEFAULT_WHOLE_FILE_BYTES = 512 * 2**20
 
 _DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": TIME_FORMAT,
 }
 _STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
+# `from_csv` ends a record at U+FFFF, so that character is escaped while a record is parsed.
+_ESCAPES = [(chr(0xFFFE), chr(0xFFFE) + "0"), (chr(0xFFFF), chr(0xFFFE) + "1")]
+
 
 def read_csv_table(
     spark: SparkSession, path: str, schema: StructType | None = None, infer_types: bool = True
@@ -35,7 +41,7 @@ def read_csv_table(
     path = str(path)
     reader = spark.read.options(**_DIALECT, **_STRICT, header=True, inferSchema=infer_types)
     by_file = reader.csv(path, schema=schema, multiLine=True)
-    if not _has_large_files(spark, path) and not _ends_lines_with_crlf(spark, path):
+    if not _has_large_file(spark, path) and not _ends_lines_with_crlf(spark, path):
         return by_file
 
     lines = _lines(spark, path)
@@ -50,10 +56,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_DIALECT, header=True).csv(str(path))
 
 
-def _has_large_files(spark: SparkSession, path: str) -> bool:
-    size = stored_size(spark, path)
+def _has_large_file(spark: SparkSession, path: str) -> bool:
     limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    return size.bytes > limit * size.files
+    if stored_bytes(spark, path) <= limit:
+        return False
+    files = spark.read.format("binaryFile").load(path)
+    return not files.select("length").where(F.col("length") > limit).isEmpty()
 
 
 def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
@@ -110,5 +118,14 @@ def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
     wrong_header = F.raise_error(F.concat("file", F.lit(f" lacks the header {expected}")))
     text = F.regexp_replace("value", r"\r\z", "")
     is_data = F.when(~F.col("is_header"), text != "").when(header != expected, wrong_header)
-    fields = F.from_csv(text, schema.toDDL(), _DIALECT | _STRICT)
-    return records.where(is_data).select(fields.alias("fields")).select("fields.*")
+    fields = F.from_csv(_replaced(text, _ESCAPES), schema.toDDL(), _DIALECT | _STRICT)
+    parsed = records.where(is_data).select(fields.alias("fields")).select("fields.*")
+    undone = [(escaped, plain) for plain, escaped in reversed(_ESCAPES)]
+    texts = [name for name, kind in parsed.dtypes if kind == "string"]
+    return parsed.withColumns({name: _replaced(F.col(name), undone) for name in texts})
+
+
+def _replaced(text: Column, replacements: Iterable[tuple[str, str]]) -> Column:
+    for old, new in replacements:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text

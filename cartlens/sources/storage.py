@@ -1,7 +1,5 @@
 """Paths, completion markers and stored Parquet tables."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,13 +11,6 @@ class MissingInputError(FileNotFoundError):
     """An input does not exist, or the job that writes it did not finish."""
 
 
-class StoredSize(NamedTuple):
-    """The bytes and files at or below a path."""
-
-    bytes: int
-    files: int
-
-
 def join_path(folder: str, *names: str) -> str:
     """A path below the folder. Unlike `pathlib`, this keeps the '//' of a URI."""
     return "/".join([str(folder).rstrip("/"), *names])
@@ -44,13 +35,12 @@ def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
     return first.equals(second)
 
 
-def stored_size(spark: SparkSession, path: str) -> StoredSize:
-    """The size of a file or folder; nothing if it does not exist."""
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file or folder; 0 if it does not exist."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
-        return StoredSize(0, 0)
-    summary = file_system.getContentSummary(location)
-    return StoredSize(summary.getLength(), summary.getFileCount())
+        return 0
+    return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,6 +1,7 @@
 """CSV files, the catalog, scratch folders and tables that grow in batches."""
 
 import csv
+import random
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -55,6 +56,15 @@ def test_a_file_from_another_tool_is_read(read_notes, tmp_path, line_end):
     assert_rows(read_notes(tmp_path / "notes.csv"), NOTES_READ_BACK)
 
 
+def test_random_special_characters_survive_a_csv_round_trip(spark, read_notes, tmp_path):
+    # Deliberately corrupted text, made up for the test.
+    rng = random.Random(1)
+    alphabet = '",\\\n\r\t #a' + "".join(map(chr, [0, 0x2028, 0xFEFF, 0xFFFE, 0xFFFF])) + "01"
+    rows = [(i, *("".join(rng.choices(alphabet, k=4)) for _ in range(2))) for i in range(3000)]
+    write_csv(small_table(spark, rows, NOTES).repartition(2), tmp_path / "notes")
+    assert_rows(read_notes(tmp_path / "notes"), rows)
+
+
 def test_another_tool_can_read_our_files(spark, tmp_path):
     write_csv(small_table(spark, NOTE_ROWS, NOTES).coalesce(1), tmp_path / "notes")
     (part,) = (tmp_path / "notes").glob("*.csv")
