@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import double, sum_or_zero
 from cartlens.operators.cleaning import convert_columns
-from cartlens.operators.skew import find_hot_keys, salted_join
+from cartlens.operators.skew import as_lookup
 from cartlens.sources.scratch import stage
 
 TRAINING = "is_training"
@@ -91,8 +91,7 @@ def _predict(
     encoded = encoded.fillna({name: value or 0.0 for name, value in zip(numbers, usual)})
     residuals = training.withColumn("_residual", F.col(label) - double(mean))
     for name in features.categorical:
-        hot = find_hot_keys(rows, name, spread_by=[features.row_id])
-        encoded = salted_join(encoded, _effects(residuals, name), name, "left", left_hot=hot)
+        encoded = encoded.join(as_lookup(_effects(residuals, name)), name, "left")
         effect = F.coalesce(F.get("_effects", "_fold"), F.lit(0.0))
         encoded = encoded.withColumn(f"_{name}", effect).drop("_effects")
 

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-never the right side of a left join. That covers lookups in plain tables. Joins with an
+never the right side of a left join. That covers lookups in stored tables. Joins with a large
 aggregated side, and left joins that multiply rows, go through `salted_join` instead.
 """
 
@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlens.sources.scratch import stage
+
 ROWS_PER_TASK_SETTING = "spark.cartlens.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
@@ -69,6 +71,16 @@ def is_small(df: DataFrame) -> bool:
     return estimate < rows_per_task(df.sparkSession) * _BYTES_PER_ROW
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """A compact aggregate of a large table, ready to be the right side of a plain join.
+
+    Spark sizes an aggregate by its input, so it would shuffle the whole left side to meet a few
+    rows. Once they are stored, it broadcasts them if their real size allows, and otherwise can
+    split skewed keys by itself.
+    """
+    return aggregate if is_small(aggregate) else stage(aggregate)
+
+
 def find_hot_keys(df: DataFrame, key: str, spread_by: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys have more rows than a task should get.
 

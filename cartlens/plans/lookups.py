@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.labels import category_name
 from cartlens.operators.cleaning import without_nan
-from cartlens.operators.skew import is_small
+from cartlens.operators.skew import as_lookup
 from cartlens.plans.raw_tables import with_padded_zips, zip_centroids
 from cartlens.sources.schemas import CATEGORY, MAP_ZIP
-from cartlens.sources.scratch import stage
 
 
 def with_customers(
@@ -49,10 +48,5 @@ def translate_category(items: DataFrame, translation: DataFrame) -> DataFrame:
 
 
 def zip_points(geolocation: DataFrame) -> DataFrame:
-    """The zip centroids, ready to be the `points` of a lookup.
-
-    Spark sizes an aggregate by its input, so it would shuffle every address to meet the few
-    centroids of a large table. Once they are stored, it sees their real size.
-    """
-    centroids = zip_centroids(geolocation)
-    return centroids if is_small(centroids) else stage(centroids)
+    """The zip centroids, ready to be the `points` of a lookup."""
+    return as_lookup(zip_centroids(geolocation))

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +23,8 @@ _DISK_STATE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -88,7 +91,7 @@ def start_job(
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
-    with _session_settings(stream.sparkSession, settings):
+    with _STARTING, _session_settings(stream.sparkSession, settings):
         return writer.start()
 
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from cartlens import cli
+from cartlens import cli, session
 from cartlens.jobs import exports, refresh
 from cartlens.jobs.churn_mart import run_churn_mart
 from cartlens.jobs.exploration import run_exploration
@@ -142,3 +142,13 @@ def test_the_command_line_runs_a_query_with_a_renamed_input(spark, awkward, tmp_
 def test_the_command_line_reports_a_missing_input_by_its_status(spark, tmp_path, caplog):
     assert cli.main(["export-customers", "--target", str(tmp_path), "--churn-days", "60"]) == 1
     assert "analysis_fact does not exist" in caplog.text
+
+
+def test_shuffles_are_sized_by_the_input_unless_they_were_set(spark, monkeypatch):
+    monkeypatch.setattr(session, "stored_bytes", lambda *_: 2**40)
+    own = spark.newSession()
+    session.size_shuffles(own, "any folder")
+    assert own.conf.get(session.SHUFFLE_PARTITIONS) == "8"
+    own.conf.unset(session.SHUFFLE_PARTITIONS)
+    session.size_shuffles(own, "any folder")
+    assert own.conf.get(session.SHUFFLE_PARTITIONS) == "32768"
