@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# The cells of one output row by column name. Plain values are constants, not column names.
+Record = Mapping[str, Column | str | int | bool | None]
+
 CONCURRENT_JOBS = 8
 
 
@@ -30,20 +33,19 @@ def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False)
     return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing_columns), frames)
 
 
-def rows_from(records: Iterable[Mapping[str, Column | str | int | bool | None]]) -> Column:
-    """A generator for `select` that turns each input row into one row per record.
-
-    All records have the same keys, which name the new columns. Plain values are constants.
-    """
+def rows_from(records: Iterable[Record]) -> Column:
+    """A generator for `select` that turns each input row into one row per record."""
     records = list(records)
-    cells = [
-        cell if isinstance(cell, Column) else F.lit(cell)
-        for record in records
-        for cell in record.values()
-    ]
+    cells = [F.lit(cell) for record in records for cell in record.values()]
     return F.stack(F.lit(len(records)), *cells).alias(*records[0])
 
 
+def summarize(df: DataFrame, records: Iterable[Record]) -> DataFrame:
+    """One row per record of aggregates over all rows, from a single pass."""
+    rows = [F.struct(*(F.lit(cell).alias(name) for name, cell in r.items())) for r in records]
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def attach_scalars(df: DataFrame, **aggregates: Column) -> DataFrame:
     """Put aggregates over all rows on every row, through one scalar subquery.
 

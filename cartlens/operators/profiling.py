@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from cartlens.functions.numbers import double, sum_or_zero
 from cartlens.operators.cleaning import without_nan
-from cartlens.operators.frames import rows_from, run_together, small_table, union_all
+from cartlens.operators.frames import rows_from, run_together, small_table, summarize, union_all
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import first_value, whole_report
 
@@ -106,19 +106,19 @@ def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
         quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
         numbers = without_nan(df.select(*(F.col(column).cast("double") for column in columns)))
         summaries = [
-            F.struct(
-                F.lit(column).alias("column_name"),
-                F.count(column).alias("value_count"),
-                F.avg(column).alias("mean_value"),
-                F.stddev_samp(column).alias("std_value"),
-                F.min(column).alias("min_value"),
-                *(double(q).alias(p) for p, q in zip(("p25", "p50", "p75"), quartiles[column])),
-                F.max(column).alias("max_value"),
-            )
+            {
+                "table_name": name,
+                "column_name": column,
+                "value_count": F.count(column),
+                "mean_value": F.avg(column),
+                "std_value": F.stddev_samp(column),
+                "min_value": F.min(column),
+                **dict(zip(("p25", "p50", "p75"), map(double, quartiles[column]))),
+                "max_value": F.max(column),
+            }
             for column in columns
         ]
-        totals = numbers.agg(F.array(*summaries).alias("summaries"))
-        return totals.select(F.lit(name).alias("table_name"), F.inline("summaries"))
+        return summarize(numbers, summaries)
 
     numeric = {name: df for name, df in tables.items() if columns_of_type(df, NumericType)}
     spark = next(iter(numeric.values())).sparkSession
@@ -168,15 +168,10 @@ def name_columns(summary: DataFrame, columns: list[tuple[str, str]]) -> DataFram
 def value_ranges(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """The count, minimum and maximum of each `measure`, in the type that they have in common."""
     ranges = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-        for name in columns
+        {"measure": c, "value_count": F.count(c), "min_value": F.min(c), "max_value": F.max(c)}
+        for c in columns
     ]
-    return df.agg(F.array(*ranges).alias("ranges")).select(F.inline("ranges"))
+    return summarize(df, ranges)
 
 
 def link_report(tables: Mapping[str, DataFrame], links: Iterable[Link]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import sum_or_zero
+from cartlens.operators.frames import summarize
 from cartlens.operators.profiling import name_columns, text_cells
 from cartlens.operators.ranking import whole_report
 
@@ -22,16 +23,15 @@ def approx_quantiles(
     """An `estimate` per `measure` and `percentile`, off by at most 1 / accuracy in rank."""
     probabilities = [percentile / 100 for percentile in percentiles]
     summaries = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, probabilities, accuracy).alias("estimates"),
-        )
+        {
+            "measure": name,
+            "value_count": F.count(name),
+            "estimates": F.percentile_approx(name, probabilities, accuracy),
+        }
         for name in columns
     ]
     return (
-        df.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        summarize(df, summaries)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile"))
         .withColumn("estimate", F.get("estimates", "index"))
         .select("measure", "percentile", "value_count", "estimate")
@@ -74,7 +74,7 @@ def rolling_distinct(df: DataFrame, day: str, key: str, days_back: int) -> DataF
     """For each date, `window_rows` and a `distinct_estimate` of keys on it and the days before.
 
     Rows are reduced to one sketch per day. Only those are copied into the windows they belong
-    to, so the cost does not grow with the window. Dates without rows are included.
+    to, so each row is read once however long the window. Empty dates are included.
     """
     daily = df.groupBy(day).agg(F.count("*").alias("rows"), _distinct_sketch(key).alias("sketch"))
     last_in_window = F.date_add(day, days_back)

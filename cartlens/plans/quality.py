@@ -13,7 +13,7 @@ from cartlens.operators.cleaning import (
     require_values,
     without_nan,
 )
-from cartlens.operators.frames import union_all
+from cartlens.operators.frames import Record, summarize, union_all
 from cartlens.operators.profiling import Link, link_report
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import preview
@@ -170,19 +170,18 @@ def outlier_report(rows: DataFrame) -> DataFrame:
     bounds = exact_quantiles(rows, OUTLIER_MEASURES, CLIP_QUANTILES)
     bounds["delivery_time"][0] = 0.0
 
-    def summary(name: str) -> Column:
+    def summary(name: str) -> Record:
         low, high = map(double, bounds[name])
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.count(name).alias("value_count"),
-            low.alias("lower_bound"),
-            high.alias("upper_bound"),
-            F.count_if(F.col(name) < low - TOLERANCE).alias("rows_below"),
-            F.count_if(F.col(name) > high + TOLERANCE).alias("rows_above"),
-        )
+        return {
+            "measure": name,
+            "value_count": F.count(name),
+            "lower_bound": low,
+            "upper_bound": high,
+            "rows_below": F.count_if(F.col(name) < low - TOLERANCE),
+            "rows_above": F.count_if(F.col(name) > high + TOLERANCE),
+        }
 
-    summaries = rows.agg(F.array(*map(summary, OUTLIER_MEASURES)).alias("summaries"))
-    return summaries.select(F.inline("summaries"))
+    return summarize(rows, map(summary, OUTLIER_MEASURES))
 
 
 def validate_fact(fact: DataFrame) -> DataFrame:
@@ -206,11 +205,7 @@ def validate_fact(fact: DataFrame) -> DataFrame:
         nulls = F.count_if(F.isnull(name)) if present else F.count("*")
         checks.append((f"nulls_{name}", nulls, F.lit(present)))
 
-    results = [
-        F.struct(F.lit(name).alias("check_name"), count.alias("observed"), passed.alias("passed"))
-        for name, count, passed in checks
-    ]
-    return fact.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return summarize(fact, (dict(zip(("check_name", "observed", "passed"), c)) for c in checks))
 
 
 def stage_audit(tables: Tables) -> DataFrame:
@@ -236,16 +231,16 @@ def _dedup_audit(name: str, table: DataFrame) -> DataFrame:
 def _order_audit(tables: Tables) -> DataFrame:
     """The audit of the four tables that are keyed by order, and of their joins."""
     steps = [
-        F.struct(
-            F.lit(job).alias("job"),
-            F.lit(step).alias("stage"),
-            sum_or_zero(F.expr(rows_in)).alias("rows_in"),
-            sum_or_zero(F.expr(rows_out)).alias("rows_out"),
-        )
+        {
+            "job": job,
+            "stage": step,
+            "rows_in": sum_or_zero(F.expr(rows_in)),
+            "rows_out": sum_or_zero(F.expr(rows_out)),
+        }
         for job, chain in _ROWS_PER_ORDER
         for (_, rows_in), (step, rows_out) in pairwise(chain.items())
     ]
-    return _counts_per_order(tables).agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return summarize(_counts_per_order(tables), steps)
 
 
 def _counts_per_order(tables: Tables) -> DataFrame:
