@@ -2,14 +2,17 @@
 
 A result that is read more than once is written there as Parquet. Unlike a cache, that survives
 the loss of any executor, and each later pass reads only the columns it needs. Every scratch
-folder gets a fresh name and is removed when its scope or the application ends.
+folder gets a fresh name and is removed when its scope or the application ends. Only a session
+that runs in a single process may leave the setting out; it then uses the temporary folder.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +23,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Create a new, empty folder that every executor can reach."""
+def session_folder(spark: SparkSession) -> str:
+    """Create a new, empty folder that every executor can reach until the application ends."""
     folder = join_path(_shared_root(spark), f"cartlens-{uuid.uuid4().hex}")
     file_system, location = locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A `session_folder` that goes earlier if it is made inside a `scratch_scope`."""
+    folder = session_folder(spark)
     if (made := _scope.get()) is not None:
         made.append(folder)
     return folder
@@ -59,7 +68,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlens-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()

@@ -1,5 +1,7 @@
 """Paths, completion markers and stored Parquet tables."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,11 +30,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system's scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same_path(spark: SparkSession, one: str, other: str) -> bool:
     """Whether two paths name the same place, however they are spelled."""
-    located = (locate(spark, one), locate(spark, other))
-    first, second = (file_system.makeQualified(location) for file_system, location in located)
-    return first.equals(second)
+    return qualified(spark, one) == qualified(spark, other)
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -57,6 +63,13 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, and its folder. An existing file is an error."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, join_path(path, SUCCESS_MARKER))

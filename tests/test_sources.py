@@ -2,6 +2,7 @@
 
 import csv
 import random
+import tempfile
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -152,8 +153,9 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
         inner = folder_of(stage(spark.range(3)))
         assert inner.exists()
     assert outer.exists() and not inner.exists()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert outer.parent == Path(urlparse(shared).path)
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    assert outer.parent == Path(urlparse(configured or tempfile.gettempdir()).path)
+    assert configured or spark.sparkContext.getCheckpointDir() is None
 
 
 def test_an_append_table_hides_a_stopped_batch_and_ignores_a_replay(spark, tmp_path):
