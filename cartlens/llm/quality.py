@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ColumnOrName
+from cartlens.llm.rows import row_key, without_rows
 from cartlens.llm.text import WORD, bind, or_empty, words_of
 from cartlens.sources.scratch import stage
 
@@ -95,11 +96,10 @@ def assess_quality(
     enough. Ids are only passed on, so they may be null or repeated; each row counts in the fit.
     Other columns are ignored, and an empty table gives no rows.
     """
-    measured = stage(docs.select("doc_id", text_signals("text").alias("signals")))
+    measured, model = _measure_and_fit(docs, rules)
     signals = F.col("signals")
-    model = fit_quality_model(measured, signals, rules)
     return measured.select(
-        "doc_id",
+        "key.doc_id",
         "signals.*",
         _beyond_limits(signals).alias("base_failed"),
         model.keeps(signals, least_probability).alias("kept"),
@@ -111,12 +111,9 @@ def assess_quality(
 def drop_low_quality(
     docs: DataFrame, rules: Sequence[Rule] = RULES, least_probability: float = 0.5
 ) -> DataFrame:
-    """The rows that `assess_quality` keeps, with all their columns.
-
-    The texts are read twice, to fit and to filter, and are neither shuffled nor stored.
-    """
-    model = fit_quality_model(docs, text_signals("text"), rules)
-    return docs.where(bind(text_signals("text"), lambda s: model.keeps(s, least_probability)))
+    """The rows that `assess_quality` keeps, with all their columns."""
+    measured, model = _measure_and_fit(docs, rules)
+    return without_rows(docs, measured.where(~model.keeps(F.col("signals"), least_probability)))
 
 
 def fit_quality_model(
@@ -202,6 +199,12 @@ def text_signals(text: ColumnOrName) -> Column:
     return bind(parts, signals)
 
 
+def _measure_and_fit(docs: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, QualityModel]:
+    """Measuring is the costly part, so the signals are stored for both the fit and the verdicts."""
+    measured = stage(docs.select(row_key().alias("key"), text_signals("text").alias("signals")))
+    return measured, fit_quality_model(measured, F.col("signals"), rules)
+
+
 def _repeated_words(words: Column) -> Column:
     """How many words lie in a window that occurs twice or more. Windows compare by 64-bit hash."""
 
