@@ -1,6 +1,6 @@
 """The nine raw tables of a source folder."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,23 @@ class Catalog(Mapping[str, DataFrame]):
 
     The folder holds a table as `NAME.parquet` or `NAME.csv`, a raw export in one file or a
     folder of files, or as `NAME`, the typed table that the ingest job stores. `paths` gives the
-    location of exports that are named differently.
+    location of exports that are named differently, and `null_tokens` the words, such as NA, that
+    stand for a missing value in CSV.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        paths: Mapping[str, str] | None = None,
+        null_tokens: Collection[str] = (),
+    ):
         if unknown := set(paths or ()) - set(TABLE_NAMES):
             raise ValueError(f"Unknown tables {sorted(unknown)}; expected some of {TABLE_NAMES}")
         self._spark = spark
         self._folder = str(folder)
         self._paths = dict(paths or {})
+        self._null_tokens = null_tokens
         self._opened: dict[str, DataFrame] = {}
 
     def __iter__(self) -> Iterator[str]:
@@ -64,11 +72,11 @@ class Catalog(Mapping[str, DataFrame]):
         raise MissingInputError(f"Input {name} is missing; tried {', '.join(candidates)}")
 
     def _open(self, name: str) -> DataFrame:
-        path = self.path_of(name)
+        path, schema = self.path_of(name), RAW_SCHEMAS[name]
         if path.endswith(".parquet"):
-            return self._spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+            return self._spark.read.schema(schema).parquet(path)
         if path.endswith(".csv"):
-            return read_csv_table(self._spark, path, RAW_SCHEMAS[name])
+            return read_csv_table(self._spark, path, schema, null_tokens=self._null_tokens)
         return read_table(self._spark, path, TYPED_SCHEMAS[name])
 
 

@@ -1,17 +1,22 @@
-"""UTF-8 CSV with a header, quotes doubled inside quoted fields and null as an empty field."""
+"""UTF-8 CSV with a header, quotes doubled inside quoted fields and null as an empty field.
 
-from collections.abc import Iterable
+There is one grammar, whatever a file's size or line ends. A quote opens a field only at the
+field's start; anywhere else in an unquoted field it is plain text. A quoted field may hold commas
+and line breaks, and its closing quote must end it. A record ends with LF or CRLF.
+"""
+
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartlens.functions.times import TIME_FORMAT
-from cartlens.sources.storage import require_replaceable, stored_bytes
+from cartlens.sources.scratch import session_folder, stage
+from cartlens.sources.storage import require_replaceable, write_table
 
-# A file with more bytes than this is split among tasks.
-WHOLE_FILE_SETTING = "spark.cartlens.csvBytesPerTask"
-DEFAULT_WHOLE_FILE_BYTES = 512 * 2**20
+# A record is gathered in one task, so a longer one is taken for a quote that was never closed.
+MOST_RECORD_BYTES = 64 * 2**20
 
 _DIALECT = {
     "escape": '"',
@@ -22,32 +27,42 @@ _DIALECT = {
 }
 _STRICT = {"mode": "FAILFAST", "enforceSchema": "false"}
 
+_OPENED_FIELD = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPENED_FIELD}"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPENED_FIELD}\z"
+
 # `from_csv` ends a record at U+FFFF, so that character is escaped while a record is parsed.
 _ESCAPES = [(chr(0xFFFE), chr(0xFFFE) + "0"), (chr(0xFFFF), chr(0xFFFE) + "1")]
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, infer_types: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    infer_types: bool = True,
+    null_tokens: Collection[str] = (),
 ) -> DataFrame:
     """Read a CSV file or a folder of them. Without a schema, types are inferred or left as text.
 
     A header that differs from the schema or a malformed record fails the query, so that no
-    record is dropped, split or shifted unnoticed.
+    record is dropped, split or shifted unnoticed. Fields equal to one of the `null_tokens`, such
+    as NA, are null too; inference does not know them, so give a schema with them.
 
-    A quoted field may hold line breaks. Spark reads those only by giving each file to one task,
-    and in a file with CRLF line ends it rewrites them. Large files and CRLF files are therefore
-    read as lines, by many tasks, and their records are put together again where needed.
+    Spark reads quoted line breaks only by giving each file to one task. So files are always read
+    as lines, by many tasks, and records that span several are put together again.
     """
-    path = str(path)
     reader = spark.read.options(**_DIALECT, **_STRICT, header=True, inferSchema=infer_types)
-    by_file = reader.csv(path, schema=schema, multiLine=True)
-    if not _has_large_file(spark, path) and not _ends_lines_with_crlf(spark, path):
-        return by_file
+    schema = schema or reader.csv(str(path), multiLine=True).schema
+    if null_tokens:
+        as_text = StructType([StructField(name, StringType()) for name in schema.names])
+        cells = read_csv_table(spark, path, as_text).replace(list(null_tokens), None)
+        return cells.select(*(cells[i].cast(field.dataType) for i, field in enumerate(schema)))
 
-    lines = _lines(spark, path)
-    if lines.where(r"toggles = 1 OR value RLIKE '(?s)\\r.'").isEmpty():
-        return reader.csv(path, schema=by_file.schema, multiLine=False)
-    return _parsed(_records(lines), by_file.schema)
+    lines, value = spark.read.text(str(path), lineSep="\n"), F.col("value")
+    if lines.where(~value.rlike(_WHOLE_RECORD) | value.rlike(r"(?s)\r.")).isEmpty():
+        return reader.csv(str(path), schema=schema, multiLine=False)
+    return _parsed(_records(lines), schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -56,68 +71,90 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_DIALECT, header=True).csv(str(path))
 
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    if stored_bytes(spark, path) <= limit:
-        return False
-    files = spark.read.format("binaryFile").load(path)
-    return not files.select("length").where(F.col("length") > limit).isEmpty()
-
-
-def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
-    header = spark.read.text(path, lineSep="\n").head()
-    return header is not None and header.value.endswith("\r")
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its place, and whether it `toggles` between inside and outside of quotes."""
-    return spark.read.text(path, lineSep="\n").selectExpr(
+def _records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record into one `value`, and mark each file's header."""
+    # A catalog keeps the table that it has opened, so this must outlast any scratch scope.
+    placed = write_table(_with_record_starts(lines), session_folder(lines.sparkSession))
+    pieces = placed.where(~F.col("is_whole")).groupBy("file", "start")
+    sizes = pieces.agg(F.sum(F.octet_length("value")).alias("size"))
+    if endless := sizes.where(F.col("size") > MOST_RECORD_BYTES).first():
+        raise ValueError(f"{endless.file} is malformed: a quoted field spans {endless.size} bytes")
+    ordered = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
+    rejoined = pieces.agg(F.array_join(ordered["value"], "\n"), F.bool_or("is_header"))
+    whole = placed.where("is_whole").select("file", "value", "is_header")
+    return whole.union(rejoined.drop("start"))
+
+
+def _with_record_starts(lines: DataFrame) -> DataFrame:
+    """Each line with its place, and as `start` the place of its record's first line.
+
+    Whether a line ends inside quotes is worked out for both states in which it may begin. It then
+    either *settles* the state, *toggles* it or passes it on. So the state after a line is that of
+    the latest settling line, switched by every toggle since.
+    """
+    opens = F.col("value").rlike(_ENDS_IN_QUOTES)
+    stays_open = F.concat(F.lit('"'), "value").rlike(_ENDS_IN_QUOTES)
+    located = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        opens.cast("int").alias("opens"),
+        stays_open.cast("int").alias("stays_open"),
+    )
+    opens, stays_open, toggles = F.col("opens"), F.col("stays_open"), F.zeroifnull("toggles")
+    state = (opens + toggles).alias("state")
+    settled = F.when(opens == stays_open, F.struct("block", "line", state))
+    starts_record = (F.zeroifnull("settled.state") + toggles) % 2 == 0
+    own_start = F.when(starts_record, F.struct("block", "line"))
+
+    placed = _with_earlier(stage(located), "toggles", F.sum, (opens > stays_open).cast("int"))
+    placed = _with_earlier(placed, "settled", F.max, settled)
+    placed = _with_earlier(placed, "start", F.max, own_start)
+    return placed.select(
+        "file",
+        "block",
+        "line",
         "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+        F.isnull("start").alias("is_header"),
+        (starts_record & (opens == 0)).alias("is_whole"),
+        F.coalesce(own_start, "start").alias("start"),
     )
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record into one `value`, and mark each file's header.
+def _with_earlier(
+    lines: DataFrame, name: str, aggregate: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Add the `F.sum` or `F.max` of a value over the earlier lines of the same file.
 
-    A line starts inside quotes if an odd number of toggles precede it in its file. That count
-    is the sum over the earlier blocks plus a running sum within the line's own block, so no task
-    sees more than one block.
+    It combines a total of the earlier blocks with a window in the line's own, so no task sees more
+    than one block.
     """
-    earlier_blocks = F.sum("total").over(Window.partitionBy("file").orderBy("block"))
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(F.sum("toggles").alias("total"))
-        .select("file", "block", (earlier_blocks - F.col("total")).alias("offset"))
-    )
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    placed = lines.join(blocks, ["file", "block"]).withColumns(
-        {
-            "before": F.col("offset") + F.sum("toggles").over(in_block) - F.col("toggles"),
-            "is_header": (F.col("block") == 0) & (F.row_number().over(in_block) == 1),
-        }
-    )
-    is_whole = F.expr("before % 2 = 0 AND toggles = 0")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
-    rejoined = (
-        placed.where(~is_whole)
-        .groupBy("file", F.expr("before DIV 2"))
-        .agg(F.array_join(pieces["value"], "\n").alias("value"), F.lit(False).alias("is_header"))
-    )
-    columns = ["file", "value", "is_header"]
-    return placed.where(is_whole).select(*columns).union(rejoined.select(*columns))
+
+    def before(order: str, *group: str):
+        return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    carried = aggregate(aggregate(value)).over(before("block", "file")).alias("carried")
+    blocks = lines.groupBy("file", "block").agg(carried)
+    parts = F.col("carried"), aggregate(value).over(before("line", "file", "block"))
+    combined = F.greatest(*parts) if aggregate is F.max else sum(map(F.zeroifnull, parts))
+    return lines.join(blocks, ["file", "block"]).withColumn(name, combined).drop("carried")
 
 
 def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
-    """The fields of each record, once its file's header has been checked against the schema."""
+    """The fields of each record, once it and its file's header have been checked."""
+
+    def failure(problem: str) -> Column:
+        return F.raise_error(F.concat("file", F.lit(f" {problem}: "), F.left("value", F.lit(200))))
+
     expected = ",".join(schema.names)
     header = F.translate("value", '\N{BYTE ORDER MARK}"\r', "")
-    wrong_header = F.raise_error(F.concat("file", F.lit(f" lacks the header {expected}")))
     text = F.regexp_replace("value", r"\r\z", "")
-    is_data = F.when(~F.col("is_header"), text != "").when(header != expected, wrong_header)
+    is_data = (
+        F.when(~F.col("value").rlike(_WHOLE_RECORD), failure("has malformed quotes"))
+        .when(~F.col("is_header"), text != "")
+        .when(header != expected, failure(f"lacks the header {expected}"))
+    )
     fields = F.from_csv(_replaced(text, _ESCAPES), schema.toDDL(), _DIALECT | _STRICT)
     parsed = records.where(is_data).select(fields.alias("fields")).select("fields.*")
     undone = [(escaped, plain) for plain, escaped in reversed(_ESCAPES)]

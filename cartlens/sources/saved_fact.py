@@ -38,11 +38,13 @@ def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
 
     def restored(field: StructField) -> Column:
         if field.dataType == TIME:
-            return parse_timestamp(field.name, strict=field.name == PURCHASED)
+            return parse_timestamp(field.name)
         if field.dataType == TEXT:
             return F.replace(F.replace(field.name, crlf, lf), cr, lf)
         return F.col(field.name)
 
     crlf, cr, lf = F.lit("\r\n"), F.lit("\r"), F.lit("\n")
     saved = read_csv_table(spark, path, times_as_text(FACT_SCHEMA))
-    return saved.withColumns({field.name: restored(field) for field in FACT_SCHEMA})
+    # As a filter, the check also runs for a query that does not select the column.
+    checked = saved.where(parse_timestamp(PURCHASED, strict=True).isNull() == F.isnull(PURCHASED))
+    return checked.withColumns({field.name: restored(field) for field in FACT_SCHEMA})

@@ -5,14 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
-from cartlens.sources.csv_files import WHOLE_FILE_SETTING
 from tests.comparison import QUERIES_WITH_SQL, assert_matches_sql
 
-# The awkward exports are run as if they were huge: hot keys are salted, CSV files are split,
-# and no table is small enough to broadcast.
+# The awkward exports are run as if they were huge: hot keys are salted, and no table is small
+# enough to broadcast.
 AS_IF_HUGE = {
     ROWS_PER_TASK_SETTING: 25,
-    WHOLE_FILE_SETTING: 1000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
