@@ -1,11 +1,11 @@
 """K-means from many starts, and for several k, in a few passes over the data.
 
 Spark ML fits one start at a time and accepts no initial centres, so ten starts cost hundreds of
-passes, and their outcome depends on how the rows are partitioned. Here one aggregation reduces
-the points to a bounded grid of weighted cells, on which the starting centres are chosen. Lloyd's
-iterations then run on Spark over all points, with every start sharing each pass.
+passes, and their outcome depends on how the rows are partitioned. Here both the k-means++ seeding
+and Lloyd's iterations run on Spark over all points, with every start sharing each pass.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
@@ -14,13 +14,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.numbers import TOLERANCE, double_sql
+from cartlens.functions.numbers import double_sql
+from cartlens.sources.scratch import stage
 
-# The grid is coarsened until it has no more cells than this, whatever the number of points.
-_MOST_CELLS = 20_000
-_CELLS_PER_UNIT = 16
-# Each start is the best of this many seedings on the grid.
-_SEEDINGS_PER_START = 3
+# Each further centre of a start is the best of this many draws.
+_DRAWS_PER_CENTRE = 3
+# Draws follow from coordinates with this many decimals, so rounding noise cannot change them.
+_DRAWN_DECIMALS = 7
 
 
 class Clustering(NamedTuple):
@@ -71,28 +71,16 @@ def fit_kmeans(
                 finished[len(clustering.centres)].append(clustering)
             else:
                 running.append(_next_centres(df, columns, clustering))
-    return {k: min(finished[k], key=lambda c: _coarse(c.costs.sum())) for k in sorted(finished)}
+    return {k: min(finished[k], key=_coarse_cost) for k in sorted(finished)}
 
 
 def _measure_clusters(
     df: DataFrame, columns: Sequence[str], models: list[np.ndarray]
 ) -> list[Clustering]:
     """One pass that assigns every point to its nearest centre in each of the models."""
-    width, most = len(columns), max(map(len, models))
-    # The centres are data in the plan, so all iterations run the same generated code.
-    flat = ", ".join(f"array({', '.join(map(double_sql, centres.flat))})" for centres in models)
-    distances = {
-        f"distance_{i}": _squared_distance(
-            columns, [f"get(centres, {i * width + j})" for j in range(width)]
-        )
-        for i in range(most)
-    }
-    cluster = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(distances))
     clusters = (
-        df.selectExpr(*columns, f"posexplode(array({flat})) AS (model, centres)")
-        .selectExpr(*columns, "model", *(f"{sql} AS {name}" for name, sql in distances.items()))
-        .withColumn("cost", F.expr(f"least({', '.join(distances)}, NULL)"))
-        .groupBy("model", F.expr(f"CASE cost {cluster} END"))
+        _with_nearest(df.select(*columns), columns, models)
+        .groupBy("model", "cluster")
         .agg(F.count("*"), F.sum("cost"), *map(F.avg, columns))
     )
     measured = [Clustering(c, np.zeros(len(c), int), c.copy(), np.zeros(len(c))) for c in models]
@@ -112,77 +100,66 @@ def _next_centres(df: DataFrame, columns: Sequence[str], clustering: Clustering)
     return centres[_ascending(centres)]
 
 
+def _with_nearest(df: DataFrame, columns: Sequence[str], models: list[np.ndarray]) -> DataFrame:
+    """A row per point and `model`, with its nearest centre as `cluster` and its `cost` there."""
+    width, most = len(columns), max(map(len, models))
+    # The centres are data in the plan, so all iterations run the same generated code.
+    flat = json.dumps([centres.ravel().tolist() for centres in models])
+    listed = f"posexplode(from_json('{flat}', 'array<array<double>>')) AS (model, centres)"
+    distances = {
+        f"distance_{i}": _squared_distance(
+            columns, [f"get(centres, {i * width + j})" for j in range(width)]
+        )
+        for i in range(most)
+    }
+    cost = f"least({', '.join(distances)}, NULL)"
+    cluster = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(distances))
+    return (
+        df.selectExpr("*", listed)
+        .selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
+        .selectExpr(*df.columns, "model", f"{cost} AS cost", f"CASE {cost} {cluster} END cluster")
+    )
+
+
 def _starts(
     df: DataFrame, columns: Sequence[str], cluster_counts: set[int], starts: int, seed: int
 ) -> list[np.ndarray]:
-    """The starting centres for every k and start, without those that coincide."""
-    cells, weights = _grid_cells(df, columns, at_least=max(cluster_counts))
-    different = {}
-    for k in {min(k, len(cells)) for k in cluster_counts} - {0}:
-        for start in range(starts):
-            centres = _starting_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
-            different.setdefault((k, *centres.round(9).flat), centres)
-    return [different[key] for key in sorted(different)]
-
-
-def _grid_cells(
-    df: DataFrame, columns: Sequence[str], at_least: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points in each cell of a grid that widens towards outliers.
-
-    There are `at_least` cells unless there are fewer different points than that.
-    """
-    resolution = float(_CELLS_PER_UNIT)
-    mixed = F.expr(" OR ".join(f"max({name}) - min({name}) > {TOLERANCE}" for name in columns))
-    while True:
-        cell = [F.rint(F.asinh(name) * resolution).cast("bigint") for name in columns]
-        summary = df.groupBy(*cell).agg(F.array(*map(F.avg, columns)), F.count("*"), mixed)
-        cells = sorted(summary.take(_MOST_CELLS + 1))
-        if len(cells) > _MOST_CELLS:
-            resolution /= 2
-        elif len(cells) < at_least and any(row[-1] for row in cells):
-            resolution *= 4
-        else:
-            return np.array([row[-3] for row in cells]), np.array([row[-2] for row in cells], float)
-
-
-def _starting_centres(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Centres that suit the grid: k-means++ seeds, settled by Lloyd's iterations on the cells."""
-    candidates = [
-        _settle(cells, weights, _seeds(cells, weights, k, random))
-        for _ in range(_SEEDINGS_PER_START)
-    ]
-    best = min(candidates, key=lambda c: _coarse(weights @ _distances(cells, c).min(axis=1)))
-    return best[_ascending(best)]
-
-
-def _seeds(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    chosen, pull = [], weights
-    for _ in range(k):
-        chosen.append(random.choice(len(cells), p=pull / pull.sum()))
-        pull = weights * _distances(cells, cells[chosen]).min(axis=1)
-    return cells[chosen]
-
-
-def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(300):
-        nearest = _distances(cells, centres).argmin(axis=1)
-        membership = (nearest == np.arange(len(centres))[:, None]) * weights
-        sizes = membership.sum(axis=1, keepdims=True)
-        means = np.divide(membership @ cells, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(means, centres):
+    """Greedy k-means++ centres for every k and start. A smaller k takes a start's first ones."""
+    scale = 10.0**_DRAWN_DECIMALS
+    rounded = [F.rint(F.col(name) * scale) / scale for name in columns]
+    points = stage(df.groupBy(*rounded).count().toDF(*columns, "count"))
+    unseeded = points.selectExpr("*", f"explode(sequence(0, {starts - 1})) AS model", "1D AS cost")
+    seeded = [drawn[:1] for drawn in _draw(unseeded, columns, seed, step=0)]
+    if not seeded:
+        return []
+    for step in range(1, max(cluster_counts)):
+        draws = _draw(_with_nearest(points, columns, seeded), columns, seed, step)
+        if not draws:
             break
-        centres = means
-    return centres
+        trials = [np.vstack([own, point]) for own, drawn in zip(seeded, draws) for point in drawn]
+        tried = _measure_clusters(df, columns, trials)
+        seeded = [
+            min(tried[first : first + _DRAWS_PER_CENTRE], key=_coarse_cost).centres
+            for first in range(0, len(tried), _DRAWS_PER_CENTRE)
+        ]
+    counts = sorted({min(k, len(seeded[0])) for k in cluster_counts} - {0})
+    return [centres[:k][_ascending(centres[:k])] for k in counts for centres in seeded]
+
+
+def _draw(points: DataFrame, columns: Sequence[str], seed: int, step: int) -> list[np.ndarray]:
+    """For each model some points, drawn in proportion to `count` times `cost`; none if all are 0.
+
+    Every point gets an exponential waiting time from a hash, and the shortest wins. That is one
+    aggregate, and does not depend on where the points lie in the table.
+    """
+    point = ", ".join(columns)
 
+    def winner(draw: int) -> Column:
+        uniform = f"(hash({seed}, {step}, {draw}, model, {point}) + 2147483648.5D) / 4294967296D"
+        return F.expr(f"min(struct(-ln({uniform}) / (count * cost), array({point}) AS p)).p")
 
-def _distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances, with a row per cell and a column per centre."""
-    return sum(np.subtract.outer(b, a) ** 2 for a, b in zip(cells.T, centres.T)).T
+    drawn = points.where("cost > 0").groupBy("model").agg(*map(winner, range(_DRAWS_PER_CENTRE)))
+    return [np.array(row[1:]) for row in sorted(drawn.collect())]
 
 
 def _ascending(points: np.ndarray) -> np.ndarray:
@@ -190,9 +167,9 @@ def _ascending(points: np.ndarray) -> np.ndarray:
     return np.lexsort(points.round(9).T[::-1])
 
 
-def _coarse(cost: float) -> float:
-    """A cost without the last digits, which depend on the order in which it was added up."""
-    return float(f"{cost:.9e}")
+def _coarse_cost(clustering: Clustering) -> float:
+    """The cost without the last digits, which depend on the order in which it was added up."""
+    return float(f"{clustering.costs.sum():.9e}")
 
 
 def _distances_to(columns: Sequence[str], centres: np.ndarray) -> str:

@@ -2,9 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlens.functions.labels import CHURN_DAYS
 from cartlens.functions.numbers import round_even
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.frames import small_table
@@ -26,11 +27,13 @@ _POINT = ("recency_z", "monetary_z", "frequency_z")
 LOYAL = "High-Value Loyalists"
 AT_RISK = "At-Risk Customers"
 NEW = "New Customers"
+BIG_TICKET = "High-Value Occasional Buyers"
 OCCASIONAL = "Low-Value Occasional Buyers"
 CAMPAIGNS = {
     LOYAL: "loyalty_rewards",
     AT_RISK: "win_back",
     NEW: "second_purchase",
+    BIG_TICKET: "personal_offer",
     OCCASIONAL: "low_cost_reminder",
 }
 
@@ -93,25 +96,30 @@ def cluster_count_sweep(
     return sweep.select("k", "cluster_number", *scores, "customers", "cost", "total_customers")
 
 
-def segment_names(profile: DataFrame) -> DataFrame:
+def segment_names(profile: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Add a business name and a campaign to each segment of a `cluster_profile`.
 
-    The segment that orders most often is the loyal one, provided its people reorder at all. Of
-    the others, the one that bought most recently is new. Of the rest, the one that spends least
-    is occasional, and any that remain are worth more but have gone quiet: they are at risk.
+    Each name has its own test of the segment's means, so names may repeat or stay unused. In turn:
+    loyal people order at least twice and spend more than the average person. Big-ticket buyers
+    spend at least twice the average. New people bought within `churn_days` and have hardly
+    reordered. Those at risk have been away for longer than that and than the average person. The
+    rest buy now and then for little.
     """
-    rules = [
-        (LOYAL, [F.desc("avg_frequency"), F.desc("avg_monetary")], F.col("avg_frequency") > 1),
-        (NEW, [F.asc("avg_recency")], F.lit(True)),
-        (OCCASIONAL, [F.asc("avg_monetary")], F.lit(True)),
-    ]
-    named = profile.withColumn("segment_name", F.lit(None).cast("string"))
-    for name, order, applies in rules:
-        unnamed_first = [F.isnotnull("segment_name"), *order, "customer_segment"]
-        wins = (F.row_number().over(whole_report().orderBy(*unnamed_first)) == 1) & applies
-        named = named.withColumn("segment_name", F.coalesce("segment_name", F.when(wins, name)))
+
+    def overall(name: str) -> Column:
+        total = F.sum(F.col(name) * F.col("customers")).over(whole_report())
+        return total / F.sum("customers").over(whole_report())
+
+    recency, frequency, spend = (F.col(f"avg_{name}") for name in RFM)
+    name = (
+        F.when((frequency >= 2) & (spend > overall("avg_monetary")), LOYAL)
+        .when((spend > 0) & (spend >= 2 * overall("avg_monetary")), BIG_TICKET)
+        .when((recency <= churn_days) & (frequency < 2), NEW)
+        .when((recency > churn_days) & (recency > overall("avg_recency")), AT_RISK)
+        .otherwise(OCCASIONAL)
+    )
     campaigns = F.map_from_arrays(F.lit(list(CAMPAIGNS)), F.lit(list(CAMPAIGNS.values())))
-    named = named.fillna({"segment_name": AT_RISK})
+    named = profile.withColumn("segment_name", name)
     return named.withColumn("campaign", campaigns[F.col("segment_name")])
 
 

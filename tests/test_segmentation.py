@@ -68,10 +68,11 @@ def test_a_poor_start_with_an_empty_cluster_still_converges(spark, monkeypatch):
     assert fit_kmeans(table, ["x"], [3])[3].centres.ravel() == pytest.approx([0.1, 5.1, 9])
 
 
-def test_the_grid_is_coarsened_to_its_bound(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_MOST_CELLS", 10)
-    table = spark.range(1000).selectExpr("id / 250 - 2 AS x")
-    assert fit_kmeans(table, ["x"], [2])[2].centres.ravel() == pytest.approx([-1, 1], abs=0.02)
+def test_ten_starts_are_seeded_from_all_points(spark):
+    table = spark.range(50_000).selectExpr("if(id = 777, 900, id / 50000) AS x")
+    starts = kmeans._starts(table, ["x"], {2}, starts=10, seed=42)
+    assert len({start[0, 0] for start in starts}) == 10
+    assert all(start[1, 0] == 900 for start in starts)
 
 
 def test_segments_are_a_good_converged_clustering(features, segments):
@@ -100,7 +101,7 @@ def test_profile_and_names_agree_with_the_segments(segments):
         expected = pytest.approx(groups[name].mean().tolist(), abs=0.005)
         assert profile[f"avg_{name}"].tolist() == expected
     assert (groups.segment_name.nunique() == 1).all()
-    assert set(people.segment_name) == set(segmentation.CAMPAIGNS)
+    assert (people.campaign == people.segment_name.map(segmentation.CAMPAIGNS)).all()
 
 
 def test_sweep_is_consistent_and_never_gets_worse(features):
@@ -120,19 +121,16 @@ def test_sweep_is_consistent_and_never_gets_worse(features):
         assert clusters.cost.sum() <= 1.1 * best_of_ten_cost(points, k)
 
 
-@pytest.mark.parametrize(
-    ("segments_by_means", "names"),
-    [
-        (
-            [(60, 1.0, 200), (90, 8.0, 3000), (250, 1.4, 9000), (420, 1.0, 150)],
-            [segmentation.NEW, segmentation.LOYAL, segmentation.AT_RISK, segmentation.OCCASIONAL],
-        ),
-        ([(30, 1.0, 200), (400, 1.0, 900)], [segmentation.NEW, segmentation.OCCASIONAL]),
-    ],
-    ids=["four segments", "nobody reorders"],
-)
-def test_names_follow_the_means(spark, segments_by_means, names):
-    schema = "customer_segment int, avg_recency double, avg_frequency double, avg_monetary double"
-    profile = small_table(spark, [(i, *means) for i, means in enumerate(segments_by_means)], schema)
-    named = segmentation.segment_names(profile).select("customer_segment", "segment_name")
-    assert_rows(named, enumerate(names))
+def test_each_name_has_its_own_test_of_the_means(spark):
+    # People, and their mean days idle, orders and spend. Overall these are 238, 1.1 and 262.
+    segments = {
+        (300, 60, 1.0, 200): segmentation.NEW,
+        (10, 90, 8.0, 3000): segmentation.LOYAL,
+        (5, 250, 1.4, 9000): segmentation.BIG_TICKET,
+        (300, 150, 1.0, 200): segmentation.OCCASIONAL,
+        (200, 400, 1.0, 150): segmentation.AT_RISK,
+        (185, 500, 1.0, 200): segmentation.AT_RISK,
+    }
+    schema = "customers long, avg_recency double, avg_frequency double, avg_monetary double"
+    named = segmentation.segment_names(small_table(spark, segments, schema))
+    assert_rows(named.drop("campaign"), [(*means, name) for means, name in segments.items()])
