@@ -3,19 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.skew import is_small
-
-MOST_BROADCAST_KEYS = 5_000_000
+# The filter never has more 64-bit words than this. It passes about one unwanted key in a hundred
+# for a batch of ten million, and gradually more for larger ones.
+FILTER_WORDS = 2**21
 
 
 def prefilter(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop, during its scan, rows of the table that a join with the batch would not match.
+    """Drop, during its scan, most rows of the table that a join with the batch would not match.
 
-    The batch, which must be a stored table, is counted first, and only eight-byte hashes of a
-    bounded number of keys are broadcast. Beyond that bound, or if the table is small anyway, it
-    comes back whole. Either way the join that follows gives the same rows.
+    The batch, which must be a stored table, is reduced to a Bloom filter of bounded size that is
+    broadcast. No wanted row is ever dropped, so the join that follows gives the same rows.
     """
-    if is_small(table) or batch.count() > MOST_BROADCAST_KEYS:
-        return table
-    hashes = batch.select(F.xxhash64(key).alias("_wanted"))
-    return table.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+    word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
+    places = (f"int(shiftright(xxhash64(`{key}`), {shift}) & 63)" for shift in (40, 46, 52))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(bloom), passes, "left_semi")

@@ -6,58 +6,59 @@ aggregated side, and left joins that multiply rows, go through `salted_join` ins
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.sources.scratch import stage
+from cartlens.sources.scratch import session_folder, stage
+from cartlens.sources.storage import write_table
 
 ROWS_PER_TASK_SETTING = "spark.cartlens.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 200_000
 
-# Only the heaviest keys are split. Any others are joined whole, with the same result.
-_MOST_HOT_KEYS = 1000
-# A key that just fills a task shows up this often in the sample.
-_SAMPLED_ROWS_PER_TASK = 200
-# The least that a stored row takes: an id of 32 hex digits, fully compressed.
-_BYTES_PER_ROW = 16
+# A table of more hot keys than this is joined by shuffle, which Spark can split by itself.
+_MOST_BROADCAST_KEYS = 500_000
+# The lightest key that is looked for shows up this often in the sample.
+_SAMPLED_ROWS = 25
+
+# What each table's search has found, for as long as its frame is in use.
+_searched: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """The values of a key column that overload a task, and how to split their rows.
 
-    `slices` maps each value, which may be null, to its number of slices. A row's slice follows
-    from the `spread_by` columns, never from chance, so a retried task makes the same choice.
+    `slices` is a table of each such value, which may be null, and its number of slices; None if
+    there are none. A row's slice follows from the `spread_by` columns, never from chance, so a
+    retried task makes the same choice.
     """
 
     key: str
     spread_by: Sequence[str]
-    slices: Mapping[object, int]
+    slices: DataFrame | None
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return self.slices is not None
 
-    def slice_count(self) -> Column:
-        """The number of slices of a row's key; 1 unless it is hot."""
-        key = F.col(self.key)
-        count = F.when(key.isNull(), self.slices.get(None, 1))
-        known = {value: n for value, n in self.slices.items() if value is not None}
-        if known:
-            lookup = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values())))
-            count = count.when(key.isin(list(known)), lookup[key])
-        return count.otherwise(1)
+    def in_own_slice(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the one slice that each row of the skewed side goes to."""
+        own = F.pmod(F.xxhash64(*self.spread_by), _slice_count())
+        return self._with_counts(df).withColumn(name, own).drop("_slices")
 
-    def own_slice(self) -> Column:
-        """The one slice that a row of the skewed side goes to."""
-        return F.pmod(F.xxhash64(*self.spread_by), self.slice_count()).cast("int")
+    def in_every_slice(self, df: DataFrame, name: str) -> DataFrame:
+        """Repeat each row of the other side for all slices of its key, marked as `_was_split`."""
+        count = F.when(F.isnull(self.key), 1).otherwise(_slice_count())
+        every = F.explode(F.sequence(F.lit(0), count - 1)).alias(name)
+        repeated = self._with_counts(df).select("*", (count > 1).alias("_was_split"), every)
+        return repeated.drop("_slices")
 
-    def every_slice(self) -> Column:
-        """A generator that sends a row of the other side to each slice of its key."""
-        count = F.when(F.col(self.key).isNull(), 1).otherwise(self.slice_count())
-        return F.explode(F.sequence(F.lit(0), count - 1))
+    def _with_counts(self, df: DataFrame) -> DataFrame:
+        is_hot = F.col(self.key).eqNullSafe(F.col("_hot"))
+        return df.join(self.slices.toDF("_hot", "_slices"), is_hot, "left").drop("_hot")
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -65,12 +66,6 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the optimizer's estimate, which rests on file sizes, fits a single task."""
-    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate < rows_per_task(df.sparkSession) * _BYTES_PER_ROW
-
-
 def as_lookup(aggregate: DataFrame) -> DataFrame:
     """A compact aggregate of a large table, ready to be the right side of a plain join.
 
@@ -78,23 +73,46 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     rows. Once they are stored, it broadcasts them if their real size allows, and otherwise can
     split skewed keys by itself.
     """
-    return aggregate if is_small(aggregate) else stage(aggregate)
+    return stage(aggregate)
 
 
 def find_hot_keys(df: DataFrame, key: str, spread_by: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys have more rows than a task should get.
 
-    This scans the key column of a stored table and shuffles only the sample. The estimate
-    affects how evenly the work is shared, never the result.
+    This scans the key column of a stored table, once per frame, and shuffles only the sample. The
+    estimate affects how evenly the work is shared, never the result.
+    """
+    if (heavy := _heavy_keys(df, key)) is None:
+        return HotKeys(key, spread_by, None)
+    slices = F.ceil(F.col("rows") / rows_per_task(df.sparkSession))
+    return HotKeys(key, spread_by, _slice_table(heavy, key, slices))
+
+
+def find_hot_products(
+    left: DataFrame, right: DataFrame, left_hot: HotKeys, right_hot: HotKeys
+) -> tuple[HotKeys, HotKeys]:
+    """The slices of both sides for a join that multiplies their rows.
+
+    A key can overload a task with the product of two counts that are harmless alone. Its rows are
+    then cut into a grid whose cells each fit a task.
     """
-    if is_small(df):
-        return HotKeys(key, spread_by, {})
-    limit = rows_per_task(df.sparkSession)
-    sampled_limit = min(limit, _SAMPLED_ROWS_PER_TASK)
-    counts = df.select(key).sample(sampled_limit / limit, seed=0).groupBy(key).count()
-    hot = counts.where(F.col("count") > sampled_limit).orderBy(F.desc("count"))
-    slices = {value: math.ceil(rows / sampled_limit) for value, rows in hot.take(_MOST_HOT_KEYS)}
-    return HotKeys(key, spread_by, slices)
+    key = left_hot.key
+    heavy = [keys.select(key) for df in (left, right) if (keys := _heavy_keys(df, key)) is not None]
+    if not heavy:
+        return left_hot, right_hot
+    suspects = _for_joining(heavy[0].union(heavy[-1]))
+    lefts, rights = (
+        df.select(key).join(suspects, key, "left_semi").groupBy(key).count().toDF(key, side)
+        for side, df in (("lefts", left), ("rights", right))
+    )
+    counts = stage(lefts.join(rights, key, "full").fillna(1, ["lefts", "rights"]))
+    lefts, rights = F.col("lefts").cast("double"), F.col("rights")
+    cells = F.ceil(lefts * rights / rows_per_task(left.sparkSession))
+    across = F.least(F.ceil(F.sqrt(cells * lefts / rights)), cells)
+    return (
+        replace(left_hot, slices=_slice_table(counts, key, across)),
+        replace(right_hot, slices=_slice_table(counts, key, F.ceil(cells / across))),
+    )
 
 
 def salted_join(
@@ -115,15 +133,47 @@ def salted_join(
     salts = []
     if left_hot:
         salts.append("_left_slice")
-        left = left.withColumn("_left_slice", left_hot.own_slice())
-        right = right.withColumn("_left_slice", left_hot.every_slice())
+        left = left_hot.in_own_slice(left, "_left_slice")
+        right = left_hot.in_every_slice(right, "_left_slice").drop("_was_split")
     if right_hot:
         salts.append("_right_slice")
-        left = left.withColumn("_right_slice", right_hot.every_slice())
-        right = right.withColumns({"_right_slice": right_hot.own_slice(), "_matched": F.lit(True)})
+        left = right_hot.in_every_slice(left, "_right_slice")
+        right = right_hot.in_own_slice(right, "_right_slice").withColumn("_matched", F.lit(True))
+    if left_hot and right_hot:
+        # Adaptive execution would merge the cells of a grid again, as their input is small.
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = left.repartition(tasks, key, *salts)
     joined = left.join(right, [key, *salts], how)
     if right_hot and how == "left":
         # A left row that was sent to an empty slice has its matches in the other slices.
-        was_split = F.col(key).isNotNull() & (right_hot.slice_count() > 1)
-        joined = joined.where(F.col("_matched").isNotNull() | ~was_split)
-    return joined.drop(*salts, "_matched") if salts else joined
+        joined = joined.where(F.col("_matched").isNotNull() | ~F.col("_was_split"))
+    return joined.drop(*salts, "_matched", "_was_split") if salts else joined
+
+
+def _heavy_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """The keys that could overload a task in a product, with their estimated `rows`, if any."""
+    least = math.isqrt(rows_per_task(df.sparkSession))
+    known = _searched.setdefault(df, {})
+    if (key, least) not in known:
+        share = min(1.0, _SAMPLED_ROWS / least)
+        rows = (F.count("*") / share).alias("rows")
+        heavy = df.select(key).sample(share, seed=0).groupBy(key).agg(rows).where(f"rows > {least}")
+        stored = None if heavy.isEmpty() else write_table(heavy, session_folder(df.sparkSession))
+        known[key, least] = stored
+    return known[key, least]
+
+
+def _slice_table(stored: DataFrame, key: str, slices: Column) -> DataFrame | None:
+    return _for_joining(stored.where(slices > 1).select(key, slices.alias("slices")))
+
+
+def _for_joining(keys: DataFrame) -> DataFrame | None:
+    """Stored keys, marked for broadcast if their number allows; None if there are none."""
+    count = keys.count()
+    if count == 0:
+        return None
+    return F.broadcast(keys) if count <= _MOST_BROADCAST_KEYS else keys
+
+
+def _slice_count() -> Column:
+    return F.coalesce(F.col("_slices").cast("long"), F.lit(1))

@@ -5,13 +5,13 @@ Spark cannot drop an unused lookup by itself, because it doesn't know that its k
 
 Lookups by customer, product and seller come first. Every side then ends in one shuffle by
 order, which both removes its copies and lines it up for all the joins that follow. Orders with
-more rows than a task should get are found first and salted.
+more rows than a task should get, in one table or as items times reviews, are found and salted.
 """
 
 from collections import ChainMap
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,8 @@ from cartlens.operators.cleaning import (
     select_existing,
     without_nan,
 )
-from cartlens.operators.skew import HotKeys, salted_join
+from cartlens.operators.frames import run_together
+from cartlens.operators.skew import HotKeys, find_hot_products, salted_join
 from cartlens.plans import lookups
 from cartlens.plans.raw_tables import (
     collapse_by_order,
@@ -169,10 +170,15 @@ class _Join:
 
     def rows(self) -> DataFrame:
         """The wanted columns for each order, item and review."""
-        hot = hot_orders(self.tables, "order_reviews")
-        reviews = typed(select_existing(self.tables["order_reviews"], self._kept(hot)))
+        searched = ["order_items", "order_reviews"] + ["shop_orders"] * self._wants(_FROM_CUSTOMERS)
+        raw_items, raw_reviews, *_ = (self.tables[name] for name in searched)
+        searches = {name: partial(hot_orders, self.tables, name) for name in searched}
+        hot = run_together(raw_items.sparkSession, searches)["order_reviews"]
+        grid = find_hot_products(raw_items, raw_reviews, self._hot_items, hot)
+
+        reviews = typed(select_existing(raw_reviews, self._kept(hot)))
         reviews = collapse_by_order(reviews, hot).withColumnRenamed(COPIES, "review_copies")
-        rows = salted_join(self.order_items(), reviews, "order_id", "left", self._hot_items, hot)
+        rows = salted_join(self.order_items(), reviews, "order_id", "left", *grid)
         copies = F.expr(f"{COPIES} * nvl(item_copies, 1) * nvl(review_copies, 1) AS {COPIES}")
         return rows.select(*(copies if name == COPIES else name for name in self.columns))
 

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from cartlens.operators import prefilter
 from cartlens.operators.frames import small_table
-from cartlens.operators.skew import (
-    ROWS_PER_TASK_SETTING,
-    HotKeys,
-    find_hot_keys,
-    is_small,
-    salted_join,
-)
+from cartlens.operators.skew import ROWS_PER_TASK_SETTING, HotKeys, find_hot_keys, salted_join
+from cartlens.plans.order_rows import usable_rows
+from cartlens.sources.catalog import Catalog
+from cartlens.sources.scratch import stage
 from tests.comparison import assert_rows, rows_of
+from tests.shop import Shop
+
+
+def rows_per_partition(df) -> list[int]:
+    return [row[1] for row in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -21,10 +23,13 @@ def test_salting_either_or_both_sides_changes_no_row(spark, how):
         keys = [key for key, size in sizes.items() for _ in range(size)]
         return small_table(spark, enumerate(keys), f"{name} int, k string")
 
+    def hot_keys(spread_by: str, slices: dict) -> HotKeys:
+        return HotKeys("k", [spread_by], small_table(spark, slices.items(), "k string, n int"))
+
     left = side("a", {"left": 30, "right": 1, "both": 9, "alone": 12, "cold": 2, "x": 1, None: 20})
     right = side("b", {"left": 1, "right": 3, "both": 8, "cold": 2, "y": 1, None: 15})
-    left_hot = HotKeys("k", ["a"], {"left": 4, "both": 3, "alone": 2, None: 3})
-    right_hot = HotKeys("k", ["b"], {"right": 16, "both": 2, None: 3})
+    left_hot = hot_keys("a", {"left": 4, "both": 3, "alone": 2, None: 3})
+    right_hot = hot_keys("b", {"right": 16, "both": 2, None: 3})
     expected = rows_of(left.join(right, "k", how))
     for hot in [(left_hot, None), (None, right_hot), (left_hot, right_hot)]:
         assert_rows(salted_join(left, right, "k", how, *hot), expected)
@@ -42,7 +47,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings):
         "id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS k"
     )
     hot = find_hot_keys(rows, "k", spread_by=["id"])
-    assert set(hot.slices) == {0, None}
+    assert {row.k for row in hot.slices.collect()} == {0, None}
 
     joined = salted_join(rows, rows.groupBy("k").agg(F.max("id").alias("top")), "k", "left", hot)
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("top")).collect()
@@ -50,17 +55,32 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings):
     assert max(row[1] for row in per_task) < 60_000 / 4
 
 
-def test_a_small_table_is_not_searched(spark):
-    assert not find_hot_keys(spark.range(100).withColumn("k", F.lit(1)), "k", ["id"])
-    assert not is_small(spark.range(10**17).join(spark.range(10**17), "id"))
+def test_a_hot_key_is_found_however_well_it_compresses(spark):
+    copies = stage(spark.range(3_000_000).select(F.lit("one order").alias("k")))
+    assert find_hot_keys(copies, "k", ["k"]).slices.first().slices in (15, 16)
+    assert not find_hot_keys(copies.limit(100), "k", ["k"])
 
 
-def test_a_prefilter_broadcasts_only_within_its_bound(spark, settings, monkeypatch):
+def test_thousands_of_hot_keys_are_all_split(spark, settings):
     settings({ROWS_PER_TASK_SETTING: 10})
-    table, batch = spark.range(1000), spark.range(3)
-    assert_rows(prefilter.prefilter(table, batch, "id"), [(0,), (1,), (2,)])
-    monkeypatch.setattr(prefilter, "MOST_BROADCAST_KEYS", 2)
-    assert prefilter.prefilter(table, batch, "id") is table
+    rows = spark.range(100_000).withColumn("k", F.col("id") % 2500)
+    sliced = find_hot_keys(rows, "k", ["id"]).in_own_slice(rows, "slice")
+    assert sliced.groupBy("k").agg(F.count_distinct("slice").alias("n")).where("n < 2").isEmpty()
+
+
+def test_an_order_is_split_by_its_items_times_its_reviews(spark, settings, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    shop = Shop().order("large", prices=(1.0,) * 3000, scores=(5,) * 3000).order("small")
+    rows = usable_rows(Catalog(spark, shop.save(tmp_path)), ["order_item_id", "review_id"])
+    per_task = rows_per_partition(rows)
+    assert sum(per_task) == 9_000_001 and max(per_task) < 9_000_000 / 3
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(prefilter.FILTER_WORDS, 1000), (200, 5000)])
+def test_a_prefilter_of_any_size_keeps_every_wanted_key(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(prefilter, "FILTER_WORDS", words)
+    passed = prefilter.prefilter(spark.range(100_000), spark.range(1000), "id")
+    assert passed.where("id < 1000").count() == 1000 and passed.count() <= most_passed
 
 
 def test_other_join_types_are_refused(spark):
