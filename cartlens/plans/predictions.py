@@ -53,21 +53,27 @@ def churn_prediction(fact: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame
         seen_at = F.col("seen_at")
         return F.when((F.col(PURCHASED) < seen_at) & (F.col(since) < seen_at), F.col(value))
 
-    idle = days_between(known(PURCHASED), "seen_at")
-    people = (
+    # Orders come first: a review adds fact rows, so it would otherwise change its order's weight
+    # even if it was answered too late to be known.
+    orders = (
         rows.select("*", views)
         .where(~F.col(TRAINING) | (F.col(PURCHASED) < F.col("cutoff")))
-        .groupBy(PERSON, TRAINING)
+        .groupBy(PERSON, TRAINING, "order_id")
         .agg(
-            F.min(idle).alias("days_idle"),
-            F.bool_and(F.col(PURCHASED) < F.col("seen_at")).cast("int").alias("churned"),
-            F.count_distinct(known("order_id")).alias("orders"),
-            F.avg(known("delivery_time", DELIVERED)).alias("delivery_time"),
-            F.avg(known("delay", DELIVERED)).alias("delay"),
+            F.min(days_between(known(PURCHASED), "seen_at")).alias("idle"),
+            F.min(known("delivery_time", DELIVERED)).alias("delivery_time"),
+            F.min(known("delay", DELIVERED)).alias("delay"),
             F.avg(known("review_score", ANSWERED)).alias("review_score"),
-            first_value(known(CATEGORY), idle).alias("last_category"),
+            F.min(known(CATEGORY)).alias(CATEGORY),
         )
     )
+    people = orders.groupBy(PERSON, TRAINING).agg(
+        F.min("idle").alias("days_idle"),
+        F.bool_and(F.isnotnull("idle")).cast("int").alias("churned"),
+        F.count("idle").alias("orders"),
+        *(F.avg(name).alias(name) for name in _EXPERIENCE),
+        first_value(CATEGORY, "idle").alias("last_category"),
+    )
     numeric = {
         "idle": F.sqrt("days_idle"),
         "orders": F.log("orders"),

@@ -8,7 +8,7 @@ from cartlens.operators.frames import small_table
 from cartlens.operators.models import TRAINING, Features, predict_number, predict_probability
 from cartlens.queries import models
 from tests.comparison import assert_rows, rows_of, step_frame
-from tests.shop import NAN, Shop
+from tests.shop import NAN, Shop, day
 
 CUTOFF = "(SELECT max(order_purchase_timestamp) - INTERVAL 90 DAY FROM fact_orders)"
 
@@ -99,6 +99,22 @@ def test_churn_probabilities_ignore_everything_after_the_cutoff(spark, tmp_path)
     assert_rows(probabilities("one", range(5), 320), probabilities("other", range(20, 60), 390))
 
 
+def test_reviews_answered_after_the_cutoff_do_not_reweigh_earlier_orders(spark, tmp_path):
+    def probabilities(name: str, late_reviews: int) -> list[tuple]:
+        shop = Shop().order("end", person=None, bought=400, delivered=401)
+        for n in range(60):
+            shop.order(f"a{n}", f"p{n}", bought=n, delivered=n + 30 + n % 7)
+            shop.order(f"b{n}", f"p{n}", bought=2 * n + 50, delivered=2 * n + 52)
+            if n % 7 < 3:
+                shop.order(f"c{n}", f"p{n}", bought=300, delivered=305)
+            for review in range(late_reviews * (n % 2)):
+                shop.add("order_reviews", str(review), f"a{n}", 1, review_answer_timestamp=day(380))
+        predicted = models.churn_prediction(spark, shop.save(tmp_path / name))
+        return rows_of(predicted.select("customer_unique_id", "churn_probability"))
+
+    assert_rows(probabilities("without", 0), probabilities("with", 4))
+
+
 def test_models_learn_numbers_and_categories_without_reading_scored_labels(spark):
     rng = np.random.default_rng(5)
     x, kinds = rng.normal(size=3000), rng.choice(["up", "down"], 3000)
