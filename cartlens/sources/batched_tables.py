@@ -6,6 +6,7 @@ replayed changes nothing. One job writes a table at a time; any number may read
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from cartlens.sources.storage import (
     finished_folders,
     is_finished,
     join_path,
+    stored_bytes,
     write_table,
 )
 
 SNAPSHOT_EVERY = 20
+SNAPSHOT_GROWTH = 0.25
 
 
 class AppendTable:
@@ -46,6 +49,10 @@ class AppendTable:
         """The rows of all finished batches."""
         return self._read("batch", self._numbers("batch")).drop("batch")
 
+    def last_batch(self) -> int:
+        """The number of the latest finished batch; -1 if there is none."""
+        return max(self._numbers("batch") + self._numbers("snapshot"), default=-1)
+
     def _path(self, kind: str, number: int) -> str:
         return join_path(self.folder, f"{kind}={number}")
 
@@ -66,21 +73,31 @@ class KeyedTable(AppendTable):
     """A table in which each batch inserts or replaces rows by key.
 
     A batch costs only its own rows, as readers pick each key's latest version. To keep that
-    cheap, the merged table is saved as a snapshot after every `snapshot_every` batches.
+    cheap, the merged table is saved as a snapshot once `snapshot_every` batches have gathered and
+    their bytes reach `snapshot_growth` times the last snapshot's. So the cost of all snapshots
+    stays in proportion to the changes, however large the table is.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: str, snapshot_every: int = SNAPSHOT_EVERY
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        snapshot_every: int = SNAPSHOT_EVERY,
+        snapshot_growth: float = SNAPSHOT_GROWTH,
     ):
         super().__init__(spark, folder)
         self.key = key
         self.snapshot_every = snapshot_every
+        self.snapshot_growth = snapshot_growth
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Upsert one batch, which holds each key at most once. This fits `foreachBatch`."""
         super().write(rows, batch)
-        _, recent = self._live_parts()
-        if len(recent) >= self.snapshot_every:
+        snapshot, recent = self._live_parts()
+        if len(recent) < self.snapshot_every:
+            return
+        if self._bytes("batch", recent) >= self.snapshot_growth * self._bytes("snapshot", snapshot):
             write_table(self.read(), self._path("snapshot", recent[-1]))
 
     def read(self) -> DataFrame:
@@ -94,6 +111,12 @@ class KeyedTable(AppendTable):
             return changes.drop("batch")
         return self._merged(earlier, changes)
 
+    def versions(self) -> DataFrame:
+        """The current rows among some that they replace, which takes a scan but no shuffle."""
+        live = zip(("snapshot", "batch"), self._live_parts())
+        parts = [self._read(kind, numbers).drop(kind) for kind, numbers in live if numbers]
+        return reduce(DataFrame.unionByName, parts)
+
     def superseded(self) -> list[str]:
         """The folders that a new reader no longer needs, for a retention policy to remove."""
         snapshot, recent = self._live_parts()
@@ -104,6 +127,9 @@ class KeyedTable(AppendTable):
             if number not in live
         ]
 
+    def _bytes(self, kind: str, numbers: Sequence[int]) -> int:
+        return sum(stored_bytes(self.spark, self._path(kind, number)) for number in numbers)
+
     def _live_parts(self) -> tuple[list[int], list[int]]:
         """The number of the latest snapshot, if any, and those of the batches after it."""
         snapshot = self._numbers("snapshot")[-1:]
@@ -132,8 +158,9 @@ class TotalsTable(KeyedTable):
         key: str,
         totals: Mapping[str, Callable[[str], Column]],
         snapshot_every: int = SNAPSHOT_EVERY,
+        snapshot_growth: float = SNAPSHOT_GROWTH,
     ):
-        super().__init__(spark, folder, key, snapshot_every)
+        super().__init__(spark, folder, key, snapshot_every, snapshot_growth)
         self.totals = totals
 
     def _merged(self, earlier: DataFrame | None, changes: DataFrame) -> DataFrame:

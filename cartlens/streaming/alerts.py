@@ -40,7 +40,7 @@ def start_recovery_alerts(
         late_flag().alias("is_late_delivery"),
     )
     table = AppendTable(orders.sparkSession, join_path(target, RECOVERY_ALERTS))
-    return start_job(RECOVERY_ALERTS, alerts, table.write, target, options)
+    return start_job(RECOVERY_ALERTS, alerts, table.write, [table], target, options)
 
 
 def read_recovery_alerts(spark: SparkSession, target: str) -> DataFrame:

@@ -44,7 +44,7 @@ def start_order_intake(
             accepted.write(rows.where("outcome = 'accepted'"), batch)
             rejected.write(rows.where("outcome <> 'accepted'"), batch)
 
-    return start_job("order_intake", judged, write_batch, target, options)
+    return start_job("order_intake", judged, write_batch, [accepted, rejected], target, options)
 
 
 def read_order_intake(spark: SparkSession, target: str) -> DataFrame:
@@ -77,7 +77,7 @@ def start_monthly_trend(
 
     dated = require_values(typed(orders), [PURCHASED, DELIVERED]).select("order_id", PURCHASED)
     new_orders = first_arrivals(dated, ["order_id"])
-    return start_job(MONTHLY_TOTALS, new_orders, write_batch, target, options)
+    return start_job(MONTHLY_TOTALS, new_orders, write_batch, [table], target, options)
 
 
 def read_monthly_trend(spark: SparkSession, target: str) -> DataFrame:
@@ -111,7 +111,7 @@ def start_customer_churn(
     delivered = require_values(typed(orders), ["customer_id", DELIVERED])
     columns = ["order_id", "customer_id", PURCHASED]
     new_orders = first_arrivals(delivered.select(*columns), ["order_id"])
-    return start_job(CUSTOMER_ACTIVITY, new_orders, write_batch, target, options)
+    return start_job(CUSTOMER_ACTIVITY, new_orders, write_batch, [table], target, options)
 
 
 def read_customer_churn(
@@ -129,7 +129,7 @@ def _monthly_totals(spark: SparkSession, target: str) -> TotalsTable:
     """This table is so small that it is saved whole after every batch."""
     totals = {"total_orders": F.sum, "total_revenue": F.sum}
     folder = join_path(target, MONTHLY_TOTALS)
-    return TotalsTable(spark, folder, "order_month", totals, snapshot_every=1)
+    return TotalsTable(spark, folder, "order_month", totals, snapshot_every=1, snapshot_growth=0)
 
 
 def _customer_activity(spark: SparkSession, target: str) -> TotalsTable:

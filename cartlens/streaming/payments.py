@@ -20,7 +20,7 @@ def start_payment_totals(
     distinct = first_arrivals(payments, ROW_KEYS["order_payments"])
     totals = payment_rollup(distinct, F.count("*").alias("payment_count"))
     table = _payment_totals(payments.sparkSession, target)
-    return start_job(PAYMENT_TOTALS, totals, table.write, target, options, "update")
+    return start_job(PAYMENT_TOTALS, totals, table.write, [table], target, options, "update")
 
 
 def read_payment_totals(spark: SparkSession, target: str) -> DataFrame:

@@ -26,11 +26,13 @@ def run_stream(
     target: str,
     source: Source | None = None,
     interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Keep a table current from the Parquet files that land in the inbox's `TABLE` subfolders.
 
     Without an interval, the job works through what has arrived since its last run and ends. The
-    monthly trend and customer churn also need a source, whose tables they read once per start.
+    monthly trend and customer churn also need a source, whose tables they read once per start. The
+    number of state partitions is fixed at the first start, so choose it for the size to come.
     """
     start, arriving, needs_tables = STREAMS[stream]
     if needs_tables and source is None:
@@ -40,4 +42,5 @@ def run_stream(
         return read_arrivals(spark, join_path(inbox, table), table)
 
     static = [load_catalog(spark, source)] if needs_tables else []
-    start(*map(arrivals, arriving), *static, target, StreamOptions(interval)).awaitTermination()
+    options = StreamOptions(interval, state_partitions)
+    start(*map(arrivals, arriving), *static, target, options).awaitTermination()

@@ -8,9 +8,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlens.sources.batched_tables import AppendTable
 from cartlens.sources.schemas import RAW_SCHEMAS
 from cartlens.sources.scratch import scratch_scope, stage
-from cartlens.sources.storage import join_path
+from cartlens.sources.storage import join_path, list_names
 
 # State has one entry per order or payment ever seen, so it is kept on disk rather than on the
 # heap. Each batch uploads only its changes, entries are not counted, and a join uses one store.
@@ -26,6 +27,10 @@ _DISK_STATE = {
 _STARTING = Lock()
 
 
+class CheckpointMismatchError(RuntimeError):
+    """A job's checkpoint and its tables disagree on how far it has come."""
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """How a job runs.
@@ -76,18 +81,21 @@ def start_job(
     name: str,
     stream: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
+    tables: Sequence[AppendTable],
     target: str,
     options: StreamOptions,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume the named job. `write_batch` must ignore a batch that it has seen."""
+    """Start or resume the named job, whose `write_batch` adds each batch to all the tables."""
+    checkpoint = join_path(target, "_checkpoints", name)
+    _require_same_progress(stream.sparkSession, checkpoint, tables)
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     settings = dict(_DISK_STATE)
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(options.state_partitions)
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", join_path(target, "_checkpoints", name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(write_batch)
     )
@@ -95,6 +103,28 @@ def start_job(
         return writer.start()
 
 
+def _require_same_progress(
+    spark: SparkSession, checkpoint: str, tables: Sequence[AppendTable]
+) -> None:
+    """Refuse to start unless each table ends where the checkpoint does.
+
+    A table skips a batch whose number it has. A fresh checkpoint numbers from 0 again, so its rows
+    would be lost without a sign, as would all earlier rows if the table were the fresh one.
+    """
+
+    def last_in(log: str) -> int:
+        names = list_names(spark, join_path(checkpoint, log))
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
+    committed, begun = last_in("commits"), last_in("offsets")
+    for table in tables:
+        if not committed <= table.last_batch() <= begun:
+            raise CheckpointMismatchError(
+                f"{table.folder} holds {table.last_batch() + 1} batches, but {checkpoint} records "
+                f"{committed + 1}; restore the one that was lost, or start on a new target"
+            )
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""

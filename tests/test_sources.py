@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlens.operators.frames import small_table
+from cartlens.sources import csv_files
 from cartlens.sources.batched_tables import AppendTable, KeyedTable, TotalsTable
 from cartlens.sources.catalog import Catalog
-from cartlens.sources.csv_files import WHOLE_FILE_SETTING, read_csv_table, write_csv
+from cartlens.sources.csv_files import read_csv_table, write_csv
 from cartlens.sources.saved_fact import read_fact_csv
 from cartlens.sources.schemas import FACT_COLUMNS
 from cartlens.sources.scratch import CHECKPOINT_SETTING, scratch_scope, stage
@@ -31,11 +32,11 @@ NOTE_ROWS = [
 NOTES_READ_BACK = [(i, before or None, after or None) for i, before, after in NOTE_ROWS]
 
 
-@pytest.fixture(params=["whole files", "split files"])
+@pytest.fixture(params=["one block", "many blocks"])
 def read_notes(request, spark, settings):
-    """A function that reads a CSV of notes, once in each of the reader's two ways."""
-    if request.param == "split files":
-        settings({WHOLE_FILE_SETTING: 1, "spark.sql.files.maxPartitionBytes": 40_000})
+    """A function that reads a CSV of notes, once in a task per file and once in many."""
+    if request.param == "many blocks":
+        settings({"spark.sql.files.maxPartitionBytes": 40_000})
     return lambda path: read_csv_table(spark, path, StructType.fromDDL(NOTES))
 
 
@@ -57,6 +58,39 @@ def test_a_file_from_another_tool_is_read(read_notes, tmp_path, line_end):
     assert_rows(read_notes(tmp_path / "notes.csv"), NOTES_READ_BACK)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_quote_opens_a_field_only_at_its_start(read_notes, tmp_path, line_end):
+    written = {
+        'a 32" screen': 'a 32" screen',
+        'say ""hi""': 'say ""hi""',
+        '"two\nlines"': "two\nlines",
+        '"windows\r\n\r\nlines"': "windows\r\n\r\nlines",
+        '"looks like\n7,""a"",record,"': 'looks like\n7,"a",record,',
+        '"\n"': "\n",
+    }
+    draw = random.Random(2)
+    rows = [(i, *draw.choices(list(written), k=2)) for i in range(5000)]
+    text = line_end.join(["id,before,after", *(f"{i},{a},{b}" for i, a, b in rows)])
+    (tmp_path / "notes.csv").write_bytes(text.encode("utf-8-sig"))
+    expected = [(i, written[a], written[b]) for i, a, b in rows]
+    assert_rows(read_notes(tmp_path / "notes.csv"), expected)
+
+
+def test_an_unclosed_quote_fails_before_it_gathers_the_file(read_notes, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MOST_RECORD_BYTES", 1000)
+    (tmp_path / "notes.csv").write_text('id,before,after\n1,a,"b\n' + "2,a,b\n" * 20_000)
+    with pytest.raises(ValueError, match="a quoted field spans"):
+        read_notes(tmp_path / "notes.csv")
+
+
+def test_null_tokens_are_an_option(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("id,before,after\nNA,NULL,NAN\n2,,NA\n")
+    schema = StructType.fromDDL(NOTES)
+    notes = read_csv_table(spark, tmp_path / "notes.csv", schema, null_tokens=["NA", "NULL"])
+    assert notes.schema == schema
+    assert_rows(notes, [(None, None, "NAN"), (2, None, None)])
+
+
 def test_random_special_characters_survive_a_csv_round_trip(spark, read_notes, tmp_path):
     # Deliberately corrupted text, made up for the test.
     rng = random.Random(1)
@@ -76,9 +110,9 @@ def test_another_tool_can_read_our_files(spark, tmp_path):
 
 
 def test_a_file_without_line_breaks_in_fields_or_a_final_newline(read_notes, tmp_path):
-    text = 'id,before,after\r\n1,01015,"a,""b"""\r\n2,,NA'
+    text = 'id,before,after\r\n1,01015,"a,""b"""\r\n2,32",NA'
     (tmp_path / "notes.csv").write_bytes(text.encode("utf-8-sig"))
-    assert_rows(read_notes(tmp_path / "notes.csv"), [(1, "01015", 'a,"b"'), (2, None, "NA")])
+    assert_rows(read_notes(tmp_path / "notes.csv"), [(1, "01015", 'a,"b"'), (2, '32"', "NA")])
 
 
 @pytest.mark.parametrize(
@@ -88,8 +122,9 @@ def test_a_file_without_line_breaks_in_fields_or_a_final_newline(read_notes, tmp
         'id,before,after\none,"a\nb",c\n',
         'id,before,after\n1,"a\nb",c,d\n',
         "id,after,before\n1,a,b\n",
+        'id,before,after\n1,a,"never closed\n2,a,b\n',
+        'id,before,after\n1,a,"closed" too early\n',
     ],
-    ids=["swapped header", "not a number", "extra field", "swapped header, plain lines"],
 )
 def test_a_malformed_file_fails_loudly(read_notes, tmp_path, text):
     # These files are corrupted on purpose, for this test.
@@ -107,11 +142,11 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 def test_an_unreadable_purchase_time_in_a_saved_fact_fails(spark, tmp_path):
     def saved(**cells: str):
         pd.DataFrame([cells], columns=FACT_COLUMNS).to_csv(tmp_path / "fact.csv", index=False)
-        return read_fact_csv(spark, tmp_path / "fact.csv").collect()
+        return read_fact_csv(spark, tmp_path / "fact.csv")
 
-    assert saved(order_id="o1", order_approved_at="pending")[0].order_approved_at is None
+    assert saved(order_id="o1", order_approved_at="pending").first().order_approved_at is None
     with pytest.raises(PySparkException, match="Unreadable time"):
-        saved(order_id="o1", order_purchase_timestamp="pending")
+        saved(order_id="o1", order_purchase_timestamp="pending").count()
 
 
 def test_the_catalog_names_every_missing_input(spark, tmp_path):
@@ -180,6 +215,13 @@ def test_a_keyed_table_keeps_the_latest_rows_across_snapshots(spark, tmp_path):
     assert table.superseded() == [f"{tmp_path}/batch={batch}" for batch in range(3)]
 
 
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id", snapshot_every=1)
+    for batch, size in enumerate([100_000, 1, 1, 50_000]):
+        table.write(spark.range(size), batch)
+    assert sorted(path.name for path in tmp_path.glob("snapshot=*")) == ["snapshot=0", "snapshot=3"]
+
+
 def test_a_totals_table_adds_each_batch_once_across_snapshots(spark, tmp_path):
     table = TotalsTable(spark, tmp_path, "k", {"n": F.sum, "last": F.max}, snapshot_every=2)
     for batch in [0, 1, 1, 2, 0]:
