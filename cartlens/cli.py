@@ -15,7 +15,7 @@ from cartlens.jobs.exploration import run_exploration
 from cartlens.jobs.incremental import run_incremental
 from cartlens.jobs.ingest import run_ingest
 from cartlens.jobs.outputs import log
-from cartlens.jobs.profile import run_profile
+from cartlens.jobs.profile import run_preview, run_profile
 from cartlens.jobs.refresh import run_refresh
 from cartlens.jobs.statistics import run_statistics
 from cartlens.plans.fact import Grain
@@ -33,6 +33,7 @@ from cartlens.session import session_builder, size_shuffles
 from cartlens.sources.catalog import Catalog, Source
 from cartlens.sources.storage import MissingInputError, join_path, write_table
 from cartlens.streaming.runner import STREAMS, run_stream
+from cartlens.streaming.runtime import CheckpointMismatchError
 
 QUERIES: dict[str, Callable[[SparkSession, Source], DataFrame]] = {
     name: function
@@ -51,6 +52,7 @@ COMMANDS: dict[str, Callable] = {
     "churn-mart": run_churn_mart,
     "refresh": run_refresh,
     "ingest": run_ingest,
+    "preview": run_preview,
     "profile": run_profile,
     "clean": run_cleaning,
     "explore": run_exploration,
@@ -75,6 +77,8 @@ _OPTIONS = {
     "loads": {"help": "folder with one subfolder per load"},
     "inbox": {"help": "folder with one subfolder per arriving table"},
     "interval": {"help": "keep running, with a batch this often, as in '1 minute'"},
+    "state_partitions": {"type": int, "help": "set for good at the first start (Spark's 200)"},
+    "rows": {"type": int, "help": "rows from each end of a table (%(default)s)"},
     "churn_days": {"type": int, "help": "idle days after which a person has churned (%(default)s)"},
     "grain": {"choices": get_args(Grain), "help": "count a payment per row or once (%(default)s)"},
     "resume": {"action": argparse.BooleanOptionalAction, "help": "continue a stopped run"},
@@ -100,16 +104,19 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command, paths = arguments.pop("command"), arguments.pop("table", None)
+    null_tokens = arguments.pop("null_token", None) or ()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
     spark = session_builder(f"cartlens {command}").getOrCreate()
-    size_shuffles(spark, arguments.get("source") or arguments.get("inbox") or arguments["target"])
+    # A stream's state outgrows whatever its inbox holds today.
+    if command != "stream":
+        size_shuffles(spark, arguments.get("source") or arguments["target"])
     if arguments.get("source"):
-        arguments["source"] = Catalog(spark, arguments["source"], dict(paths or ()))
+        arguments["source"] = Catalog(spark, arguments["source"], dict(paths or ()), null_tokens)
     try:
         COMMANDS[command](spark, **arguments)
-    except (MissingInputError, FileExistsError) as error:
+    except (MissingInputError, FileExistsError, CheckpointMismatchError) as error:
         log.error("%s", error)
         return 1
     log.info("%s finished; outputs are in %s", command, arguments["target"])
@@ -131,3 +138,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
             metavar=("NAME", "PATH"),
             help="read this table from a .csv or .parquet path of its own",
         )
+        command.add_argument(
+            "--null-token", action="append", help="a word, such as NA, that means null in CSV input"
+        )

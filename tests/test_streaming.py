@@ -6,47 +6,51 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartlens import cli
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
 from cartlens.queries.revenue_sql import MONTHLY_TREND
-from cartlens.queries.tables_sql import STEPS
+from cartlens.queries.tables_sql import STEPS, days
 from cartlens.sources.batched_tables import AppendTable
-from cartlens.sources.schemas import PERSON
+from cartlens.sources.schemas import DELIVERED, ESTIMATED, PERSON
 from cartlens.streaming import alerts, orders, payments
 from cartlens.streaming.runner import STREAMS, run_stream
-from cartlens.streaming.runtime import StreamOptions, read_arrivals
+from cartlens.streaming.runtime import CheckpointMismatchError, StreamOptions, read_arrivals
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.shop import Shop, awkward_shop, write_rows
 
-# Each job's reader, with the columns to compare and the batch SQL that they must equal.
+# Each job's reader, with the batch SQL that all its columns must equal.
 FINAL_TABLES = {
     "order-intake": (
         orders.read_order_intake,
-        ["* EXCEPT (outcome)", "outcome = 'accepted' AS accepted"],
         f"""{STEPS} SELECT DISTINCT *,
-                customer_id IS NOT NULL AND order_delivered_customer_date IS NOT NULL AS accepted
+                CASE WHEN customer_id IS NULL THEN 'no_customer'
+                     WHEN {DELIVERED} IS NULL THEN 'not_delivered' ELSE 'accepted' END AS outcome
             FROM typed_orders""",
     ),
     "monthly-trend": (
         orders.read_monthly_trend,
-        ["*"],
         f"SELECT * EXCLUDE (is_peak) FROM ({MONTHLY_TREND})",
     ),
     "customer-churn": (
         orders.read_customer_churn,
-        ["* EXCEPT (churn_flag)"],
-        f"{STEPS} SELECT customer_unique_id, total_orders, last_purchase, recency FROM mart_people",
+        f"""{STEPS} SELECT customer_unique_id, total_orders, last_purchase, recency,
+                if(recency > 90, 'Churned', 'Active') AS churn_flag
+            FROM mart_people""",
     ),
     "payment-totals": (
         payments.read_payment_totals,
-        ["* EXCEPT (payment_count)"],
-        f"{STEPS} SELECT * FROM distinct_payment_totals",
+        f"""{STEPS} SELECT * FROM (
+                SELECT order_id, count(DISTINCT payment_sequential) AS payment_count
+                FROM order_payments GROUP BY ALL)
+            JOIN distinct_payment_totals USING (order_id)""",
     ),
     "recovery-alerts": (
         alerts.read_recovery_alerts,
-        ["review_id", "order_id", "customer_id", "review_score"],
-        f"""{STEPS} SELECT DISTINCT review_id, order_id, customer_id, review_score
+        f"""{STEPS} SELECT DISTINCT review_id, order_id, customer_id, review_score,
+                review_answer_timestamp AS answered_at, {days(ESTIMATED, DELIVERED)} AS delay,
+                if(delay > 0, 1, 0) AS is_late_delivery
             FROM typed_reviews JOIN typed_orders USING (order_id)
-            WHERE review_score <= 2 AND order_delivered_customer_date IS NOT NULL""",
+            WHERE review_score <= 2 AND {DELIVERED} IS NOT NULL""",
     ),
 }
 
@@ -82,8 +86,8 @@ def test_a_job_survives_restarts_and_a_replayed_batch(spark, awkward, tmp_path,
         run_on_part(1)
     run_on_part(2)
 
-    read, columns, sql = FINAL_TABLES[job]
-    assert_matches_sql(read(spark, target).selectExpr(*columns), sql, awkward)
+    read, sql = FINAL_TABLES[job]
+    assert_matches_sql(read(spark, target), sql, awkward)
 
 
 def test_a_running_job_sorts_orders_into_two_tables(spark, tmp_path):
@@ -127,3 +131,17 @@ def test_tables_are_current_after_each_batch(spark, tmp_path):
     months, flags = after(shop.rows["shop_orders"])
     assert_rows(months, [(date(2023, 1, 1), 2, 15), (date(2023, 4, 1), 1, 1)])
     assert_rows(flags, [("ana", "Churned"), ("bo", "Active")])
+
+
+@pytest.mark.parametrize("lost", ["_checkpoints", orders.ACCEPTED_ORDERS])
+def test_a_checkpoint_and_tables_that_disagree_stop_the_job(spark, tmp_path, lost):
+    inbox, target = tmp_path / "inbox", tmp_path / "target"
+    land(inbox, "shop_orders", Shop().order("first").rows["shop_orders"])
+    folders = ["--inbox", str(inbox), "--target", str(target)]
+    assert cli.main(["stream", "order-intake", *folders, "--state-partitions", "3"]) == 0
+    assert len(list(target.glob("_checkpoints/order_intake/state/0/[0-9]*"))) == 3
+
+    (target / lost).rename(tmp_path / "elsewhere")
+    land(inbox, "shop_orders", Shop().order("second").rows["shop_orders"])
+    with pytest.raises(CheckpointMismatchError):
+        run_stream(spark, "order-intake", inbox, target)
