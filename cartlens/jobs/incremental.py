@@ -3,7 +3,7 @@
 from collections import ChainMap
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.labels import CHURN_DAYS
@@ -11,7 +11,7 @@ from cartlens.jobs.outputs import log
 from cartlens.operators.cleaning import dedup_rows, require_values
 from cartlens.operators.frames import run_together, union_all
 from cartlens.operators.prefilter import prefilter
-from cartlens.operators.skew import find_hot_keys, salted_join
+from cartlens.operators.skew import as_lookup
 from cartlens.plans.lookups import with_customers
 from cartlens.plans.marts import churn_mart_of, mart_profiles
 from cartlens.plans.raw_tables import typed
@@ -19,7 +19,14 @@ from cartlens.sources.batched_tables import AppendTable, KeyedTable
 from cartlens.sources.catalog import Source, Tables, load_catalog
 from cartlens.sources.schemas import DELIVERED, PERSON, PURCHASED, RAW_SCHEMAS
 from cartlens.sources.scratch import scratch_scope, stage
-from cartlens.sources.storage import exists, join_path, list_names, write_marker
+from cartlens.sources.storage import (
+    exists,
+    join_path,
+    list_names,
+    read_table,
+    write_marker,
+    write_table,
+)
 
 _ORDER = ("order_id", "customer_id", PURCHASED, DELIVERED)
 _BUYER = (PERSON, "customer_city", "customer_state")
@@ -52,15 +59,20 @@ class IncrementalChurnMart:
     An order's items, payments, reviews and copies may come in any load, before or after it. So
     each load is added to the stored history, and only the people whose orders it touches are
     recomputed from that history and upserted. Recency and the churn flag move for everyone with
-    every load, so `read` derives them and no untouched row is ever rewritten.
+    every load, so the mart itself is then published anew from the profiles, as the plain Parquet
+    table `incremental_churn_mart/mart`.
 
     `lookups` holds the complete customers, products and category translation.
     """
 
-    def __init__(self, spark: SparkSession, lookups: Tables, target: str):
+    def __init__(
+        self, spark: SparkSession, lookups: Tables, target: str, churn_days: int = CHURN_DAYS
+    ):
         self._spark = spark
         self._lookups = lookups
         self._folder = join_path(target, "incremental_churn_mart")
+        self._mart = join_path(self._folder, "mart")
+        self._churn_days = churn_days
         self._profiles = KeyedTable(spark, join_path(self._folder, "profiles"), PERSON)
 
     def apply(self, name: str, load: Tables) -> None:
@@ -80,12 +92,14 @@ class IncrementalChurnMart:
         with scratch_scope(self._spark):
             profiles = self._changes(history, load) if number > 0 else self._profiles_of(history)
             self._profiles.write(profiles, number)
+        mart = churn_mart_of(self._profiles.read(), self._churn_days, self._latest_purchase())
+        write_table(mart, self._mart)
         write_marker(self._spark, merged)
         log.info("Load %s is merged", name)
 
-    def read(self, churn_days: int = CHURN_DAYS) -> DataFrame:
-        """The mart as of the last merged load."""
-        return churn_mart_of(self._profiles.read(), churn_days)
+    def read(self) -> DataFrame:
+        """The stored mart as of the last merged load."""
+        return read_table(self._spark, self._mart)
 
     def unfinished(self) -> list[str]:
         """The name of the load that was begun but not merged, if there is one."""
@@ -119,6 +133,10 @@ class IncrementalChurnMart:
         history.write(kept, number)
         return history.read()
 
+    def _latest_purchase(self) -> Column:
+        """No last purchase ever moves back, so old versions of profiles need not be merged away."""
+        return self._profiles.versions().agg(F.max("last_purchase")).scalar()
+
     def _profiles_of(self, history: Tables) -> DataFrame:
         return mart_profiles(ChainMap(history, self._lookups))
 
@@ -129,12 +147,16 @@ class IncrementalChurnMart:
         their shared row carries it forward and their untouched orders are not read again.
         """
         affected = stage(_affected_orders(history["shop_orders"], load))
-        their_history = {
-            table: affected if table == "shop_orders" else prefilter(rows, affected, "order_id")
+        # One scan of each history; all that follows works on the few rows that it leaves.
+        scans = {
+            table: partial(stage, prefilter(rows, affected, "order_id").hint("rebalance"))
             for table, rows in history.items()
+            if table != "shop_orders"
         }
-        latest_before = self._profiles.read().agg(F.max("last_purchase")).scalar()
-        carried = F.greatest("last_purchase", F.when(F.isnull(PERSON), latest_before))
+        their_history = run_together(self._spark, scans) | {"shop_orders": affected}
+        sold = their_history["order_items"]
+        their_history["products"] = prefilter(self._lookups["products"], sold, "product_id")
+        carried = F.greatest("last_purchase", F.when(F.isnull(PERSON), self._latest_purchase()))
         return self._profiles_of(their_history).withColumn("last_purchase", carried)
 
 
@@ -142,7 +164,6 @@ def _affected_orders(orders: DataFrame, load: Tables) -> DataFrame:
     """The stored orders that the load names, and all other orders of the same people."""
     named = union_all(rows.select("order_id") for rows in load.values())
     touched = stage(prefilter(orders, named, "order_id").join(named.distinct(), "order_id", "semi"))
-    people = require_values(touched, [PERSON]).select(PERSON)
-    hot = find_hot_keys(orders, PERSON, spread_by=["order_id"])
-    theirs = salted_join(prefilter(orders, people, PERSON), people.distinct(), PERSON, left_hot=hot)
+    people = as_lookup(require_values(touched, [PERSON]).select(PERSON).distinct())
+    theirs = prefilter(orders, people, PERSON).join(people, PERSON, "left_semi")
     return theirs.unionByName(touched.where(F.isnull(PERSON)))

@@ -54,13 +54,17 @@ def customer_profiles(fact: DataFrame, grain: Grain = "row") -> DataFrame:
     )
 
 
-def with_recency(people: DataFrame, whole_days: bool = False) -> DataFrame:
+def with_recency(
+    people: DataFrame, whole_days: bool = False, latest: Column | None = None
+) -> DataFrame:
     """Add the days from each known person's `last_purchase` to the latest in a stored table.
 
-    Purchases by unknown people count towards that latest time; the real clock plays no role.
+    Purchases by unknown people count towards that latest time; the real clock plays no role. A
+    caller that has a cheaper way to it may pass it as `latest`.
     """
     elapsed = whole_days_between if whole_days else days_between
-    latest = people.agg(F.max("last_purchase")).scalar()
+    if latest is None:
+        latest = people.agg(F.max("last_purchase")).scalar()
     return require_values(people, [PERSON]).withColumn("recency", elapsed("last_purchase", latest))
 
 

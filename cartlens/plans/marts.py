@@ -7,7 +7,7 @@ clipped. The exports come from the analysis fact.
 from collections import ChainMap
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.labels import CHURN_DAYS, churn_flag, late_flag
@@ -61,9 +61,11 @@ def mart_profiles(tables: Tables, grain: Grain = "row") -> DataFrame:
     return customer_profiles(order_lines(tables, PROFILE_INPUTS), grain).drop("avg_payment")
 
 
-def churn_mart_of(profiles: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+def churn_mart_of(
+    profiles: DataFrame, churn_days: int = CHURN_DAYS, latest: Column | None = None
+) -> DataFrame:
     """Complete stored `mart_profiles` with recency and the churn flag."""
-    return with_recency(profiles).select(
+    return with_recency(profiles, latest=latest).select(
         PERSON,
         "total_orders",
         "total_revenue",

@@ -25,7 +25,8 @@ def test_each_load_leaves_the_mart_of_everything_received(spark, settings, awkwa
     for number, third in enumerate([2, 0, 1]):
         received.add(third)
         thirds(shop, {third}).save(tmp_path / "loads" / f"day-{number}")
-        mart = run_incremental(spark, awkward, tmp_path / "loads", tmp_path / "target")
+        run_incremental(spark, awkward, tmp_path / "loads", tmp_path / "target")
+        mart = spark.read.parquet(str(tmp_path / "target" / "incremental_churn_mart" / "mart"))
         so_far = thirds(shop, received).save(tmp_path / f"so-far-{number}")
         assert_matches_sql(mart, CUSTOMER_CHURN_MART, so_far)
 
