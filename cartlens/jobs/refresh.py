@@ -78,7 +78,7 @@ def _progress_folder(spark: SparkSession, target: str, resume: bool) -> str:
 def _measure(spark: SparkSession, target: str, name: str) -> DataFrame:
     path = join_path(target, name)
     is_csv = name in (ORDER_EXPORT, CUSTOMER_EXPORT)
-    output = read_csv_table(spark, path) if is_csv else read_table(spark, path)
+    output = read_csv_table(spark, path, infer_types=False) if is_csv else read_table(spark, path)
     customers = F.count_distinct(PERSON) if PERSON in output.columns else F.lit(None)
     return output.agg(
         F.lit(name).alias("output_name"),

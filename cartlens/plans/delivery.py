@@ -72,6 +72,8 @@ def route_delivery_promises(items: DataFrame, service_level_pct: int = 95) -> Da
 
     `days_to_promise` is the fewest whole days within which the given percent of the route's
     shipments arrived. It is exact, and comes from counts per day rather than from sorted rows.
+    `is_supported` says that the route has enough shipments for one of them to miss the promise,
+    which is 20 at 95%. On a thinner route the figure is merely its slowest shipment.
     """
     shipments = require_values(items.select(*PROMISE_INPUTS), ROUTE).distinct()
     by_day = (
@@ -95,6 +97,7 @@ def route_delivery_promises(items: DataFrame, service_level_pct: int = 95) -> Da
             ratio(F.sum("promised"), F.sum("promises")).alias("avg_promised_days"),
             percent(F.sum("kept"), F.sum("promises")).alias("on_time_pct"),
             F.min("enough_days").alias("days_to_promise"),
+            (F.sum("shipments") * (100 - service_level_pct) >= 100).alias("is_supported"),
         )
     )
 

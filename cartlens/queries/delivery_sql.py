@@ -47,7 +47,8 @@ shipments AS (
 SELECT seller_state, customer_state, count(*) AS shipments,
        avg(delivery_time - delay) AS avg_promised_days, 100 * avg((delay <= 0)::INT) AS on_time_pct,
        ceil(list(delivery_time ORDER BY delivery_time)[(95 * count(*) + 99) // 100])::BIGINT
-           AS days_to_promise
+           AS days_to_promise,
+       count(*) >= 20 AS is_supported
 FROM shipments GROUP BY seller_state, customer_state
 """
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.plans import categories, measures, revenue
-from cartlens.queries.inputs import fact_of, items_of, orders_of
+from cartlens.plans.order_rows import counting_copies_once, fact_orders
+from cartlens.queries.inputs import fact_of, items_of
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.schemas import CATEGORY, INSTALLMENTS, PAYMENT, PAYMENT_TYPE, PURCHASED
 from cartlens.sources.scratch import stage
@@ -43,8 +44,9 @@ def payment_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 def installment_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Card orders by their number of installments, with their value and satisfaction."""
-    orders = orders_of(spark, source, PAYMENT_TYPE, PAYMENT, INSTALLMENTS, "avg_review_score")
-    return revenue.installment_profile(orders)
+    columns = [PAYMENT_TYPE, PAYMENT, INSTALLMENTS, "avg_review_score"]
+    really_paid = counting_copies_once(load_catalog(spark, source), columns)
+    return revenue.installment_profile(fact_orders(really_paid, columns))
 
 
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:

@@ -73,7 +73,8 @@ SELECT payment_installments_total AS installments, count(*) AS order_count,
        100 * count(*) / sum(count(*)) OVER () AS order_pct,
        sum(total_payment_value) AS revenue, avg(total_payment_value) AS avg_order_value,
        avg(avg_review_score) AS avg_review_score
-FROM fact_orders JOIN payment_totals USING (order_id, total_payment_value)
+FROM (SELECT order_id, avg_review_score FROM fact_orders)
+JOIN distinct_payment_totals USING (order_id)
 WHERE dominant_payment_type = 'credit_card' GROUP BY installments
 """
 

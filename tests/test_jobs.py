@@ -12,6 +12,7 @@ from cartlens.jobs.churn_mart import run_churn_mart
 from cartlens.jobs.exploration import run_exploration
 from cartlens.jobs.ingest import run_ingest
 from cartlens.jobs.statistics import run_statistics
+from cartlens.operators.frames import small_table
 from cartlens.plans.raw_tables import typed
 from cartlens.queries import jobs_sql, revenue, revenue_sql, statistics
 from cartlens.sources.catalog import Catalog
@@ -131,6 +132,20 @@ def test_the_run_after_a_complete_one_starts_afresh(spark, restarted):
         refresh.run_refresh(spark, restarted[0] / "no such source", restarted[0])
 
 
+def test_the_refresh_counts_ids_that_look_like_numbers_as_text(spark, tmp_path):
+    people = small_table(spark, [("007",), ("07",), ("7",)], "customer_unique_id string")
+    write_csv(people, tmp_path / exports.CUSTOMER_EXPORT)
+    assert refresh._measure(spark, tmp_path, exports.CUSTOMER_EXPORT).first().customers == 3
+
+
+def test_the_preview_shows_both_ends_of_every_table(spark, awkward, tmp_path):
+    assert cli.main(["preview", "--source", awkward, "--target", str(tmp_path), "--rows", "2"]) == 0
+    assert len(list(tmp_path.glob("*_preview"))) == 9
+    sellers = read_table(spark, tmp_path / "sellers_preview").select("side", "place", "seller_id")
+    expected = [("head", 1, "s0"), ("head", 2, "s1"), ("tail", 1, "s9"), ("tail", 2, "s8")]
+    assert_rows(sellers, expected)
+
+
 def test_the_command_line_runs_a_query_with_a_renamed_input(spark, awkward, tmp_path):
     renamed = ["--table", "order_payments", f"{awkward}/order_payments.parquet"]
     folders = ["--source", str(tmp_path / "nothing"), "--target", str(tmp_path)]
