@@ -6,7 +6,7 @@ from cartlens.jobs.outputs import log_report, write_reports
 from cartlens.operators.cleaning import COPIES
 from cartlens.operators.profiling import schema_report
 from cartlens.plans import quality
-from cartlens.plans.fact import analysis_fact, fact_from_rows, input_columns
+from cartlens.plans.fact import analysis_fact, cleaning_figures, fact_from_rows, input_columns
 from cartlens.plans.order_rows import joined_rows, usable
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.saved_fact import read_fact, write_fact
@@ -26,9 +26,10 @@ def run_cleaning(spark: SparkSession, source: Source, target: str) -> DataFrame:
     with scratch_scope(spark):
         joined = stage(joined_rows(tables, list(columns)))
         rows = usable(joined)
+        figures = cleaning_figures(rows, quality.OUTLIER_MEASURES)
 
         def save_and_validate() -> DataFrame:
-            fact = write_fact(fact_from_rows(rows), target)
+            fact = write_fact(fact_from_rows(rows, figures=figures), target)
             log_report("Columns of the fact", schema_report(fact))
             return quality.validate_fact(fact)
 
@@ -36,7 +37,7 @@ def run_cleaning(spark: SparkSession, source: Source, target: str) -> DataFrame:
             "fact_validation_report": save_and_validate,
             "joined_missing_report": lambda: quality.missing_report(joined),
             "joined_duplicates_report": lambda: quality.duplicates_report(rows),
-            "outlier_bounds_report": lambda: quality.outlier_report(rows),
+            "outlier_bounds_report": lambda: quality.outlier_report(rows, figures),
         }
         for name, report in write_reports(spark, target, reports).items():
             log_report(name, report)

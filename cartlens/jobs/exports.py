@@ -8,6 +8,7 @@ from cartlens.plans.marts import customer_export, order_export, order_kpi_mart
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.csv_files import write_csv
 from cartlens.sources.saved_fact import read_fact, read_fact_csv, write_fact_csv
+from cartlens.sources.scratch import stage
 from cartlens.sources.storage import join_path, write_table
 
 ORDER_EXPORT = "bi_order_export"
@@ -18,7 +19,7 @@ ORDER_KPI_MART = "order_kpi_mart"
 
 def run_order_export(spark: SparkSession, target: str) -> DataFrame:
     """Write and return the order-level dashboard file. Fails if the target has no saved fact."""
-    export = order_export(read_fact(spark, target))
+    export = stage(order_export(read_fact(spark, target)))
     write_csv(export, join_path(target, ORDER_EXPORT))
     return export
 

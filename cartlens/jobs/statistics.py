@@ -6,6 +6,7 @@ from cartlens.jobs.outputs import log_report, write_reports
 from cartlens.plans import categories, churn, revenue, reviews, segmentation
 from cartlens.sources.saved_fact import read_fact
 from cartlens.sources.scratch import scratch_scope
+from cartlens.sources.storage import join_path, write_table
 
 STATISTICS_REPORT = "statistics_report"
 
@@ -13,38 +14,25 @@ STATISTICS_REPORT = "statistics_report"
 def run_statistics(spark: SparkSession, target: str) -> DataFrame:
     """Write the statistics tables from the target's saved fact, and return both tests' results."""
     fact = read_fact(spark, target)
+    from_fact = {
+        # The longest chain goes first, so that the other reports fill its gaps.
+        "rfm_segment_names": lambda: segmentation.named_segments(_write_segments(fact, target)),
+        "late_delivery_welch_test": lambda: reviews.late_delivery_welch_test(fact),
+        "delivery_review_pearson_test": lambda: reviews.delivery_review_pearson_test(fact),
+        "delivery_review_linear_fit": lambda: reviews.delivery_review_linear_fit(fact),
+        "delivery_review_sample": lambda: reviews.delivery_review_sample(fact),
+        "score_histogram_by_timeliness": lambda: reviews.score_histogram_by_timeliness(fact),
+        "churn_profile": lambda: churn.churn_profile(fact),
+        "category_impact": lambda: categories.category_impact(fact),
+        "payment_impact": lambda: revenue.payment_impact(fact),
+    }
     with scratch_scope(spark):
-        from_fact = {
-            "rfm_features": lambda: segmentation.rfm_features(fact),
-            "late_delivery_welch_test": lambda: reviews.late_delivery_welch_test(fact),
-            "delivery_review_pearson_test": lambda: reviews.delivery_review_pearson_test(fact),
-            "delivery_review_linear_fit": lambda: reviews.delivery_review_linear_fit(fact),
-            "delivery_review_sample": lambda: reviews.delivery_review_sample(fact),
-            "score_histogram_by_timeliness": lambda: reviews.score_histogram_by_timeliness(fact),
-            "churn_profile": lambda: churn.churn_profile(fact),
-            "category_impact": lambda: categories.category_impact(fact),
-            "payment_impact": lambda: revenue.payment_impact(fact),
-        }
         tables = write_reports(spark, target, from_fact)
 
-        features = tables["rfm_features"]
-        from_tables = {
-            "rfm_kmeans_segments": lambda: segmentation.kmeans_segments(features),
-            "rfm_summary": lambda: segmentation.rfm_summary(features),
-            STATISTICS_REPORT: lambda: significance_summary(
-                tables["late_delivery_welch_test"], tables["delivery_review_pearson_test"]
-            ),
-        }
-        tables |= write_reports(spark, target, from_tables)
-
-    segments = tables["rfm_kmeans_segments"]
-    from_segments = {
-        "rfm_cluster_profile": lambda: segmentation.cluster_profile(segments),
-        "rfm_segment_names": lambda: segmentation.named_segments(segments),
-    }
-    write_reports(spark, target, from_segments)
-    log_report("Significance tests", tables[STATISTICS_REPORT])
-    return tables[STATISTICS_REPORT]
+    tests = tables["late_delivery_welch_test"], tables["delivery_review_pearson_test"]
+    report = write_table(significance_summary(*tests), join_path(target, STATISTICS_REPORT))
+    log_report("Significance tests", report)
+    return report
 
 
 def significance_summary(welch: DataFrame, pearson: DataFrame) -> DataFrame:
@@ -58,3 +46,15 @@ def significance_summary(welch: DataFrame, pearson: DataFrame) -> DataFrame:
     ).union(
         pearson.selectExpr("'pearson_delivery_review'", "pair_count", "r", "p_value", "significant")
     )
+
+
+def _write_segments(fact: DataFrame, target: str) -> DataFrame:
+    """Write the RFM features and the segments with their summaries, and return the segments."""
+    features = write_table(segmentation.rfm_features(fact), join_path(target, "rfm_features"))
+    from_features = {
+        "rfm_kmeans_segments": lambda: segmentation.kmeans_segments(features),
+        "rfm_summary": lambda: segmentation.rfm_summary(features),
+    }
+    segments = write_reports(fact.sparkSession, target, from_features)["rfm_kmeans_segments"]
+    write_table(segmentation.cluster_profile(segments), join_path(target, "rfm_cluster_profile"))
+    return segments

@@ -88,16 +88,25 @@ def fill_constants(df: DataFrame, values: Mapping[str, str | float]) -> DataFram
 def impute_median(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Fill the gaps in each column of a stored table with its exact median, as doubles."""
     medians = exact_quantiles(df, columns, [0.5], weight)
+    return fill_numbers(df, {name: median for name, (median,) in medians.items()})
+
+
+def fill_numbers(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
+    """Turn each named column into doubles, with its value in place of null and NaN."""
 
     def filled(name: str) -> Column:
-        return F.coalesce(nan_to_null(F.col(name).cast("double")), double(*medians[name]))
+        return F.coalesce(nan_to_null(F.col(name).cast("double")), double(values[name]))
 
-    return convert_columns(df, columns, filled)
+    return convert_columns(df, values, filled)
 
 
 def winsorize(
     df: DataFrame, columns: Sequence[str], quantiles: tuple[float, float] = CLIP_QUANTILES
 ) -> DataFrame:
     """Clip each column of a stored table to its own lower and upper exact quantile."""
-    bounds = exact_quantiles(df, columns, quantiles)
-    return convert_columns(df, columns, lambda name: clip(nan_to_null(name), *bounds[name]))
+    return clip_columns(df, exact_quantiles(df, columns, quantiles))
+
+
+def clip_columns(df: DataFrame, bounds: Mapping[str, Sequence[float | None]]) -> DataFrame:
+    """Clip each named column to its lower and upper bound."""
+    return convert_columns(df, bounds, lambda name: clip(nan_to_null(name), *bounds[name]))

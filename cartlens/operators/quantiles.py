@@ -21,6 +21,9 @@ from cartlens.functions.numbers import double_sql
 _FIRST_BUCKET = "floor(signum(value) * log1p(abs(value)) * 1024)"
 _BUCKETS_PER_SPAN = 16_384
 
+# A column of positive integers that says how often each row counts; or one per value column.
+Weight = str | Mapping[str, str] | None
+
 
 class OrderStatistics(NamedTuple):
     """A column's number of values, and the values at some zero-based ascending ranks."""
@@ -39,12 +42,11 @@ class _Span(NamedTuple):
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], weight: str | None = None
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], weight: Weight = None
 ) -> dict[str, list[float | None]]:
     """The quantiles of each column, skipping null and NaN; None if it has no values.
 
     Quantile q of n sorted values is interpolated linearly at zero-based position q(n - 1).
-    `weight` names a column of positive integers that says how often each row counts.
     """
     if not all(0 <= q <= 1 for q in probabilities):
         raise ValueError(f"Probabilities must lie between 0 and 1, got {probabilities}")
@@ -56,16 +58,21 @@ def exact_quantiles(
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], weight: str | None = None
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], weight: Weight = None
 ) -> dict[str, OrderStatistics]:
     """Each column's values at some ranks, given as SQL over its number of values `n`."""
     if not columns:
         return {}
-    numbers = F.array(*(F.col(name).cast("double") for name in columns))
-    values = df.select(
-        F.posexplode(numbers).alias("column", "value"),
-        (F.lit(1) if weight is None else F.col(weight)).alias("weight"),
-    ).where("value IS NOT NULL AND NOT isnan(value)")
+    weights = weight if isinstance(weight, Mapping) else dict.fromkeys(columns, weight)
+    cells = [
+        F.struct(
+            F.lit(number).alias("column"),
+            F.col(name).cast("double").alias("value"),
+            (F.col(weights[name]) if weights.get(name) else F.lit(1)).cast("long").alias("weight"),
+        )
+        for number, name in enumerate(columns)
+    ]
+    values = df.select(F.inline(F.array(*cells))).where("value IS NOT NULL AND NOT isnan(value)")
 
     spans = [_Span(column, -math.inf, math.inf, 0) for column in range(len(columns))]
     hits = _locate(values, "column", _FIRST_BUCKET, _array(ranks))

@@ -11,7 +11,7 @@ from cartlens.functions.columns import ColumnOrName, as_column
 from cartlens.functions.numbers import ratio
 from cartlens.functions.probability import student_t_p_value
 from cartlens.operators.cleaning import require_values
-from cartlens.operators.frames import attach_scalars, rows_from, small_table
+from cartlens.operators.frames import Record, attach_scalars, small_table, summarize
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -82,23 +82,13 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's `r` and `pair_count` for each two columns, over the rows that have both."""
-    pairs = list(combinations(columns, 2))
-    numbers = {name: F.col(name).cast("double") for name in columns}
-    cells = df.select(
-        rows_from({"pair": i, "x": numbers[x], "y": numbers[y]} for i, (x, y) in enumerate(pairs))
-    )
-    measured = (
-        require_values(cells, ["x", "y"])
-        .groupBy("pair")
-        .agg(F.count("*").alias("pair_count"), _correlation("x", "y").alias("r"))
-    )
-    every_pair = small_table(
-        df.sparkSession,
-        [(i, x, y) for i, (x, y) in enumerate(pairs)],
-        "pair int, measure_x string, measure_y string",
-    )
-    matrix = every_pair.join(F.broadcast(measured), "pair", "left")
-    return matrix.drop("pair").fillna({"pair_count": 0})
+
+    def measured(x: str, y: str) -> Record:
+        complete = F.isnotnull(x) & F.isnotnull(y)
+        r = _correlation(*(F.when(complete, F.col(name).cast("double")) for name in (x, y)))
+        return {"measure_x": x, "measure_y": y, "pair_count": F.count_if(complete), "r": r}
+
+    return summarize(df, (measured(x, y) for x, y in combinations(columns, 2)))
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -168,7 +158,7 @@ def _squared_error(value: Column) -> Column:
     return F.when(_varies(value), ratio(F.var_samp(value), rows)).when(rows > 1, 0.0)
 
 
-def _correlation(x: str, y: str) -> Column:
+def _correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Aggregate over complete pairs: Pearson's r, and null where `corr` would divide by zero."""
     r = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     snapped = F.when(F.abs(r) > 1 - _ROUNDING_NOISE, F.signum(r)).otherwise(r)

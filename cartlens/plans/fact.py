@@ -5,7 +5,8 @@ three items three times. Reports do that by default and take `grain="order"` to
 """
 
 from collections.abc import Sequence
-from typing import Literal
+from functools import partial
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from pyspark.sql import functions as F
 from cartlens.functions.numbers import line_value, ratio, sum_or_zero
 from cartlens.functions.times import days_between
 from cartlens.operators.cleaning import (
+    CLIP_QUANTILES,
     COPIES,
+    clip_columns,
     fill_constants,
-    impute_median,
+    fill_numbers,
     require_values,
-    winsorize,
 )
+from cartlens.operators.frames import run_together
+from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.skew import find_hot_keys, salted_join
 from cartlens.plans.order_rows import usable_rows
 from cartlens.sources.catalog import Tables
@@ -51,6 +55,13 @@ _TOTALS = (
 _TOTALS_INPUTS = (*FACT_KEY, PERSON, PURCHASED, *CLIPPED)
 
 
+class CleaningFigures(NamedTuple):
+    """By column: the median that fills its gaps, or its lower and upper outlier bound."""
+
+    medians: dict[str, float | None]
+    bounds: dict[str, list[float | None]]
+
+
 def analysis_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
     """The fact, or just some of its columns, straight from the raw tables.
 
@@ -75,14 +86,25 @@ def input_columns(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys(needed))
 
 
-def fact_from_rows(rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
-    """Fill, clip and extend stored usable rows that have the `input_columns`.
+def cleaning_figures(rows: DataFrame, bounded: Sequence[str] = CLIPPED) -> CleaningFigures:
+    """The medians and bounds of those columns that stored usable rows have, from one search.
 
-    Medians count repeated raw rows every time; the clipping bounds count them once.
+    Medians count repeated raw rows every time; the bounds count them once.
     """
-    cleaned = impute_median(rows, [c for c in MEDIAN_FILLED if c in rows.columns], weight=COPIES)
-    cleaned = fill_constants(cleaned, PLACEHOLDERS)
-    cleaned = winsorize(cleaned, [c for c in CLIPPED if c in rows.columns])
+    filled = [name for name in MEDIAN_FILLED if name in rows.columns]
+    bounded = [name for name in bounded if name in rows.columns]
+    weights = dict.fromkeys(filled, COPIES)
+    found = exact_quantiles(rows, [*filled, *bounded], [0.5, *CLIP_QUANTILES], weights)
+    return CleaningFigures({c: found[c][0] for c in filled}, {c: found[c][1:] for c in bounded})
+
+
+def fact_from_rows(
+    rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS, figures: CleaningFigures | None = None
+) -> DataFrame:
+    """Fill, clip and extend stored usable rows that have the `input_columns`."""
+    medians, bounds = figures or cleaning_figures(rows)
+    cleaned = fill_constants(fill_numbers(rows, medians), PLACEHOLDERS)
+    cleaned = clip_columns(cleaned, {name: bounds[name] for name in CLIPPED if name in bounds})
     if set(columns).intersection(["order_value", *_TOTALS]):
         cleaned = cleaned.withColumn("order_value", line_value("price", "freight_value"))
     if set(columns).intersection(_TOTALS):
@@ -135,7 +157,8 @@ def _with_totals(rows: DataFrame) -> DataFrame:
         )
         .withColumn("recency", days_between("last_purchase_date", latest_purchase))
     )
-    hot_people = find_hot_keys(rows.select(PERSON), PERSON, spread_by=["order_id"])
-    hot_orders = find_hot_keys(rows.select("order_id"), "order_id", spread_by=FACT_KEY)
+    spreads = {PERSON: ["order_id"], "order_id": FACT_KEY}
+    searches = {key: partial(find_hot_keys, rows, key, spread) for key, spread in spreads.items()}
+    hot_people, hot_orders = run_together(rows.sparkSession, searches).values()
     totals = salted_join(orders, people, PERSON, "left", left_hot=hot_people)
     return salted_join(rows, totals.select("order_id", *_TOTALS), "order_id", "left", hot_orders)

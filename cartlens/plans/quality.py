@@ -18,7 +18,7 @@ from cartlens.operators.profiling import Link, link_report
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import preview
 from cartlens.operators.skew import find_hot_keys
-from cartlens.plans.fact import CLIPPED, PLACEHOLDERS
+from cartlens.plans.fact import CLIPPED, PLACEHOLDERS, CleaningFigures
 from cartlens.plans.raw_tables import collapse_by_order, typed, with_padded_zips
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import (
@@ -33,6 +33,7 @@ from cartlens.sources.schemas import (
     PURCHASED,
     ROW_KEYS,
 )
+from cartlens.sources.scratch import stage
 
 # The foreign keys between the raw tables.
 LINKS = (
@@ -106,10 +107,10 @@ def order_preview(orders: DataFrame, count: int = 5) -> DataFrame:
     columns = ["order_id", "customer_id", "order_status", PURCHASED]
     dated = require_values(typed(orders.select(*columns)), [PURCHASED])
     day = F.col(PURCHASED).cast("date")
-    days = dated.select(day.alias("day")).distinct()
+    days = stage(dated.select(day.alias("day")).distinct())
     head_ends = days.orderBy("day").limit(count).agg(F.max("day")).scalar()
     tail_starts = days.orderBy(F.desc("day")).limit(count).agg(F.min("day")).scalar()
-    outer = dedup_rows(dated.where((day <= head_ends) | (day >= tail_starts)))
+    outer = stage(dedup_rows(dated.where((day <= head_ends) | (day >= tail_starts))))
     return union_all(
         preview(outer, [PURCHASED, "order_id"], count, last=side == "tail").select(
             F.lit(side).alias("side"), "place", *columns
@@ -162,13 +163,13 @@ def duplicates_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def outlier_report(rows: DataFrame) -> DataFrame:
+def outlier_report(rows: DataFrame, figures: CleaningFigures | None = None) -> DataFrame:
     """The percentile bounds of stored usable rows before clipping, and the rows beyond them.
 
     Delivery time is only reported, never clipped; its lower bound is 0.
     """
-    bounds = exact_quantiles(rows, OUTLIER_MEASURES, CLIP_QUANTILES)
-    bounds["delivery_time"][0] = 0.0
+    bounds = figures.bounds if figures else exact_quantiles(rows, OUTLIER_MEASURES, CLIP_QUANTILES)
+    bounds = bounds | {"delivery_time": [0.0, bounds["delivery_time"][1]]}
 
     def summary(name: str) -> Record:
         low, high = map(double, bounds[name])
