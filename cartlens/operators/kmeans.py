@@ -6,7 +6,7 @@ and Lloyd's iterations run on Spark over all points, with every start sharing ea
 """
 
 import json
-from collections import defaultdict
+import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from cartlens.sources.scratch import stage
 
 # Each further centre of a start is the best of this many draws.
 _DRAWS_PER_CENTRE = 3
+# A start is given up if this many more rounds at its present pace would not make it the cheapest.
+_PATIENCE = 10
 # Draws follow from coordinates with this many decimals, so rounding noise cannot change them.
 _DRAWN_DECIMALS = 7
 
@@ -58,20 +60,26 @@ def fit_kmeans(
     """The cheapest of `starts` clusterings of a stored table's standardized columns, for each k.
 
     A k above the number of different points is lowered to that number. A start has converged
-    once each centre lies within `tolerance` of its cluster's mean.
+    once each centre lies within `tolerance` of its cluster's mean. Every pass scans the table, so
+    starts that have fallen hopelessly behind a converged one are not run to their end.
     """
     running = _starts(df, columns, set(cluster_counts), starts, seed)
-    finished = defaultdict(list)
+    best, costs_before = {}, [math.inf] * len(running)
     for iteration in range(1, max_iterations + 1):
         if not running:
             break
-        measured, running = _measure_clusters(df, columns, running), []
-        for clustering in measured:
+        unfinished = []
+        for clustering, before in zip(_measure_clusters(df, columns, running), costs_before):
+            k, cost = len(clustering.centres), _coarse_cost(clustering)
+            to_beat = _coarse_cost(best[k]) if k in best else math.inf
             if clustering.has_converged(tolerance) or iteration == max_iterations:
-                finished[len(clustering.centres)].append(clustering)
-            else:
-                running.append(_next_centres(df, columns, clustering))
-    return {k: min(finished[k], key=_coarse_cost) for k in sorted(finished)}
+                if cost < to_beat:
+                    best[k] = clustering
+            elif cost - _PATIENCE * (before - cost) < to_beat:
+                unfinished.append(clustering)
+        running = [_next_centres(df, columns, clustering) for clustering in unfinished]
+        costs_before = list(map(_coarse_cost, unfinished))
+    return dict(sorted(best.items()))
 
 
 def _measure_clusters(
@@ -112,12 +120,12 @@ def _with_nearest(df: DataFrame, columns: Sequence[str], models: list[np.ndarray
         )
         for i in range(most)
     }
-    cost = f"least({', '.join(distances)}, NULL)"
     cluster = " ".join(f"WHEN {name} THEN {i}" for i, name in enumerate(distances))
     return (
         df.selectExpr("*", listed)
         .selectExpr("*", *(f"{sql} AS {name}" for name, sql in distances.items()))
-        .selectExpr(*df.columns, "model", f"{cost} AS cost", f"CASE {cost} {cluster} END cluster")
+        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS cost")
+        .selectExpr(*df.columns, "model", "cost", f"CASE cost {cluster} END AS cluster")
     )
 
 
