@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from cartlens.functions.columns import ColumnOrName, as_column
 from cartlens.functions.numbers import ratio
 from cartlens.functions.probability import student_t_p_value
 from cartlens.operators.cleaning import require_values
-from cartlens.operators.frames import Record, attach_scalars, small_table, summarize
+from cartlens.operators.frames import attach_scalars, small_table
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -19,6 +20,8 @@ SIGNIFICANCE_LEVEL = 0.05
 _ROUNDING_NOISE = 1e-13
 # Predictors count as dependent if their correlation matrix has an eigenvalue below this.
 _SMALLEST_EIGENVALUE = 1e-11
+# What is kept of a batch for one pair: count, means, centred sums of products, and extremes.
+_MOMENTS = ["pair", "n", "x", "y", "xx", "yy", "xy", "min_x", "max_x", "min_y", "max_y"]
 
 
 def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -81,14 +84,45 @@ def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's `r` and `pair_count` for each two columns, over the rows that have both."""
+    """Pearson's `r` and `pair_count` for each two columns, over the rows that have both.
 
-    def measured(x: str, y: str) -> Record:
-        complete = F.isnotnull(x) & F.isnotnull(y)
-        r = _correlation(*(F.when(complete, F.col(name).cast("double")) for name in (x, y)))
-        return {"measure_x": x, "measure_y": y, "pair_count": F.count_if(complete), "r": r}
-
-    return summarize(df, (measured(x, y) for x, y in combinations(columns, 2)))
+    Each pair has its own complete rows and so its own moments. As Spark aggregates, these would be
+    too many for generated code; NumPy takes them per batch, and Spark merges the batches.
+    """
+    pairs = list(combinations(columns, 2))
+
+    def batch_moments(batches):
+        for batch in batches:
+            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in columns}
+            rows = []
+            for pair, names in enumerate(pairs):
+                complete = ~np.isnan(values[names[0]]) & ~np.isnan(values[names[1]])
+                if complete.any():
+                    x, y = (values[name][complete] for name in names)
+                    dx, dy = x - x.mean(), y - y.mean()
+                    moments = [len(x), x.mean(), y.mean(), dx @ dx, dy @ dy, dx @ dy]
+                    rows.append([pair, *moments, x.min(), x.max(), y.min(), y.max()])
+            yield pa.record_batch(list(np.reshape(rows, (-1, len(_MOMENTS))).T), _MOMENTS)
+
+    numbers = df.select(*(F.col(name).cast("double") for name in columns))
+    parts = numbers.mapInArrow(batch_moments, ", ".join(f"{name} double" for name in _MOMENTS))
+    whole = "OVER (PARTITION BY pair)"
+    offsets = [f"{v} - sum(n * {v}) {whole} / sum(n) {whole} AS d{v}" for v in "xy"]
+    xx, yy, xy = (F.expr(f"sum({a}{b} + n * d{a} * d{b})") for a, b in ("xx", "yy", "xy"))
+    both_vary = F.expr("min(min_x) < max(max_x) AND min(min_y) < max(max_y)")
+    r = _checked_correlation(ratio(xy, F.sqrt(xx) * F.sqrt(yy)), both_vary)
+    measured = (
+        parts.selectExpr("*", *offsets)
+        .groupBy("pair")
+        .agg(F.sum("n").cast("bigint").alias("pair_count"), r.alias("r"))
+    )
+    every_pair = small_table(
+        df.sparkSession,
+        [(i, x, y) for i, (x, y) in enumerate(pairs)],
+        "pair double, measure_x string, measure_y string",
+    )
+    matrix = every_pair.join(F.broadcast(measured), "pair", "left")
+    return matrix.drop("pair").fillna({"pair_count": 0})
 
 
 def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
@@ -158,11 +192,16 @@ def _squared_error(value: Column) -> Column:
     return F.when(_varies(value), ratio(F.var_samp(value), rows)).when(rows > 1, 0.0)
 
 
-def _correlation(x: ColumnOrName, y: ColumnOrName) -> Column:
+def _correlation(x: str, y: str) -> Column:
     """Aggregate over complete pairs: Pearson's r, and null where `corr` would divide by zero."""
     r = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return _checked_correlation(r, _varies(x) & _varies(y))
+
+
+def _checked_correlation(r: Column, both_vary: Column) -> Column:
+    """Null for a constant column, and exactly 1 or -1 if only rounding keeps r from it."""
     snapped = F.when(F.abs(r) > 1 - _ROUNDING_NOISE, F.signum(r)).otherwise(r)
-    return F.when(_varies(x) & _varies(y) & ~F.isnan(r), snapped)
+    return F.when(both_vary & ~F.isnan(r), snapped)
 
 
 def _with_verdict(result: DataFrame, p_value: Column) -> DataFrame:
