@@ -6,6 +6,7 @@ judged by its posterior probability of being good, so one odd measurement does n
 """
 
 import math
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -169,33 +170,40 @@ def text_signals(text: ColumnOrName) -> Column:
     """
 
     def signals(parts: Column) -> Column:
-        whole, words, lines = parts["text"], parts["words"], parts["lines"]
+        rare, words, lines = parts["rare"], parts["words"], parts["lines"]
 
         def characters(kind: str) -> Column:
-            return F.length(whole) - F.length(F.regexp_replace(whole, f"{kind}+", ""))
+            return F.length(rare) - F.length(F.regexp_replace(rare, f"{kind}+", ""))
 
         def matching(items: Column, pattern: str) -> Column:
             return F.size(F.filter(items, lambda item: item.rlike(pattern)))
 
+        word_chars = parts["unspaced"] - characters(r"\s")
+        line_ends = F.transform(lines, lambda line: F.right(F.rtrim(line, spaces), F.lit(2)))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": word_chars,
             "n_symbols": characters("[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
-            "n_letters": characters(r"[\p{L}\p{M}]"),
+            "n_letters": word_chars - characters(r"[^\s\p{L}\p{M}]"),
             "n_capitals": characters(r"\p{Lu}"),
             "n_letterless_words": F.size(words) - matching(words, r"\p{L}"),
             "n_short_words": matching(words, r"\A\p{L}{1,3}\z"),
             "n_echoed_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_lines": F.size(lines),
-            "n_ended_lines": matching(lines, r"""[.!?…。！？؟।]["'”’»)]?\s*+\z"""),
+            "n_ended_lines": matching(line_ends, r"""[.!?…。！？؟।]["'”’»)]?\z"""),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
-    whole = or_empty(text)
-    lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(whole.alias("text"), words_of(text).alias("words"), lines.alias("lines"))
+    whole, spaces = or_empty(text), F.lit(string.whitespace)
+    parts = F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(whole, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.length(F.replace(whole, F.lit(" "))).alias("unspaced"),
+        # The commonest characters belong to no counted kind, so they are passed over only once.
+        F.regexp_replace(whole, "[a-z ]+", "").alias("rare"),
+    )
     return bind(parts, signals)
 
 

@@ -7,7 +7,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from cartlens.llm.quality import RULES, assess_quality, drop_low_quality, estimate_accuracies
+from cartlens.llm.quality import (
+    RULES,
+    assess_quality,
+    drop_low_quality,
+    estimate_accuracies,
+    text_signals,
+)
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, plain_words, prose, python_steps, with_clashes
 
@@ -38,6 +44,14 @@ def test_signals_equal_brute_force_on_odd_and_long_texts(spark):
     assert found.where("kept AND base_failed").isEmpty()
 
 
+def test_the_further_signals_of_one_text(spark):
+    text = 'ÉTÉ is is "so 2024." \r\n\t\nNo  end | жи'
+    signals = documents(spark, [(1, text)]).select(text_signals("text")).first()[0].asDict()
+    expected = {"n_letters": 16, "n_capitals": 4, "n_letterless_words": 2, "n_short_words": 6}
+    expected |= {"n_echoed_words": 1, "n_lines": 2, "n_ended_lines": 1}
+    assert expected.items() <= signals.items()
+
+
 def test_accuracies_are_recovered_without_labels():
     random = np.random.default_rng(0)
     accuracies, truth = np.array([0.95, 0.9, 0.8, 0.7, 0.55]), random.random(50_000) < 0.7
