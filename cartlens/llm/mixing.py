@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.rows import packed, row_key, with_rank
+from cartlens.llm.rows import one_row_each, packed, row_key, with_rank
 from cartlens.llm.text import word_count
 from cartlens.sources.scratch import stage
 
@@ -62,9 +62,12 @@ def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
 
     A column of that name is replaced. Of rows equal in id, source and text, one stands for all.
     """
-    taken = _with_copies(docs, mix).where(F.col("copies") > 0)
-    copies = taken.groupBy("key").agg(F.sum("copies").alias("copies"))
-    rows = packed(docs.drop("epoch"), "source").dropDuplicates(["key"]).join(copies, "key")
+    totals = F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated")
+    taken = stage(_with_copies(docs, mix).groupBy("key").agg(*totals).where("copies > 0"))
+    docs, repeated = docs.drop("epoch"), taken.where("repeated")
+    rows = packed(docs, "source").join(taken.where("NOT repeated"), "key")
+    if not repeated.isEmpty():
+        rows = rows.union(one_row_each(docs, repeated, "source"))
     epoch = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")
     return rows.select("row", epoch).select("row.*", "epoch")
 

@@ -39,6 +39,11 @@ def without_rows(docs: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return packed(docs).join(unwanted, "key", "left_anti").select("row.*")
 
 
+def one_row_each(docs: DataFrame, stored_keys: DataFrame, *content: str) -> DataFrame:
+    """Each row of a stored table of keys, with any one of the documents that have it as `row`."""
+    return packed(docs, *content).join(broadcast_if_few(stored_keys), "key").dropDuplicates(["key"])
+
+
 def with_rank(stored: DataFrame, group: Column, order: Sequence[Column | str]) -> DataFrame:
     """Add `rank`: how many rows of the same group come earlier in the order.
 
