@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.components import connected_components
 from cartlens.llm.minhash import MinHash
-from cartlens.llm.rows import broadcast_if_few, packed, row_key, without_rows
+from cartlens.llm.rows import broadcast_if_few, one_row_each, row_key, without_rows
 from cartlens.llm.text import or_empty
 from cartlens.llm.tokens import text_groups
 from cartlens.llm.workers import ship_package
@@ -67,8 +67,7 @@ def drop_near_duplicates(
     kept, repeated = without_rows(docs, surplus), surplus.where(is_keeper).select("key")
     if repeated.isEmpty():
         return kept
-    rows = packed(docs).join(broadcast_if_few(repeated), "key", "left_semi")
-    return kept.union(rows.dropDuplicates(["key"]).select("row.*"))
+    return kept.union(one_row_each(docs, repeated).select("row.*"))
 
 
 def _with_keepers(docs: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
@@ -98,7 +97,7 @@ def _links(texts: DataFrame, nodes: DataFrame, minhash: MinHash, block_size: int
     """Enough confirmed links between nodes to connect what all links in buckets would connect."""
     candidates = stage(_candidates(nodes))
     pairs = stage(_pivot_pairs(candidates, minhash))
-    sets = stage(_shingle_sets(texts, candidates, minhash))
+    sets = _shingle_sets(texts, candidates, minhash)
     pivot_links = stage(_confirmed(pairs.where("plausible"), sets, minhash))
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -145,7 +144,7 @@ def _pivot_pairs(candidates: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _shingle_sets(texts: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The whole set of each candidate. Sets outweigh their texts, so no others are stored."""
+    """Each candidate's whole set, stored. Sets outweigh their texts, so no others are kept."""
 
     @F.arrow_udf("fingerprint binary, shingles array<long>")
     def whole_set(values: pa.Array) -> pa.Array:
@@ -154,8 +153,11 @@ def _shingle_sets(texts: DataFrame, candidates: DataFrame, minhash: MinHash) ->
         return pa.StructArray.from_arrays(columns, ["fingerprint", "shingles"])
 
     wanted = texts.join(broadcast_if_few(candidates.select("key")), "key", "left_semi").distinct()
-    sets = wanted.select("key", whole_set("text").alias("set")).select("key", "set.*")
-    return sets.join(candidates, ["key", "fingerprint"]).select("node", "signature", "shingles")
+    found = wanted.join(candidates, "key").withColumn("set", whole_set("text"))
+    # Tested only once stored: as a filter, it would be pushed down and shingle every text again.
+    is_own = (F.col("set.fingerprint") == F.col("fingerprint")).alias("is_own")
+    sets = stage(found.select("node", "signature", "set.shingles", is_own))
+    return sets.where("is_own").drop("is_own")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
