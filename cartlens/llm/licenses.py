@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import Match, SequenceMatcher
+from functools import lru_cache
 from itertools import pairwise
 
 import pyarrow as pa
@@ -96,6 +97,8 @@ class Scanner:
         self._wordings = [_Wording(template) for template in scan.templates]
         longest = max((len(template.wording) for template in scan.templates), default=0)
         self._reaches = (_LINE_CHARS, 2 * longest)
+        # A text that repeats one notice thousands of times has only a few different blocks.
+        self._statements = lru_cache(256)(lambda block: list(self._confirm(block)))
 
     def find(self, text: str) -> list[dict]:
         """The findings of one text, in order and without overlaps."""
@@ -104,10 +107,10 @@ class Scanner:
             searched = cue.end()
             blocks = [(max(cue.start() - n, settled), cue.end() + n) for n in self._reaches]
             confirmed = [
-                (evidence, finding)
-                for block in blocks
-                for evidence, finding in self._confirm(text, *block)
-                if finding["start"] < cue.end() and cue.start() < finding["end"]
+                (evidence, found | {"start": start + found["start"], "end": start + found["end"]})
+                for start, end in blocks
+                for evidence, found in self._statements(text[start:end])
+                if start + found["start"] < cue.end() and cue.start() < start + found["end"]
             ]
             if confirmed:
                 findings.append(max(confirmed, key=lambda candidate: candidate[0])[1])
@@ -115,9 +118,9 @@ class Scanner:
                 searched = max(searched, settled)
         return findings
 
-    def _confirm(self, text: str, start: int, end: int) -> Iterator[tuple[float, dict]]:
+    def _confirm(self, block: str) -> Iterator[tuple[float, dict]]:
         """The statements of the block's finalists, each with the weight of its evidence."""
-        tokens = list(_WORD.finditer(text, start, end))
+        tokens = list(_WORD.finditer(block))
         words = [_normal(token[0]) for token in tokens]
         for saved, wording in self._finalists(" ".join(words).encode()):
             for found in wording.align(words):

@@ -61,6 +61,10 @@ def test_a_long_run_of_statements_loses_and_doubles_none():
     assert licenses(text) == [template.license for template in stated]
 
 
+def test_a_text_of_nothing_but_one_notice():
+    assert licenses("Licensed under the MIT License.\n" * 50_000) == ["MIT"] * 50_000
+
+
 def test_own_templates_and_ties():
     twins = [Template(name, "shared on [friendly] terms only") for name in ("first", "second")]
     [finding] = Scanner(LicenseScan(twins, "friendly")).find("It is shared on friendly terms only.")
