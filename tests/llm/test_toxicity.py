@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from cartlens.llm.text_cnn import CnnSettings, TextCnn
-from cartlens.llm.toxicity import Toxicity, calibrate_thresholds, flag_toxic, training_sample
+from cartlens.llm.toxicity import (
+    Toxicity,
+    calibrate_thresholds,
+    flag_toxic,
+    score_toxicity,
+    training_sample,
+)
 from cartlens.operators.frames import small_table
 from tests.comparison import assert_rows
 from tests.llm.corpus import documents, prose, with_clashes
@@ -49,11 +55,12 @@ def test_gradients_equal_finite_differences():
         assert slopes[place] == pytest.approx(measured, rel=0.02)
 
 
-def test_wide_filters_learn_word_order():
+def test_wide_filters_learn_word_order(spark):
     settings, truth = CnnSettings(buckets=1 << 16, epochs=10), np.arange(2200) % 2
     texts = [with_phrases(n, ["go away" if rude else "away go"]) for n, rude in enumerate(truth)]
     model = TextCnn(settings).fit(settings.encode(texts[:2000]), truth[:2000])
-    assert np.mean((model.scores(texts[2000:]) >= 0.5) == truth[2000:]) > 0.95
+    unseen = score_toxicity(documents(spark, enumerate(texts[2000:], 2000)), model).collect()
+    assert np.mean([(row.score >= 0.5) == truth[row.doc_id] for row in unseen]) > 0.95
 
 
 def test_held_out_and_odd_documents(spark):
