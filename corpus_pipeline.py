@@ -59,15 +59,16 @@ STAGES = [
 ]
 
 
-def run(
-    spark: SparkSession, sf_dir: str, target: str | None = None, resume: bool = False
-) -> DataFrame:
-    """Apply the stages to the folder's documents and return the mix.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents, in a scratch folder, and return the mix."""
+    return run_into(spark, sf_dir, scratch_folder(spark))
 
-    Each stage's documents go to a subfolder of `target`, or else of a scratch folder. With
-    `resume`, the run continues after the stages that an earlier one finished there.
+
+def run_into(spark: SparkSession, sf_dir: str, target: str, resume: bool = False) -> DataFrame:
+    """Like `run`, with each stage's documents kept in a subfolder of `target`.
+
+    With `resume`, the run continues after the stages that an earlier one finished there.
     """
-    target = target or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         path = join_path(target, name)
@@ -88,7 +89,7 @@ def main() -> None:
     arguments = parser.parse_args()
     spark = session_builder("cartlens corpus pipeline").getOrCreate()
     size_shuffles(spark, arguments.source)
-    run(spark, arguments.source, arguments.target, arguments.resume)
+    run_into(spark, arguments.source, arguments.target, arguments.resume)
 
 
 if __name__ == "__main__":
