@@ -35,7 +35,7 @@ def source(spark, folder: Path, rows) -> str:
 def test_each_stage_removes_its_documents_and_a_stopped_run_resumes(spark, tmp_path, monkeypatch):
     left = CLEAN + sum(REMOVED.values(), [])
     folder, target = source(spark, tmp_path, left), tmp_path / "out"
-    mixed = rows_of(corpus_pipeline.run(spark, folder, str(target)))
+    mixed = rows_of(corpus_pipeline.run_into(spark, folder, str(target)))
     for name, removed in REMOVED.items():
         for row in removed:
             left.remove(row)
@@ -48,7 +48,7 @@ def test_each_stage_removes_its_documents_and_a_stopped_run_resumes(spark, tmp_p
     (target / "mixing" / "_SUCCESS").unlink()
     finished = [(name, None) for name in REMOVED]
     monkeypatch.setattr(corpus_pipeline, "STAGES", finished + corpus_pipeline.STAGES[-1:])
-    assert_rows(corpus_pipeline.run(spark, folder, str(target), resume=True), mixed)
+    assert_rows(corpus_pipeline.run_into(spark, folder, str(target), resume=True), mixed)
 
 
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
