@@ -13,9 +13,10 @@ from cartlens.jobs.churn_mart import run_churn_mart
 from cartlens.jobs.cleaning import run_cleaning
 from cartlens.jobs.exploration import run_exploration
 from cartlens.jobs.incremental import run_incremental
-from cartlens.jobs.ingest import run_ingest
+from cartlens.jobs.ingest import run_ingest, run_marker_ingest
 from cartlens.jobs.outputs import log
 from cartlens.jobs.profile import run_preview, run_profile
+from cartlens.jobs.quarantine import run_quarantine
 from cartlens.jobs.refresh import run_refresh
 from cartlens.jobs.statistics import run_statistics
 from cartlens.plans.fact import Grain
@@ -31,6 +32,7 @@ from cartlens.queries import (
 )
 from cartlens.session import session_builder, size_shuffles
 from cartlens.sources.catalog import Catalog, Source
+from cartlens.sources.csv_files import COMMON_NULL_TOKENS
 from cartlens.sources.storage import MissingInputError, join_path, write_table
 from cartlens.streaming.runner import STREAMS, run_stream
 from cartlens.streaming.runtime import CheckpointMismatchError
@@ -52,6 +54,8 @@ COMMANDS: dict[str, Callable] = {
     "churn-mart": run_churn_mart,
     "refresh": run_refresh,
     "ingest": run_ingest,
+    "ingest-markers": run_marker_ingest,
+    "quarantine": run_quarantine,
     "preview": run_preview,
     "profile": run_profile,
     "clean": run_cleaning,
@@ -104,7 +108,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command, paths = arguments.pop("command"), arguments.pop("table", None)
-    null_tokens = arguments.pop("null_token", None) or ()
+    null_tokens = arguments.pop("null_token", None) or []
+    if arguments.pop("common_null_tokens", False):
+        null_tokens += COMMON_NULL_TOKENS
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
 
@@ -141,3 +147,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(
             "--null-token", action="append", help="a word, such as NA, that means null in CSV input"
         )
+        command.add_argument(
+            "--common-null-tokens", action="store_true", help="also take NA, NULL, #N/A and the like"
+        )

@@ -1,14 +1,16 @@
-"""The ingest job: from raw CSV exports to typed Parquet tables."""
+"""The ingest jobs: from raw CSV exports to typed Parquet tables."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.jobs.outputs import write_reports
-from cartlens.operators.profiling import null_counts
+from cartlens.jobs.outputs import log_report, write_reports
+from cartlens.operators.profiling import marker_report, null_counts
 from cartlens.plans.raw_tables import typed
-from cartlens.sources.catalog import Source, load_catalog
-from cartlens.sources.storage import is_same_path, join_path
+from cartlens.sources.catalog import Catalog, Source, load_catalog
+from cartlens.sources.storage import join_path, write_table
+
+MARKER_REPORT = "missing_markers"
 
 
 def run_ingest(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -17,9 +19,26 @@ def run_ingest(spark: SparkSession, source: Source, target: str) -> DataFrame:
     Repeated rows stay and zips stay as written. The target can be the source of any other job,
     which then reads only the columns it needs and parses nothing.
     """
-    tables = load_catalog(spark, source).require_all()
-    for name in tables:
-        if is_same_path(spark, tables.path_of(name), join_path(target, name)):
-            raise ValueError(f"Ingest would overwrite its own input {tables.path_of(name)}")
-    stored = write_reports(spark, target, {name: partial(typed, tables[name]) for name in tables})
+    stored = _store_typed(spark, load_catalog(spark, source), target)
     return null_counts(stored).drop("table_null_count")
+
+
+def run_marker_ingest(spark: SparkSession, source: Source, target: str) -> DataFrame:
+    """Ingest CSV exports that spell out missing values, and report the markers of each column.
+
+    The markers are the catalog's null tokens. A field that equals one exactly, quoted or not,
+    becomes null in any column; without tokens, text such as NA stays text. The stored extremes of
+    numeric columns are reported too, as they show a marker such as -999 that the list has missed.
+    """
+    tables = load_catalog(spark, source)
+    written = {name: tables.csv_cells(name) for name in tables.require_all()}
+    report = marker_report(written, _store_typed(spark, tables, target), tables.null_tokens)
+    stored = write_table(report, join_path(target, MARKER_REPORT))
+    log_report("Missing-value markers", stored)
+    return stored
+
+
+def _store_typed(spark: SparkSession, tables: Catalog, target: str) -> dict[str, DataFrame]:
+    for name in tables.require_all():
+        tables.require_apart(name, join_path(target, name))
+    return write_reports(spark, target, {name: partial(typed, tables[name]) for name in tables})

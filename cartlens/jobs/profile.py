@@ -3,12 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartlens.jobs.outputs import log_report, write_reports
 from cartlens.operators import profiling
-from cartlens.operators.frames import union_all
-from cartlens.operators.ranking import preview
 from cartlens.sources.catalog import Source, load_catalog
 
 RAW_PROFILE = "raw_data_profile"
@@ -30,14 +27,7 @@ def run_profile(spark: SparkSession, source: Source, target: str) -> DataFrame:
 
 def run_preview(spark: SparkSession, source: Source, target: str, rows: int = 5) -> None:
     """Write and log the first and last rows of each raw table, ordered by its columns."""
-
-    def both_ends(table: DataFrame) -> DataFrame:
-        return union_all(
-            preview(table, table.columns, rows, last=side == "tail").withColumn("side", F.lit(side))
-            for side in ("head", "tail")
-        )
-
     tables = load_catalog(spark, source).require_all()
-    previews = {f"{name}_preview": partial(both_ends, table) for name, table in tables.items()}
+    previews = {f"{n}_preview": partial(profiling.both_ends, df, rows) for n, df in tables.items()}
     for name, report in write_reports(spark, target, previews).items():
         log_report(name, report)

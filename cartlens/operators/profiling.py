@@ -1,6 +1,6 @@
 """Profiles of flat tables, given by name. All columns of a table share each scan."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from cartlens.functions.numbers import double, sum_or_zero
 from cartlens.operators.cleaning import without_nan
 from cartlens.operators.frames import rows_from, run_together, small_table, summarize, union_all
 from cartlens.operators.quantiles import exact_quantiles
-from cartlens.operators.ranking import first_value, whole_report
+from cartlens.operators.ranking import first_value, preview, whole_report
 
 
 class Link(NamedTuple):
@@ -80,6 +80,66 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def marker_report(
+    written: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], markers: Collection[str]
+) -> DataFrame:
+    """Each column's markers among the `written` text cells, and its `stored` nulls and extremes."""
+
+    def found(name: str, cells: DataFrame) -> DataFrame:
+        counts = {column: F.count_if(F.col(column).isin(list(markers))) for column in cells.columns}
+        records = [{"column_name": column, "marker_count": n} for column, n in counts.items()]
+        return summarize(cells, records).withColumn("table_name", F.lit(name))
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        numbers = {c: F.col(c).cast("double") for c in columns_of_type(df, NumericType)}
+        records = [
+            {
+                "column_name": column,
+                "row_count": F.count("*"),
+                "null_count": F.count_if(F.isnull(column)),
+                "value_min": F.min(numbers.get(column, double(None))),
+                "value_max": F.max(numbers.get(column, double(None))),
+            }
+            for column in df.columns
+        ]
+        return summarize(df, records).withColumn("table_name", F.lit(name))
+
+    key = ["table_name", "column_name"]
+    before = union_all(found(name, cells) for name, cells in written.items())
+    after = union_all(kept(name, df) for name, df in stored.items())
+    return after.join(F.broadcast(before), key).select(
+        *key, "row_count", "marker_count", "null_count", "value_min", "value_max"
+    )
+
+
+def both_ends(df: DataFrame, count: int = 5) -> DataFrame:
+    """The first and last rows by all columns, nulls last, with their `side` and `place`."""
+    known = without_nan(df)
+    return union_all(
+        preview(known, df.columns, count, last=side == "tail").withColumn("side", F.lit(side))
+        for side in ("head", "tail")
+    )
+
+
+def preview_cells(tables: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
+    """The `both_ends` of tables with different columns in one report, with a row per cell."""
+
+    def of_table(name: str, df: DataFrame) -> DataFrame:
+        numeric = columns_of_type(df, NumericType)
+        cells = rows_from(
+            {
+                "column_name": column,
+                "column_position": position,
+                "text_value": (F.lit(None) if column in numeric else F.col(column)).cast("string"),
+                "number_value": F.col(column).cast("double") if column in numeric else double(None),
+            }
+            for position, column in enumerate(df.columns, 1)
+        )
+        return both_ends(df, count).select(F.lit(name).alias("table_name"), "side", "place", cells)
+
+    return union_all(of_table(name, df) for name, df in tables.items())
+
+
 def catalog_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's rows, columns, null or NaN cells, and rows that repeat an earlier row."""
 

@@ -7,6 +7,7 @@ from cartlens.jobs.churn_mart import run_churn_mart
 from cartlens.jobs.cleaning import run_cleaning, save_fact
 from cartlens.jobs.exploration import run_exploration
 from cartlens.jobs.profile import run_profile
+from cartlens.jobs.quarantine import run_quarantine
 from cartlens.jobs.refresh import run_refresh
 from cartlens.jobs.statistics import run_statistics
 from cartlens.sources.catalog import Source
@@ -23,6 +24,11 @@ def raw_data_profile(spark: SparkSession, source: Source) -> DataFrame:
     return run_profile(spark, source, scratch_folder(spark))
 
 
+def raw_data_quarantine(spark: SparkSession, source: Source) -> DataFrame:
+    """The raw rows that break a value rule, counted per column once they have been set apart."""
+    return run_quarantine(spark, source, scratch_folder(spark))
+
+
 def analysis_fact(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned, validated and saved 50-column fact that all analyses read."""
     return run_cleaning(spark, source, scratch_folder(spark))

@@ -5,6 +5,8 @@ from cartlens.queries.tables_sql import STEPS
 
 RAW_DATA_PROFILE = quality_sql.RAW_DATA_PROFILE
 
+RAW_DATA_QUARANTINE = quality_sql.RAW_DATA_QUARANTINE
+
 CUSTOMER_CHURN_MART = f"""{STEPS}
 SELECT customer_unique_id, total_orders, total_revenue,
        total_revenue / total_orders AS avg_order_value, avg_delivery_time, avg_review_score,

@@ -37,6 +37,11 @@ def order_preview(spark: SparkSession, source: Source) -> DataFrame:
     return quality.order_preview(load_catalog(spark, source)["shop_orders"])
 
 
+def raw_table_previews(spark: SparkSession, source: Source) -> DataFrame:
+    """Every cell of the first and the last five rows of each raw table."""
+    return profiling.preview_cells(load_catalog(spark, source))
+
+
 def foreign_key_report(spark: SparkSession, source: Source) -> DataFrame:
     """Null keys, orphans and unused parents for each link between the raw tables."""
     return quality.foreign_key_report(load_catalog(spark, source))

@@ -2,8 +2,8 @@
 
 from collections.abc import Iterable
 
-from cartlens.queries.tables_sql import STEPS, known_number
-from cartlens.sources.schemas import JOINED_COLUMNS, RAW_SCHEMAS
+from cartlens.queries.tables_sql import STEPS, known_number, parsed_time
+from cartlens.sources.schemas import JOINED_COLUMNS, RAW_SCHEMAS, TEXT, TIME_COLUMNS
 
 
 def _stacked(selects: Iterable[str]) -> str:
@@ -230,3 +230,63 @@ MART_VALUE_RANGES = STEPS + _stacked(
         FROM mart_people"""
     for name in ("recency", "total_orders", "total_revenue")
 )
+
+
+def _end_cells(table: str, side: str, direction: str) -> str:
+    values = {
+        field.name: field.name if field.dataType == TEXT else known_number(field.name)
+        for field in RAW_SCHEMAS[table]
+    }
+    order = ", ".join(f"{value} {direction}" for value in values.values())
+    texts = ", ".join(name if value == name else "NULL" for name, value in values.items())
+    numbers = ", ".join("NULL" if value == name else value for name, value in values.items())
+    return f"""
+    SELECT '{table}' AS table_name, '{side}' AS side, place, unnest({list(values)}) AS column_name,
+           unnest(range(1, {len(values) + 1}))::INT AS column_position,
+           unnest([{texts}]::TEXT[]) AS text_value, unnest([{numbers}]::DOUBLE[]) AS number_value
+    FROM (SELECT *, (row_number() OVER (ORDER BY {order}))::INT AS place FROM {table})
+    WHERE place <= 5"""
+
+
+RAW_TABLE_PREVIEWS = _stacked(
+    _end_cells(table, side, direction)
+    for table in RAW_SCHEMAS
+    for side, direction in [("head", "ASC NULLS LAST"), ("tail", "DESC NULLS FIRST")]
+)
+
+_PLACES = ("customer", "seller", "geolocation")
+
+# By column, the condition under which a row fails.
+_FAILURES = {
+    **{name: f"{name} IS NOT NULL AND {parsed_time(name)} IS NULL" for name in TIME_COLUMNS},
+    **{f"{p}_zip_code_prefix": f"{p}_zip_code_prefix !~ '^[0-9]{{1,5}}$'" for p in _PLACES},
+    **{f"{p}_state": f"{p}_state !~ '^[A-Z][A-Z]$'" for p in _PLACES},
+    "order_status": """order_status NOT IN ('created', 'approved', 'invoiced', 'processing',
+                                            'shipped', 'delivered', 'canceled', 'unavailable')""",
+    "payment_type": "payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card')",
+    "review_score": "review_score NOT BETWEEN 1 AND 5",
+    "price": f"coalesce({known_number('price')}, -1) < 0",
+    "freight_value": "freight_value < 0",
+    "payment_value": "payment_value < 0",
+    "payment_installments": "payment_installments < 0",
+    "product_weight_g": "product_weight_g <= 0",
+}
+
+
+def _failure_counts(table: str) -> list[str]:
+    failures = {name: _FAILURES[name] for name in RAW_SCHEMAS[table].names if name in _FAILURES}
+    if table == "shop_orders":
+        delivered, bought = "order_delivered_customer_date", "order_purchase_timestamp"
+        failures[delivered] += f" OR {parsed_time(delivered)} < {parsed_time(bought)}"
+        failures["customer_id"] = "customer_id IS NULL"
+    return [
+        f"""SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
+                   count(*) FILTER ({failure}) AS failed_rows,
+                   count(*) FILTER ({" OR ".join(failures.values())}) AS quarantined_rows,
+                   row_count - quarantined_rows AS passed_rows
+            FROM {table}"""
+        for column, failure in failures.items()
+    ]
+
+
+RAW_DATA_QUARANTINE = _stacked(select for table in RAW_SCHEMAS for select in _failure_counts(table))

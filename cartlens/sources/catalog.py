@@ -5,9 +5,9 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.sources.csv_files import read_csv_table
+from cartlens.sources.csv_files import cast_cells, read_csv_cells, read_csv_table
 from cartlens.sources.schemas import RAW_SCHEMAS, TABLE_NAMES, TYPED_SCHEMAS
-from cartlens.sources.storage import MissingInputError, exists, join_path, read_table
+from cartlens.sources.storage import MissingInputError, exists, is_same_path, join_path, read_table
 
 Tables = Mapping[str, DataFrame]
 
@@ -33,8 +33,9 @@ class Catalog(Mapping[str, DataFrame]):
         self._spark = spark
         self._folder = str(folder)
         self._paths = dict(paths or {})
-        self._null_tokens = null_tokens
+        self.null_tokens = tuple(null_tokens)
         self._opened: dict[str, DataFrame] = {}
+        self._cells: dict[str, DataFrame] = {}
 
     def __iter__(self) -> Iterator[str]:
         return iter(TABLE_NAMES)
@@ -61,6 +62,20 @@ class Catalog(Mapping[str, DataFrame]):
             raise MissingInputError("\n".join(problems))
         return self
 
+    def require_apart(self, name: str, *outputs: str) -> None:
+        """Refuse outputs that would replace the table that they are made from."""
+        path = self.path_of(name)
+        if any(is_same_path(self._spark, path, output) for output in outputs):
+            raise ValueError(f"The job would overwrite its own input {path}")
+
+    def csv_cells(self, name: str) -> DataFrame:
+        """The fields of a CSV export as text, with the null tokens still in them."""
+        if name not in self._cells:
+            if not (path := self.path_of(name)).endswith(".csv"):
+                raise MissingInputError(f"Input {name} must be a CSV export, but is {path}")
+            self._cells[name] = read_csv_cells(self._spark, path, RAW_SCHEMAS[name].names)
+        return self._cells[name]
+
     def path_of(self, name: str) -> str:
         """Where the table is read from."""
         stem = join_path(self._folder, name)
@@ -75,8 +90,10 @@ class Catalog(Mapping[str, DataFrame]):
         path, schema = self.path_of(name), RAW_SCHEMAS[name]
         if path.endswith(".parquet"):
             return self._spark.read.schema(schema).parquet(path)
+        if path.endswith(".csv") and self.null_tokens:
+            return cast_cells(self.csv_cells(name), schema, self.null_tokens)
         if path.endswith(".csv"):
-            return read_csv_table(self._spark, path, schema, null_tokens=self._null_tokens)
+            return read_csv_table(self._spark, path, schema)
         return read_table(self._spark, path, TYPED_SCHEMAS[name])
 
 

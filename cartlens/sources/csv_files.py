@@ -18,6 +18,28 @@ from cartlens.sources.storage import require_replaceable, write_table
 # A record is gathered in one task, so a longer one is taken for a quote that was never closed.
 MOST_RECORD_BYTES = 64 * 2**20
 
+# How spreadsheets, databases, statistics packages and C runtimes write a missing value.
+COMMON_NULL_TOKENS = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -55,9 +77,7 @@ def read_csv_table(
     reader = spark.read.options(**_DIALECT, **_STRICT, header=True, inferSchema=infer_types)
     schema = schema or reader.csv(str(path), multiLine=True).schema
     if null_tokens:
-        as_text = StructType([StructField(name, StringType()) for name in schema.names])
-        cells = read_csv_table(spark, path, as_text).replace(list(null_tokens), None)
-        return cells.select(*(cells[i].cast(field.dataType) for i, field in enumerate(schema)))
+        return cast_cells(read_csv_cells(spark, path, schema.names), schema, null_tokens)
 
     lines, value = spark.read.text(str(path), lineSep="\n"), F.col("value")
     if lines.where(~value.rlike(_WHOLE_RECORD) | value.rlike(r"(?s)\r.")).isEmpty():
@@ -65,6 +85,18 @@ def read_csv_table(
     return _parsed(_records(lines), schema)
 
 
+def read_csv_cells(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    """Read CSV with every field as the text that it holds."""
+    as_text = StructType([StructField(name, StringType()) for name in columns])
+    return read_csv_table(spark, path, as_text)
+
+
+def cast_cells(cells: DataFrame, schema: StructType, null_tokens: Collection[str]) -> DataFrame:
+    """Give text cells the schema's types, with null for those that equal one of the tokens."""
+    known = cells.replace(list(null_tokens), None)
+    return known.select(*(known[i].cast(field.dataType) for i, field in enumerate(schema)))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier output."""
     require_replaceable(df.sparkSession, path)
