@@ -9,22 +9,27 @@ SMALLEST_PROBABILITY = 1e-300
 
 
 def student_t_p_value(statistic: ColumnOrName, degrees_of_freedom: ColumnOrName) -> Column:
-    """The two-sided Student's t probability, accurate when tiny and 0 below 1e-300.
+    """The two-sided Student's t probability, accurate when tiny and 0 below 1e-300."""
+    return f_p_value(F.pow(statistic, 2), F.lit(1), degrees_of_freedom)
 
-    It is the regularized incomplete beta function I(dof / (dof + t²); dof / 2, 1 / 2). With
-    billions of rows and a small t that argument loses its digits next to 1, so the mirrored form
-    is used there; the probability is then large enough to survive the subtraction.
+
+def f_p_value(statistic: ColumnOrName, between: ColumnOrName, within: ColumnOrName) -> Column:
+    """The upper tail of the F distribution, accurate when tiny and 0 below 1e-300.
+
+    With b and w degrees of freedom between and within groups, it is the regularized incomplete
+    beta function I(w / (w + bF); w / 2, b / 2). With billions of rows and a small F that argument
+    loses its digits next to 1, so the mirrored form is used there; the probability is then large
+    enough to survive the subtraction.
     """
-    square = F.pow(statistic, 2)
-    dof = as_column(degrees_of_freedom).cast("double")
-    half = F.lit(0.5)
-    centre = _regularized_beta(square / (dof + square), half, dof / 2)
-    tails = _regularized_beta(dof / (dof + square), dof / 2, half)
+    between, within = as_column(between).cast("double"), as_column(within).cast("double")
+    scaled = as_column(statistic) * between
+    centre = _regularized_beta(scaled / (within + scaled), between / 2, within / 2)
+    tail = _regularized_beta(within / (within + scaled), within / 2, between / 2)
     return (
-        F.when(square.isNull() | dof.isNull(), None)
-        .when(square < 1, 1 - centre)
-        .when(tails < SMALLEST_PROBABILITY, 0.0)
-        .otherwise(tails)
+        F.when(scaled.isNull() | within.isNull(), None)
+        .when(as_column(statistic) < 1, 1 - centre)
+        .when(tail < SMALLEST_PROBABILITY, 0.0)
+        .otherwise(tail)
     )
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ColumnOrName, as_column
-from cartlens.functions.numbers import ratio
-from cartlens.functions.probability import student_t_p_value
+from cartlens.functions.numbers import ratio, sum_or_zero
+from cartlens.functions.probability import f_p_value, student_t_p_value
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.frames import attach_scalars, small_table
+from cartlens.sources.scratch import stage
 
 SIGNIFICANCE_LEVEL = 0.05
 
@@ -68,6 +69,37 @@ def welch_test(df: DataFrame, value: ColumnOrName, **groups: Column) -> DataFram
     return _with_verdict(tested, student_t_p_value("t_statistic", "degrees_of_freedom"))
 
 
+def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
+    """The classical test of whether groups differ in their mean; rows with a null are left out.
+
+    Returns one row with `observations`, `group_count`, `f_statistic`, `eta_squared` (the share of
+    the variance that lies between groups), `p_value` and `significant`. The last four are null
+    with under two groups, or if no group has two different values.
+    """
+    groups = require_values(df, [group, value]).groupBy(F.col(group).alias("group"))
+    moments = groups.agg(
+        F.count("*").alias("n"),
+        F.avg(value).alias("mean"),
+        F.when(F.min(value) < F.max(value), F.var_pop(value)).alias("variance"),
+    )
+    n, mean = F.col("n"), F.col("mean")
+    sums = attach_scalars(stage(moments), centre=ratio(F.sum(n * mean), F.sum(n))).agg(
+        sum_or_zero(n).alias("observations"),
+        F.count("*").alias("group_count"),
+        F.when(F.count("*") > 1, F.sum(n * F.pow(mean - F.col("centre"), 2))).alias("between"),
+        F.sum(n * F.col("variance")).alias("within"),
+    )
+    between, within = F.col("between"), F.col("within")
+    dof_between, dof_within = F.col("group_count") - 1, F.col("observations") - F.col("group_count")
+    tested = sums.select(
+        "observations",
+        "group_count",
+        ratio(between * dof_within, within * dof_between).alias("f_statistic"),
+        ratio(between, between + within).alias("eta_squared"),
+    )
+    return _with_verdict(tested, f_p_value("f_statistic", dof_between, dof_within))
+
+
 def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row with `pair_count`, Pearson's `r`, its two-sided `p_value` and `significant`.
 

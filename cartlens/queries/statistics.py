@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans import measures, reviews
+from cartlens.plans import measures, reviews, significance
 from cartlens.plans.fact import FACT_KEY
 from cartlens.queries.inputs import fact_of
-from cartlens.sources.catalog import Source
+from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.schemas import APPROVED, HANDED_OVER
 
 
@@ -41,3 +41,8 @@ def review_score_regression(spark: SparkSession, source: Source) -> DataFrame:
     """The separate effects of delivery time, delay, response, freight and weight on the score."""
     columns = ["review_score", "delivery_time", "delay", "freight_value", "product_weight_g"]
     return reviews.review_score_regression(fact_of(spark, source, *columns, APPROVED, HANDED_OVER))
+
+
+def category_payment_significance(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether category affects score and return, and payment method score and order value."""
+    return significance.category_payment_significance(load_catalog(spark, source))

@@ -119,3 +119,44 @@ class TestAgainstNumpy:
         drawn = rows_of(queries.delivery_review_sample(spark, folder))
         assert len(set(drawn)) == len(drawn) == min(5000, len(population))
         assert set(drawn) <= population
+
+
+@pytest.mark.parametrize("gap", [0.25, 3.0, 1e6])
+def test_anova_of_three_groups_has_its_closed_form(points, gap):
+    rows = [(group, group * gap + offset) for group in range(3) for offset in (-1, 0, 1)]
+    found = statistics.one_way_anova(points(*rows, (None, 9), (7, None)), "x", "y").first()
+    between, within = 6 * gap**2, 6
+    p_value = (within / (between + within)) ** 3
+    expected = (9, 3, 3 * gap**2, between / (between + within), p_value, p_value < 0.05)
+    assert tuple(found) == pytest.approx(expected, rel=1e-8, abs=0)
+
+
+@pytest.mark.parametrize("rows", [[], [(0, 1), (0, 2)], [(0, 0.1), (0, 0.1), (0, 0.1), (1, 5)]])
+def test_anova_needs_two_groups_and_some_spread(points, rows):
+    counts = len(rows), len({group for group, _ in rows})
+    assert_rows(statistics.one_way_anova(points(*rows), "x", "y"), [(*counts, *[None] * 4)])
+
+
+@pytest.mark.parametrize("source", ["sample", "awkward"])
+def test_category_and_payment_effects_match_plain_sums_of_squares(spark, request, source):
+    folder = request.getfixturevalue(source)
+    orders = """SELECT DISTINCT order_id, fact.{} AS g, {} AS y
+                FROM fact JOIN fact_orders USING (order_id)
+                LEFT JOIN distinct_payment_totals AS paid USING (order_id)"""
+    method, score = "dominant_payment_type", "avg_review_score"
+    samples = {
+        ("category", score): orders.format("category", score),
+        ("category", "repeat_buyer"): """SELECT first_rows.category AS g, (total_orders > 1)::INT y
+                                         FROM first_rows JOIN people USING (customer_unique_id)""",
+        ("payment_type", score): orders.format(method, score),
+        ("payment_type", "paid_value"): orders.format(method, "paid.total_payment_value"),
+    }
+    expected = []
+    for names, select in samples.items():
+        rows = step_frame(folder, select).dropna()
+        n, k, means = len(rows), rows.g.nunique(), rows.groupby("g").y.transform("mean")
+        between, within = ((means - rows.y.mean()) ** 2).sum(), ((rows.y - means) ** 2).sum()
+        f_statistic = between / (k - 1) / (within / (n - k))
+        expected.append((*names, n, k, f_statistic, between / (between + within)))
+    found = queries.category_payment_significance(spark, folder)
+    assert_rows(found.drop("p_value", "significant"), expected)
