@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ColumnOrName, as_column, sort_key
+from cartlens.sources.scratch import stage
 
 
 def whole_report() -> WindowSpec:
@@ -27,6 +28,29 @@ def top_rows(df: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:
     return with_place(df.orderBy(*order).limit(count), *order)
 
 
+def top_rows_per_key(df: DataFrame, key: str, count: int, *order: ColumnOrName) -> DataFrame:
+    """The first `count` rows of each key in the given order, with their `place`.
+
+    For a count under 1,000, Spark cuts each key's rows in every task before the shuffle, so a
+    large key does not end up whole in one task.
+    """
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("place", place).where(F.col("place") <= count)
+
+
+def with_position(df: DataFrame, *order: ColumnOrName) -> DataFrame:
+    """Number the rows of a stored table of any size from 1 in the given order, as `position`.
+
+    Each task numbers one sorted range, and only the sizes of the ranges meet in one task.
+    """
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    numbered = stage(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(marks))
+    rows_up_to = F.sum(F.count("*")).over(whole_report().orderBy("_range"))
+    offsets = numbered.groupBy("_range").agg((rows_up_to - F.max("_serial")).alias("_offset"))
+    position = (F.col("_serial") + F.col("_offset")).alias("position")
+    return numbered.join(F.broadcast(offsets), "_range").select(*df.columns, position)
+
+
 def preview(
     df: DataFrame, order_by: Sequence[str], count: int = 5, last: bool = False
 ) -> DataFrame:

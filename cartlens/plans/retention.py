@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.labels import UNKNOWN, is_late, timeliness
 from cartlens.functions.numbers import double, percent, sum_or_zero
-from cartlens.functions.times import months_apart
+from cartlens.functions.times import months_apart, whole_days_between
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.frames import rows_from
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import first_row
+from cartlens.operators.skew import find_hot_keys, salted_join
 from cartlens.plans.churn import person_months
 from cartlens.plans.customers import SPEND_TOLERANCE, with_recency
 from cartlens.plans.fact import FACT_KEY
@@ -88,6 +89,61 @@ def first_order_repeat_rates(fact: DataFrame) -> DataFrame:
     )
 
 
+def days_to_return(orders: DataFrame) -> DataFrame:
+    """One row per person: the `timeliness` of their first order, `came_back` and `duration_days`.
+
+    The whole days run to their first strictly later purchase or, without one, to the latest
+    purchase of anyone. Orders without a person or a purchase time are left out.
+    """
+    dated = stage(require_values(orders, [PERSON, PURCHASED]))
+    people = stage(
+        dated.groupBy(PERSON).agg(
+            timeliness(first_row([PURCHASED, "order_id"], ["delay"])["delay"]).alias("timeliness"),
+            F.min(PURCHASED).alias("first"),
+            F.max(PURCHASED).alias("last"),
+        )
+    )
+    came_back = F.col("last") > F.col("first")
+    hot = find_hot_keys(dated, PERSON, ["order_id"])
+    returned = (
+        salted_join(dated, people.where(came_back), PERSON, left_hot=hot)
+        .where(F.col(PURCHASED) > F.col("first"))
+        .groupBy(*people.columns)
+        .agg(F.min(PURCHASED).alias("end"))
+    )
+    waiting = people.where(~came_back).withColumn("end", people.agg(F.max("last")).scalar())
+    days = whole_days_between("first", "end").alias("duration_days")
+    everyone = returned.unionByName(waiting)
+    return everyone.select(PERSON, "timeliness", came_back.alias("came_back"), days)
+
+
+def repeat_purchase_survival(orders: DataFrame) -> DataFrame:
+    """Kaplan-Meier curves of the share of people yet to buy again, per timeliness and for 'All'.
+
+    Someone who has not returned counts only for as long as they could be observed, so recent
+    buyers are not mistaken for lost ones.
+    """
+    curves = F.explode(F.array("timeliness", F.lit("All"))).alias("timeliness")
+    steps = (
+        days_to_return(orders)
+        .select(curves, "duration_days", "came_back")
+        .groupBy("timeliness", "duration_days")
+        .agg(F.count("*").alias("people"), F.count_if("came_back").alias("returned"))
+    )
+    # A window holds one row per day of the calendar, not people.
+    curve = Window.partitionBy("timeliness")
+    at_risk = F.sum("people").over(curve.orderBy(F.desc("duration_days")))
+    stayed_away = 1 - F.col("returned") / F.col("at_risk")
+    return steps.withColumn("at_risk", at_risk).select(
+        "timeliness",
+        "duration_days",
+        "at_risk",
+        "returned",
+        (F.col("people") - F.col("returned")).alias("censored"),
+        F.product(stayed_away).over(curve.orderBy("duration_days")).alias("survival"),
+    )
+
+
 def retention_target_list(fact: DataFrame) -> DataFrame:
     """One-time buyers to win back after a bad review, or to invite after a good, punctual order."""
     lowest_score, delay = F.min("review_score"), F.max("delay")

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans import churn, customers, marts, retention
+from cartlens.plans import churn, customers, marts, recommendations, retention
 from cartlens.plans.fact import FACT_KEY
 from cartlens.plans.order_rows import fact_orders
 from cartlens.queries.inputs import fact_of, orders_of
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.schemas import CATEGORY, PAYMENT, PERSON, PURCHASED
+from cartlens.sources.scratch import stage
 
 
 def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,3 +85,15 @@ def retention_target_list(spark: SparkSession, source: Source) -> DataFrame:
 def high_value_customers_at_risk(spark: SparkSession, source: Source) -> DataFrame:
     """People in the top tenth by money paid whose latest order came late or was badly reviewed."""
     return retention.high_value_customers_at_risk(marts.order_kpi_mart(load_catalog(spark, source)))
+
+
+def repeat_purchase_survival(spark: SparkSession, source: Source) -> DataFrame:
+    """How long people take to buy again after a late or a punctual first delivery."""
+    orders = orders_of(spark, source, "order_id", PERSON, PURCHASED, "delay")
+    return retention.repeat_purchase_survival(orders)
+
+
+def product_recommendations(spark: SparkSession, source: Source) -> DataFrame:
+    """Five products for every person, from what others bought together with theirs."""
+    fact = fact_of(spark, source, *recommendations.RECOMMENDATION_INPUTS)
+    return recommendations.product_recommendations(stage(fact))

@@ -1,6 +1,7 @@
 """DuckDB SQL for customer value, churn and retention."""
 
 from cartlens.queries.jobs_sql import BI_CUSTOMER_EXPORT, ORDER_KPI_MART
+from cartlens.queries.revenue_sql import WORST_RATED_CATEGORIES
 from cartlens.queries.tables_sql import STEPS, days
 
 CUSTOMER_SEGMENTS = f"""{STEPS}
@@ -145,3 +146,54 @@ FROM latest
 WHERE total_paid >= (SELECT quantile_cont(total_paid, 0.9) FROM latest) - 1e-6
   AND reason IS NOT NULL
 """
+
+REPEAT_PURCHASE_SURVIVAL = f"""{STEPS},
+dated AS (
+    SELECT customer_unique_id, order_id, delay, order_purchase_timestamp AS bought,
+           min(bought) OVER (PARTITION BY customer_unique_id) AS began, max(bought) OVER () AS latest
+    FROM fact_orders WHERE customer_unique_id IS NOT NULL AND bought IS NOT NULL),
+spans AS (
+    SELECT first(delay ORDER BY bought, order_id) AS first_delay, began, latest,
+           min(bought) FILTER (bought > began) AS back
+    FROM dated GROUP BY customer_unique_id, began, latest),
+observed AS (
+    SELECT unnest(['All', CASE WHEN first_delay > 0 THEN 'Late'
+                               WHEN first_delay <= 0 THEN 'On-Time' ELSE 'Unknown' END])
+               AS timeliness,
+           floor({days("began", "coalesce(back, latest)")})::BIGINT AS duration_days, back
+    FROM spans),
+curve AS (
+    SELECT timeliness, duration_days,
+           (sum(count(*)) OVER (PARTITION BY timeliness ORDER BY duration_days DESC))::BIGINT
+               AS at_risk,
+           count(back) AS returned, count(*) - count(back) AS censored
+    FROM observed GROUP BY timeliness, duration_days)
+SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY timeliness ORDER BY duration_days)
+              AS survival
+FROM curve
+"""
+
+PRODUCT_RECOMMENDATIONS = f"""{STEPS},
+bought AS (
+    SELECT DISTINCT customer_unique_id, product_id, category FROM fact
+    WHERE customer_unique_id IS NOT NULL AND product_id IS NOT NULL),
+offered AS (
+    SELECT product_id, count(*) AS product_buyers FROM bought
+    WHERE category NOT IN (SELECT category FROM ({WORST_RATED_CATEGORIES})) GROUP BY ALL),
+together AS (
+    SELECT own.product_id AS because_of, other.product_id, count(*) AS shared
+    FROM bought AS own JOIN bought AS other USING (customer_unique_id) GROUP BY ALL),
+strongest AS (
+    SELECT customer_unique_id, together.product_id, max(shared) AS most_shared,
+           first(because_of ORDER BY shared DESC, because_of) AS because_of
+    FROM bought JOIN together ON bought.product_id = together.because_of GROUP BY 1, 2),
+candidates AS (
+    SELECT * FROM (SELECT DISTINCT customer_unique_id FROM bought) CROSS JOIN offered
+    ANTI JOIN bought USING (customer_unique_id, product_id))
+SELECT customer_unique_id,
+       (row_number() OVER (
+           PARTITION BY customer_unique_id
+           ORDER BY most_shared DESC NULLS LAST, product_buyers DESC, product_id))::INT AS place,
+       product_id, coalesce(most_shared, 0) AS shared_buyers, because_of, product_buyers
+FROM candidates LEFT JOIN strongest USING (customer_unique_id, product_id) QUALIFY place <= 5
+"""

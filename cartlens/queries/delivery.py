@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans import delivery, measures, reviews, sellers
+from cartlens.plans import delivery, measures, open_orders, reviews, sellers
 from cartlens.queries.inputs import fact_of, items_of, orders_of
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.schemas import PURCHASED
@@ -77,3 +77,8 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 def seller_performance_score(spark: SparkSession, source: Source) -> DataFrame:
     """Sellers ranked by one composite score, with those marked who need attention."""
     return sellers.seller_performance_score(seller_scorecard(spark, source))
+
+
+def open_order_watchlist(spark: SparkSession, source: Source) -> DataFrame:
+    """The orders still under way, with their stage, overdue days and value."""
+    return open_orders.open_order_watchlist(load_catalog(spark, source))

@@ -1,6 +1,6 @@
 """DuckDB SQL for delivery performance, sellers and review scores."""
 
-from cartlens.queries.tables_sql import STEPS
+from cartlens.queries.tables_sql import STEPS, days
 
 DELIVERY_KPIS = f"""{STEPS}
 SELECT avg(delivery_time) AS avg_delivery_time, median(delivery_time) AS median_delivery_time,
@@ -155,3 +155,26 @@ SELECT seller_id, seller_state, order_count, item_count, item_revenue, avg_respo
        missed_limit_pct, late_pct, avg_review_score
 FROM over_items JOIN over_orders USING (seller_id) LEFT JOIN sellers USING (seller_id)
 """
+
+OPEN_ORDER_WATCHLIST = f"""{STEPS},
+dated AS (SELECT DISTINCT *, max(order_purchase_timestamp) OVER () AS as_of FROM typed_orders),
+shipping AS (
+    SELECT order_id, sum(freight_value) AS freight, min(shipping_limit_date) AS deadline
+    FROM (SELECT DISTINCT * FROM typed_items) GROUP BY ALL)
+SELECT order_id, customer_unique_id, as_of,
+       CASE WHEN order_delivered_carrier_date <= as_of THEN 'in_transit'
+            WHEN order_approved_at <= as_of THEN 'with_seller' ELSE 'awaiting_approval' END AS stage,
+       {days("order_estimated_delivery_date", "as_of")} AS days_overdue,
+       round_even(coalesce(total_payment_value, 0) * 100, 0) / 100 AS paid_value,
+       round_even(coalesce(freight, 0) * 100, 0) / 100 AS freight_value,
+       coalesce(stage <> 'in_transit' AND deadline < as_of, false) AS seller_overdue,
+       coalesce(days_overdue > 0, false) AS notify_customer, paid_value >= 1000 AS high_value
+FROM dated
+LEFT JOIN typed_customers USING (customer_id)
+LEFT JOIN distinct_payment_totals USING (order_id)
+LEFT JOIN shipping USING (order_id)
+WHERE as_of IS NOT NULL AND (
+    order_delivered_customer_date > as_of
+    OR order_delivered_customer_date IS NULL
+       AND coalesce(order_status, '') NOT IN ('delivered', 'canceled', 'unavailable'))
+"""
