@@ -148,5 +148,5 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
             "--null-token", action="append", help="a word, such as NA, that means null in CSV input"
         )
         command.add_argument(
-            "--common-null-tokens", action="store_true", help="also take NA, NULL, #N/A and the like"
+            "--common-null-tokens", action="store_true", help="add NA, NULL, #N/A and the like"
         )

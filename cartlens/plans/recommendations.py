@@ -84,7 +84,7 @@ class _Related:
 
     def offers(self) -> list[DataFrame]:
         """Offers that never overstate shared buyers, and state them exactly for the winners."""
-        by_product = self.owned.withColumns({"anchor": F.col(PRODUCT), "because_of": F.col(PRODUCT)})
+        by_product = self.owned.withColumns(dict.fromkeys(["anchor", "because_of"], F.col(PRODUCT)))
         bulk = self.owned.where(self._is_bulk())
         if bulk.isEmpty():
             return self._through(by_product, self._ordinary_pairs())

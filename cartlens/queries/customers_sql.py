@@ -150,7 +150,8 @@ WHERE total_paid >= (SELECT quantile_cont(total_paid, 0.9) FROM latest) - 1e-6
 REPEAT_PURCHASE_SURVIVAL = f"""{STEPS},
 dated AS (
     SELECT customer_unique_id, order_id, delay, order_purchase_timestamp AS bought,
-           min(bought) OVER (PARTITION BY customer_unique_id) AS began, max(bought) OVER () AS latest
+           min(bought) OVER (PARTITION BY customer_unique_id) AS began,
+           max(bought) OVER () AS latest
     FROM fact_orders WHERE customer_unique_id IS NOT NULL AND bought IS NOT NULL),
 spans AS (
     SELECT first(delay ORDER BY bought, order_id) AS first_delay, began, latest,

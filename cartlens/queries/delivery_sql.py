@@ -163,7 +163,8 @@ shipping AS (
     FROM (SELECT DISTINCT * FROM typed_items) GROUP BY ALL)
 SELECT order_id, customer_unique_id, as_of,
        CASE WHEN order_delivered_carrier_date <= as_of THEN 'in_transit'
-            WHEN order_approved_at <= as_of THEN 'with_seller' ELSE 'awaiting_approval' END AS stage,
+            WHEN order_approved_at <= as_of THEN 'with_seller'
+            ELSE 'awaiting_approval' END AS stage,
        {days("order_estimated_delivery_date", "as_of")} AS days_overdue,
        round_even(coalesce(total_payment_value, 0) * 100, 0) / 100 AS paid_value,
        round_even(coalesce(freight, 0) * 100, 0) / 100 AS freight_value,

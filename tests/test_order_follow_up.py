@@ -9,8 +9,8 @@ from tests.shop import Shop, day
 def test_the_watchlist_sees_orders_as_they_stood_at_the_latest_purchase(spark, tmp_path):
     shop = Shop().order("done", bought=20, delivered=20)
     shop.order("dropped", delivered=None, status="canceled")
-    shop.add("shop_orders", "road", "c-done", "delivered", day(1), day(2), day(20), day(21), day(22))
-    shop.add("shop_orders", "held", "lost", None, day(1), day(2), day(25), None, day(18.5), copies=2)
+    shop.add("shop_orders", "road", "c-done", "delivered", *map(day, [1, 2, 20, 21, 22]))
+    shop.add("shop_orders", "held", "lost", None, *map(day, [1, 2, 25, None, 18.5]), copies=2)
     shop.add("shop_orders", "new", None, "Canceled", "pending", day(21))
     for order in ("road", "held"):
         shop.add("order_items", order, 1, shipping_limit_date=day(5), freight_value=2.5, copies=2)
