@@ -1,9 +1,9 @@
 """A small convolutional text classifier in NumPy.
 
 A word's vector is the sum of the embeddings of its hash and of the hashes of its stems. Filters of
-several widths slide over the vectors, each keeps its strongest response in the whole text, and a
-logistic layer weighs those. See Kim, "Convolutional Neural Networks for Sentence Classification"
-(2014).
+several widths slide over the vectors, each keeps its few strongest responses in the whole text, and
+a logistic layer weighs those. See Kim, "Convolutional Neural Networks for Sentence Classification",
+and Kalchbrenner et al., "A Convolutional Neural Network for Modelling Sentences" (both 2014).
 """
 
 from collections.abc import Sequence
@@ -18,16 +18,22 @@ _PADDING = 0
 # A long text is convolved in runs of this many windows.
 _RUN_WINDOWS = 1 << 12
 # A bucket's starting value is at most the scale, and shrunk as if by so many neutral texts.
-_START_SCALE, _PRIOR_TEXTS = 3, 5
+_START_SCALE, _PRIOR_TEXTS = 6, 5
+# The search for telling buckets starts from this chance. It stops early, before one of several
+# buckets that go together has taken all the credit.
+_FIRST_CHANCE, _CREDIT_ROUNDS = 0.01, 3
 
 
 @dataclass(frozen=True)
 class CnnSettings:
     """The shape of the network and how it is trained.
 
-    `filters` is the number of filters of each width. Training makes `epochs` passes, and more over
-    a sample too small to give `least_steps` batches. It hides each word or stem with the chance
-    `dropout`, so that no text is recognised by a single rare word.
+    `filters` is the number of filters of each width. Max pooling keeps each filter's `maxima`
+    strongest responses, which tells an ambiguous word that comes once from one that keeps coming.
+
+    Training makes `epochs` passes, and more over a sample too small to give `least_steps` batches.
+    It hides each word or stem with the chance `dropout`, so that no text is recognised by a single
+    rare word.
     """
 
     buckets: int = 1 << 19
@@ -35,6 +41,7 @@ class CnnSettings:
     stems: Sequence[int] = (3, 4, 5, 7)
     widths: Sequence[int] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 4
     epochs: int = 3
     least_steps: int = 150
     batch_size: int = 32
@@ -47,7 +54,7 @@ class CnnSettings:
         words, counts = split_words(texts, letters_lowered())
         hashes = words.hashes(self.stems) >> 32
         buckets = (hashes * (self.buckets - 1) >> 32).astype(np.int32) + 1
-        padding = np.full((len(buckets), max(self.widths)), _PADDING, np.int32)
+        padding = np.full((len(buckets), max(self.widths) + self.maxima - 1), _PADDING, np.int32)
         ends = np.cumsum(counts)
         return [np.hstack([buckets[:, end - n : end], padding]) for n, end in zip(counts, ends)]
 
@@ -63,8 +70,8 @@ class TextCnn:
         self._taps = (np.arange(widths.max())[:, None] < widths)[:, :, None]
         shape = (widths.max(), len(widths), settings.dimensions)
         self.kernels = random.normal(0, 0.2, shape).astype(np.float32) * self._taps
-        self.biases = np.zeros(len(widths), np.float32)
-        self.weights = np.full(len(widths), 1 / len(widths), np.float32)
+        self.biases = np.zeros((settings.maxima, len(widths)), np.float32)
+        self.weights = np.full(self.biases.shape, 1 / self.biases.size, np.float32)
         self.intercept = np.zeros(1, np.float32)
         self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
 
@@ -106,58 +113,88 @@ class TextCnn:
         return self
 
     def gradients(self, encoded: Sequence[np.ndarray], labels: np.ndarray) -> tuple:
-        """Slopes of the summed cross-entropy. Only each filter's strongest window has any.
+        """Slopes of the summed cross-entropy. Only each filter's strongest windows have any.
 
         Returns those of kernels, biases, weights and intercept, then buckets with their slopes.
         """
         pooled, places = zip(*map(self._pool, encoded))
         hidden, scores = self._output(np.array(pooled))
         errors = (scores - labels).astype(np.float32)
-        at_filter = errors[:, None] * self.weights * (hidden > 0)
+        at_filter = errors[:, None, None] * self.weights * (hidden > 0)
 
-        # Axes: text, word or stem, tap, filter, and for vectors the dimension.
-        taps = np.arange(len(self.kernels))[:, None]
+        # Axes: text, word or stem, tap, maximum, filter, and for vectors the dimension.
+        taps = np.arange(len(self.kernels))[:, None, None]
         used = np.array([text[:, place + taps] for text, place in zip(encoded, places)])
         vectors = self.embeddings[used].sum(axis=1)
-        kernels = np.einsum("nf,ntfd->tfd", at_filter, vectors) * self._taps
+        kernels = np.einsum("nmf,ntmfd->tfd", at_filter, vectors) * self._taps
         buckets, numbers = np.unique(used, return_inverse=True)
         moves = np.zeros((len(buckets), vectors.shape[-1]), np.float32)
-        np.add.at(moves, numbers, at_filter[:, None, None, :, None] * self.kernels)
+        for move, slopes in zip(moves.T, np.einsum("nmf,tfd->dntmf", at_filter, self.kernels)):
+            per_use = np.broadcast_to(slopes[:, None], used.shape)
+            move[:] = np.bincount(numbers.ravel(), per_use.ravel())
         moves[buckets == _PADDING] = 0
-        return kernels, at_filter.sum(axis=0), errors @ hidden, errors.sum(), (buckets, moves)
+        weights = np.tensordot(errors, hidden, 1)
+        return kernels, at_filter.sum(axis=0), weights, errors.sum(), (buckets, moves)
 
     def _pool(self, encoded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's strongest response, and the word at which that window starts."""
-        overlap, filters = len(self.kernels) - 1, np.arange(len(self.biases))
-        best, places = np.full(len(filters), -np.inf, np.float32), np.zeros(len(filters), int)
+        """Each filter's strongest responses, and the words at which those windows start."""
+        overlap, maxima = len(self.kernels) - 1, self.settings.maxima
+        found = []
         for first in range(0, encoded.shape[1] - overlap, _RUN_WINDOWS):
             run = encoded[:, first : first + _RUN_WINDOWS + overlap]
             vectors = self.embeddings.take(run, axis=0).sum(axis=0)
             count = len(vectors) - overlap
             responses = sum(k @ vectors[tap : tap + count].T for tap, k in enumerate(self.kernels))
-            strongest = responses.argmax(axis=1)
-            values = responses[filters, strongest]
-            places = np.where(values > best, strongest + first, places)
-            best = np.maximum(values, best)
-        return best, places
+            values, places = _take_largest(responses, maxima)
+            found.append((values, places + first))
+        if len(found) == 1:
+            return found[0]
+        values, places = map(np.vstack, zip(*found))
+        best, chosen = _take_largest(values.T, maxima)
+        return best, np.take_along_axis(places, chosen, axis=0)
 
     def _output(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = np.maximum(pooled + self.biases, 0)
-        logits = (hidden * self.weights).sum(axis=1, dtype=np.float64) + self.intercept
+        logits = (hidden * self.weights).sum(axis=(1, 2), dtype=np.float64) + self.intercept
         return hidden, 0.5 + 0.5 * np.tanh(logits / 2)
 
     def _start_from_counts(self, encoded: Sequence[np.ndarray], labels: np.ndarray) -> None:
         """Begin with a first dimension that says how strongly a bucket goes with label 1.
 
-        Max pooling passes gradients to one window per filter. From a random start, that is rarely
-        one of the few telling words of a long text.
+        Max pooling passes gradients to few windows per filter. From a random start, those are
+        rarely the telling words of a long text.
         """
-        seen = np.zeros((2, self.settings.buckets))
-        for text, label in zip(encoded, labels):
-            seen[label, text.ravel()] += 1
-        share = seen[1].sum() / seen.sum()
-        rates = (seen[1] + _PRIOR_TEXTS * share) / (seen.sum(axis=0) + _PRIOR_TEXTS)
-        self.embeddings[1:, 0] = _START_SCALE * np.maximum(rates[1:] - share, 0) / (1 - share)
+        chances = telling_chances(encoded, labels, self.settings.buckets)
+        self.embeddings[:, 0] = _START_SCALE * chances
         self.kernels[0, :, 0] += 1
         hidden, _ = self._output(np.array([self._pool(text)[0] for text in encoded]))
-        self.intercept -= (hidden @ self.weights).mean()
+        self.intercept -= np.tensordot(hidden, self.weights).mean()
+
+
+def telling_chances(encoded: Sequence[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
+    """For each of `size` buckets, the chance that it alone gives a text the label 1.
+
+    This is a noisy-OR model, fitted by expectation-maximisation. Where a telling word explains a
+    text's label, the text's other words get little credit, however rare they are.
+    """
+    held = [np.setdiff1d(text, _PADDING) for text in encoded]
+    seen = np.bincount(np.concatenate(held), minlength=size) + _PRIOR_TEXTS
+    marked = [buckets for buckets, label in zip(held, labels) if label]
+    buckets, texts = np.concatenate(marked), np.repeat(range(len(marked)), [*map(len, marked)])
+    chances, unexplained = _FIRST_CHANCE * np.bincount(buckets, None, size) / seen, _FIRST_CHANCE
+    for _ in range(_CREDIT_ROUNDS):
+        all_silent = np.exp(np.bincount(texts, np.log1p(-chances)[buckets], len(marked)))
+        surprise = 1 / (1 - (1 - unexplained) * all_silent)
+        chances *= np.bincount(buckets, surprise[texts], size) / seen
+        unexplained *= surprise.sum() / len(labels)
+    return chances
+
+
+def _take_largest(rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Strike out each row's largest values, and return them and their places, a column per row."""
+    values, places = np.empty((count, len(rows)), rows.dtype), np.empty((count, len(rows)), int)
+    numbers = np.arange(len(rows))
+    for value, place in zip(values, places):
+        place[:] = rows.argmax(axis=1)
+        value[:], rows[numbers, place] = rows[numbers, place], -np.inf
+    return values, places

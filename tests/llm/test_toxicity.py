@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pytest
 
-from cartlens.llm.text_cnn import CnnSettings, TextCnn
+from cartlens.llm import text_cnn
+from cartlens.llm.text_cnn import CnnSettings, TextCnn, telling_chances
 from cartlens.llm.toxicity import (
     Toxicity,
     calibrate_thresholds,
@@ -63,6 +64,33 @@ def test_wide_filters_learn_word_order(spark):
     assert np.mean([(row.score >= 0.5) == truth[row.doc_id] for row in unseen]) > 0.95
 
 
+def test_a_word_that_is_harmless_once_and_rude_when_repeated():
+    settings, truth = CnnSettings(buckets=1 << 16), np.arange(1400) % 2
+    texts = [with_phrases(n, ["snarfhound"] * (3 if rude else 1)) for n, rude in enumerate(truth)]
+    texts, truth = [*(with_phrases(-n, []) for n in range(600)), *texts], np.pad(truth, (600, 0))
+    model = TextCnn(settings).fit(settings.encode(texts[:-200]), truth[:-200])
+    assert np.mean((model.scores(texts[-200:]) >= 0.5) == truth[-200:]) > 0.95
+
+
+def test_a_word_that_only_accompanies_an_insult_gets_little_credit():
+    settings = CnnSettings(stems=())
+    texts = ["grumplewick"] * 40 + ["grumplewick teapot", "snarfhound"] * 5 + ["ta ke"] * 200
+    truth = np.arange(len(texts)) < 50
+    chances = telling_chances(settings.encode([*texts, ""]), [*truth, 1], settings.buckets)
+    common, rare, companion = chances[settings.encode(["grumplewick snarfhound teapot"])[0][0, :3]]
+    assert common > rare > 3 * companion
+
+
+@pytest.mark.parametrize("run_windows", [1, 3, 50])
+def test_scores_do_not_depend_on_how_a_text_is_cut_into_runs(monkeypatch, run_windows):
+    model = TextCnn(CnnSettings(buckets=500))
+    model.embeddings[1:] = np.random.default_rng(0).normal(size=(499, 8)) / 5
+    texts = ["", "one", prose(0, 49), prose(1, 400)]
+    whole = model.scores(texts)
+    monkeypatch.setattr(text_cnn, "_RUN_WINDOWS", run_windows)
+    assert model.scores(texts) == pytest.approx(whole, rel=1e-5)
+
+
 def test_held_out_and_odd_documents(spark):
     rows = []
     for n in range(900):
