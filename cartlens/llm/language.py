@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.llm.text import bind, or_empty
+from cartlens.llm.text import or_empty
 from cartlens.llm.tokens import SPACE, Words, letters_lowered, split_words, text_groups
 from cartlens.llm.workers import ship_package
 from cartlens.sources.scratch import stage
@@ -142,18 +142,18 @@ def keep_languages(
     docs: DataFrame,
     model: LanguageModel,
     languages: Collection[str] | None = None,
-    least_score: float = 0.5,
+    least_share: float = 0.5,
 ) -> DataFrame:
-    """The rows, with all their columns, that are written mainly in one of the languages.
+    """The rows, with all their columns, that have `least_share` of their words in the languages.
 
-    By default that is any learned language. The score must be at least `least_score`.
+    By default those are all learned languages. Their shares add up, so a text that mixes three
+    wanted languages stays although none has a majority. A null text or one without letters has no
+    shares and goes. Repeated rows are judged alike, and an empty table gives no rows.
     """
     wanted = list(model.languages if languages is None else languages)
-
-    def accepted(found: Column) -> Column:
-        return found["lang_pred"].isin(wanted) & (found["score"] >= least_score)
-
-    return docs.where(bind(_identified(docs, model), accepted))
+    found = F.filter(_identified(docs, model)["languages"], lambda one: one["lang"].isin(wanted))
+    together = F.reduce(found["share"], F.lit(0.0), lambda total, share: total + share)
+    return docs.where(together >= least_share)
 
 
 def _identified(docs: DataFrame, model: LanguageModel) -> Column:

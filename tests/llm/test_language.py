@@ -5,7 +5,7 @@ import pytest
 from cartlens.llm import language
 from cartlens.llm.language import fit_language_model, identify_languages, keep_languages
 from tests.comparison import assert_rows
-from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
+from tests.llm.corpus import SYLLABLES, documents, prose, python_steps, with_clashes
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,16 @@ def test_unknown_scripts_and_unwanted_languages_are_rejected(spark, model):
     assert_rows(keep_languages(docs, model, ["bb"]).select("doc_id"), [(1,)])
 
 
+def test_a_text_in_several_wanted_languages_stays_without_a_majority(spark, model):
+    text = " ".join(prose("x", n, lang) for n, lang in zip((400, 300, 300), SYLLABLES))
+    docs = documents(spark, [(1, text)])
+    assert identify_languages(docs, model).first().score < 0.5
+    assert keep_languages(docs, model).count() == 1
+    assert keep_languages(docs, model, ["bb", "cc"]).count() == 1
+    assert keep_languages(docs, model, ["aa"]).isEmpty()
+    assert python_steps(keep_languages(docs, model)) == ["ArrowEvalPython"]
+
+
 def test_languages_that_tie_go_by_name(spark):
     twins = fit_language_model(documents(spark, [(1, "takemo", "y"), (2, "takemo", "x")], "lang"))
     assert twins.identify(["takemo"])[0]["lang_pred"] == "x"
