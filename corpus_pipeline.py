@@ -27,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents of which at least half is in one of the corpus's labelled languages.
+    """Keep the documents of which at least half is in the corpus's labelled languages.
 
     If no document has a label, there is nothing to judge by and all stay.
     """
