@@ -21,6 +21,8 @@ from cartlens.sources.scratch import stage
 _DRAWS_PER_CENTRE = 3
 # A start is given up if this many more rounds at its present pace would not make it the cheapest.
 _PATIENCE = 10
+# A centre moves at most this many times the way to its mean. Below 2, the cost can only fall.
+_LONGEST_STRIDE = 1.95
 # Draws follow from coordinates with this many decimals, so rounding noise cannot change them.
 _DRAWN_DECIMALS = 7
 
@@ -64,21 +66,24 @@ def fit_kmeans(
     starts that have fallen hopelessly behind a converged one are not run to their end.
     """
     running = _starts(df, columns, set(cluster_counts), starts, seed)
-    best, costs_before = {}, [math.inf] * len(running)
+    best, earlier = {}, [None] * len(running)
     for iteration in range(1, max_iterations + 1):
         if not running:
             break
-        unfinished = []
-        for clustering, before in zip(_measure_clusters(df, columns, running), costs_before):
+        measured = zip(_measure_clusters(df, columns, running), earlier)
+        running, earlier = [], []
+        for clustering, before in measured:
             k, cost = len(clustering.centres), _coarse_cost(clustering)
+            pace = _coarse_cost(before) - cost if before else math.inf
             to_beat = _coarse_cost(best[k]) if k in best else math.inf
             if clustering.has_converged(tolerance) or iteration == max_iterations:
                 if cost < to_beat:
                     best[k] = clustering
-            elif cost - _PATIENCE * (before - cost) < to_beat:
-                unfinished.append(clustering)
-        running = [_next_centres(df, columns, clustering) for clustering in unfinished]
-        costs_before = list(map(_coarse_cost, unfinished))
+            elif cost - _PATIENCE * pace < to_beat:
+                centres = _next_centres(df, columns, clustering, before)
+                order = _ascending(centres)
+                running.append(centres[order])
+                earlier.append(Clustering(*(field[order] for field in clustering)))
     return dict(sorted(best.items()))
 
 
@@ -98,14 +103,28 @@ def _measure_clusters(
     return measured
 
 
-def _next_centres(df: DataFrame, columns: Sequence[str], clustering: Clustering) -> np.ndarray:
-    """The clusters' means. A centre that has lost all its points moves to the farthest point."""
-    centres = clustering.means.copy()
+def _next_centres(
+    df: DataFrame, columns: Sequence[str], clustering: Clustering, before: Clustering | None
+) -> np.ndarray:
+    """Each centre moved to its mean or past it; one without points moves to the farthest point."""
+    centres = clustering.means + (_overshoot(clustering, before) if before else 0)
     if not clustering.sizes.all():
         distance = F.expr(f"least({_distances_to(columns, clustering.centres)}, NULL)")
         farthest = df.select(*columns).orderBy(distance.desc(), *columns).first()
         centres[clustering.sizes.argmin()] = farthest
-    return centres[_ascending(centres)]
+    return centres
+
+
+def _overshoot(now: Clustering, before: Clustering) -> np.ndarray:
+    """How far to go past each mean, which saves passes where a mean recedes from its centre.
+
+    The last step shows what share of a step closes the gap between the two (the secant rule).
+    """
+    step, gap = now.centres - before.centres, now.means - now.centres
+    closed = (step * (before.means - before.centres - gap)).sum(axis=1)
+    moved = (step**2).sum(axis=1)
+    stride = moved / np.maximum(closed, moved / _LONGEST_STRIDE).clip(min=np.finfo(float).tiny)
+    return gap * (stride.clip(min=1) - 1)[:, None]
 
 
 def _with_nearest(df: DataFrame, columns: Sequence[str], models: list[np.ndarray]) -> DataFrame:

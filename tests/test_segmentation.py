@@ -68,6 +68,27 @@ def test_a_poor_start_with_an_empty_cluster_still_converges(spark, monkeypatch):
     assert fit_kmeans(table, ["x"], [3])[3].centres.ravel() == pytest.approx([0.1, 5.1, 9])
 
 
+def test_overshooting_saves_passes_and_never_raises_the_cost(spark, monkeypatch):
+    table, measure = spark.range(1000).selectExpr("id / 250 AS x"), kmeans._measure_clusters
+
+    def costs_with(stride: float) -> list[float]:
+        passes = []
+
+        def recorded(*arguments):
+            passes.append(measure(*arguments))
+            return passes[-1]
+
+        monkeypatch.setattr(kmeans, "_measure_clusters", recorded)
+        monkeypatch.setattr(kmeans, "_LONGEST_STRIDE", stride)
+        centres = fit_kmeans(table, ["x"], [3])[3].centres.ravel()
+        assert centres == pytest.approx([2 / 3, 2, 10 / 3], abs=0.03)
+        return [clustering.costs.sum() for [clustering] in passes]
+
+    monkeypatch.setattr(kmeans, "_starts", lambda *_: [np.array([[0.0], [0.1], [0.2]])])
+    quick, plain = costs_with(kmeans._LONGEST_STRIDE), costs_with(1)
+    assert quick == sorted(quick, reverse=True) and len(quick) < 0.7 * len(plain)
+
+
 def test_ten_starts_are_seeded_from_all_points(spark):
     table = spark.range(50_000).selectExpr("if(id = 777, 900, id / 50000) AS x")
     starts = kmeans._starts(table, ["x"], {2}, starts=10, seed=42)
