@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.times import date_label
 from cartlens.jobs.outputs import log_report, write_reports
+from cartlens.operators.distributions import QUARTILES, band_edges
+from cartlens.operators.frames import run_together
+from cartlens.operators.quantiles import order_statistics, quantile_ranks
 from cartlens.plans import categories, customers, delivery, measures, retention, revenue, reviews
 from cartlens.sources.saved_fact import read_fact
 from cartlens.sources.schemas import PAYMENT_TYPE, PURCHASED
@@ -23,20 +26,22 @@ def run_exploration(spark: SparkSession, target: str) -> DataFrame:
         "customer_segments": lambda: customers.customer_segments(fact),
         "monthly_trend": lambda: revenue.monthly_trend(fact),
         "measure_histograms": lambda: measures.measure_histograms(fact),
-        "order_value_box_stats": lambda: measures.order_value_box_stats(fact),
         "revenue_concentration": lambda: revenue.revenue_concentration(fact),
-        "delivery_kpis": lambda: delivery.delivery_kpis(fact),
         "review_by_delivery_day": lambda: reviews.review_by_delivery_day(fact),
         "review_distribution": lambda: reviews.review_distribution(fact),
         "review_by_delay_band": lambda: reviews.review_by_delay_band(fact),
-        "review_by_freight_band": lambda: reviews.review_by_freight_band(fact),
         "category_revenue": lambda: categories.category_revenue(fact),
         "worst_rated_categories": lambda: categories.worst_rated_categories(fact),
         "payment_mix": lambda: revenue.payment_mix(fact),
         "correlation_matrix": lambda: measures.measure_correlations(fact),
     }
+    groups = {
+        "quantiles": lambda: _write_quantile_reports(fact, target),
+        "others": lambda: write_reports(spark, target, from_fact),
+    }
     with scratch_scope(spark):
-        tables = write_reports(spark, target, from_fact)
+        written = run_together(spark, groups)
+    tables = written["quantiles"] | written["others"]
 
     segments, revenues = tables["customer_segments"], tables["category_revenue"]
     from_tables = {
@@ -86,3 +91,15 @@ def headline_figures(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
         F.col("top_bottom_categories.side_pct").alias("top_categories_pct"),
         F.col("payment_mix.avg_installments").alias("avg_card_installments"),
     )
+
+
+def _write_quantile_reports(fact: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write the three reports on quantiles of the fact's columns, after one search for all."""
+    ranks = quantile_ranks([*QUARTILES, *band_edges(reviews.FREIGHT_BANDS)])
+    known = order_statistics(fact, [PAYMENT, "delivery_time", "freight_value"], ranks)
+    reports = {
+        "order_value_box_stats": lambda: measures.order_value_box_stats(fact, known),
+        "delivery_kpis": lambda: delivery.delivery_kpis(fact, known),
+        "review_by_freight_band": lambda: reviews.review_by_freight_band(fact, known=known),
+    }
+    return write_reports(fact.sparkSession, target, reports)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from cartlens.functions.columns import ColumnOrName, as_column
 from cartlens.functions.numbers import TOLERANCE, clip, double, nan_to_null, percent, sum_or_zero
 from cartlens.operators.frames import rows_from, small_table
-from cartlens.operators.quantiles import exact_quantiles, order_statistics
+from cartlens.operators.quantiles import Known, column_quantiles, order_statistics
 
 # Box-plot fences lie this many interquartile ranges beyond the quartiles.
 FENCE_DISTANCE = 1.5
 
+QUARTILES = (0.25, 0.5, 0.75)
+
 
 class Series(NamedTuple):
     """What one histogram counts: a value, in how many bins, and within which inclusive limits."""
@@ -63,13 +65,18 @@ def histogram(df: DataFrame, series: Mapping[str, Series], label: str = "series"
     return every_bin.join(F.broadcast(counts), [label, "bin"], "left").fillna({"row_count": 0})
 
 
-def quantile_bins(df: DataFrame, column: str, count: int) -> DataFrame:
+def band_edges(count: int) -> list[float]:
+    """The probabilities at which `quantile_bins` cuts a column into so many bands."""
+    return [step / count for step in range(count + 1)]
+
+
+def quantile_bins(df: DataFrame, column: str, count: int, known: Known = None) -> DataFrame:
     """Add `band` (from 1) and its edges `lo` and `hi`, cutting a column at exact quantiles.
 
     A band includes its upper edge; the first also the minimum. Equal edges merge, so equal
     values always share a band, which `ntile` would not ensure. Rows without a value are dropped.
     """
-    quantiles = exact_quantiles(df, [column], [step / count for step in range(count + 1)])[column]
+    quantiles = column_quantiles(df, column, band_edges(count), known)
     edges = quantiles[:1]
     for edge in quantiles[1:]:
         if edge is not None and edge > edges[-1] + TOLERANCE:
@@ -87,12 +94,12 @@ def quantile_bins(df: DataFrame, column: str, count: int) -> DataFrame:
     )
 
 
-def box_stats(df: DataFrame, column: str) -> DataFrame:
+def box_stats(df: DataFrame, column: str, known: Known = None) -> DataFrame:
     """One row with a column's count, mean, quartiles, whiskers and outliers.
 
     The whiskers reach the furthest values inside the fences, and never end inside the box.
     """
-    q1, median, q3 = map(double, exact_quantiles(df, [column], [0.25, 0.5, 0.75])[column])
+    q1, median, q3 = map(double, column_quantiles(df, column, QUARTILES, known))
     value = nan_to_null(column)
     reach = (q3 - q1) * FENCE_DISTANCE + TOLERANCE
     too_low, too_high = value < q1 - reach, value > q3 + reach

@@ -31,6 +31,20 @@ class OrderStatistics(NamedTuple):
     count: int
     at_rank: dict[int, float]
 
+    def quantile(self, probability: float) -> float | None:
+        """A quantile whose `quantile_ranks` were searched for; None if there are no values."""
+        if not self.count:
+            return None
+        position = probability * (self.count - 1)
+        below, above = self.at_rank[math.floor(position)], self.at_rank[math.ceil(position)]
+        if below == above or math.isinf(below):
+            return below
+        return below + (above - below) * (position - math.floor(position))
+
+
+# By column, what an earlier search of the same rows has found; it must cover the wanted ranks.
+Known = Mapping[str, OrderStatistics] | None
+
 
 class _Span(NamedTuple):
     """A range of one column's values that is still searched, and the rank of its lowest."""
@@ -48,13 +62,24 @@ def exact_quantiles(
 
     Quantile q of n sorted values is interpolated linearly at zero-based position q(n - 1).
     """
+    found = order_statistics(df, columns, quantile_ranks(probabilities), weight)
+    return {name: [found[name].quantile(q) for q in probabilities] for name in columns}
+
+
+def column_quantiles(
+    df: DataFrame, column: str, probabilities: Sequence[float], known: Known = None
+) -> list[float | None]:
+    """One column's `exact_quantiles`, from a search that several reports share if there is one."""
+    known = known or order_statistics(df, [column], quantile_ranks(probabilities))
+    return [known[column].quantile(q) for q in probabilities]
+
+
+def quantile_ranks(probabilities: Sequence[float]) -> list[str]:
+    """The ranks that `order_statistics` must find for these quantiles."""
     if not all(0 <= q <= 1 for q in probabilities):
         raise ValueError(f"Probabilities must lie between 0 and 1, got {probabilities}")
-    neighbours = [
-        f"{side}({double_sql(q)} * (n - 1))" for q in probabilities for side in ("floor", "ceil")
-    ]
-    found = order_statistics(df, columns, neighbours, weight)
-    return {name: [_interpolate(found[name], q) for q in probabilities] for name in columns}
+    sides = ("floor", "ceil")
+    return [f"{side}({double_sql(q)} * (n - 1))" for q in probabilities for side in sides]
 
 
 def order_statistics(
@@ -120,7 +145,7 @@ def _locate(values: DataFrame, span: str, bucket: str, ranks: str) -> list[Row]:
             "sum(size) OVER (PARTITION BY span) AS n",
             "sum(size) OVER (PARTITION BY span ORDER BY low) - size AS below",
         )
-        .selectExpr("*", f"explode({ranks}) AS rank")
+        .selectExpr("*", f"explode(array_distinct({ranks})) AS rank")
         .where("rank >= below AND rank < below + size")
         .selectExpr("span", "n", "rank", "low", "high", "size", "rank - below AS place")
         .collect()
@@ -129,14 +154,3 @@ def _locate(values: DataFrame, span: str, bucket: str, ranks: str) -> list[Row]:
 
 def _array(items: Iterable, as_sql: Callable[..., str] = str) -> str:
     return f"array({', '.join(map(as_sql, items))})"
-
-
-def _interpolate(statistics: OrderStatistics, probability: float) -> float | None:
-    if not statistics.count:
-        return None
-    position = probability * (statistics.count - 1)
-    below = statistics.at_rank[math.floor(position)]
-    above = statistics.at_rank[math.ceil(position)]
-    if below == above or math.isinf(below):
-        return below
-    return below + (above - below) * (position - math.floor(position))

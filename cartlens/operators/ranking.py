@@ -6,14 +6,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ColumnOrName, as_column, sort_key
+from cartlens.functions.numbers import percent
 from cartlens.sources.scratch import stage
 
 
 def whole_report() -> WindowSpec:
     """A window over all rows of a finished report, for totals, places and running sums.
 
-    It runs in one task. Use it only after a limit, or after aggregating to one row per month,
-    category, state, score or payment method; never on orders, people or sellers.
+    It runs in one task. Use it only after a limit, or after aggregating by the calendar or by a
+    fixed set of labels. For keys that come from the data, take `with_position` or `with_percent`.
     """
     return Window.partitionBy()
 
@@ -51,6 +52,13 @@ def with_position(df: DataFrame, *order: ColumnOrName) -> DataFrame:
     return numbered.join(F.broadcast(offsets), "_range").select(*df.columns, position)
 
 
+def with_percent(df: DataFrame, part: str, name: str) -> DataFrame:
+    """Follow a column of a stored table of any size with its percentage of that column's total."""
+    share = percent(part, df.agg(F.sum(part)).scalar()).alias(name)
+    after = df.columns.index(part) + 1
+    return df.select(*df.columns[:after], share, *df.columns[after:])
+
+
 def preview(
     df: DataFrame, order_by: Sequence[str], count: int = 5, last: bool = False
 ) -> DataFrame:

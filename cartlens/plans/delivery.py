@@ -8,9 +8,10 @@ from cartlens.functions.numbers import double, percent, percent_true, ratio
 from cartlens.functions.places import great_circle_km
 from cartlens.functions.times import month_start, months_through
 from cartlens.operators.cleaning import require_values
-from cartlens.operators.quantiles import exact_quantiles
-from cartlens.operators.ranking import whole_report, with_place
+from cartlens.operators.quantiles import Known, column_quantiles
+from cartlens.operators.ranking import whole_report, with_position
 from cartlens.sources.schemas import PURCHASED
+from cartlens.sources.scratch import stage
 
 ROUTE = ("seller_state", "customer_state")
 ROUTE_POINTS = ("seller_lat", "seller_lng", "geolocation_lat", "geolocation_lng")
@@ -18,9 +19,9 @@ ROUTE_INPUTS = ("order_id", "seller_id", *ROUTE, *ROUTE_POINTS, "delivery_time",
 PROMISE_INPUTS = ("order_id", "seller_id", *ROUTE, "delivery_time", "delay", "promised_days")
 
 
-def delivery_kpis(fact: DataFrame) -> DataFrame:
+def delivery_kpis(fact: DataFrame, known: Known = None) -> DataFrame:
     """The typical duration, late share and delay when late, over the rows of a stored fact."""
-    median = double(*exact_quantiles(fact, ["delivery_time"], [0.5])["delivery_time"])
+    median = double(*column_quantiles(fact, "delivery_time", [0.5], known))
     return fact.agg(
         F.avg("delivery_time").alias("avg_delivery_time"),
         median.alias("median_delivery_time"),
@@ -44,8 +45,9 @@ def state_delay_rates(orders: DataFrame) -> DataFrame:
             _delay_when_late().alias("avg_delay_when_late"),
         )
     )
-    ranked = with_place(states, F.desc_nulls_last("late_pct"), "customer_state")
-    return ranked.select("customer_state", "place", *states.columns[1:])
+    ranked = with_position(stage(states), F.desc_nulls_last("late_pct"), "customer_state")
+    place = F.col("position").cast("int").alias("place")
+    return ranked.select("customer_state", place, *states.columns[1:])
 
 
 def route_performance(items: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cartlens.operators.distributions import Series, box_stats, histogram
+from cartlens.operators.quantiles import Known
 from cartlens.operators.statistics import correlation_matrix
 from cartlens.sources.schemas import INSTALLMENTS, PAYMENT
 
@@ -30,9 +31,9 @@ def measure_histograms(fact: DataFrame) -> DataFrame:
     return histogram(fact, HISTOGRAMS, label="measure")
 
 
-def order_value_box_stats(fact: DataFrame) -> DataFrame:
+def order_value_box_stats(fact: DataFrame, known: Known = None) -> DataFrame:
     """The box-plot figures of the payments, over a stored fact."""
-    return box_stats(fact, PAYMENT)
+    return box_stats(fact, PAYMENT, known)
 
 
 def measure_correlations(fact: DataFrame) -> DataFrame:

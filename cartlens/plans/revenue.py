@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.numbers import percent, ratio, round_even, sum_or_zero
+from cartlens.functions.numbers import ratio, round_even, sum_or_zero
 from cartlens.functions.times import month_start
 from cartlens.operators.cleaning import COPIES, require_values, without_nan
 from cartlens.operators.distributions import top_share
-from cartlens.operators.ranking import whole_report, with_place
+from cartlens.operators.ranking import with_percent, with_place, with_position
 from cartlens.plans.fact import Grain, at_grain
 from cartlens.plans.order_rows import priced_items, usable_rows
 from cartlens.plans.raw_tables import collapse_by_order, hot_orders, payment_rollup, review_rollup
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import INSTALLMENTS, PAYMENT, PAYMENT_TYPE, PURCHASED
+from cartlens.sources.scratch import stage
 
 CARD = "credit_card"
 
@@ -93,26 +94,26 @@ def payment_mix(fact: DataFrame, grain: Grain = "row") -> DataFrame:
     rows = at_grain(fact.select("order_id", PAYMENT_TYPE, PAYMENT, INSTALLMENTS), grain)
     methods = rows.groupBy(PAYMENT_TYPE).agg(
         F.count("*").alias("row_count"),
-        percent(F.count("*"), F.sum(F.count("*")).over(whole_report())).alias("row_pct"),
         sum_or_zero(PAYMENT).alias("revenue"),
         F.avg(INSTALLMENTS).alias("avg_installments"),
     )
-    return require_values(methods, [PAYMENT_TYPE]).orderBy(F.desc("row_count"), PAYMENT_TYPE)
+    shares = with_percent(stage(methods), "row_count", "row_pct")
+    return require_values(shares, [PAYMENT_TYPE]).orderBy(F.desc("row_count"), PAYMENT_TYPE)
 
 
 def installment_profile(orders: DataFrame, method: str = CARD) -> DataFrame:
     """The orders paid mainly by one method, by their number of installments."""
-    return (
+    profile = (
         orders.where(F.col(PAYMENT_TYPE) == method)
         .groupBy(F.col(INSTALLMENTS).alias("installments"))
         .agg(
             F.count("*").alias("order_count"),
-            percent(F.count("*"), F.sum(F.count("*")).over(whole_report())).alias("order_pct"),
             F.sum(PAYMENT).alias("revenue"),
             F.avg(PAYMENT).alias("avg_order_value"),
             F.avg("avg_review_score").alias("avg_review_score"),
         )
     )
+    return with_percent(stage(profile), "order_count", "order_pct")
 
 
 def payment_impact(fact: DataFrame, grain: Grain = "row") -> DataFrame:
@@ -127,9 +128,9 @@ def payment_impact(fact: DataFrame, grain: Grain = "row") -> DataFrame:
             F.count_distinct("order_id").alias("order_count"),
         )
     )
-    return with_place(methods, F.desc_nulls_last("score"), PAYMENT_TYPE).select(
+    return with_position(stage(methods), F.desc_nulls_last("score"), PAYMENT_TYPE).select(
         PAYMENT_TYPE,
-        "place",
+        F.col("position").cast("int").alias("place"),
         round_even("score", 2).alias("avg_review_score"),
         round_even("payment", 2).alias("avg_order_value"),
         "order_count",

@@ -4,26 +4,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.labels import LATE, ON_TIME, bin_label, fixed_bins, is_late
-from cartlens.functions.numbers import clip, percent
+from cartlens.functions.numbers import clip
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.distributions import Series, histogram, quantile_bins
-from cartlens.operators.ranking import sample_rows, whole_report
+from cartlens.operators.quantiles import Known
+from cartlens.operators.ranking import sample_rows, with_percent
 from cartlens.operators.statistics import least_squares, linear_fit, pearson_test, welch_test
 from cartlens.plans.fact import FACT_KEY
 from cartlens.plans.order_rows import with_durations
+from cartlens.sources.scratch import stage
 
 # The delay bands: their edges in days after the estimate, and their names.
 DELAY_EDGES = (-50, -10, -5, 0, 5, 10, 50)
 DELAY_LABELS = ("Very Early", "Early", "On Time", "Slight Delay", "Moderate Delay", "Severe Delay")
 
+FREIGHT_BANDS = 5
+
 SCORE_PREDICTORS = ("delivery_time", "delay", "freight_value", "product_weight_g", "response_days")
 
 
 def review_distribution(fact: DataFrame) -> DataFrame:
     """The rows with each score, and their share of all rows, the unscored ones included."""
-    scores = fact.groupBy("review_score").agg(F.count("*").alias("row_count"))
-    share = percent("row_count", F.sum("row_count").over(whole_report()))
-    scored = require_values(scores.withColumn("row_pct", share), ["review_score"])
+    scores = stage(fact.groupBy("review_score").agg(F.count("*").alias("row_count")))
+    scored = require_values(with_percent(scores, "row_count", "row_pct"), ["review_score"])
     return scored.orderBy("review_score")
 
 
@@ -40,10 +43,12 @@ def review_by_delay_band(fact: DataFrame) -> DataFrame:
     return rows.groupBy("band", "label").agg(*_rows_and_score())
 
 
-def review_by_freight_band(fact: DataFrame, bands: int = 5) -> DataFrame:
+def review_by_freight_band(
+    fact: DataFrame, bands: int = FREIGHT_BANDS, known: Known = None
+) -> DataFrame:
     """The mean score in each quantile band of freight cost, over a stored fact."""
     label = bin_label("lo", "hi").alias("label")
-    banded = quantile_bins(fact, "freight_value", bands)
+    banded = quantile_bins(fact, "freight_value", bands, known)
     return banded.groupBy("band", "lo", "hi", label).agg(*_rows_and_score())
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cartlens.operators import cleaning, distributions, profiling, ranking
+from cartlens.operators import cleaning, distributions, profiling, quantiles, ranking
 from cartlens.operators.distributions import Series
 from cartlens.operators.frames import attach_scalars, run_together, small_table
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
@@ -116,6 +116,22 @@ def test_quantile_bins_merge_equal_edges(column):
     assert_rows(bands(7, 7), [(1, 7, 7, 2)])
 
 
+def test_reports_that_share_a_search_make_none_of_their_own(column, monkeypatch):
+    values = column(*range(40), 1000, None)
+    box, bins = distributions.box_stats(values, "x"), distributions.quantile_bins(values, "x", 5)
+    ranks = quantiles.quantile_ranks([*distributions.QUARTILES, *distributions.band_edges(5)])
+    known = quantiles.order_statistics(values, ["x"], ranks)
+    monkeypatch.delattr(quantiles, "order_statistics")
+    assert_rows(distributions.box_stats(values, "x", known), box.collect())
+    assert_rows(distributions.quantile_bins(values, "x", 5, known), bins.collect())
+
+
+def test_percentages_follow_their_column(column):
+    found = ranking.with_percent(column(1, 3, None).selectExpr("x", "0 AS last"), "x", "pct")
+    assert found.columns == ["x", "pct", "last"]
+    assert_rows(found, [(1, 25, 0), (3, 75, 0), (None, None, 0)])
+
+
 def test_box_stats(column):
     found = distributions.box_stats(column(1, 2, 3, 4, 100, None), "x")
     assert_rows(found, [(5, 22, 2, 3, 4, 1, 4, 0, 1)])
