@@ -12,7 +12,7 @@ from cartlens.operators.frames import run_together
 from cartlens.operators.quantiles import order_statistics, quantile_ranks
 from cartlens.plans import categories, customers, delivery, measures, retention, revenue, reviews
 from cartlens.sources.saved_fact import read_fact
-from cartlens.sources.schemas import PAYMENT_TYPE, PURCHASED
+from cartlens.sources.schemas import PAYMENT, PAYMENT_TYPE, PURCHASED
 from cartlens.sources.scratch import scratch_scope
 from cartlens.sources.storage import join_path, write_table
 
