@@ -11,8 +11,8 @@ FILTER_WORDS = 2**21
 def prefilter(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Drop, during its scan, most rows of the table that a join with the batch would not match.
 
-    The batch, which must be a stored table, is reduced to a Bloom filter of bounded size that is
-    broadcast. No wanted row is ever dropped, so the join that follows gives the same rows.
+    The batch is computed once more and reduced to a Bloom filter of bounded size, which is
+    broadcast. No wanted row is ever dropped, and rows with equal keys pass or fail together.
     """
     word = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS))
     places = (f"int(shiftright(xxhash64(`{key}`), {shift}) & 63)" for shift in (40, 46, 52))
@@ -20,3 +20,13 @@ def prefilter(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     bloom = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
     return table.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def possible_repeats(df: DataFrame, *columns: str) -> DataFrame:
+    """Every row that equals another in these columns, and a few that don't.
+
+    A row with a hash of its own has no equal, so only hashes are shuffled. The input is read twice.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*columns))
+    repeated = hashed.groupBy("_hash").count().where("count > 1")
+    return prefilter(hashed, repeated, "_hash").drop("_hash")

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 from cartlens.functions.numbers import double, sum_or_zero
 from cartlens.operators.cleaning import without_nan
 from cartlens.operators.frames import rows_from, run_together, small_table, summarize, union_all
+from cartlens.operators.prefilter import possible_repeats
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import first_value, preview, whole_report
 
@@ -141,23 +142,28 @@ def preview_cells(tables: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
 
 
 def catalog_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's rows, columns, null or NaN cells, and rows that repeat an earlier row."""
+    """Each stored table's rows, columns, null or NaN cells, and rows that repeat an earlier row."""
 
     def of_table(name: str, df: DataFrame) -> DataFrame:
-        distinct = without_nan(df).groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-        copies = F.col("_copies")
+        known = without_nan(df)
         gaps = sum(F.isnull(column).cast("int") for column in df.columns)
-        return distinct.agg(
+        return known.agg(
             F.lit(name).alias("table_name"),
-            sum_or_zero(copies).alias("row_count"),
+            F.count("*").alias("row_count"),
             F.lit(len(df.columns)).alias("column_count"),
-            sum_or_zero(copies * gaps).alias("missing_cells"),
-            sum_or_zero(copies - 1).alias("duplicate_rows"),
-        )
+            sum_or_zero(gaps).alias("missing_cells"),
+        ).withColumn("duplicate_rows", _duplicate_count(known).scalar())
 
     return union_all(of_table(name, df) for name, df in tables.items())
 
 
+def _duplicate_count(df: DataFrame) -> DataFrame:
+    """The exact number of rows that repeat an earlier one, without shuffling all rows in full."""
+    suspects = possible_repeats(df, *df.columns)
+    distinct = suspects.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    return distinct.agg(sum_or_zero(F.col("_copies") - 1))
+
+
 def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
 

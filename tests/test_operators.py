@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cartlens.operators import cleaning, distributions, profiling, quantiles, ranking
+from cartlens.operators import cleaning, distributions, prefilter, profiling, quantiles, ranking
 from cartlens.operators.distributions import Series
 from cartlens.operators.frames import attach_scalars, run_together, small_table
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
@@ -167,3 +167,15 @@ def test_profiles_work_on_any_flat_table(spark):
     assert_rows(
         profiling.schema_report(table, StringType), [("word", 1, "string"), ("blank", 3, "string")]
     )
+
+
+def test_only_rows_that_may_be_copies_are_compared_in_full(spark, capsys):
+    # The first two rows differ but share a hash, which skips nulls.
+    rows = [(None, 1.0), (1.0, None), (0.0, NAN), (-0.0, None), *[(5.0, 5.0)] * 3]
+    table = small_table(spark, rows + [(n, 9.0) for n in range(1000)], "a double, b double")
+    assert prefilter.possible_repeats(cleaning.without_nan(table), "a", "b").count() == 7
+
+    summary = profiling.catalog_summary({"t": table})
+    assert_rows(summary, [("t", 1007, 2, 4, 3)])
+    summary.explain()
+    assert "LeftSemi" in capsys.readouterr().out
