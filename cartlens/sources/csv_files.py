@@ -54,6 +54,10 @@ _FIELD = f'(?:{_OPENED_FIELD}"|(?!")[^,]*+)'
 _WHOLE_RECORD = rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"
 _ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPENED_FIELD}\z"
 
+# The next record in a file's text. It takes in malformed text too, for `_parsed` to refuse.
+_LEADING_FIELDS = rf'(?:(?:{_OPENED_FIELD}"|(?!")[^,\n]*+),)*+'
+_NEXT_RECORD = rf"(?:\A\uFEFF)?+(?!\z)({_LEADING_FIELDS}(?:{_OPENED_FIELD})?+[^\n]*+)\n?"
+
 # `from_csv` ends a record at U+FFFF, so that character is escaped while a record is parsed.
 _ESCAPES = [(chr(0xFFFE), chr(0xFFFE) + "0"), (chr(0xFFFF), chr(0xFFFE) + "1")]
 
@@ -71,8 +75,9 @@ def read_csv_table(
     record is dropped, split or shifted unnoticed. Fields equal to one of the `null_tokens`, such
     as NA, are null too; inference does not know them, so give a schema with them.
 
-    Spark reads quoted line breaks only by giving each file to one task. So files are always read
-    as lines, by many tasks, and records that span several are put together again.
+    Spark reads quoted line breaks only by giving each file to one task. So large or compressed
+    files are read as lines, and records that span several are put together again. Small files are
+    cut into records by the task that reads them, with the same grammar and without a shuffle.
     """
     reader = spark.read.options(**_DIALECT, **_STRICT, header=True, inferSchema=infer_types)
     schema = schema or reader.csv(str(path), multiLine=True).schema
@@ -82,7 +87,12 @@ def read_csv_table(
     lines, value = spark.read.text(str(path), lineSep="\n"), F.col("value")
     if lines.where(~value.rlike(_WHOLE_RECORD) | value.rlike(r"(?s)\r.")).isEmpty():
         return reader.csv(str(path), schema=schema, multiLine=False)
-    return _parsed(_records(lines), schema)
+    is_plain = F.col("_metadata.file_name").endswith(".csv")
+    is_small = is_plain & (F.col("_metadata.file_size") <= _most_whole_file_bytes(spark))
+    records = _split_records(spark.read.text(str(path), wholetext=True).where(is_small))
+    if not (of_large_files := lines.where(~is_small)).isEmpty():
+        records = records.union(_records(of_large_files))
+    return _parsed(records, schema)
 
 
 def read_csv_cells(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
@@ -97,10 +107,25 @@ def cast_cells(cells: DataFrame, schema: StructType, null_tokens: Collection[str
     return known.select(*(known[i].cast(field.dataType) for i, field in enumerate(schema)))
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, rows_per_file: int | None = None) -> None:
     """Write a folder of CSV files, each with a header, in place of any earlier output."""
     require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**_DIALECT, header=True).csv(str(path))
+    sized = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+    df.write.mode("overwrite").options(**_DIALECT, **sized, header=True).csv(str(path))
+
+
+def _most_whole_file_bytes(spark: SparkSession) -> int:
+    """A file that is read whole must fit one task's block, and is held twice while it is cut."""
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    block = utilities.byteStringAsBytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return min(block, MOST_RECORD_BYTES // 2)
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    """Cut the whole text of each file into one `value` per record, and mark its header."""
+    records = F.posexplode(F.regexp_extract_all("value", F.lit(_NEXT_RECORD)))
+    numbered = files.select(F.col("_metadata.file_path").alias("file"), records.alias("n", "value"))
+    return numbered.select("file", "value", (F.col("n") == 0).alias("is_header"))
 
 
 def _records(lines: DataFrame) -> DataFrame:

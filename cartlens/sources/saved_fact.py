@@ -11,6 +11,9 @@ from cartlens.sources.storage import join_path, read_table, require_finished, wr
 
 FACT_TABLE = "analysis_fact"
 
+# Makes files of about 12 MB, which `read_csv_table` reads without a shuffle.
+CSV_ROWS_PER_FILE = 20_000
+
 
 def write_fact(fact: DataFrame, target: str) -> DataFrame:
     """Save the fact under the target folder, in place of an earlier one, and return it."""
@@ -24,7 +27,7 @@ def read_fact(spark: SparkSession, target: str) -> DataFrame:
 
 def write_fact_csv(fact: DataFrame, path: str) -> None:
     """Write the fact as CSV, for tools that cannot read Parquet."""
-    write_csv(fact.select(*FACT_COLUMNS), path)
+    write_csv(fact.select(*FACT_COLUMNS), path, CSV_ROWS_PER_FILE)
 
 
 def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -228,3 +228,22 @@ def test_a_totals_table_adds_each_batch_once_across_snapshots(spark, tmp_path):
         rows = [("a", 1, batch), (None, 10, -batch)]
         table.write(small_table(spark, rows, "k string, n long, last int"), batch)
     assert_rows(table.read(), [("a", 3, 2), (None, 30, 0)])
+
+
+def test_small_files_with_line_breaks_are_neither_shuffled_nor_copied(spark, tmp_path, capsys):
+    write_csv(small_table(spark, NOTE_ROWS, NOTES).coalesce(1), tmp_path, rows_per_file=100)
+    assert len(list(tmp_path.glob("*.csv"))) == 3
+    notes = read_csv_table(spark, tmp_path, StructType.fromDDL(NOTES))
+    notes.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "FileScan parquet" not in plan
+    assert_rows(notes, NOTES_READ_BACK)
+
+
+def test_small_large_and_empty_files_are_read_together(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    for name, count in {"small": 2, "large": 300}.items():
+        (tmp_path / f"{name}.csv").write_text("id,before,after\n" + f'1,"a\nb",{name}\n' * count)
+    (tmp_path / "empty.csv").touch()
+    notes = read_csv_table(spark, tmp_path, StructType.fromDDL(NOTES))
+    assert_rows(notes, [(1, "a\nb", "small")] * 2 + [(1, "a\nb", "large")] * 300)
