@@ -11,7 +11,6 @@ from cartlens.jobs.outputs import log
 from cartlens.operators.cleaning import dedup_rows, require_values
 from cartlens.operators.frames import run_together, union_all
 from cartlens.operators.prefilter import prefilter
-from cartlens.operators.skew import as_lookup
 from cartlens.plans.lookups import with_customers
 from cartlens.plans.marts import churn_mart_of, mart_profiles
 from cartlens.plans.raw_tables import typed
@@ -149,7 +148,7 @@ class IncrementalChurnMart:
         affected = stage(_affected_orders(history["shop_orders"], load))
         # One scan of each history; all that follows works on the few rows that it leaves.
         scans = {
-            table: partial(stage, prefilter(rows, affected, "order_id").hint("rebalance"))
+            table: partial(stage, prefilter(rows, affected, "order_id"))
             for table, rows in history.items()
             if table != "shop_orders"
         }
@@ -161,9 +160,12 @@ class IncrementalChurnMart:
 
 
 def _affected_orders(orders: DataFrame, load: Tables) -> DataFrame:
-    """The stored orders that the load names, and all other orders of the same people."""
+    """The stored orders that the load names, and all other orders of the same people.
+
+    They are picked by Bloom filters alone, so no order is shuffled. A person who passes by chance
+    passes with all their orders, and so just gets the same profile again.
+    """
     named = union_all(rows.select("order_id") for rows in load.values())
-    touched = stage(prefilter(orders, named, "order_id").join(named.distinct(), "order_id", "semi"))
-    people = as_lookup(require_values(touched, [PERSON]).select(PERSON).distinct())
-    theirs = prefilter(orders, people, PERSON).join(people, PERSON, "left_semi")
-    return theirs.unionByName(touched.where(F.isnull(PERSON)))
+    known = require_values(orders, [PERSON])
+    theirs = prefilter(known, prefilter(known, named, "order_id"), PERSON)
+    return theirs.unionByName(prefilter(orders.where(F.isnull(PERSON)), named, "order_id"))

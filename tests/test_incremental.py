@@ -1,8 +1,12 @@
 """The incremental churn mart equals a full rebuild after every load."""
 
+import re
+
 import pytest
 
+from cartlens.jobs import incremental
 from cartlens.jobs.incremental import ARRIVING, IncrementalChurnMart, run_incremental
+from cartlens.operators import prefilter
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
 from cartlens.queries.jobs_sql import CUSTOMER_CHURN_MART
 from cartlens.sources.batched_tables import KeyedTable
@@ -59,3 +63,17 @@ def test_stops_repeats_and_untouched_people(spark, tmp_path):
     assert_rows(found, [("ana", None, 100, "Churned"), ("bo", 4, 50, "Active")])
     versions = spark.read.parquet(str(tmp_path / "incremental_churn_mart" / "profiles"))
     assert versions.where("customer_unique_id = 'ana'").count() == 1
+
+
+@pytest.mark.parametrize("words", [prefilter.FILTER_WORDS, 4])
+def test_affected_people_come_with_all_their_orders_unshuffled(spark, monkeypatch, capsys, words):
+    monkeypatch.setattr(prefilter, "FILTER_WORDS", words)
+    person = "nullif(id % 1000, 0) AS customer_unique_id"
+    orders = spark.range(3000).selectExpr("id AS order_id", person)
+    affected = incremental._affected_orders(orders, {"order_items": orders.where("order_id < 20")})
+    affected.explain()
+    moved = r"FileScan|hashpartitioning\((order_id|customer_unique_id)"
+    assert not re.search(moved, capsys.readouterr().out)
+    counts = dict(affected.groupBy("customer_unique_id").count().collect())
+    assert counts.pop(None) >= 1
+    assert counts.keys() >= set(range(1, 20)) and set(counts.values()) == {3}
