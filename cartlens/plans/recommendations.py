@@ -9,10 +9,12 @@ bought much of the catalogue. So the count is split, without changing it:
   Only many bulk buyers with differing ranges make many groups, and tasks then share that work.
 
 An *anchor* is a product or group that a person has bought, and its *neighbours* are the products
-that share a buyer with it.
+that share a buyer with it. An ordinary buyer needs only the closest few of each anchor, which
+travel as one short list. A bulk buyer's offers have no such bound, so they stay rows.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,23 +49,23 @@ def product_recommendations(fact: DataFrame, count: int = 5, most_paired: int =
     people = stage(purchases.groupBy(PERSON).agg(F.count("*").alias("size")))
     owned = stage(purchases.join(people, PERSON).select(PERSON, PRODUCT, "size"))
 
-    related = _Related(owned, offered, count, most_paired).offers()
-    offers = union_all([*related, _best_sellers(people, offered, count)], True)
-    strongest = F.min(F.struct(-F.col(SHARED), SHARED, "because_of", BUYERS)).alias("best")
-    candidates = (
-        offers.join(owned, [PERSON, PRODUCT], "left_anti")
-        .groupBy(PERSON, PRODUCT)
-        .agg(strongest)
-        .select(PERSON, PRODUCT, f"best.{SHARED}", "best.because_of", f"best.{BUYERS}")
-    )
-    best = top_rows_per_key(candidates, PERSON, count, F.desc(SHARED), *_by_sales())
-    return best.select(PERSON, "place", PRODUCT, SHARED, "because_of", BUYERS)
+    return _Related(owned, offered, count, most_paired).recommendations(people)
 
 
 def _by_sales() -> list[Column]:
     return [F.desc(BUYERS), F.asc(PRODUCT)]
 
 
+def _ranked_list(shared: Column) -> Column:
+    """Aggregate: a bounded number of products, best first, with their counts negated to sort so."""
+    offer = F.struct((-shared).alias(SHARED), (-F.col(BUYERS)).alias(BUYERS), PRODUCT)
+    return F.sort_array(F.collect_list(offer)).alias("offers")
+
+
+def _with_reason(offers: Column, because_of: Column) -> Column:
+    return F.transform(offers, lambda offer: offer.withField("because_of", because_of))
+
+
 def _best_sellers(people: DataFrame, offered: DataFrame, count: int) -> DataFrame:
     """For each person, so many best sellers that `count` remain without their own products."""
     needed = F.col("size") + count
@@ -73,6 +75,13 @@ def _best_sellers(people: DataFrame, offered: DataFrame, count: int) -> DataFram
     return wanted.join(head, "position").select(PERSON, PRODUCT, F.lit(0).alias(SHARED), BUYERS)
 
 
+class _Route(NamedTuple):
+    """People's anchors of one kind, and the stored neighbours of those that may be offered."""
+
+    anchors: DataFrame
+    neighbours: DataFrame
+
+
 @dataclass
 class _Related:
     """The search for `offered` products that share buyers with those that people have `owned`."""
@@ -82,13 +91,71 @@ class _Related:
     count: int
     most_paired: int
 
-    def offers(self) -> list[DataFrame]:
-        """Offers that never overstate shared buyers, and state them exactly for the winners."""
+    def recommendations(self, people: DataFrame) -> DataFrame:
+        """The placed products of all the people, who come with the `size` of their basket."""
         by_product = self.owned.withColumns(dict.fromkeys(["anchor", "because_of"], F.col(PRODUCT)))
         bulk = self.owned.where(self._is_bulk())
         if bulk.isEmpty():
-            return self._through(by_product, self._ordinary_pairs())
+            return self._for_ordinary_buyers([self._through(by_product, self._ordinary_pairs())])
+        routes = self._routes_with(bulk, by_product)
+        fillers = _best_sellers(people.where(self._is_bulk()), self.offered, self.count)
+        return self._for_ordinary_buyers(routes).union(self._for_bulk_buyers(routes, fillers))
+
+    def _for_ordinary_buyers(self, routes: list[_Route]) -> DataFrame:
+        """Merge each person's lists, append the best sellers, and place the first new products."""
+        lists = union_all(map(self._closest, routes)).repartition(PERSON)
+        people = lists.groupBy(PERSON).agg(
+            F.collect_set("because_of").alias("own"),
+            F.collect_list(_with_reason(F.col("offers"), F.col("because_of"))).alias("lists"),
+        )
+        head = self.offered.orderBy(*_by_sales()).limit(self._depth())
+        chart = _with_reason(_ranked_list(F.lit(0).cast("long")), F.lit(None).cast("string"))
+        fillers = F.slice(head.agg(chart).scalar(), 1, F.size("own") + self.count)
+        ranked = people.withColumn("offers", F.concat(F.sort_array(F.flatten("lists")), fillers))
+
+        # A product's first offer is its strongest.
+        products = F.col("offers")[PRODUCT]
+        new = F.slice(F.array_except(products, "own"), 1, self.count)
+        best = F.transform(new, lambda p: F.get("offers", F.array_position(products, p) - 1))
+        return ranked.select(PERSON, F.posexplode(best).alias("index", "offer")).select(
+            PERSON,
+            (F.col("index") + 1).alias("place"),
+            f"offer.{PRODUCT}",
+            (-F.col("offer")[SHARED]).alias(SHARED),
+            "offer.because_of",
+            (-F.col("offer")[BUYERS]).alias(BUYERS),
+        )
+
+    def _closest(self, route: _Route) -> DataFrame:
+        """Every anchor of an ordinary buyer, with the neighbours that may win; null if none."""
+        order = [F.desc(SHARED), *_by_sales()]
+        closest = top_rows_per_key(route.neighbours, "anchor", self._depth(), *order)
+        lists = stage(closest.groupBy("anchor").agg(_ranked_list(F.col(SHARED))))
+        may_win = F.slice("offers", 1, F.col("size") + self.count).alias("offers")
+        anchors = route.anchors.where(~self._is_bulk())
+        return anchors.join(lists, "anchor", "left").select(PERSON, "because_of", may_win)
+
+    def _for_bulk_buyers(self, routes: list[_Route], fillers: DataFrame) -> DataFrame:
+        """Place the best new products among all neighbours and the best-selling `fillers`."""
+        related = [
+            anchors.where(self._is_bulk())
+            .select(PERSON, "anchor", "because_of")
+            .join(neighbours, "anchor")
+            for anchors, neighbours in routes
+        ]
+        strongest = F.min(F.struct(-F.col(SHARED), SHARED, "because_of", BUYERS)).alias("best")
+        candidates = (
+            union_all([*related, fillers], True)
+            .join(self.owned.where(self._is_bulk()), [PERSON, PRODUCT], "left_anti")
+            .groupBy(PERSON, PRODUCT)
+            .agg(strongest)
+            .select(PERSON, PRODUCT, f"best.{SHARED}", "best.because_of", f"best.{BUYERS}")
+        )
+        best = top_rows_per_key(candidates, PERSON, self.count, F.desc(SHARED), *_by_sales())
+        return best.select(PERSON, "place", PRODUCT, SHARED, "because_of", BUYERS)
 
+    def _routes_with(self, bulk: DataFrame, by_product: DataFrame) -> list[_Route]:
+        """Routes that never overstate shared buyers, and state them exactly for the winners."""
         groups = _groups(bulk)
         links = _group_links(stage(bulk.join(groups, PRODUCT).select(PERSON, "group").distinct()))
         pairs = (
@@ -106,7 +173,7 @@ class _Related:
             .groupBy(PERSON, "size", "anchor")
             .agg(F.min(PRODUCT).alias("because_of"))
         )
-        return self._through(by_product, pairs) + self._through(stage(by_group), led)
+        return [self._through(by_product, pairs), self._through(stage(by_group), led)]
 
     def _ordinary_pairs(self) -> DataFrame:
         """How many ordinary buyers each two products share."""
@@ -120,16 +187,9 @@ class _Related:
             .agg(F.count("*").alias(SHARED))
         )
 
-    def _through(self, anchors: DataFrame, pairs: DataFrame) -> list[DataFrame]:
-        """Offer people the neighbours of their anchors; ordinary buyers need only the closest."""
-        neighbours = stage(pairs.select("anchor", PRODUCT, SHARED).join(self.offered, PRODUCT))
-        order = [F.desc(SHARED), *_by_sales()]
-        closest = stage(top_rows_per_key(neighbours, "anchor", self._depth(), *order))
-        anchors = anchors.select(PERSON, "size", "anchor", "because_of")
-        may_win = F.col("place") <= F.col("size") + self.count
-        ordinary = anchors.where(~self._is_bulk()).join(closest, "anchor").where(may_win)
-        bulk = anchors.where(self._is_bulk()).join(neighbours, "anchor")
-        return [df.select(PERSON, PRODUCT, SHARED, "because_of", BUYERS) for df in (ordinary, bulk)]
+    def _through(self, anchors: DataFrame, pairs: DataFrame) -> _Route:
+        neighbours = pairs.select("anchor", PRODUCT, SHARED).join(self.offered, PRODUCT)
+        return _Route(anchors, stage(neighbours))
 
     def _is_bulk(self) -> Column:
         return F.col("size") > self.most_paired

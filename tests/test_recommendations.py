@@ -74,3 +74,14 @@ def test_a_reseller_of_a_hundred_thousand_products_is_not_paired(spark):
 def test_positions_run_on_across_ranges(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_rows(with_position(spark.range(500), F.desc("id")), [(n, 500 - n) for n in range(500)])
+
+
+def test_ordinary_buyers_offers_are_shuffled_by_person_only_once(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rng, products = random.Random(5), [f"p{number}" for number in range(120)]
+    sizes = [50, 50, 30] + [rng.randint(1, 4) for _ in range(90)]
+    baskets = {f"u{number}": rng.sample(products, size) for number, size in enumerate(sizes)}
+    found = product_recommendations(small_table(spark, fact_rows(baskets), FACT))
+    found.explain()
+    assert capsys.readouterr().out.count(f"Exchange hashpartitioning({PERSON}") == 1
+    assert_rows(found, exhaustive(baskets))
