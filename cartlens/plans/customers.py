@@ -1,7 +1,8 @@
 """One row per person: value, satisfaction, recency, preferences and simple segments.
 
 Rows are reduced to orders and orders to people, each with map-side pre-aggregation, so a person
-with a third of all rows is no larger in a shuffle than anyone else.
+with a third of all rows is no larger in a shuffle than anyone else. Where nobody has that many,
+`gathered_by_person` saves one of the two shuffles.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from cartlens.functions.times import days_between, whole_days_between
 from cartlens.operators.cleaning import require_values
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import first_value
+from cartlens.operators.skew import find_hot_keys
 from cartlens.plans.fact import Grain, check_grain
 from cartlens.sources.schemas import CATEGORY, PAYMENT, PAYMENT_TYPE, PERSON, PURCHASED
 from cartlens.sources.scratch import stage
@@ -35,17 +37,29 @@ def customer_kpis(fact: DataFrame, grain: Grain = "row") -> DataFrame:
     return orders.groupBy(PERSON).agg(*_kpis(grain))
 
 
+def gathered_by_person(fact: DataFrame) -> DataFrame:
+    """Stored rows after one shuffle that serves both passes of `customer_profiles`.
+
+    If a person has more rows than a task should get, they are left to be pre-aggregated instead.
+    """
+    return fact if find_hot_keys(fact, PERSON, ["order_id"]) else fact.repartition(PERSON)
+
+
 def customer_profiles(fact: DataFrame, grain: Grain = "row") -> DataFrame:
     """The `customer_kpis` with each person's commonest category and method, and first address.
 
     One pass counts a person's rows by order, by category and by payment method; a second picks
     the winners. Ties take the lowest text, and city and state are each the first one known.
     """
-    order = ("order_id", *_ADDRESS)
-    groupings = [[PERSON, *order], [PERSON, CATEGORY], [PERSON, PAYMENT_TYPE]]
-    counts = fact.groupingSets(groupings, PERSON, *order, CATEGORY, PAYMENT_TYPE).agg(
-        F.count("*").alias("row_count"), *_order_sums()
-    )
+    groupings = [("order_id", *_ADDRESS), (CATEGORY,), (PAYMENT_TYPE,)]
+    # Unlike grouping sets, a generator lets Spark remember that rows are partitioned by person.
+    repeated = fact.withColumn("_grouping", F.explode(F.lit(list(range(len(groupings))))))
+    keys = [
+        F.when(F.col("_grouping") == number, F.col(name)).alias(name)
+        for number, names in enumerate(groupings)
+        for name in names
+    ]
+    counts = repeated.groupBy(PERSON, *keys).agg(F.count("*").alias("row_count"), *_order_sums())
     return counts.groupBy(PERSON).agg(
         *_kpis(grain),
         first_value(PAYMENT_TYPE, -F.col("row_count")).alias("payment_type"),

@@ -19,6 +19,7 @@ from cartlens.plans.customers import (
     PROFILE_INPUTS,
     customer_kpis,
     customer_profiles,
+    gathered_by_person,
     with_recency,
 )
 from cartlens.plans.fact import FACT_KEY, Grain
@@ -58,7 +59,8 @@ def order_line_features(tables: Tables) -> DataFrame:
 
 def mart_profiles(tables: Tables, grain: Grain = "row") -> DataFrame:
     """The part of the churn mart that depends only on each person's own orders."""
-    return customer_profiles(order_lines(tables, PROFILE_INPUTS), grain).drop("avg_payment")
+    lines = stage(order_lines(tables, PROFILE_INPUTS))
+    return customer_profiles(gathered_by_person(lines), grain).drop("avg_payment")
 
 
 def churn_mart_of(
@@ -146,7 +148,8 @@ def customer_export(
     fact: DataFrame, churn_days: int = CHURN_DAYS, grain: Grain = "row"
 ) -> DataFrame:
     """One row per person with lifetime value, whole-day recency and a churn flag of 1 or 0."""
-    return with_recency(stage(customer_profiles(fact, grain)), whole_days=True).select(
+    profiles = stage(customer_profiles(gathered_by_person(fact), grain))
+    return with_recency(profiles, whole_days=True).select(
         PERSON,
         "total_orders",
         "total_revenue",
