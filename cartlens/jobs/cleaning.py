@@ -7,7 +7,7 @@ from cartlens.operators.cleaning import COPIES
 from cartlens.operators.profiling import schema_report
 from cartlens.plans import quality
 from cartlens.plans.fact import analysis_fact, cleaning_figures, fact_from_rows, input_columns
-from cartlens.plans.order_rows import joined_rows, usable
+from cartlens.plans.order_rows import joined_rows, orders_fit_tasks, usable
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.saved_fact import read_fact, write_fact
 from cartlens.sources.schemas import FACT_COLUMNS, JOINED_COLUMNS
@@ -29,7 +29,8 @@ def run_cleaning(spark: SparkSession, source: Source, target: str) -> DataFrame:
         figures = cleaning_figures(rows, quality.OUTLIER_MEASURES)
 
         def save_and_validate() -> DataFrame:
-            fact = write_fact(fact_from_rows(rows, figures=figures), target)
+            cleaned = fact_from_rows(rows, figures=figures)
+            fact = write_fact(cleaned, target, by_order=orders_fit_tasks(tables))
             log_report("Columns of the fact", schema_report(fact))
             return quality.validate_fact(fact)
 
@@ -48,4 +49,4 @@ def save_fact(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Build, save and return the fact without the cleaning reports."""
     tables = load_catalog(spark, source).require_all()
     with scratch_scope(spark):
-        return write_fact(analysis_fact(tables), target)
+        return write_fact(analysis_fact(tables), target, by_order=orders_fit_tasks(tables))

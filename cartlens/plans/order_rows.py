@@ -104,6 +104,14 @@ def usable_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
     return _Join(tables, columns).rows()
 
 
+def orders_fit_tasks(tables: Tables) -> bool:
+    """Whether the join salts no order, so that a bucket of whole orders overloads no task."""
+    names = ("shop_orders", "order_items", "order_reviews")
+    orders, items, reviews = (hot_orders(tables, name) for name in names)
+    grid = find_hot_products(tables["order_items"], tables["order_reviews"], items, reviews)
+    return not any([orders, items, reviews, *grid])
+
+
 def fact_items(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per delivered order and priced item, with nothing filled or clipped."""
     return _Join(tables, columns).order_items().select(*columns)

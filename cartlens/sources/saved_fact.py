@@ -7,7 +7,13 @@ from pyspark.sql.types import StructField
 from cartlens.functions.times import parse_timestamp
 from cartlens.sources.csv_files import read_csv_table, write_csv
 from cartlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, PURCHASED, TEXT, TIME, times_as_text
-from cartlens.sources.storage import join_path, read_table, require_finished, write_table
+from cartlens.sources.storage import (
+    join_path,
+    read_bucketed,
+    require_finished,
+    write_bucketed,
+    write_table,
+)
 
 FACT_TABLE = "analysis_fact"
 
@@ -15,14 +21,19 @@ FACT_TABLE = "analysis_fact"
 CSV_ROWS_PER_FILE = 20_000
 
 
-def write_fact(fact: DataFrame, target: str) -> DataFrame:
-    """Save the fact under the target folder, in place of an earlier one, and return it."""
-    return write_table(fact.select(*FACT_COLUMNS), join_path(target, FACT_TABLE))
+def write_fact(fact: DataFrame, target: str, by_order: bool = False) -> DataFrame:
+    """Save the fact under the target folder, in place of an earlier one, and return it.
+
+    With `by_order`, a fact that is partitioned by order stays so in its files. Later jobs then
+    group its rows by order, or count its orders, without a shuffle.
+    """
+    rows, path = fact.select(*FACT_COLUMNS), join_path(target, FACT_TABLE)
+    return write_bucketed(rows, path, "order_id") if by_order else write_table(rows, path)
 
 
 def read_fact(spark: SparkSession, target: str) -> DataFrame:
     """The fact saved under the target folder. Fails if it is missing or half-written."""
-    return read_table(spark, join_path(target, FACT_TABLE), FACT_SCHEMA)
+    return read_bucketed(spark, join_path(target, FACT_TABLE), FACT_SCHEMA, "order_id")
 
 
 def write_fact_csv(fact: DataFrame, path: str) -> None:
