@@ -7,11 +7,11 @@ from cartlens.operators.cleaning import COPIES
 from cartlens.operators.profiling import schema_report
 from cartlens.plans import quality
 from cartlens.plans.fact import analysis_fact, cleaning_figures, fact_from_rows, input_columns
-from cartlens.plans.order_rows import joined_rows, orders_fit_tasks, usable
+from cartlens.plans.order_rows import joined_rows, orders_fit_tasks, stage_by_order, usable
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.saved_fact import read_fact, write_fact
 from cartlens.sources.schemas import FACT_COLUMNS, JOINED_COLUMNS
-from cartlens.sources.scratch import scratch_scope, stage
+from cartlens.sources.scratch import scratch_scope
 
 
 def run_cleaning(spark: SparkSession, source: Source, target: str) -> DataFrame:
@@ -24,7 +24,7 @@ def run_cleaning(spark: SparkSession, source: Source, target: str) -> DataFrame:
     tables = load_catalog(spark, source).require_all()
     columns = dict.fromkeys([*JOINED_COLUMNS, COPIES, *input_columns(FACT_COLUMNS)])
     with scratch_scope(spark):
-        joined = stage(joined_rows(tables, list(columns)))
+        joined = stage_by_order(joined_rows(tables, list(columns)), tables)
         rows = usable(joined)
         figures = cleaning_figures(rows, quality.OUTLIER_MEASURES)
 

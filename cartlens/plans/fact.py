@@ -22,9 +22,10 @@ from cartlens.operators.cleaning import (
     require_values,
 )
 from cartlens.operators.frames import run_together
+from cartlens.operators.prefilter import possible_repeats
 from cartlens.operators.quantiles import exact_quantiles
-from cartlens.operators.skew import find_hot_keys, salted_join
-from cartlens.plans.order_rows import usable_rows
+from cartlens.operators.skew import HotKeys, find_hot_keys, salted_join
+from cartlens.plans.order_rows import stage_by_order, usable_rows
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import FACT_COLUMNS, MEDIAN_FILLED, PERSON, PURCHASED
 from cartlens.sources.scratch import stage
@@ -44,11 +45,14 @@ PLACEHOLDERS = {
 }
 
 # Features that aggregate an order's or a person's rows, and the columns they are made from.
+_ORDER_COUNT = "customer_total_orders"
+_SPENT = "customer_total_spent"
+_LAST_PURCHASE = "last_purchase_date"
 _TOTALS = (
     "total_order_value",
-    "customer_total_orders",
-    "customer_total_spent",
-    "last_purchase_date",
+    _ORDER_COUNT,
+    _SPENT,
+    _LAST_PURCHASE,
     "customer_avg_order_value",
     "recency",
 )
@@ -69,6 +73,8 @@ def analysis_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> Data
     a percentile or a total cause the joined rows to be staged; any others stay fully lazy.
     """
     rows = usable_rows(tables, input_columns(columns))
+    if set(columns).intersection(_TOTALS):
+        return fact_from_rows(stage_by_order(rows, tables), columns)
     needs_statistics = set(rows.columns).intersection([*MEDIAN_FILLED, *CLIPPED])
     return fact_from_rows(stage(rows) if needs_statistics else rows, columns)
 
@@ -137,28 +143,41 @@ def check_grain(grain: Grain) -> Grain:
 def _with_totals(rows: DataFrame) -> DataFrame:
     """Add each row's order total and its buyer's lifetime figures.
 
-    Both are computed on narrow rows per order, so the wide rows are shuffled only once.
+    Both are computed on narrow rows per order. Wide rows from `stage_by_order` stay where they
+    are, and any others are shuffled once.
     """
     orders = rows.groupBy("order_id", PERSON).agg(
         sum_or_zero("order_value").alias("total_order_value"),
         F.count("*").alias("row_count"),
         F.max(PURCHASED).alias(PURCHASED),
     )
-    spent = F.sum(F.col("total_order_value") * F.col("row_count"))
-    latest_purchase = rows.agg(F.max(PURCHASED)).scalar()
-    people = (
-        require_values(orders, [PERSON])
-        .groupBy(PERSON)
-        .agg(
-            F.count("*").alias("customer_total_orders"),
-            spent.alias("customer_total_spent"),
-            F.max(PURCHASED).alias("last_purchase_date"),
-            ratio(spent, F.count("*")).alias("customer_avg_order_value"),
-        )
-        .withColumn("recency", days_between("last_purchase_date", latest_purchase))
-    )
     spreads = {PERSON: ["order_id"], "order_id": FACT_KEY}
     searches = {key: partial(find_hot_keys, rows, key, spread) for key, spread in spreads.items()}
-    hot_people, hot_orders = run_together(rows.sparkSession, searches).values()
-    totals = salted_join(orders, people, PERSON, "left", left_hot=hot_people)
+    searches["repeats"] = partial(stage, possible_repeats(require_values(orders, [PERSON]), PERSON))
+    hot_people, hot_orders, repeats = run_together(rows.sparkSession, searches).values()
+    latest_purchase = rows.agg(F.max(PURCHASED)).scalar()
+    totals = (
+        _with_lifetime(orders, repeats, hot_people)
+        .withColumn("customer_avg_order_value", ratio(_SPENT, _ORDER_COUNT))
+        .withColumn("recency", days_between(_LAST_PURCHASE, latest_purchase))
+    )
     return salted_join(rows, totals.select("order_id", *_TOTALS), "order_id", "left", hot_orders)
+
+
+def _with_lifetime(orders: DataFrame, repeats: DataFrame, hot_people: HotKeys) -> DataFrame:
+    """Add to each order of a known person their number of orders, spend and last purchase.
+
+    Only the `repeats`, which are all orders of the people who may have several, are shuffled by
+    person. Any other order is its buyer's only one, and has the figures already.
+    """
+    spent = F.col("total_order_value") * F.col("row_count")
+    people = repeats.groupBy(PERSON).agg(
+        F.count("*").alias(_ORDER_COUNT),
+        F.sum(spent).alias(_SPENT),
+        F.max(PURCHASED).alias(_LAST_PURCHASE),
+    )
+    shared = salted_join(repeats.select("order_id", PERSON), people, PERSON, left_hot=hot_people)
+    alone = {_ORDER_COUNT: F.lit(1), _SPENT: spent, _LAST_PURCHASE: F.col(PURCHASED)}
+    return orders.join(shared.drop(PERSON), "order_id", "left").withColumns(
+        {name: F.when(F.isnotnull(PERSON), F.coalesce(name, own)) for name, own in alone.items()}
+    )

@@ -53,6 +53,7 @@ from cartlens.sources.schemas import (
     RAW_SCHEMAS,
     ROW_KEYS,
 )
+from cartlens.sources.scratch import stage, stage_bucketed
 
 # Fractional days between two of an order's times.
 DURATIONS = {
@@ -104,6 +105,11 @@ def usable_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
     return _Join(tables, columns).rows()
 
 
+def stage_by_order(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Store the tables' joined rows, if possible so that work by order needs no more shuffles."""
+    return stage_bucketed(rows, "order_id") if orders_fit_tasks(tables) else stage(rows)
+
+
 def orders_fit_tasks(tables: Tables) -> bool:
     """Whether the join salts no order, so that a bucket of whole orders overloads no task."""
     names = ("shop_orders", "order_items", "order_reviews")

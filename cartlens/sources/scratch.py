@@ -16,7 +16,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.sources.storage import join_path, locate, write_table
+from cartlens.sources.storage import join_path, locate, write_bucketed, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,6 +45,11 @@ def stage(df: DataFrame) -> DataFrame:
     return write_table(df, scratch_folder(df.sparkSession))
 
 
+def stage_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """`stage` rows that were last shuffled by the key, so that they need no shuffle by it again."""
+    return write_bucketed(df, scratch_folder(df.sparkSession), key)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block as soon as it ends.

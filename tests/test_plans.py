@@ -76,3 +76,14 @@ def test_spark_can_split_a_lookup_with_a_hot_key(spark, settings, tmp_path, plan
     fact = analysis_fact(source, ["product_category_name"])
     fact.collect()
     assert re.search(r"SortMergeJoin\(skew=true\) \[product_id", plan_of(fact))
+
+
+def test_wide_rows_get_their_totals_without_another_shuffle(spark, tmp_path, plan_of):
+    shop = Shop().order("o1", prices=(10.0, 10.0)).order("o2", bought=2).order("o3", "bo", bought=1)
+    fact = analysis_fact(Catalog(spark, shop.order("o4", None, bought=3).save(tmp_path)))
+    assert re.search(r"FileScan.*order_status.*Bucketed: true", plan_of(fact))
+    assert plan_of(fact).count("Exchange hashpartitioning(order_id") == 1
+
+    found = fact.select("order_id", "customer_total_orders", "customer_total_spent", "recency")
+    returning = [(order, 2, 50, 1) for order in ("o1", "o1", "o2")]
+    assert_rows(found, [*returning, ("o3", 1, 10, 2), ("o4", None, None, None)])
