@@ -3,6 +3,7 @@
 import re
 
 from cartlens.jobs.cleaning import save_fact
+from cartlens.jobs.exports import run_order_export
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
 from cartlens.plans.categories import category_impact
 from cartlens.sources.saved_fact import read_fact
@@ -30,3 +31,13 @@ def test_a_fact_with_a_huge_order_replaces_a_bucketed_one_and_back(spark, settin
         save_fact(spark, source, tmp_path)
         assert_rows(read_fact(spark, tmp_path).groupBy("order_id").count(), [(order, items)])
         assert any(tmp_path.glob("analysis_fact/_buckets-*")) == (order != "huge")
+
+
+def test_the_order_export_drops_its_copies_in_place(spark, tmp_path, capsys):
+    shop = Shop().order("o1", prices=(10.0, 10.0, 20.0, 20.0))
+    save_fact(spark, shop.save(tmp_path / "source"), tmp_path)
+    export = run_order_export(spark, tmp_path)
+    export.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and "Exchange" not in plan
+    assert_rows(export.select("order_id", "total_order_value"), [("o1", 10), ("o1", 20)])
