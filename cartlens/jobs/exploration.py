@@ -1,14 +1,15 @@
 """The exploration job: the tables behind the trend, value, delivery and review charts."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.times import date_label
 from cartlens.jobs.outputs import log_report, write_reports
-from cartlens.operators.distributions import QUARTILES, band_edges
-from cartlens.operators.frames import run_together
+from cartlens.operators.distributions import QUARTILES, band_edges, cut_rank, nulls_lowest
+from cartlens.operators.frames import computed_together, run_together
 from cartlens.operators.quantiles import order_statistics, quantile_ranks
 from cartlens.plans import categories, customers, delivery, measures, retention, revenue, reviews
 from cartlens.sources.saved_fact import read_fact
@@ -26,7 +27,6 @@ def run_exploration(spark: SparkSession, target: str) -> DataFrame:
         "customer_segments": lambda: customers.customer_segments(fact),
         "monthly_trend": lambda: revenue.monthly_trend(fact),
         "measure_histograms": lambda: measures.measure_histograms(fact),
-        "revenue_concentration": lambda: revenue.revenue_concentration(fact),
         "review_by_delivery_day": lambda: reviews.review_by_delivery_day(fact),
         "review_distribution": lambda: reviews.review_distribution(fact),
         "review_by_delay_band": lambda: reviews.review_by_delay_band(fact),
@@ -41,7 +41,8 @@ def run_exploration(spark: SparkSession, target: str) -> DataFrame:
     }
     with scratch_scope(spark):
         written = run_together(spark, groups)
-    tables = written["quantiles"] | written["others"]
+    span, tables = written["quantiles"]
+    tables |= written["others"]
 
     segments, revenues = tables["customer_segments"], tables["category_revenue"]
     from_tables = {
@@ -53,22 +54,26 @@ def run_exploration(spark: SparkSession, target: str) -> DataFrame:
     }
     tables |= write_reports(spark, target, from_tables)
 
-    report = write_table(headline_figures(fact, tables), join_path(target, EXPLORATION_REPORT))
+    report = write_table(headline_figures(span, tables), join_path(target, EXPLORATION_REPORT))
     log_report("Headline figures", report)
     return report
 
 
-def headline_figures(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of key figures, taken from the written tables so that it always agrees with them."""
-
-    def row_of(name: str, condition: str = "true") -> Column:
-        return tables[name].where(condition).agg(F.max(F.struct("*"))).scalar().alias(name)
-
-    span = fact.agg(
+def fact_span(fact: DataFrame) -> DataFrame:
+    """One row with the fact's number of rows and the dates of its first and last purchase."""
+    return fact.agg(
         F.count("*").alias("fact_rows"),
         F.min(PURCHASED).cast("date").alias("first_purchase_date"),
         F.max(PURCHASED).cast("date").alias("last_purchase_date"),
     )
+
+
+def headline_figures(span: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `fact_span` and key figures, taken from the written tables so that they always agree."""
+
+    def row_of(name: str, condition: str = "true") -> Column:
+        return tables[name].where(condition).agg(F.max(F.struct("*"))).scalar().alias(name)
+
     return span.select(
         "*",
         row_of("monthly_trend", "is_peak"),
@@ -93,13 +98,25 @@ def headline_figures(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     )
 
 
-def _write_quantile_reports(fact: DataFrame, target: str) -> dict[str, DataFrame]:
-    """Write the three reports on quantiles of the fact's columns, after one search for all."""
-    ranks = quantile_ranks([*QUARTILES, *band_edges(reviews.FREIGHT_BANDS)])
-    known = order_statistics(fact, [PAYMENT, "delivery_time", "freight_value"], ranks)
-    reports = {
-        "order_value_box_stats": lambda: measures.order_value_box_stats(fact, known),
-        "delivery_kpis": lambda: delivery.delivery_kpis(fact, known),
-        "review_by_freight_band": lambda: reviews.review_by_freight_band(fact, known=known),
-    }
-    return write_reports(fact.sparkSession, target, reports)
+def _write_quantile_reports(fact: DataFrame, target: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write the four reports on quantiles of the fact's columns, after one search for all.
+
+    Those of one row share a scan with the `fact_span`, which is returned ahead of the reports.
+    """
+    ranks = [*quantile_ranks([*QUARTILES, *band_edges(reviews.FREIGHT_BANDS)]), cut_rank()]
+    searched = fact.select(
+        PAYMENT, "delivery_time", "freight_value", nulls_lowest(PAYMENT).alias("revenue")
+    )
+    known = order_statistics(searched, searched.columns, ranks)
+    summaries = computed_together(
+        {
+            "span": fact_span(fact),
+            "order_value_box_stats": measures.order_value_box_stats(fact, known),
+            "delivery_kpis": delivery.delivery_kpis(fact, known),
+            "revenue_concentration": revenue.revenue_concentration(fact, ranked=known["revenue"]),
+        }
+    )
+    span = summaries.pop("span")
+    reports = {name: partial(summaries.get, name) for name in summaries}
+    reports["review_by_freight_band"] = lambda: reviews.review_by_freight_band(fact, known=known)
+    return span, write_reports(fact.sparkSession, target, reports)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.jobs.outputs import log_report, write_reports
 from cartlens.operators import profiling
+from cartlens.operators.frames import computed
 from cartlens.sources.catalog import Source, load_catalog
 
 RAW_PROFILE = "raw_data_profile"
@@ -14,10 +15,11 @@ RAW_PROFILE = "raw_data_profile"
 def run_profile(spark: SparkSession, source: Source, target: str) -> DataFrame:
     """Write each raw column's nulls and statistics, and return the summary per table."""
     tables = load_catalog(spark, source).require_all()
+    totals = computed(profiling.column_totals(tables))
     reports = {
-        RAW_PROFILE: lambda: profiling.catalog_summary(tables),
-        "column_null_counts": lambda: profiling.null_counts(tables).drop("row_count"),
-        "numeric_column_summary": lambda: profiling.describe_numeric(tables),
+        RAW_PROFILE: lambda: profiling.catalog_summary(tables, totals),
+        "column_null_counts": lambda: profiling.null_counts(tables, totals).drop("row_count"),
+        "numeric_column_summary": lambda: profiling.describe_numeric(tables, totals),
         "text_column_summary": lambda: profiling.describe_categorical(tables),
     }
     summary = write_reports(spark, target, reports)[RAW_PROFILE]

@@ -22,7 +22,7 @@ from cartlens.operators.frames import union_all
 from cartlens.sources.catalog import Source, load_catalog
 from cartlens.sources.csv_files import read_csv_table
 from cartlens.sources.saved_fact import FACT_TABLE
-from cartlens.sources.schemas import PERSON
+from cartlens.sources.schemas import FACT_SCHEMA, PERSON
 from cartlens.sources.scratch import scratch_scope
 from cartlens.sources.storage import (
     exists,
@@ -77,8 +77,13 @@ def _progress_folder(spark: SparkSession, target: str, resume: bool) -> str:
 
 def _measure(spark: SparkSession, target: str, name: str) -> DataFrame:
     path = join_path(target, name)
-    is_csv = name in (ORDER_EXPORT, CUSTOMER_EXPORT)
-    output = read_csv_table(spark, path, infer_types=False) if is_csv else read_table(spark, path)
+    if name in (ORDER_EXPORT, CUSTOMER_EXPORT):
+        output = read_csv_table(spark, path, infer_types=False)
+    elif name == FACT_TABLE:
+        # Buckets without rows have no files, so an empty fact has none to take a schema from.
+        output = read_table(spark, path, FACT_SCHEMA)
+    else:
+        output = read_table(spark, path)
     customers = F.count_distinct(PERSON) if PERSON in output.columns else F.lit(None)
     return output.agg(
         F.lit(name).alias("output_name"),

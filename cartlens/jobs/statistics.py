@@ -16,7 +16,7 @@ def run_statistics(spark: SparkSession, target: str) -> DataFrame:
     fact = read_fact(spark, target)
     from_fact = {
         # The longest chain goes first, so that the other reports fill its gaps.
-        "rfm_segment_names": lambda: segmentation.named_segments(_write_segments(fact, target)),
+        "rfm_segment_names": lambda: segmentation.named_segments(*_write_segments(fact, target)),
         "late_delivery_welch_test": lambda: reviews.late_delivery_welch_test(fact),
         "delivery_review_pearson_test": lambda: reviews.delivery_review_pearson_test(fact),
         "delivery_review_linear_fit": lambda: reviews.delivery_review_linear_fit(fact),
@@ -48,13 +48,13 @@ def significance_summary(welch: DataFrame, pearson: DataFrame) -> DataFrame:
     )
 
 
-def _write_segments(fact: DataFrame, target: str) -> DataFrame:
-    """Write the RFM features and the segments with their summaries, and return the segments."""
+def _write_segments(fact: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write the RFM features, segments and summaries; return the segments and their profile."""
     features = write_table(segmentation.rfm_features(fact), join_path(target, "rfm_features"))
     from_features = {
         "rfm_kmeans_segments": lambda: segmentation.kmeans_segments(features),
         "rfm_summary": lambda: segmentation.rfm_summary(features),
     }
     segments = write_reports(fact.sparkSession, target, from_features)["rfm_kmeans_segments"]
-    write_table(segmentation.cluster_profile(segments), join_path(target, "rfm_cluster_profile"))
-    return segments
+    profile = segmentation.cluster_profile(segments)
+    return segments, write_table(profile, join_path(target, "rfm_cluster_profile"))

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from cartlens.functions.columns import ColumnOrName, as_column
 from cartlens.functions.numbers import TOLERANCE, clip, double, nan_to_null, percent, sum_or_zero
 from cartlens.operators.frames import rows_from, small_table
-from cartlens.operators.quantiles import Known, column_quantiles, order_statistics
+from cartlens.operators.quantiles import Known, OrderStatistics, column_quantiles, order_statistics
 
 # Box-plot fences lie this many interquartile ranges beyond the quartiles.
 FENCE_DISTANCE = 1.5
 
 QUARTILES = (0.25, 0.5, 0.75)
 
+TOP_FRACTION = 0.1
+
 
 class Series(NamedTuple):
     """What one histogram counts: a value, in how many bins, and within which inclusive limits."""
@@ -117,20 +119,38 @@ def box_stats(df: DataFrame, column: str, known: Known = None) -> DataFrame:
     )
 
 
-def top_share(df: DataFrame, column: str, fraction: float = 0.1) -> DataFrame:
+def nulls_lowest(column: str) -> Column:
+    """The column as `top_share` ranks it, with null and NaN below every number."""
+    return F.coalesce(nan_to_null(column), F.lit(-math.inf))
+
+
+def cut_rank(fraction: float = TOP_FRACTION) -> str:
+    """The rank that `order_statistics` must find for a `top_share` of this fraction."""
+    numerator, denominator = _as_ratio(fraction)
+    return f"n - greatest(n * {numerator} DIV {denominator}, 1)"
+
+
+def top_share(
+    df: DataFrame,
+    column: str,
+    fraction: float = TOP_FRACTION,
+    ranked: OrderStatistics | None = None,
+) -> DataFrame:
     """One row with the part of a column's total that its largest rows make up.
 
     The rows taken are `fraction` of all rows, rounded down; nulls count as rows and rank last.
     Instead of sorting, this finds the value at the cut, adds everything above it, and fills the
-    remaining places with that value.
+    remaining places with that value. A search of `nulls_lowest` that covered the `cut_rank` may be
+    passed as `ranked`.
     """
-    numerator, denominator = Fraction(fraction).limit_denominator(10_000).as_integer_ratio()
-    value = nan_to_null(column)
-    ranked = df.select(F.coalesce(value, F.lit(-math.inf)).alias(column))
-    cut_rank = f"n - greatest(n * {numerator} DIV {denominator}, 1)"
-    rows, at_rank = order_statistics(ranked, [column], [cut_rank])[column]
-    taken, cut = rows * numerator // denominator, max(at_rank.values(), default=-math.inf)
+    if ranked is None:
+        values = df.select(nulls_lowest(column).alias(column))
+        ranked = order_statistics(values, [column], [cut_rank(fraction)])[column]
+    numerator, denominator = _as_ratio(fraction)
+    taken = ranked.count * numerator // denominator
+    cut = ranked.at_rank.get(ranked.count - max(taken, 1), -math.inf)
 
+    value = nan_to_null(column)
     above = value > cut
     at_cut = (taken - F.count_if(above)) * (0.0 if cut == -math.inf or not taken else cut)
     return df.agg(
@@ -139,3 +159,7 @@ def top_share(df: DataFrame, column: str, fraction: float = 0.1) -> DataFrame:
         (sum_or_zero(F.when(above, value)) + at_cut).alias("top_sum"),
         sum_or_zero(value).alias("total_sum"),
     ).withColumn("top_pct", percent("top_sum", "total_sum"))
+
+
+def _as_ratio(fraction: float) -> tuple[int, int]:
+    return Fraction(fraction).limit_denominator(10_000).as_integer_ratio()

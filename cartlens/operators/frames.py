@@ -28,6 +28,22 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def computed(report: DataFrame) -> DataFrame:
+    """Compute a report that has a fixed, small number of rows once, as a `small_table`."""
+    return small_table(report.sparkSession, report.collect(), report.schema.toNullable().toDDL())
+
+
+def computed_together(summaries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Compute one-row aggregates of the same table from a single scan, and return them by name.
+
+    They run as scalar subqueries of one query, which Spark merges into one aggregation.
+    """
+    spark = next(iter(summaries.values())).sparkSession
+    rows = [df.select(F.struct("*")).scalar().alias(name) for name, df in summaries.items()]
+    together = computed(spark.range(1, numPartitions=1).select(*rows))
+    return {name: together.select(f"{name}.*") for name in summaries}
+
+
 def union_all(frames: Iterable[DataFrame], allow_missing_columns: bool = False) -> DataFrame:
     """Stack frames by column name."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allow_missing_columns), frames)

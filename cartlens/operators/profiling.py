@@ -1,10 +1,10 @@
 """Profiles of flat tables, given by name. All columns of a table share each scan."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
@@ -15,6 +15,8 @@ from cartlens.operators.prefilter import possible_repeats
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.ranking import first_value, preview, whole_report
 
+_FIGURES = {"mean_value": F.avg, "std_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+
 
 class Link(NamedTuple):
     """A foreign key: a child column whose values should occur in a parent column."""
@@ -54,19 +56,28 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return shapes.withColumn("total_rows", F.sum("row_count").over(whole_report()))
 
 
-def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's position, type and null or NaN cells, with its table's rows and total."""
+def column_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `null_counts`, and the mean, sample deviation and extremes of each numeric column.
+
+    This is one scan per table. Profiles that are given its stored rows as `totals` don't repeat it.
+    """
 
     def of_table(name: str, df: DataFrame) -> DataFrame:
+        numeric = columns_of_type(df, NumericType)
+
+        def per_column(aggregate: Callable[[Column], Column]) -> Column:
+            known = {column: aggregate(F.col(column).cast("double")) for column in numeric}
+            return F.array(*(known.get(column, double(None)) for column in df.columns))
+
         nulls = F.array(*(F.count_if(F.isnull(column)) for column in df.columns))
-        totals = without_nan(df).agg(F.count("*").alias("row_count"), nulls.alias("nulls"))
         names, kinds = map(list, zip(*df.dtypes))
-        return totals.select(
+        return without_nan(df).agg(
             F.lit(name).alias("table_name"),
             F.lit(names).alias("names"),
             F.lit(kinds).alias("kinds"),
-            "row_count",
-            "nulls",
+            F.count("*").alias("row_count"),
+            nulls.alias("nulls"),
+            *(per_column(aggregate).alias(figure) for figure, aggregate in _FIGURES.items()),
         )
 
     per_table = union_all(of_table(name, df) for name, df in tables.items())
@@ -78,9 +89,15 @@ def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
         "row_count",
         "null_count",
         F.aggregate("nulls", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("table_null_count"),
+        *(F.get(figure, "index").alias(figure) for figure in _FIGURES),
     )
 
 
+def null_counts(tables: Mapping[str, DataFrame], totals: DataFrame | None = None) -> DataFrame:
+    """Each column's position, type and null or NaN cells, with its table's rows and total."""
+    return (column_totals(tables) if totals is None else totals).drop(*_FIGURES)
+
+
 def marker_report(
     written: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], markers: Collection[str]
 ) -> DataFrame:
@@ -141,20 +158,19 @@ def preview_cells(tables: Mapping[str, DataFrame], count: int = 5) -> DataFrame:
     return union_all(of_table(name, df) for name, df in tables.items())
 
 
-def catalog_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
+def catalog_summary(tables: Mapping[str, DataFrame], totals: DataFrame | None = None) -> DataFrame:
     """Each stored table's rows, columns, null or NaN cells, and rows that repeat an earlier row."""
 
     def of_table(name: str, df: DataFrame) -> DataFrame:
-        known = without_nan(df)
-        gaps = sum(F.isnull(column).cast("int") for column in df.columns)
-        return known.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.lit(len(df.columns)).alias("column_count"),
-            sum_or_zero(gaps).alias("missing_cells"),
-        ).withColumn("duplicate_rows", _duplicate_count(known).scalar())
-
-    return union_all(of_table(name, df) for name, df in tables.items())
+        shape = {"table_name": F.lit(name), "column_count": F.lit(len(df.columns))}
+        return _duplicate_count(without_nan(df)).toDF("duplicate_rows").withColumns(shape)
+
+    duplicates = union_all(of_table(name, df) for name, df in tables.items())
+    one_per_table = null_counts(tables, totals).where("column_position = 1")
+    missing = F.col("table_null_count").alias("missing_cells")
+    return duplicates.join(F.broadcast(one_per_table), "table_name").select(
+        "table_name", "row_count", "column_count", missing, "duplicate_rows"
+    )
 
 
 def _duplicate_count(df: DataFrame) -> DataFrame:
@@ -164,27 +180,29 @@ def _duplicate_count(df: DataFrame) -> DataFrame:
     return distinct.agg(sum_or_zero(F.col("_copies") - 1))
 
 
-def describe_numeric(tables: Mapping[str, DataFrame]) -> DataFrame:
+def describe_numeric(tables: Mapping[str, DataFrame], totals: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column."""
 
     def of_table(name: str, df: DataFrame) -> DataFrame:
         columns = columns_of_type(df, NumericType)
         quartiles = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
-        numbers = without_nan(df.select(*(F.col(column).cast("double") for column in columns)))
-        summaries = [
-            {
-                "table_name": name,
-                "column_name": column,
-                "value_count": F.count(column),
-                "mean_value": F.avg(column),
-                "std_value": F.stddev_samp(column),
-                "min_value": F.min(column),
-                **dict(zip(("p25", "p50", "p75"), map(double, quartiles[column]))),
-                "max_value": F.max(column),
-            }
-            for column in columns
-        ]
-        return summarize(numbers, summaries)
+
+        def quartile(index: int) -> Column:
+            values = F.array(*(double(quartiles[column][index]) for column in columns))
+            return F.map_from_arrays(F.lit(columns), values)[F.col("column_name")]
+
+        known = column_totals({name: df.select(*columns)}) if totals is None else totals
+        own = known.where((F.col("table_name") == name) & F.col("column_name").isin(columns))
+        return own.select(
+            "table_name",
+            "column_name",
+            (F.col("row_count") - F.col("null_count")).alias("value_count"),
+            "mean_value",
+            "std_value",
+            "min_value",
+            *(quartile(index).alias(label) for index, label in enumerate(("p25", "p50", "p75"))),
+            "max_value",
+        )
 
     numeric = {name: df for name, df in tables.items() if columns_of_type(df, NumericType)}
     spark = next(iter(numeric.values())).sparkSession

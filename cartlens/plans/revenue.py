@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cartlens.functions.numbers import ratio, round_even, sum_or_zero
 from cartlens.functions.times import month_start
 from cartlens.operators.cleaning import COPIES, require_values, without_nan
-from cartlens.operators.distributions import top_share
+from cartlens.operators.distributions import TOP_FRACTION, top_share
+from cartlens.operators.quantiles import OrderStatistics
 from cartlens.operators.ranking import with_percent, with_place, with_position
 from cartlens.plans.fact import Grain, at_grain
 from cartlens.plans.order_rows import priced_items, usable_rows
@@ -46,9 +47,11 @@ def row_revenue_per_order(tables: Tables) -> DataFrame:
     )
 
 
-def revenue_concentration(fact: DataFrame, fraction: float = 0.1) -> DataFrame:
+def revenue_concentration(
+    fact: DataFrame, fraction: float = TOP_FRACTION, ranked: OrderStatistics | None = None
+) -> DataFrame:
     """The share of revenue that comes from the largest `fraction` of a stored fact's rows."""
-    shares = top_share(fact, PAYMENT, fraction)
+    shares = top_share(fact, PAYMENT, fraction, ranked)
     return shares.withColumnsRenamed({"top_sum": "top_revenue", "total_sum": "total_revenue"})
 
 

@@ -123,9 +123,12 @@ def segment_names(profile: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame
     return named.withColumn("campaign", campaigns[F.col("segment_name")])
 
 
-def named_segments(segments: DataFrame) -> DataFrame:
-    """Each segmented person with their segment's business name and campaign."""
-    names = segment_names(cluster_profile(segments))
+def named_segments(segments: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """Each segmented person with their segment's business name and campaign.
+
+    A caller that has stored the segments' `cluster_profile` may pass it as `profile`.
+    """
+    names = segment_names(cluster_profile(segments) if profile is None else profile)
     one_per_segment = F.broadcast(names.select("customer_segment", "segment_name", "campaign"))
     named = segments.join(one_per_segment, "customer_segment")
     return named.select(*segments.columns, "segment_name", "campaign")
