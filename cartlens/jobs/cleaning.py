@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.jobs.outputs import log_report, write_reports
 from cartlens.operators.cleaning import COPIES
+from cartlens.operators.frames import computed
 from cartlens.operators.profiling import schema_report
 from cartlens.plans import quality
 from cartlens.plans.fact import analysis_fact, cleaning_figures, fact_from_rows, input_columns
@@ -24,21 +25,25 @@ def run_cleaning(spark: SparkSession, source: Source, target: str) -> DataFrame:
     tables = load_catalog(spark, source).require_all()
     columns = dict.fromkeys([*JOINED_COLUMNS, COPIES, *input_columns(FACT_COLUMNS)])
     with scratch_scope(spark):
-        joined = stage_by_order(joined_rows(tables, list(columns)), tables)
+        joined = joined_rows(tables, list(columns))
+        fit = orders_fit_tasks(tables)
+        joined = stage_by_order(joined, orders_fit=fit)
         rows = usable(joined)
         figures = cleaning_figures(rows, quality.OUTLIER_MEASURES)
+        totals = computed(quality.joined_totals(joined, *quality.outlier_counts(figures.bounds)))
+        latest = totals.where("usable").select("latest_purchase").scalar()
 
         def save_and_validate() -> DataFrame:
-            cleaned = fact_from_rows(rows, figures=figures)
-            fact = write_fact(cleaned, target, by_order=orders_fit_tasks(tables))
+            cleaned = fact_from_rows(rows, figures=figures, orders_fit=fit, latest=latest)
+            fact = write_fact(cleaned, target, by_order=fit)
             log_report("Columns of the fact", schema_report(fact))
             return quality.validate_fact(fact)
 
         reports = {
             "fact_validation_report": save_and_validate,
-            "joined_missing_report": lambda: quality.missing_report(joined),
-            "joined_duplicates_report": lambda: quality.duplicates_report(rows),
-            "outlier_bounds_report": lambda: quality.outlier_report(rows, figures),
+            "joined_missing_report": lambda: quality.missing_report(joined, totals),
+            "joined_duplicates_report": lambda: quality.duplicates_report(totals),
+            "outlier_bounds_report": lambda: quality.outlier_report(rows, figures, totals),
         }
         for name, report in write_reports(spark, target, reports).items():
             log_report(name, report)

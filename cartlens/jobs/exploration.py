@@ -26,7 +26,6 @@ def run_exploration(spark: SparkSession, target: str) -> DataFrame:
     from_fact = {
         "customer_segments": lambda: customers.customer_segments(fact),
         "monthly_trend": lambda: revenue.monthly_trend(fact),
-        "measure_histograms": lambda: measures.measure_histograms(fact),
         "review_by_delivery_day": lambda: reviews.review_by_delivery_day(fact),
         "review_distribution": lambda: reviews.review_distribution(fact),
         "review_by_delay_band": lambda: reviews.review_by_delay_band(fact),
@@ -36,12 +35,12 @@ def run_exploration(spark: SparkSession, target: str) -> DataFrame:
         "correlation_matrix": lambda: measures.measure_correlations(fact),
     }
     groups = {
-        "quantiles": lambda: _write_quantile_reports(fact, target),
+        "distributions": lambda: _write_distributions(fact, target),
         "others": lambda: write_reports(spark, target, from_fact),
     }
     with scratch_scope(spark):
         written = run_together(spark, groups)
-    span, tables = written["quantiles"]
+    span, tables = written["distributions"]
     tables |= written["others"]
 
     segments, revenues = tables["customer_segments"], tables["category_revenue"]
@@ -98,10 +97,11 @@ def headline_figures(span: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
     )
 
 
-def _write_quantile_reports(fact: DataFrame, target: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Write the four reports on quantiles of the fact's columns, after one search for all.
+def _write_distributions(fact: DataFrame, target: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Write the histograms, and the four reports on quantiles after one search for all.
 
-    Those of one row share a scan with the `fact_span`, which is returned ahead of the reports.
+    Those of one row share a scan with the histograms' ranges and with the `fact_span`, which is
+    returned ahead of the reports.
     """
     ranks = [*quantile_ranks([*QUARTILES, *band_edges(reviews.FREIGHT_BANDS)]), cut_rank()]
     searched = fact.select(
@@ -111,12 +111,14 @@ def _write_quantile_reports(fact: DataFrame, target: str) -> tuple[DataFrame, di
     summaries = computed_together(
         {
             "span": fact_span(fact),
+            "ranges": measures.measure_ranges(fact),
             "order_value_box_stats": measures.order_value_box_stats(fact, known),
             "delivery_kpis": delivery.delivery_kpis(fact, known),
             "revenue_concentration": revenue.revenue_concentration(fact, ranked=known["revenue"]),
         }
     )
-    span = summaries.pop("span")
+    span, ranges = summaries.pop("span"), summaries.pop("ranges")
     reports = {name: partial(summaries.get, name) for name in summaries}
+    reports["measure_histograms"] = lambda: measures.measure_histograms(fact, ranges)
     reports["review_by_freight_band"] = lambda: reviews.review_by_freight_band(fact, known=known)
     return span, write_reports(fact.sparkSession, target, reports)

@@ -1,8 +1,11 @@
 """The statistics job: customer segments, significance tests and group comparisons."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.jobs.outputs import log_report, write_reports
+from cartlens.operators.frames import computed, run_together
 from cartlens.plans import categories, churn, revenue, reviews, segmentation
 from cartlens.sources.saved_fact import read_fact
 from cartlens.sources.scratch import scratch_scope
@@ -17,17 +20,17 @@ def run_statistics(spark: SparkSession, target: str) -> DataFrame:
     from_fact = {
         # The longest chain goes first, so that the other reports fill its gaps.
         "rfm_segment_names": lambda: segmentation.named_segments(*_write_segments(fact, target)),
-        "late_delivery_welch_test": lambda: reviews.late_delivery_welch_test(fact),
-        "delivery_review_pearson_test": lambda: reviews.delivery_review_pearson_test(fact),
-        "delivery_review_linear_fit": lambda: reviews.delivery_review_linear_fit(fact),
         "delivery_review_sample": lambda: reviews.delivery_review_sample(fact),
-        "score_histogram_by_timeliness": lambda: reviews.score_histogram_by_timeliness(fact),
         "churn_profile": lambda: churn.churn_profile(fact),
         "category_impact": lambda: categories.category_impact(fact),
         "payment_impact": lambda: revenue.payment_impact(fact),
     }
+    groups = {
+        "others": lambda: write_reports(spark, target, from_fact),
+        "scores": lambda: _write_score_reports(fact, target),
+    }
     with scratch_scope(spark):
-        tables = write_reports(spark, target, from_fact)
+        tables = run_together(spark, groups)["scores"]
 
     tests = tables["late_delivery_welch_test"], tables["delivery_review_pearson_test"]
     report = write_table(significance_summary(*tests), join_path(target, STATISTICS_REPORT))
@@ -48,6 +51,19 @@ def significance_summary(welch: DataFrame, pearson: DataFrame) -> DataFrame:
     )
 
 
+def _write_score_reports(fact: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Write the four reports on delivery and review scores, after one scan for their totals."""
+    totals = computed(reviews.delivery_review_totals(fact))
+    plans = {
+        "late_delivery_welch_test": reviews.late_delivery_welch_test,
+        "delivery_review_pearson_test": reviews.delivery_review_pearson_test,
+        "delivery_review_linear_fit": reviews.delivery_review_linear_fit,
+        "score_histogram_by_timeliness": reviews.score_histogram_by_timeliness,
+    }
+    reports = {name: partial(plan, fact, totals=totals) for name, plan in plans.items()}
+    return write_reports(fact.sparkSession, target, reports)
+
+
 def _write_segments(fact: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Write the RFM features, segments and summaries; return the segments and their profile."""
     features = write_table(segmentation.rfm_features(fact), join_path(target, "rfm_features"))

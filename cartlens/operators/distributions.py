@@ -39,19 +39,35 @@ class Series(NamedTuple):
         return F.when(within & (F.abs(value) < math.inf), value)
 
 
-def histogram(df: DataFrame, series: Mapping[str, Series], label: str = "series") -> DataFrame:
+def series_ranges(series: Mapping[str, Series]) -> Column:
+    """Aggregate: the smallest and the largest kept value of each series, as `ranges`."""
+    values = (one.kept_value() for one in series.values())
+    return F.array(*(F.array(F.min(value), F.max(value)) for value in values)).alias("ranges")
+
+
+def histogram(
+    df: DataFrame,
+    series: Mapping[str, Series],
+    label: str = "series",
+    totals: DataFrame | None = None,
+) -> DataFrame:
     """Count rows in equal-width bins, for any number of named series in the same two passes.
 
     The bins span the smallest to the largest kept value, or 0.5 to either side if those are
     equal. A bin includes its lower edge; the last also its upper edge. Returns `label`, `bin`
     (from 1), `lo`, `hi` and `row_count`, with empty bins but without empty series.
+    A row of `totals` that holds the `series_ranges` saves the first pass.
     """
     values = df.select(
         rows_from({label: name, "value": one.kept_value()} for name, one in series.items())
     ).where("value IS NOT NULL")
 
+    if totals is None:
+        totals = df.agg(series_ranges(series))
     bins, bin_number = [], F.lit(None).cast("int")
-    for name, low, high in values.groupBy(label).agg(F.min("value"), F.max("value")).collect():
+    for name, (low, high) in zip(series, totals.first().ranges, strict=True):
+        if low is None:
+            continue
         if low == high:
             low, high = low - 0.5, high + 0.5
         count = series[name].bins

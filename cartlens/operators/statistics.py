@@ -44,28 +44,48 @@ def standardize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return attach_scalars(df, **moments).select(*df.columns, *scores)
 
 
-def welch_test(df: DataFrame, value: ColumnOrName, **groups: Column) -> DataFrame:
+def group_moments(value: ColumnOrName, **groups: Column) -> list[Column]:
+    """Aggregates: the rows, mean and squared error of each group, as `welch_test` needs them."""
+    samples = {name: F.when(member, as_column(value)) for name, member in groups.items()}
+    return [
+        *(F.count(sample).alias(f"{name}_rows") for name, sample in samples.items()),
+        *(F.avg(sample).alias(f"{name}_mean") for name, sample in samples.items()),
+        *(_squared_error(sample).alias(f"{name}_error") for name, sample in samples.items()),
+    ]
+
+
+def pair_moments(x: str, y: str) -> list[Column]:
+    """Aggregates over the rows with both values, as `pearson_test` and `linear_fit` need them."""
+    complete = F.isnotnull(x) & F.isnotnull(y)
+    xs, ys = F.when(complete, F.col(x)), F.when(complete, F.col(y))
+    slope = F.when(_varies(xs), ratio(F.covar_pop(xs, ys), F.var_pop(xs)))
+    return [
+        F.count(xs).alias("pair_count"),
+        F.when(F.count(xs) > 2, _correlation(xs, ys)).alias("r"),
+        slope.alias("slope"),
+        (F.avg(ys) - slope * F.avg(xs)).alias("intercept"),
+    ]
+
+
+def welch_test(
+    df: DataFrame, value: ColumnOrName, totals: DataFrame | None = None, **groups: Column
+) -> DataFrame:
     """Welch's two-sided test of the first group's mean minus the second's.
 
     Each keyword names a group and gives the condition for being in it. Returns one row with
     `NAME_rows` and `NAME_mean` per group, `t_statistic`, `degrees_of_freedom`, `p_value` and
     `significant`. The last four are null if a group has under two rows or neither varies.
+    A row of `totals` that holds the `group_moments` saves the scan.
     """
     first, second = groups
-    samples = {name: F.when(member, as_column(value)) for name, member in groups.items()}
-    moments = df.agg(
-        *(F.count(sample).alias(f"{name}_rows") for name, sample in samples.items()),
-        *(F.avg(sample).alias(f"{name}_mean") for name, sample in samples.items()),
-        *(_squared_error(sample).alias(f"{name}_error") for name, sample in samples.items()),
-    )
+    moments = df.agg(*group_moments(value, **groups)) if totals is None else totals
     error = F.col(f"{first}_error") + F.col(f"{second}_error")
     weights = [ratio(F.pow(f"{name}_error", 2), F.col(f"{name}_rows") - 1) for name in groups]
-    tested = moments.withColumns(
-        {
-            "t_statistic": ratio(F.col(f"{first}_mean") - F.col(f"{second}_mean"), F.sqrt(error)),
-            "degrees_of_freedom": ratio(F.pow(error, 2), weights[0] + weights[1]),
-        }
-    ).drop(f"{first}_error", f"{second}_error")
+    tested = moments.select(
+        *(f"{name}_{figure}" for figure in ("rows", "mean") for name in groups),
+        ratio(F.col(f"{first}_mean") - F.col(f"{second}_mean"), F.sqrt(error)).alias("t_statistic"),
+        ratio(F.pow(error, 2), weights[0] + weights[1]).alias("degrees_of_freedom"),
+    )
     return _with_verdict(tested, student_t_p_value("t_statistic", "degrees_of_freedom"))
 
 
@@ -100,19 +120,17 @@ def one_way_anova(df: DataFrame, group: str, value: str) -> DataFrame:
     return _with_verdict(tested, f_p_value("f_statistic", dof_between, dof_within))
 
 
-def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
+def pearson_test(df: DataFrame, x: str, y: str, totals: DataFrame | None = None) -> DataFrame:
     """One row with `pair_count`, Pearson's `r`, its two-sided `p_value` and `significant`.
 
     The last three are null with under three complete pairs or a constant column.
+    A row of `totals` that holds the `pair_moments` saves the scan.
     """
-    moments = require_values(df, [x, y]).agg(
-        F.count("*").alias("pair_count"),
-        F.when(F.count("*") > 2, _correlation(x, y)).alias("r"),
-    )
+    moments = require_values(df, [x, y]).agg(*pair_moments(x, y)) if totals is None else totals
     r, dof = F.col("r"), F.col("pair_count") - 2
     statistic = r * F.sqrt(ratio(dof, (1 - r) * (1 + r)))
     p_value = F.when(F.abs(r) == 1, 0.0).otherwise(student_t_p_value(statistic, dof))
-    return _with_verdict(moments, p_value)
+    return _with_verdict(moments.select("pair_count", "r"), p_value)
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -157,14 +175,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return matrix.drop("pair").fillna({"pair_count": 0})
 
 
-def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
-    """One row with `pair_count` and the least-squares line of y on x; null if x is constant."""
-    slope = F.when(_varies(x), ratio(F.covar_pop(x, y), F.var_pop(x)))
-    return require_values(df, [x, y]).agg(
-        F.count("*").alias("pair_count"),
-        slope.alias("slope"),
-        (F.avg(y) - slope * F.avg(x)).alias("intercept"),
-    )
+def linear_fit(df: DataFrame, x: str, y: str, totals: DataFrame | None = None) -> DataFrame:
+    """One row with `pair_count` and the least-squares line of y on x; null if x is constant.
+
+    A row of `totals` that holds the `pair_moments` saves the scan.
+    """
+    moments = require_values(df, [x, y]).agg(*pair_moments(x, y)) if totals is None else totals
+    return moments.select("pair_count", "slope", "intercept")
 
 
 def least_squares(df: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
@@ -224,7 +241,7 @@ def _squared_error(value: Column) -> Column:
     return F.when(_varies(value), ratio(F.var_samp(value), rows)).when(rows > 1, 0.0)
 
 
-def _correlation(x: str, y: str) -> Column:
+def _correlation(x: Column, y: Column) -> Column:
     """Aggregate over complete pairs: Pearson's r, and null where `corr` would divide by zero."""
     r = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return _checked_correlation(r, _varies(x) & _varies(y))

@@ -5,10 +5,9 @@ three items three times. Reports do that by default and take `grain="order"` to
 """
 
 from collections.abc import Sequence
-from functools import partial
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.numbers import line_value, ratio, sum_or_zero
@@ -21,11 +20,10 @@ from cartlens.operators.cleaning import (
     fill_numbers,
     require_values,
 )
-from cartlens.operators.frames import run_together
 from cartlens.operators.prefilter import possible_repeats
 from cartlens.operators.quantiles import exact_quantiles
 from cartlens.operators.skew import HotKeys, find_hot_keys, salted_join
-from cartlens.plans.order_rows import stage_by_order, usable_rows
+from cartlens.plans.order_rows import orders_fit_tasks, stage_by_order, usable_rows
 from cartlens.sources.catalog import Tables
 from cartlens.sources.schemas import FACT_COLUMNS, MEDIAN_FILLED, PERSON, PURCHASED
 from cartlens.sources.scratch import stage
@@ -74,7 +72,8 @@ def analysis_fact(tables: Tables, columns: Sequence[str] = FACT_COLUMNS) -> Data
     """
     rows = usable_rows(tables, input_columns(columns))
     if set(columns).intersection(_TOTALS):
-        return fact_from_rows(stage_by_order(rows, tables), columns)
+        fit = orders_fit_tasks(tables)
+        return fact_from_rows(stage_by_order(rows, orders_fit=fit), columns, orders_fit=fit)
     needs_statistics = set(rows.columns).intersection([*MEDIAN_FILLED, *CLIPPED])
     return fact_from_rows(stage(rows) if needs_statistics else rows, columns)
 
@@ -105,16 +104,24 @@ def cleaning_figures(rows: DataFrame, bounded: Sequence[str] = CLIPPED) -> Clean
 
 
 def fact_from_rows(
-    rows: DataFrame, columns: Sequence[str] = FACT_COLUMNS, figures: CleaningFigures | None = None
+    rows: DataFrame,
+    columns: Sequence[str] = FACT_COLUMNS,
+    figures: CleaningFigures | None = None,
+    orders_fit: bool = False,
+    latest: Column | None = None,
 ) -> DataFrame:
-    """Fill, clip and extend stored usable rows that have the `input_columns`."""
+    """Fill, clip and extend stored usable rows that have the `input_columns`.
+
+    A caller that knows that their `orders_fit_tasks`, or their `latest` purchase, saves a scan by
+    passing each.
+    """
     medians, bounds = figures or cleaning_figures(rows)
     cleaned = fill_constants(fill_numbers(rows, medians), PLACEHOLDERS)
     cleaned = clip_columns(cleaned, {name: bounds[name] for name in CLIPPED if name in bounds})
     if set(columns).intersection(["order_value", *_TOTALS]):
         cleaned = cleaned.withColumn("order_value", line_value("price", "freight_value"))
     if set(columns).intersection(_TOTALS):
-        cleaned = _with_totals(cleaned)
+        cleaned = _with_totals(cleaned, orders_fit, latest)
     return cleaned.select(*columns)
 
 
@@ -140,7 +147,7 @@ def check_grain(grain: Grain) -> Grain:
     return grain
 
 
-def _with_totals(rows: DataFrame) -> DataFrame:
+def _with_totals(rows: DataFrame, orders_fit: bool, latest: Column | None) -> DataFrame:
     """Add each row's order total and its buyer's lifetime figures.
 
     Both are computed on narrow rows per order. Wide rows from `stage_by_order` stay where they
@@ -151,15 +158,15 @@ def _with_totals(rows: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         F.max(PURCHASED).alias(PURCHASED),
     )
-    spreads = {PERSON: ["order_id"], "order_id": FACT_KEY}
-    searches = {key: partial(find_hot_keys, rows, key, spread) for key, spread in spreads.items()}
-    searches["repeats"] = partial(stage, possible_repeats(require_values(orders, [PERSON]), PERSON))
-    hot_people, hot_orders, repeats = run_together(rows.sparkSession, searches).values()
-    latest_purchase = rows.agg(F.max(PURCHASED)).scalar()
+    repeats = stage(possible_repeats(require_values(orders, [PERSON]), PERSON))
+    hot_people = find_hot_keys(repeats, PERSON, ["order_id"])
+    hot_orders = None if orders_fit else find_hot_keys(rows, "order_id", FACT_KEY)
+    if latest is None:
+        latest = rows.agg(F.max(PURCHASED)).scalar()
     totals = (
         _with_lifetime(orders, repeats, hot_people)
         .withColumn("customer_avg_order_value", ratio(_SPENT, _ORDER_COUNT))
-        .withColumn("recency", days_between(_LAST_PURCHASE, latest_purchase))
+        .withColumn("recency", days_between(_LAST_PURCHASE, latest))
     )
     return salted_join(rows, totals.select("order_id", *_TOTALS), "order_id", "left", hot_orders)
 

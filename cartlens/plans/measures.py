@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cartlens.operators.distributions import Series, box_stats, histogram
+from cartlens.operators.distributions import Series, box_stats, histogram, series_ranges
 from cartlens.operators.quantiles import Known
 from cartlens.operators.statistics import correlation_matrix
 from cartlens.sources.schemas import INSTALLMENTS, PAYMENT
@@ -26,9 +26,14 @@ CORRELATED = (
 )
 
 
-def measure_histograms(fact: DataFrame) -> DataFrame:
+def measure_ranges(fact: DataFrame) -> DataFrame:
+    """One row with the span of each histogram, which `measure_histograms` takes as `totals`."""
+    return fact.agg(series_ranges(HISTOGRAMS))
+
+
+def measure_histograms(fact: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Histograms of payment, delivery time and delay, over a stored fact."""
-    return histogram(fact, HISTOGRAMS, label="measure")
+    return histogram(fact, HISTOGRAMS, label="measure", totals=totals)
 
 
 def order_value_box_stats(fact: DataFrame, known: Known = None) -> DataFrame:

@@ -105,9 +105,9 @@ def usable_rows(tables: Tables, columns: Sequence[str]) -> DataFrame:
     return _Join(tables, columns).rows()
 
 
-def stage_by_order(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Store the tables' joined rows, if possible so that work by order needs no more shuffles."""
-    return stage_bucketed(rows, "order_id") if orders_fit_tasks(tables) else stage(rows)
+def stage_by_order(rows: DataFrame, *, orders_fit: bool) -> DataFrame:
+    """Store joined rows. If their `orders_fit_tasks`, work by order needs no more shuffles."""
+    return stage_bucketed(rows, "order_id") if orders_fit else stage(rows)
 
 
 def orders_fit_tasks(tables: Tables) -> bool:

@@ -1,5 +1,6 @@
 """Reports on what cleaning drops, fills and clips, and on whether its result is sound."""
 
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,9 @@ REQUIRED_FEATURES = (
 
 OUTLIER_MEASURES = (*CLIPPED, "delivery_time")
 
+# By measure, its lower and upper percentile.
+Bounds = Mapping[str, Sequence[float | None]]
+
 # Chains of cleaning steps. Each gives the rows that one order has at first and after each step,
 # in terms of `_counts_per_order`. Distinct rows stay distinct when they are joined, so the churn
 # mart's second deduplication never drops one.
@@ -124,18 +128,30 @@ def foreign_key_report(tables: Tables) -> DataFrame:
     return link_report({name: with_padded_zips(table) for name, table in tables.items()}, LINKS)
 
 
-def missing_report(joined: DataFrame) -> DataFrame:
-    """The columns of the joined rows that have nulls, 'before' and 'after' their treatment.
+def joined_totals(joined: DataFrame, *more: Column) -> DataFrame:
+    """Size, latest purchase, nulls and any `more` aggregates of the `usable` rows and the others.
 
-    Both stages come from one pass. Treatment drops the unusable rows and leaves no gap in a
-    column that has a placeholder, or a median because at least one of its values is known.
+    This is one scan. Reports that are given its two rows as `totals` don't repeat it.
     """
     copies = F.col(COPIES)
     is_usable = F.isnotnull(DELIVERED) & F.isnotnull("price")
-    totals = joined.groupBy(is_usable.alias("usable")).agg(
+    return joined.groupBy(is_usable.alias("usable")).agg(
         F.sum(copies).alias("rows"),
+        F.count("*").alias("distinct_rows"),
+        F.max(PURCHASED).alias("latest_purchase"),
         F.array(*(F.sum(F.when(F.isnull(name), copies)) for name in JOINED_COLUMNS)).alias("nulls"),
+        *more,
     )
+
+
+def missing_report(joined: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """The columns of the joined rows that have nulls, 'before' and 'after' their treatment.
+
+    Both stages come from one pass. Treatment drops the unusable rows and leaves no gap in a
+    column that has a placeholder, or a median because at least one of its values is known.
+    """
+    if totals is None:
+        totals = joined_totals(joined)
     stages = F.when(F.col("usable"), F.lit(["before", "after"])).otherwise(F.lit(["before"]))
     by_column = F.map_from_arrays(F.lit(list(JOINED_COLUMNS)), "nulls")
     gaps = (
@@ -154,35 +170,51 @@ def missing_report(joined: DataFrame) -> DataFrame:
     )
 
 
-def duplicates_report(rows: DataFrame) -> DataFrame:
-    """How many joined rows there are with and without the repeats of raw rows."""
-    return rows.agg(
-        sum_or_zero(COPIES).alias("rows_in"),
-        F.count("*").alias("rows_out"),
-        sum_or_zero(F.col(COPIES) - 1).alias("duplicates_removed"),
+def duplicates_report(totals: DataFrame) -> DataFrame:
+    """How many usable rows the `joined_totals` count with and without the repeats of raw rows."""
+    return totals.where("usable").agg(
+        sum_or_zero("rows").alias("rows_in"),
+        sum_or_zero("distinct_rows").alias("rows_out"),
+        sum_or_zero(F.col("rows") - F.col("distinct_rows")).alias("duplicates_removed"),
     )
 
 
-def outlier_report(rows: DataFrame, figures: CleaningFigures | None = None) -> DataFrame:
+def outlier_counts(bounds: Bounds) -> list[Column]:
+    """Aggregates: the values of each measure, and those below and above its reported bounds."""
+    counts = []
+    for name in OUTLIER_MEASURES:
+        low, high = _reported_bounds(bounds, name)
+        counts += [
+            F.count(name).alias(f"{name}_values"),
+            F.count_if(F.col(name) < low - TOLERANCE).alias(f"{name}_below"),
+            F.count_if(F.col(name) > high + TOLERANCE).alias(f"{name}_above"),
+        ]
+    return counts
+
+
+def outlier_report(
+    rows: DataFrame, figures: CleaningFigures | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """The percentile bounds of stored usable rows before clipping, and the rows beyond them.
 
-    Delivery time is only reported, never clipped; its lower bound is 0.
+    Delivery time is only reported, never clipped; its lower bound is 0. The `joined_totals` with
+    the figures' `outlier_counts` may be passed as `totals`.
     """
     bounds = figures.bounds if figures else exact_quantiles(rows, OUTLIER_MEASURES, CLIP_QUANTILES)
-    bounds = bounds | {"delivery_time": [0.0, bounds["delivery_time"][1]]}
+    counts = rows.agg(*outlier_counts(bounds)) if totals is None else totals.where("usable")
 
     def summary(name: str) -> Record:
-        low, high = map(double, bounds[name])
+        low, high = _reported_bounds(bounds, name)
         return {
             "measure": name,
-            "value_count": F.count(name),
+            "value_count": sum_or_zero(f"{name}_values"),
             "lower_bound": low,
             "upper_bound": high,
-            "rows_below": F.count_if(F.col(name) < low - TOLERANCE),
-            "rows_above": F.count_if(F.col(name) > high + TOLERANCE),
+            "rows_below": sum_or_zero(f"{name}_below"),
+            "rows_above": sum_or_zero(f"{name}_above"),
         }
 
-    return summarize(rows, map(summary, OUTLIER_MEASURES))
+    return summarize(counts, map(summary, OUTLIER_MEASURES))
 
 
 def validate_fact(fact: DataFrame) -> DataFrame:
@@ -219,6 +251,11 @@ def stage_audit(tables: Tables) -> DataFrame:
     return union_all(audits).withColumn("rows_dropped", F.col("rows_in") - F.col("rows_out"))
 
 
+def _reported_bounds(bounds: Bounds, name: str) -> tuple[Column, Column]:
+    low, high = bounds[name]
+    return double(0.0 if name == "delivery_time" else low), double(high)
+
+
 def _dedup_audit(name: str, table: DataFrame) -> DataFrame:
     distinct = without_nan(table).groupBy(*ROW_KEYS.get(name, table.columns)).count()
     return distinct.agg(

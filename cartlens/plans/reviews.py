@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from cartlens.functions.labels import LATE, ON_TIME, bin_label, fixed_bins, is_late
 from cartlens.functions.numbers import clip, percent
 from cartlens.operators.cleaning import require_values
-from cartlens.operators.distributions import Series, histogram, quantile_bins
+from cartlens.operators.distributions import Series, histogram, quantile_bins, series_ranges
 from cartlens.operators.quantiles import Known
 from cartlens.operators.ranking import sample_rows, whole_report
-from cartlens.operators.statistics import least_squares, linear_fit, pearson_test, welch_test
+from cartlens.operators.statistics import (
+    group_moments,
+    least_squares,
+    linear_fit,
+    pair_moments,
+    pearson_test,
+    welch_test,
+)
 from cartlens.plans.fact import FACT_KEY
 from cartlens.plans.order_rows import with_durations
 
@@ -18,6 +25,7 @@ DELAY_EDGES = (-50, -10, -5, 0, 5, 10, 50)
 DELAY_LABELS = ("Very Early", "Early", "On Time", "Slight Delay", "Moderate Delay", "Severe Delay")
 
 FREIGHT_BANDS = 5
+SCORE_BINS = 5
 
 SCORE_PREDICTORS = ("delivery_time", "delay", "freight_value", "product_weight_g", "response_days")
 
@@ -52,29 +60,35 @@ def review_by_freight_band(
     return banded.groupBy("band", "lo", "hi", label).agg(*_rows_and_score())
 
 
-def score_histogram_by_timeliness(fact: DataFrame, bins: int = 5) -> DataFrame:
+def delivery_review_totals(fact: DataFrame) -> DataFrame:
+    """One row that the two tests, the line fit and the score histograms can share as `totals`."""
+    return fact.agg(
+        *group_moments("review_score", on_time=~is_late(), late=is_late()),
+        *pair_moments("delivery_time", "review_score"),
+        series_ranges(_scores_by_timeliness(SCORE_BINS)),
+    )
+
+
+def score_histogram_by_timeliness(
+    fact: DataFrame, bins: int = SCORE_BINS, totals: DataFrame | None = None
+) -> DataFrame:
     """Histograms of the scores of on-time and of late deliveries, over a stored fact."""
-    score = F.col("review_score")
-    series = {
-        ON_TIME: Series(F.when(~is_late(), score), bins),
-        LATE: Series(F.when(is_late(), score), bins),
-    }
-    return histogram(fact, series, label="timeliness")
+    return histogram(fact, _scores_by_timeliness(bins), label="timeliness", totals=totals)
 
 
-def late_delivery_welch_test(fact: DataFrame) -> DataFrame:
+def late_delivery_welch_test(fact: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Test whether on-time and late deliveries differ in their mean score."""
-    return welch_test(fact, "review_score", on_time=~is_late(), late=is_late())
+    return welch_test(fact, "review_score", totals, on_time=~is_late(), late=is_late())
 
 
-def delivery_review_pearson_test(fact: DataFrame) -> DataFrame:
+def delivery_review_pearson_test(fact: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Test the linear association between delivery time and score."""
-    return pearson_test(fact, "delivery_time", "review_score")
+    return pearson_test(fact, "delivery_time", "review_score", totals)
 
 
-def delivery_review_linear_fit(fact: DataFrame) -> DataFrame:
+def delivery_review_linear_fit(fact: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """The least-squares line of score on delivery time, over all rows that have both."""
-    return linear_fit(fact, "delivery_time", "review_score")
+    return linear_fit(fact, "delivery_time", "review_score", totals)
 
 
 def delivery_review_sample(fact: DataFrame, count: int = 5000, seed: int = 42) -> DataFrame:
@@ -89,5 +103,13 @@ def review_score_regression(fact: DataFrame) -> DataFrame:
     return least_squares(with_durations(fact, ["response_days"]), "review_score", SCORE_PREDICTORS)
 
 
+def _scores_by_timeliness(bins: int) -> dict[str, Series]:
+    score = F.col("review_score")
+    return {
+        ON_TIME: Series(F.when(~is_late(), score), bins),
+        LATE: Series(F.when(is_late(), score), bins),
+    }
+
+
 def _rows_and_score() -> list[Column]:
     return [F.count("*").alias("row_count"), F.avg("review_score").alias("avg_review_score")]

@@ -5,11 +5,14 @@ from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.jobs import exploration
+from cartlens.jobs import cleaning, exploration, statistics
 from cartlens.jobs.cleaning import save_fact
 from cartlens.jobs.profile import run_profile
 from cartlens.operators import profiling
 from cartlens.operators.frames import computed, computed_together, small_table
+from cartlens.operators.skew import ROWS_PER_TASK_SETTING
+from cartlens.plans import reviews as review_plans
+from cartlens.plans.fact import analysis_fact
 from cartlens.sources.catalog import Catalog
 from cartlens.sources.storage import read_table
 from tests.comparison import assert_rows
@@ -71,4 +74,79 @@ def test_the_exploration_shares_its_search_and_totals(spark, tmp_path, monkeypat
     assert exploration.run_exploration(spark, tmp_path).first().fact_rows == 20
     concentration = (20, 2, top, sum(payments), 100 * top / sum(payments))
     assert_rows(read_table(spark, tmp_path / "revenue_concentration"), [concentration])
-    assert reads.value <= 20 * 14
+    assert reads.value <= 20 * 13
+
+
+def test_the_cleaning_reports_share_a_scan(spark, tmp_path, monkeypatch):
+    shop = Shop().order("o1", bought=1).order("o2", None, bought=3, delivered=2)
+    shop.add("order_items", "o1", 1, price=10.0, freight_value=0.0, copies=2)
+    shop.order("undelivered", bought=9, delivered=None, prices=(99.0,))
+    counters = []
+
+    def counted(rows: DataFrame, *_, **__) -> DataFrame:
+        rows, reads = counting_reads(rows)
+        counters.append(reads)
+        return rows
+
+    monkeypatch.setattr(cleaning, "stage_by_order", counted)
+    fact = cleaning.run_cleaning(spark, shop.save(tmp_path / "source"), tmp_path)
+    assert_rows(fact.select("order_id", "recency"), [("o1", 2), ("o2", None)])
+    assert_rows(read_table(spark, tmp_path / "joined_duplicates_report"), [(4, 2, 2)])
+    outliers = [
+        ("price", 2, 10, 10, 0, 0),
+        ("freight_value", 2, 0, 0, 0, 0),
+        ("delivery_time", 2, 0, 3.95, 1, 1),
+    ]
+    assert_rows(read_table(spark, tmp_path / "outlier_bounds_report"), outliers)
+    gaps = read_table(spark, tmp_path / "joined_missing_report")
+    unknown = gaps.where("column_name = 'customer_unique_id'").drop("column_name")
+    assert_rows(unknown, [("before", 1, 20), ("after", 1, 25)])
+    # One pass each for the quantiles, the reports and finding no repeat buyer; two for the fact.
+    assert counters[0].value == 3 * 5
+
+
+def test_a_person_with_many_orders_is_spread_over_tasks(spark, settings, tmp_path, capsys):
+    settings({ROWS_PER_TASK_SETTING: 10})
+    shop = Shop().order("alone", "bo").order("nameless", None)
+    for number in range(30):
+        shop.order(f"o{number}")
+    columns = ["customer_unique_id", "customer_total_orders", "customer_total_spent"]
+    fact = analysis_fact(Catalog(spark, shop.save(tmp_path)), columns)
+    fact.explain()
+    assert "_left_slice" in capsys.readouterr().out
+    assert_rows(fact, [("ana", 30, 300)] * 30 + [("bo", 1, 10), (None, None, None)])
+
+
+def test_the_statistics_on_scores_share_a_scan(spark, tmp_path, monkeypatch):
+    shop = Shop()
+    for number, score in enumerate([5, 4, 3, 2]):
+        shop.order(f"o{number}", delivered=9 + number, scores=(score,), paid=5.0)
+    fact, reads = counting_reads(save_fact(spark, shop.save(tmp_path / "source"), tmp_path))
+    monkeypatch.setattr(statistics, "read_fact", lambda spark, target: fact)
+
+    report = statistics.run_statistics(spark, tmp_path).select("row_count", "statistic")
+    assert_rows(report, [(4, 8**0.5), (4, -1)])
+    assert_rows(read_table(spark, tmp_path / "delivery_review_linear_fit"), [(4, -1, 14)])
+    assert reads.value == 4 * 7
+
+
+@pytest.mark.parametrize(
+    ("rows", "line"),
+    [
+        ([], (0, None, None)),
+        ([(None, None, 5), (1.0, 1.0, None)], (0, None, None)),
+        ([(1.0, -1.0, 5), (3.0, 1.0, 1), (None, 2.0, 2), (9.0, None, None)] * 2, (4, -2, 7)),
+    ],
+)
+def test_shared_score_totals_keep_nulls_copies_and_empty_tables(spark, rows, line):
+    fact = small_table(spark, rows, "delivery_time double, delay double, review_score int")
+    totals = computed(review_plans.delivery_review_totals(fact))
+    assert_rows(review_plans.delivery_review_linear_fit(fact, totals), [line])
+    for report in (
+        review_plans.late_delivery_welch_test,
+        review_plans.delivery_review_pearson_test,
+        review_plans.score_histogram_by_timeliness,
+    ):
+        shared, alone = report(fact, totals=totals), report(fact)
+        assert shared.dtypes == alone.dtypes
+        assert_rows(shared, alone.collect())
