fact_csv_reload: parse each CSV record once when reading the fact back

Symptom: Reading the exported fact back took over half of the job's CPU, seven times as much as writing it.
Evidence: The purchase-time filter was pushed below from_csv, which then parsed all 50 fields again for each mention of that column; on 0.13 GB this stage used 93 s of JVM CPU.
Fix: The strict time parse is a one-row generator instead of a filter, so a record is parsed once and an unreadable time still fails queries that leave the column out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3228 -> 2314 s, shuffle 3.86 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 8.38 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 294 -> 361 MB; at 6 GB of input CPU 14092 -> 9126 s, shuffle 24.33 -> 24.21 GB, spill 0.00 -> 0.00 GB, read 49.67 -> 48.46 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 3070 -> 1771 s, shuffle 3.77 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 8.53 -> 8.31 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -59,6 +59,8 @@ def read_fact_csv(spark: SparkSession, path: str) -> DataFrame:
 
     crlf, cr, lf = F.lit("\r\n"), F.lit("\r"), F.lit("\n")
     saved = read_csv_table(spark, path, times_as_text(FACT_SCHEMA))
-    # As a filter, the check also runs for a query that does not select the column.
-    checked = saved.where(parse_timestamp(PURCHASED, strict=True).isNull() == F.isnull(PURCHASED))
-    return checked.withColumns({field.name: restored(field) for field in FACT_SCHEMA})
+    # As a generator, the check also runs for a query that does not select the column. So would a
+    # filter, but Spark parses the whole CSV record again wherever a filter names one of its fields.
+    purchased = F.explode(F.array(parse_timestamp(PURCHASED, strict=True)))
+    others = {field.name: restored(field) for field in FACT_SCHEMA if field.name != PURCHASED}
+    return saved.withColumn(PURCHASED, purchased).withColumns(others)

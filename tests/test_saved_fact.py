@@ -1,12 +1,18 @@
-"""The saved fact keeps each order's rows together for the jobs that read it."""
+"""The saved fact keeps each order's rows together, and is cheap to read back from CSV."""
 
 import re
+from datetime import datetime
+
+import pandas as pd
+import pytest
+from pyspark.errors import PySparkException
 
 from cartlens.jobs.cleaning import save_fact
 from cartlens.jobs.exports import run_order_export
 from cartlens.operators.skew import ROWS_PER_TASK_SETTING
 from cartlens.plans.categories import category_impact
-from cartlens.sources.saved_fact import read_fact
+from cartlens.sources.saved_fact import read_fact, read_fact_csv
+from cartlens.sources.schemas import FACT_COLUMNS, FACT_SCHEMA, PURCHASED
 from tests.comparison import assert_rows
 from tests.shop import Shop
 
@@ -41,3 +47,34 @@ def test_the_order_export_drops_its_copies_in_place(spark, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert "Bucketed: true" in plan and "Exchange" not in plan
     assert_rows(export.select("order_id", "total_order_value"), [("o1", 10), ("o1", 20)])
+
+
+@pytest.fixture
+def reloaded(spark, tmp_path):
+    """A function that saves order ids, purchase times and messages as CSV and reads that fact."""
+
+    def read(*rows: tuple):
+        cells = pd.DataFrame(rows, columns=["order_id", PURCHASED, "review_comment_message"])
+        cells.reindex(columns=FACT_COLUMNS).to_csv(tmp_path / "fact.csv", index=False)
+        return read_fact_csv(spark, tmp_path / "fact.csv")
+
+    return read
+
+
+def test_records_with_line_breaks_are_parsed_once(reloaded, capsys):
+    reloaded(("o1", "2022-03-01 10:00:00", "two\nlines")).explain()
+    assert capsys.readouterr().out.count("from_csv(") == 1
+
+
+@pytest.mark.parametrize(("written", "read"), [("NA", "NA"), ("two\r\nlines", "two\nlines")])
+def test_a_reload_keeps_copies_and_nulls_and_refuses_unreadable_times(reloaded, written, read):
+    dated = ("o1", "2022-03-01 10:00:00", written)
+    fact = reloaded(dated, dated, ("o2", None, ""), (None, None, None))
+    assert fact.schema.toNullable() == FACT_SCHEMA.toNullable()
+    expected = [("o1", datetime(2022, 3, 1, 10), read)] * 2 + [("o2", None, None), (None,) * 3]
+    assert_rows(fact.select("order_id", PURCHASED, "review_comment_message"), expected)
+
+    assert reloaded().count() == 0
+    with pytest.raises(PySparkException, match="Unreadable time"):
+        # A corrupted time, made up for the test.
+        reloaded(dated, ("o2", "2022-02-30 10:00:00", None)).select("order_id").count()
