@@ -2,10 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from cartlens.jobs.outputs import log_report, write_reports
-from cartlens.operators.profiling import marker_report, null_counts
+from cartlens.operators.profiling import marker_counts, marker_report, null_counts
 from cartlens.plans.raw_tables import typed
 from cartlens.sources.catalog import Catalog, Source, load_catalog
 from cartlens.sources.storage import join_path, write_table
@@ -30,14 +30,37 @@ def run_marker_ingest(spark: SparkSession, source: Source, target: str) -> DataF
     becomes null in any column; without tokens, text such as NA stays text. The stored extremes of
     numeric columns are reported too, as they show a marker such as -999 that the list has missed.
     """
-    tables = load_catalog(spark, source)
-    written = {name: tables.csv_cells(name) for name in tables.require_all()}
-    report = marker_report(written, _store_typed(spark, tables, target), tables.null_tokens)
+    tables = _CountingCatalog(spark, load_catalog(spark, source).require_all())
+    typed_tables = _store_typed(spark, tables, target)
+    report = marker_report(tables.markers_found(), typed_tables)
     stored = write_table(report, join_path(target, MARKER_REPORT))
     log_report("Missing-value markers", stored)
     return stored
 
 
+class _CountingCatalog(Catalog):
+    """A catalog's CSV exports, whose null tokens are counted by the first query on each.
+
+    That query must write the whole table without a shuffle: only in a job's last stage does Spark
+    count a task once if it is run again.
+    """
+
+    def __init__(self, spark: SparkSession, exports: Catalog):
+        paths = {name: exports.path_of(name) for name in exports}
+        super().__init__(spark, folder="", paths=paths, null_tokens=exports.null_tokens)
+        self._written = {name: exports.csv_cells(name) for name in exports}
+        self._counts: dict[str, Observation] = {}
+
+    def csv_cells(self, name: str) -> DataFrame:
+        cells = self._written[name]
+        self._counts[name] = Observation()
+        return cells.observe(self._counts[name], *marker_counts(cells, self.null_tokens))
+
+    def markers_found(self) -> dict[str, dict[str, int]]:
+        """The counts by table and column, once the tables have been stored."""
+        return {name: counts.get for name, counts in self._counts.items()}
+
+
 def _store_typed(spark: SparkSession, tables: Catalog, target: str) -> dict[str, DataFrame]:
     for name in tables.require_all():
         tables.require_apart(name, join_path(target, name))

@@ -98,36 +98,36 @@ def null_counts(tables: Mapping[str, DataFrame], totals: DataFrame | None = None
     return (column_totals(tables) if totals is None else totals).drop(*_FIGURES)
 
 
+def marker_counts(cells: DataFrame, markers: Collection[str]) -> list[Column]:
+    """Aggregates: under each column's name, its text cells that equal one of the markers."""
+    return [F.count_if(F.col(name).isin(list(markers))).alias(name) for name in cells.columns]
+
+
 def marker_report(
-    written: Mapping[str, DataFrame], stored: Mapping[str, DataFrame], markers: Collection[str]
+    found: Mapping[str, Mapping[str, int]], stored: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Each column's markers among the `written` text cells, and its `stored` nulls and extremes."""
+    """Each column's markers, and its `stored` nulls and extremes.
 
-    def found(name: str, cells: DataFrame) -> DataFrame:
-        counts = {column: F.count_if(F.col(column).isin(list(markers))) for column in cells.columns}
-        records = [{"column_name": column, "marker_count": n} for column, n in counts.items()]
-        return summarize(cells, records).withColumn("table_name", F.lit(name))
+    `found` has the `marker_counts` of every table that was read with markers.
+    """
 
-    def kept(name: str, df: DataFrame) -> DataFrame:
+    def of_table(name: str, df: DataFrame) -> DataFrame:
         numbers = {c: F.col(c).cast("double") for c in columns_of_type(df, NumericType)}
         records = [
             {
+                "table_name": name,
                 "column_name": column,
                 "row_count": F.count("*"),
+                "marker_count": F.lit(found[name][column] if name in found else 0).cast("bigint"),
                 "null_count": F.count_if(F.isnull(column)),
                 "value_min": F.min(numbers.get(column, double(None))),
                 "value_max": F.max(numbers.get(column, double(None))),
             }
             for column in df.columns
         ]
-        return summarize(df, records).withColumn("table_name", F.lit(name))
+        return summarize(df, records)
 
-    key = ["table_name", "column_name"]
-    before = union_all(found(name, cells) for name, cells in written.items())
-    after = union_all(kept(name, df) for name, df in stored.items())
-    return after.join(F.broadcast(before), key).select(
-        *key, "row_count", "marker_count", "null_count", "value_min", "value_max"
-    )
+    return union_all(of_table(name, df) for name, df in stored.items())
 
 
 def both_ends(df: DataFrame, count: int = 5) -> DataFrame:

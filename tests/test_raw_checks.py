@@ -11,6 +11,7 @@ from cartlens.sources.schemas import RAW_SCHEMAS
 from cartlens.sources.storage import MissingInputError
 from tests.comparison import assert_rows
 from tests.shop import NAN, Shop, day
+from tests.test_passes import counting_reads
 
 
 def test_quarantine_keeps_every_row_once_and_is_replaced_by_a_rerun(spark, tmp_path, empty):
@@ -74,6 +75,41 @@ def test_markers_count_only_where_a_whole_field_equals_one(spark, tmp_path, expo
     assert_rows(report.where("row_count > 0").drop("table_name"), expected)
 
 
+def test_markers_are_counted_by_the_pass_that_stores_a_table(spark, tmp_path, exports):
+    folder = exports(sellers="s1,NA,x,NA\ns2,1,y,\n")
+    sellers, reads = counting_reads(Catalog(spark, folder).csv_cells("sellers"))
+
+    class Watched(Catalog):
+        def csv_cells(self, name: str):
+            return sellers if name == "sellers" else super().csv_cells(name)
+
+    source = Watched(spark, folder, null_tokens=["NA"])
+    report = run_marker_ingest(spark, source, str(tmp_path / "out"))
+    found = report.where("marker_count > 0").select("column_name", "marker_count", "null_count")
+    assert_rows(found, [("seller_zip_code_prefix", 1, 1), ("seller_state", 1, 2)])
+    assert reads.value == 2
+
+
+@pytest.mark.parametrize("block", ["1k", "1m"])
+def test_markers_count_in_keys_copies_and_records_of_several_lines(
+    spark, settings, tmp_path, exports, block
+):
+    settings({"spark.sql.files.maxPartitionBytes": block})
+    folder = exports(sellers='NA,,"NA\nNA",NULL\n,,,\n' * 100)
+    (tmp_path / "products.csv").write_text("")
+    source = Catalog(spark, folder, null_tokens=["NA", "NULL"])
+    report = run_marker_ingest(spark, source, str(tmp_path / "out"))
+    expected = [
+        ("sellers", "seller_id", 200, 100, 200, None, None),
+        ("sellers", "seller_zip_code_prefix", 200, 0, 200, None, None),
+        ("sellers", "seller_city", 200, 0, 100, None, None),
+        ("sellers", "seller_state", 200, 100, 200, None, None),
+    ]
+    assert_rows(report.where("row_count > 0"), expected)
+    of_empty_tables = report.where("row_count = 0").select("marker_count", "null_count")
+    assert_rows(of_empty_tables, [(0, 0)] * 48)
+
+
 def test_without_markers_all_text_stays(spark, tmp_path, exports, empty):
     report = run_marker_ingest(spark, exports(sellers="s,1,null,NA\n"), str(tmp_path / "out"))
     assert_rows(report.where("row_count > 0").select("marker_count", "null_count"), [(0, 0)] * 4)
